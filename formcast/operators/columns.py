@@ -34,7 +34,9 @@ def coerce_numeric(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: number(name) for name in names if name in types})
 
 
-def coerce_timestamp(rows: DataFrame, name: str, other_formats: Sequence[str] = ()) -> DataFrame:
+def coerce_timestamp(
+    rows: DataFrame, name: str | None, other_formats: Sequence[str] = ()
+) -> DataFrame:
     """Turn a column into zoneless timestamps. Junk becomes null; an absent column is skipped."""
     kind = dict(rows.dtypes).get(name)
     if kind is None:

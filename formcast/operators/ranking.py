@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.operators.columns import named
 from formcast.operators.joins import lookup
 from formcast.operators.ordered import OrderedGroups, slice_rows
 from formcast.sources.scratch import materialize
@@ -95,5 +96,19 @@ def competition_rank(
     return lookup(rows, ranks, [*by, value], nulls_match=True)
 
 
+def with_group_totals(
+    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column], bound: int | None = None
+) -> DataFrame:
+    """Put aggregates over each whole group on every one of its rows.
+
+    Where ``bound`` (see ``number_rows``) allows large groups, they are aggregated and joined back.
+    """
+    if _fits_one_task(rows, bound):
+        group = Window.partitionBy(*by)
+        return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
+    rows = materialize(rows)
+    return lookup(rows, rows.groupBy(*by).agg(*named(aggregates)), by, nulls_match=True)
+
+
 def _fits_one_task(rows: DataFrame, bound: int | None) -> bool:
     return bound is not None and bound <= slice_rows(rows.sparkSession)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Outcome = TypeVar("Outcome")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,3 +29,20 @@ def build_session(
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("formcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Outcome], items: Sequence[Item]
+) -> list[Outcome]:
+    """Run one Spark job per item at the same time, and return the outcomes in order.
+
+    Fitting a tree ensemble takes hundreds of short stages, between which executors would idle.
+    """
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [run.result() for run in running]

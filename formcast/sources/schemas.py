@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+# Added when loading a file whose lines carry no date, so that their order is not lost.
+LINE_NUMBER = "line_number"
+
 
 @dataclass(frozen=True)
 class TableSchema:
-    """One input table. Its first column is its row id, if it has one.
+    """One input table. If it is ``keyed``, its first column is a unique row id.
 
-    ``numeric_text`` names the text columns that are meant to hold numbers but may hold junk.
-    ``headers`` lists other spellings under which CSV exports carry a column, best first.
+    ``numeric_text`` and ``date_text`` name text columns that are meant to hold numbers or dates
+    but may hold junk. ``headers`` lists other spellings under which CSV exports carry a column,
+    best first.
     """
 
     ddl: str
+    keyed: bool = True
     numeric_text: tuple[str, ...] = ()
+    date_text: str | None = None
     headers: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
@@ -23,8 +29,8 @@ class TableSchema:
         return dict(column.split() for column in self.ddl.split(","))
 
     @property
-    def row_id(self) -> str:
-        return next(iter(self.types))
+    def row_id(self) -> str | None:
+        return next(iter(self.types)) if self.keyed else None
 
 
 ARCHIVE = {
@@ -98,6 +104,8 @@ SEASON = {
     "season_results": TableSchema(
         "league_id bigint, race_name string, race_date string, finish_position string,"
         " driver_name string, team_name string, fastest_lap string",
+        keyed=False,
+        date_text="race_date",
         headers={
             "race_date": ("date",),
             "finish_position": ("position",),
@@ -105,8 +113,12 @@ SEASON = {
         },
     ),
     "race_calendar": TableSchema("calendar_id bigint, league_id bigint, entry_text string"),
-    "driver_aliases": TableSchema("league_id bigint, alias_name string, driver_name string"),
-    "grid_overrides": TableSchema("calendar_id bigint, driver_id bigint, grid_slot int"),
+    "driver_aliases": TableSchema(
+        "league_id bigint, alias_name string, driver_name string", keyed=False
+    ),
+    "grid_overrides": TableSchema(
+        "calendar_id bigint, driver_id bigint, grid_slot int", keyed=False
+    ),
 }
 
 SCHEMAS = {**ARCHIVE, **SEASON}
