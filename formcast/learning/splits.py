@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.sources.scratch import materialize
+from formcast.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,10 @@ class YearSplits(NamedTuple):
         """Whether a row's ``race_year`` lies in the named split."""
         return F.col("race_year").between(*getattr(self, name))
 
+    def holds_any(self) -> Column:
+        """Whether a row's ``race_year`` lies in at least one split."""
+        return self.holds("train") | self.holds("val") | self.holds("test")
+
 
 DEFAULT = YearSplits(train=(1950, 2022), val=(2023, 2023), test=(2024, 2024))
 # Four test years hold enough winners to tell models apart.
@@ -51,6 +56,7 @@ def split_summary(results: DataFrame, schemes: Mapping[str, YearSplits]) -> Data
 
     ``results`` needs ``race_id``, ``driver_id``, ``race_year`` and ``winner``.
     """
+    split = ["scheme", "split_name"]
     parts = [(scheme, name) for scheme in schemes for name in YearSplits._fields]
 
     def labels(scheme: str, name: str) -> Column:
@@ -58,7 +64,7 @@ def split_summary(results: DataFrame, schemes: Mapping[str, YearSplits]) -> Data
 
     def by_split(by_year: DataFrame):
         matches = [F.when(schemes[s].holds(name), labels(s, name)) for s, name in parts]
-        return by_year.withColumn("split", F.explode(F.array(*matches))).groupBy("split")
+        return by_year.select("*", F.inline(F.array(*matches))).groupBy(*split)
 
     # Results are reduced to races and to driver-years before they are copied into their splits.
     races = results.groupBy("race_year", "race_id").agg(
@@ -72,14 +78,11 @@ def split_summary(results: DataFrame, schemes: Mapping[str, YearSplits]) -> Data
     drivers = by_split(results.select("race_year", "driver_id").distinct()).agg(
         F.count_distinct("driver_id").alias("driver_count")
     )
-    every_split = results.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.array(*(labels(*part) for part in parts))).alias("split")
-    )
+    every_split = small_table(results.sparkSession, "scheme string, split_name string", parts)
     summary = materialize(
-        every_split.join(sizes, "split", "left")
-        .join(drivers, "split", "left")
+        every_split.join(sizes, split, "left")
+        .join(drivers, split, "left")
         .fillna(0)
-        .select("split.*", "row_count", "winner_count", "race_count", "driver_count")
         .withColumn("winner_share", F.try_divide("winner_count", "row_count"))
     )
     for empty in summary.filter(F.col("row_count") == 0).collect():

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from formcast.sources.folders import exists
 from formcast.sources.schemas import SCHEMAS
@@ -35,10 +38,16 @@ class ParquetTables(Tables):
         return sum(1 for _ in self)
 
 
+def small_table(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows as a table that lives in the query plan, so reading it starts no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table with the declared columns and no rows, which the optimiser knows to be empty."""
-    columns = [f"cast(null as {kind}) as {column}" for column, kind in SCHEMAS[name].types.items()]
-    return spark.range(1).selectExpr(*columns).limit(0)
+    """A table with the declared columns and no rows."""
+    return small_table(spark, SCHEMAS[name].ddl, [])
 
 
 def read_stream(
