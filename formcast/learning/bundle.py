@@ -81,6 +81,11 @@ def save_bundle(bundle: Bundle | None, folder: str, name: str | None = None) ->
     return path
 
 
+def is_saved(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds a finished bundle of that name."""
+    return latest_version(spark, f"{folder}/{name}") is not None
+
+
 def load_bundle(spark: SparkSession, folder: str, name: str = RANDOM_FOREST) -> Bundle | None:
     """Restore a bundle from its folder alone. A missing one is logged and gives None."""
     version = latest_version(spark, f"{folder}/{name}")

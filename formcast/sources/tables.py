@@ -38,9 +38,9 @@ class ParquetTables(Tables):
         return sum(1 for _ in self)
 
 
-def small_table(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
+def small_table(spark: SparkSession, layout: str | StructType, rows: Sequence[tuple]) -> DataFrame:
     """A few rows as a table that lives in the query plan, so reading it starts no Python worker."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(layout) if isinstance(layout, str) else layout
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
