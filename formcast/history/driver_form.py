@@ -6,15 +6,15 @@ a repeated entry for the same race, and a row's own outcome never counts for its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.numbers import flag
 from formcast.functions.points import is_win
 from formcast.operators.columns import coerce_numeric, with_defaults
-from formcast.operators.joins import lookup
+from formcast.operators.joins import Side, join_every_match
 from formcast.operators.ordered import OrderedGroups
-from formcast.sources.tables import Tables, empty_table
+from formcast.sources.tables import Tables, table_or_empty
 
 SHORT_RUN = 3
 LONG_RUN = 5
@@ -74,24 +74,29 @@ def prior_standings(standings: DataFrame) -> DataFrame:
     return _look_back(standings, "standing_id", ["points", "standing_position"], previous)
 
 
-def attach_side_features(
-    results: DataFrame, tables: Tables, every_match: bool = False
-) -> DataFrame:
-    """Add qualifying form and prior standings from the rows of the same race and driver.
+def side_features(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Qualifying form and prior standings in one row per race and driver.
 
-    Where such a row is repeated the first one counts, unless ``every_match`` asks for one output
-    row per combination. Without a match, or without the table, the features are null.
+    Where an entry is repeated, its first row counts. A table that is absent gives nulls.
     """
+    qualifying, standings = (side.rows.filter("first_of_race") for side in _sides(spark, tables))
+    features = [F.max(name).alias(name) for name in (*QUALIFYING_FEATURES, *STANDINGS_FEATURES)]
+    return qualifying.unionByName(standings, allowMissingColumns=True).groupBy(ENTRY).agg(*features)
+
+
+def attach_every_match(results: DataFrame, tables: Tables) -> DataFrame:
+    """Each result once per combination of the qualifying and standings rows of its entry."""
+    sides = [Side(results, "result_id", results), *_sides(results.sparkSession, tables)]
+    return join_every_match(sides, ENTRY, "left").drop("first_of_race")
 
-    def side(table: str, derive, columns: list[str]) -> DataFrame:
-        source = tables[table] if table in tables else empty_table(results.sparkSession, table)
-        rows = derive(source)
-        return (rows if every_match else rows.filter("first_of_race")).select(*ENTRY, *columns)
 
-    qualifying = side("qualifying", qualifying_form, ["qualify_id", *QUALIFYING_FEATURES])
-    standings = side("driver_standings", prior_standings, ["standing_id", *STANDINGS_FEATURES])
-    # Two plain joins would share one partitioning, and then neither could split a hot entry.
-    return lookup(results.join(qualifying, ENTRY, "left"), standings, ENTRY)
+def _sides(spark: SparkSession, tables: Tables) -> list[Side]:
+    qualifying = table_or_empty(spark, tables, "qualifying")
+    standings = table_or_empty(spark, tables, "driver_standings")
+    return [
+        Side(qualifying_form(qualifying), "qualify_id", qualifying),
+        Side(prior_standings(standings), "standing_id", standings),
+    ]
 
 
 def _look_back(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from formcast.features import ALL_FEATURES, CATEGORICAL, select_features
 from formcast.history.driver_form import (
-    attach_side_features,
+    ENTRY,
     careers,
+    side_features,
     with_circuit_wins,
     with_rolling_form,
 )
@@ -21,6 +22,7 @@ from formcast.history.team_record import (
     team_histories,
     with_team_record,
 )
+from formcast.operators.joins import lookup
 from formcast.sources.tables import Tables
 
 KEYS = ("result_id", "race_id", "driver_id", "race_year")
@@ -37,7 +39,7 @@ def training_features(
     """
     results = clean_results(tables["race_results"])
     located = with_details(results, tables, ["league_id", "race_year", "circuit_id"])
-    rows = with_history(located, with_own_features(located, tables, wanted), results.count())
+    rows = with_own_features(with_history(located, results.count()), tables, wanted)
     rows = fill_cold_start(rows, last_place(results))
     return rows.select(*keys, "winner", *select_features(rows, wanted))
 
@@ -46,17 +48,17 @@ def with_own_features(
     located: DataFrame, tables: Tables, wanted: Collection[str] = ALL_FEATURES
 ) -> DataFrame:
     """Add the label and the features that no other result has a say in."""
-    rows = attach_side_features(label_winner(located), tables).drop("qualify_id", "standing_id")
+    rows = lookup(label_winner(located), side_features(located.sparkSession, tables), ENTRY)
     gap = F.col("grid") - F.col("finish_position")
     return with_details(rows, tables, wanted).withColumn("grid_to_position_gap", gap)
 
 
-def with_history(located: DataFrame, onto: DataFrame, row_count: int) -> DataFrame:
-    """Add to ``onto`` the features that depend on the driver's and the team's earlier results."""
+def with_history(located: DataFrame, row_count: int) -> DataFrame:
+    """Add the features that depend on the driver's and the team's earlier results."""
     career = careers(located, row_count=row_count)
-    rows = with_rolling_form(career, onto)
+    rows = with_team_record(team_histories(located, row_count))
+    rows = with_rolling_form(career, rows)
     rows = with_circuit_wins(career.refined("circuit_id"), rows)
-    rows = with_team_record(team_histories(located, row_count), rows)
     return rows.withColumns(
         {name: F.col(name).cast("double") for name in ("circuit_wins", "constructor_wins")}
     )

@@ -70,7 +70,7 @@ def constructor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_side_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result with every qualifying and standings row of its race and driver."""
     tables = ParquetTables(spark, data_dir)
-    matches = driver_form.attach_side_features(tables["race_results"], tables, every_match=True)
+    matches = driver_form.attach_every_match(tables["race_results"], tables)
     return matches.select(
         "result_id", "qualify_id", "standing_id", *QUALIFYING_FEATURES, *STANDINGS_FEATURES
     )

@@ -82,18 +82,17 @@ def team_histories(results: DataFrame, row_count: int | None = None) -> OrderedG
     return OrderedGroups.of(results, [TEAM], ["race_id", "driver_id", "result_id"], row_count)
 
 
-def with_team_record(history: OrderedGroups, onto: DataFrame | None = None) -> DataFrame:
+def with_team_record(history: OrderedGroups) -> DataFrame:
     """Add the team features over all earlier rows, a team-mate's in the same race included."""
-    rows = history.rows if onto is None else onto
     nearby = summarise(earlier_rows(history.window))
     if history.cuts:
         rows = (
-            history.with_carry(rows, record_before_each(history.cut_rows(), SLICE))
+            history.with_carry(history.rows, record_before_each(history.cut_rows(), SLICE))
             .withColumn("nearby", nearby)
             .withColumn("record", _merge(F.col("record"), F.col("nearby")))
         )
     else:
-        rows = rows.withColumn("record", nearby)
+        rows = history.rows.withColumn("record", nearby)
     return rows.withColumns(describe(F.col("record"))).drop("record", "nearby", SLICE)
 
 

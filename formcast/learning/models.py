@@ -55,6 +55,8 @@ def fit_model(
     settings = {**HYPERPARAMETERS[model_type], "seed": SEED, "weightCol": "weight"}
     if model_type == RANDOM_FOREST:
         estimator, weights = RandomForestClassifier, weights or matrix.sizes.balanced_weights
+        # Remembering each row's nodes spares walking all trees from the root on every level.
+        settings["cacheNodeIds"] = True
     elif model_type == GRADIENT_BOOSTING:
         estimator, weights = GBTClassifier, weights or EQUAL_WEIGHTS
     else:

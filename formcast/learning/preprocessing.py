@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from formcast.features import UNKNOWN, categorical_among, numeric_among
 from formcast.operators.ranking import number_rows
 from formcast.sources.scratch import materialize
+from formcast.sources.tables import small_table
 
 UNSEEN = -1
 
@@ -32,23 +33,24 @@ def fit_scaling(rows: DataFrame, numeric: Sequence[str], by: Sequence[str] = ())
     The fill is the mean, or 0 without values. The scale is the population standard deviation
     after filling, or 1 for a constant feature.
     """
-
-    def fitted(name: str) -> Column:
-        filled, total = F.count(name), F.count("*")
-        # Comparing extremes keeps rounding errors from making a constant look varied.
-        varies = F.min(name) < F.max(name)
-        mean = F.when(varies, F.avg(name)).otherwise(F.coalesce(F.min(name), F.lit(0.0)))
-        deviation = F.when(varies, F.sqrt(F.var_pop(name) * filled / total)).otherwise(1.0)
-        return F.struct(
-            F.lit(name).alias("feature_name"),
-            total.alias("train_rows"),
-            (total - filled).alias("null_count"),
-            mean.alias("fill_value"),
-            deviation.alias("scale_value"),
-        )
-
-    summary = rows.groupBy(*by).agg(F.array(*map(fitted, numeric)).alias("fitted"))
-    return summary.select(*by, F.inline("fitted"))
+    values = rows.select(*by, F.posexplode(F.array(*numeric)).alias("position", "value"))
+    filled, total = F.count("value"), F.count("*")
+    # Comparing extremes keeps rounding errors from making a constant look varied.
+    varies = F.min("value") < F.max("value")
+    fitted = values.groupBy(*by, "position").agg(
+        total.alias("train_rows"),
+        (total - filled).alias("null_count"),
+        F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("fill_value"),
+        F.when(varies, F.sqrt(F.var_pop("value") * filled / total)).alias("scale_value"),
+    )
+    layout = "position int, feature_name string"
+    names = small_table(rows.sparkSession, layout, list(enumerate(numeric)))
+    undefined = {"train_rows": 0, "null_count": 0, "fill_value": 0.0, "scale_value": 1.0}
+    return (
+        names.join(fitted, "position", "inner" if by else "left")
+        .fillna(undefined)
+        .select(*by, "feature_name", *undefined)
+    )
 
 
 def fit_codes(

@@ -8,6 +8,7 @@ from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formcast.features import ALL_FEATURES, select_features
 from formcast.history.feature_table import training_features
@@ -104,5 +105,10 @@ class TrainingSets:
         tasks = min(shuffle_partitions(rows.sparkSession), sizes.rows / _FEWEST_ROWS_PER_TASK)
         tasks = math.ceil(max(tasks, sizes.rows / _MOST_ROWS_PER_TASK))
         # MLlib draws its samples by partition and position. Fixing both makes a seed repeatable.
-        arranged = rows.repartition(tasks, "row_id").sortWithinPartitions("is_synthetic", "row_id")
+        # Similar rows go together, because they take the same branches and so are counted faster.
+        arranged = (
+            rows.repartition(tasks, "row_id")
+            .withColumn("region", F.transform("features", lambda value: F.floor(value)))
+            .sortWithinPartitions("region", "is_synthetic", "row_id")
+        )
         return Matrix(checkpoint(arranged.select("winner", "features")), sizes)

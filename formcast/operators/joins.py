@@ -1,12 +1,20 @@
-"""Joins whose hot keys Spark can split."""
+"""Joins that spread a hot key over many tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.session import shuffle_partitions
+from formcast.sources.scratch import materialize
+
+# About how many rows of one key and side meet the other sides in a single task.
+BLOCK_ROWS = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -28,3 +36,49 @@ def lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+class Side(NamedTuple):
+    """One input of ``join_every_match``. Keys are counted in ``source``, where ``rows`` came from."""
+
+    rows: DataFrame
+    row_id: str
+    source: DataFrame
+
+
+def join_every_match(sides: Sequence[Side], keys: Sequence[str], how: str) -> DataFrame:
+    """Join tables that may each have many rows per key; ``how`` is ``inner`` or ``left``.
+
+    Such a key yields the product of its rows, which adaptive execution cannot see coming,
+    because it looks only at input sizes. So each side deals a crowded key's rows into blocks,
+    and every combination of blocks becomes a join key of its own (Afrati and Ullman, 2010).
+    """
+    keys = list(keys)
+    axes = [f"_block_{number}" for number in range(len(sides))]
+    tagged = (side.source.select(*keys, F.lit(axis).alias("axis")) for side, axis in zip(sides, axes))
+    blocks = [F.ceil(F.count_if(F.col("axis") == axis) / BLOCK_ROWS).alias(axis) for axis in axes]
+    crowded = reduce(DataFrame.union, tagged).groupBy(keys).agg(*blocks).filter(F.greatest(*axes) > 1)
+
+    if crowded.isEmpty():
+        tables = [side.rows for side in sides]
+    else:
+        crowded = materialize(crowded)
+        tables = [
+            _deal(side.rows.join(crowded, keys, "left"), side.row_id, own_axis, axes)
+            for side, own_axis in zip(sides, axes)
+        ]
+        keys += axes
+    tasks = shuffle_partitions(crowded.sparkSession)
+    spread = (table.repartition(tasks, *keys) for table in tables)
+    return reduce(lambda joined, table: joined.join(table, keys, how), spread).drop(*axes)
+
+
+def _deal(rows: DataFrame, row_id: str, own_axis: str, axes: Sequence[str]) -> DataFrame:
+    """Turn block counts into block numbers: one on the row's own axis, all on the others."""
+    for axis in axes:
+        count = F.greatest(F.col(axis), F.lit(1))
+        if axis == own_axis:
+            rows = rows.withColumn(axis, F.pmod(F.xxhash64(row_id), count))
+        else:
+            rows = rows.withColumn(axis, F.explode(F.sequence(F.lit(0), count - 1)))
+    return rows

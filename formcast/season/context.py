@@ -13,7 +13,7 @@ from formcast.functions.points import PointsScale
 from formcast.operators.columns import with_defaults
 from formcast.operators.ranking import group_size_bound
 from formcast.sources.schemas import SCHEMAS
-from formcast.sources.tables import Tables, empty_table
+from formcast.sources.tables import Tables, table_or_empty
 
 LEAGUE = ["league_id"]
 # Names count within one league only, and must match exactly.
@@ -73,8 +73,6 @@ class Season:
 
     def _table(self, name: str, optional: list[str] | None = None) -> DataFrame:
         """The table, with nulls for the ``optional`` columns that it lacks."""
-        if name not in self.tables:
-            return empty_table(self.spark, name)
         types = SCHEMAS[name].types
         nulls = {column: F.lit(None).cast(types[column]) for column in optional or ()}
-        return with_defaults(self.tables[name], nulls)
+        return with_defaults(table_or_empty(self.spark, self.tables, name), nulls)

@@ -6,42 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.columns import coerce_numeric
-from formcast.operators.joins import lookup
+from formcast.operators.joins import Side, join_every_match, lookup
 from formcast.operators.ranking import number_rows
 from formcast.season.context import LEAGUE, Season
-from formcast.session import shuffle_partitions
-
-# The most roster lines that one row of the calendar is expanded into by a single task.
-LINES_PER_BLOCK = 256
 
 
 def with_default_grid(lines: DataFrame, season: Season) -> DataFrame:
-    """Add each line's ``list_place`` on its league's roster, and its ``default_grid``.
-
-    The default slot is that place, unless the roster has a ``grid`` column of its own.
-    """
-    lines = number_rows(lines, LEAGUE, ["roster_id"], "list_place", season.field_bound)
+    """Add ``default_grid``: the roster's own ``grid`` column, else the line's place on the roster."""
     if "grid" not in lines.columns:
-        return lines.withColumn("default_grid", F.col("list_place"))
+        return number_rows(lines, LEAGUE, ["roster_id"], "default_grid", season.field_bound)
     lines = coerce_numeric(lines, ["grid"])
     return lines.withColumn("default_grid", F.col("grid").try_cast("int")).drop("grid")
 
 
 def race_entries(races: DataFrame, lines: DataFrame, season: Season) -> DataFrame:
-    """One row per race and line of its league; ``lines`` come from ``with_default_grid``.
-
-    The output is far larger than either input, which Spark cannot foresee. So races are paired
-    with blocks of lines first, and these pairs are spread evenly before they are expanded.
-    """
-    last_block = F.floor((F.count("*") - 1) / LINES_PER_BLOCK).alias("last_block")
-    race_blocks = (
-        lookup(races, season.roster.groupBy(*LEAGUE).agg(last_block), LEAGUE, "inner")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
-        .repartition(shuffle_partitions(season.spark), "calendar_id", "block")
-    )
-    lines = lines.withColumn("block", F.floor((F.col("list_place") - 1) / LINES_PER_BLOCK))
-    # Every block has lines. The join is outer only so that the spread side is never broadcast.
-    return race_blocks.join(lines, [*LEAGUE, "block"], "left").drop("block", "last_block")
+    """One row per calendar line in ``races`` and roster line of its league in ``lines``."""
+    sides = [Side(races, "calendar_id", season.calendar), Side(lines, "roster_id", season.roster)]
+    return join_every_match(sides, LEAGUE, "inner")
 
 
 def override_grid(entries: DataFrame, overrides: DataFrame) -> DataFrame:

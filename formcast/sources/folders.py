@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of all files in a folder; 0 if it is not there."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
+
+
 def finished_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The completely written versions in a folder, newest first."""
     file_system, location = _locate(spark, folder)

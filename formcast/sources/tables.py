@@ -50,6 +50,11 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return small_table(spark, SCHEMAS[name].ddl, [])
 
 
+def table_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """An optional table, which counts as empty when it is absent."""
+    return tables[name] if name in tables else empty_table(spark, name)
+
+
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
