@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,21 @@ def count_outcomes(
     return apply_threshold(scored, threshold).groupBy(*by).agg(*counts)
 
 
+def class_counts() -> list[Column]:
+    """Aggregates that count a group's ``winners`` and ``losers``."""
+    won = F.col("winner") == 1
+    return [F.count_if(won).alias("winners"), F.count_if(~won).alias("losers")]
+
+
+def outcome_totals(predicted: Column) -> list[Column]:
+    """Aggregates that turn rows of ``class_counts`` into the four outcome counts."""
+    parts = product((predicted, ~predicted), ("winners", "losers"))
+    return [
+        F.sum(F.when(condition, F.col(rows)).otherwise(0)).alias(outcome)
+        for outcome, (condition, rows) in zip(OUTCOMES, parts)
+    ]
+
+
 def with_metrics(counts: DataFrame) -> DataFrame:
     """Add the sizes and metrics that follow from outcome counts. A zero denominator gives 0.
 

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.evaluation.metrics import DEFAULT_THRESHOLD, METRICS, with_metrics
+from formcast.evaluation.metrics import (
+    DEFAULT_THRESHOLD,
+    METRICS,
+    class_counts,
+    outcome_totals,
+    with_metrics,
+)
 from formcast.operators.ranking import best_row
 
 # The candidate thresholds, in percent.
@@ -15,28 +21,21 @@ CANDIDATES = range(10, 91, 5)
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Outcome counts and metrics per group and ``threshold_pct``, all from a single pass."""
-    won = F.col("winner") == 1
+    """Outcome counts and metrics per group and ``threshold_pct``, all from a single pass.
 
-    def counts_at(percent: int) -> Column:
-        reached = F.col("probability") >= percent / 100
-        return F.struct(
-            F.lit(percent).alias("threshold_pct"),
-            F.count_if(reached & won).alias("true_pos"),
-            F.count_if(reached & ~won).alias("false_pos"),
-        )
-
-    sweeps = scored.groupBy(*by).agg(
-        F.count_if(won).alias("winners"),
-        F.count_if(~won).alias("losers"),
-        F.array(*map(counts_at, CANDIDATES)).alias("sweep"),
+    Rows are counted by the highest candidate that they reach, and only these counts are then
+    tried against every candidate.
+    """
+    steps = (f"when probability >= {percent / 100}D then {percent}" for percent in CANDIDATES[::-1])
+    highest_reached = F.expr(f"case {' '.join(steps)} else 0 end").alias("reached_pct")
+    counts = (
+        scored.groupBy(*by, highest_reached)
+        .agg(*class_counts())
+        .withColumn("threshold_pct", F.explode(F.lit(list(CANDIDATES))))
+        .groupBy(*by, "threshold_pct")
+        .agg(*outcome_totals(F.col("reached_pct") >= F.col("threshold_pct")))
     )
-    missed = {
-        "false_neg": F.col("winners") - F.col("true_pos"),
-        "true_neg": F.col("losers") - F.col("false_pos"),
-    }
-    counts = sweeps.select(*by, "winners", "losers", F.inline("sweep")).withColumns(missed)
-    return with_metrics(counts.drop("winners", "losers"))
+    return with_metrics(counts)
 
 
 def tune_thresholds(
@@ -61,4 +60,5 @@ def tune_thresholds(
 
 def best_threshold(scored: DataFrame, metric: str = "f_score") -> float:
     """The tuned threshold for a whole table."""
-    return tune_thresholds(scored, [], [metric]).first()["threshold"]
+    best = tune_thresholds(scored, [], [metric]).first()
+    return best.threshold if best else DEFAULT_THRESHOLD

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +20,14 @@ def is_finite(number: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """The value of a finite decimal such as ``' +3.0'``; null for any other text."""
+    # Nearly all fields are a few plain digits, which need neither a pattern nor a float parser.
+    plain = F.octet_length(text).between(1, 9) & (F.btrim(text, F.lit(string.digits)) == "")
     value = text.try_cast("double")
-    # Adding zero turns "-0" into 0.
-    return F.when(text.rlike(_DECIMAL) & is_finite(value), value + 0.0)
+    return (
+        F.when(plain, text.try_cast("int"))
+        # Adding zero turns "-0" into 0.
+        .when(text.rlike(_DECIMAL) & is_finite(value), value + 0.0)
+    )
 
 
 def is_whole(text: Column) -> Column:

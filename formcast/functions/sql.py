@@ -9,7 +9,8 @@ def number(text: str) -> str:
     """The value of a finite decimal, else null."""
     decimal = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({value}) THEN {value} END"
+    well_formed = f"regexp_full_match({text}, '{decimal}')"
+    return f"CASE WHEN {well_formed} AND isfinite({value}) THEN {value} END"
 
 
 def iso_date(text: str) -> str:

@@ -3,8 +3,8 @@
 The training table follows ``race_id``, which only approximates time, and lets a driver see a
 team-mate's result of the same race. Here nothing from the day of a race or later can reach it.
 
-Each source is first reduced to one row per driver or team and day. Windows then run over days,
-so the calendar bounds their length, however many rows a driver or team has.
+Teams are first reduced to one row per day, and very long careers to a few. So the calendar
+bounds the length of every window, however many rows a driver or team has.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from formcast.history.results import clean_results
 from formcast.history.team_record import TEAM, TEAM_FEATURES, describe, record_before_each
 from formcast.operators.columns import coerce_numeric, named
 from formcast.operators.joins import lookup
+from formcast.operators.ordered import OrderedGroups
 from formcast.operators.ranking import leaderboard
 from formcast.sources.schemas import ARCHIVE
 from formcast.sources.tables import Tables
@@ -40,7 +41,9 @@ def leak_free_features(tables: Tables) -> DataFrame:
     teams = record_before_each(results, "race_date").select(
         TEAM, "race_date", *named(describe(F.col("record")))
     )
-    drivers = _driver_state_by_day(_driver_events(tables).join(dates, "race_id"))
+    events = _driver_events(tables)
+    dated_events = _without_unreachable(events.join(dates, "race_id"), events.count())
+    drivers = _driver_state_by_day(dated_events)
     rows = lookup(lookup(results, drivers, _DAY), teams, [TEAM, "race_date"])
     return rows.select("result_id", "race_date", *_DRIVER_FEATURES, *TEAM_FEATURES)
 
@@ -57,12 +60,18 @@ def _driver_events(tables: Tables) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(events, _NUMBERS))
 
 
+def _without_unreachable(events: DataFrame, row_count: int) -> DataFrame:
+    """Trim each day of the very long careers to its last few rows; no frame reaches further."""
+    careers = OrderedGroups.of(events, ["driver_id"], ["source", "row_id"], row_count)
+    if not careers.cuts:
+        return events
+    backwards = [F.desc("race_id"), F.desc("row_id")]
+    latest = leaderboard(careers.cut_rows(), [*_DAY, "source"], backwards, LONG_RUN, "from_end")
+    return careers.uncut_rows().union(latest.select(*events.columns))
+
+
 def _driver_state_by_day(events: DataFrame) -> DataFrame:
     """One row per driver and day with a result: the state in which earlier days left them."""
-    # No later frame reaches further into a day than its last few rows.
-    latest = leaderboard(
-        events, [*_DAY, "source"], [F.desc("race_id"), F.desc("row_id")], LONG_RUN, "from_end"
-    )
     in_order = Window.partitionBy("driver_id", "source").orderBy("race_date", "race_id", "row_id")
     measures = {**form_measures(), "qual_position_avg": (F.col("qual_position"), SHORT_RUN)}
     means = {
@@ -71,7 +80,13 @@ def _driver_state_by_day(events: DataFrame) -> DataFrame:
         if name in _DRIVER_FEATURES
     }
     state = F.struct(*named(means), "points", F.year("race_date").alias("year"))
-    evenings = latest.withColumn("state", state).filter(F.col("from_end") == 1)
+    ends_day = ~F.lead("race_date").over(in_order).eqNullSafe(F.col("race_date"))
+    # One shuffle by driver serves both windows.
+    evenings = (
+        events.repartition("driver_id")
+        .withColumns({"state": state, "ends_day": ends_day})
+        .filter("ends_day")
+    )
 
     earlier_days = (
         Window.partitionBy("driver_id")

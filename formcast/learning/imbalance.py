@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.evaluation.metrics import class_counts
 from formcast.functions.numbers import uniform_draw
 from formcast.operators.neighbours import nearest_neighbours
 from formcast.operators.ranking import number_rows
@@ -37,14 +38,9 @@ class ClassSizes(NamedTuple):
     winners: int = 0
     losers: int = 0
 
-    @staticmethod
-    def counters() -> list[Column]:
-        won = F.col("winner") == 1
-        return [F.count_if(won).alias("winners"), F.count_if(~won).alias("losers")]
-
     @classmethod
     def of(cls, labelled: DataFrame) -> ClassSizes:
-        return cls(*labelled.agg(*cls.counters()).first())
+        return cls(*labelled.agg(*class_counts()).first())
 
     @property
     def rows(self) -> int:

@@ -16,8 +16,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.evaluation.metrics import class_counts
 from formcast.functions.numbers import flag, uniform_draw
-from formcast.learning.imbalance import SEED, ClassSizes
+from formcast.learning.imbalance import SEED
 from formcast.learning.preprocessing import GroupedPreprocessing
 from formcast.session import shuffle_partitions
 from formcast.sources.scratch import materialize
@@ -26,6 +27,7 @@ _LEAGUE = ["league_id"]
 _TREE = ["league_id", "tree"]
 # Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1.
 _ROOT = 1
+_SHARD_ROWS = 20_000
 
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
 _POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(8)))
@@ -54,13 +56,20 @@ class LeagueForests:
         """Fit every league that has a winner and a loser, with balanced class weights."""
         leagues = materialize(
             train.groupBy(*_LEAGUE)
-            .agg(*ClassSizes.counters())
+            .agg(*class_counts())
             .filter((F.col("winners") > 0) & (F.col("losers") > 0))
         )
-        train = train.join(leagues, _LEAGUE, "left_semi")
+        train = train.join(leagues, _LEAGUE)
         preprocessing = GroupedPreprocessing.fit(train, features, _LEAGUE)
-        binned = _binned(preprocessing, train).select(*_LEAGUE, "result_id", "winner", "bins")
-        rows = materialize(binned.repartition(shuffle_partitions(train.sparkSession), "result_id"))
+        # Keeping a league's rows together lets most of the counting happen before any shuffle.
+        shards = F.ceil((F.col("winners") + F.col("losers")) / _SHARD_ROWS)
+        shard = F.pmod(F.xxhash64("result_id"), shards)
+        rows = materialize(
+            _binned(preprocessing, train)
+            .repartition(shuffle_partitions(train.sparkSession), *_LEAGUE, shard)
+            .select(*_LEAGUE, "result_id", "winner", "bins")
+            .sortWithinPartitions(*_LEAGUE)
+        )
 
         trees = _saplings(leagues, len(features), shape)
         for level in range(shape.depth):
@@ -70,7 +79,8 @@ class LeagueForests:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Each labelled result of a league that has a forest, with its ``probability``."""
-        at_leaves = _descend(_binned(self.preprocessing, rows).join(self.trees, _LEAGUE), self.depth)
+        in_every_tree = _binned(self.preprocessing, rows).join(self.trees, _LEAGUE)
+        at_leaves = _descend(in_every_tree, self.depth)
         train_rows = (F.col("winners") + F.col("losers")).alias("train_rows")
         return at_leaves.groupBy("result_id", *_LEAGUE, "winner", train_rows).agg(
             F.avg(F.col("chances")[F.col("node")]).alias("probability")
@@ -78,7 +88,7 @@ class LeagueForests:
 
 
 def _binned(preprocessing: GroupedPreprocessing, rows: DataFrame) -> DataFrame:
-    """Add ``bins``, narrow near a feature's mean and ever wider beyond, so there are few of them."""
+    """Add ``bins``, narrow near a feature's mean and ever wider beyond, so that they are few."""
     bins = F.transform("features", lambda value: F.floor(12 * F.asinh(value)).cast("int"))
     return preprocessing.with_vector(rows).withColumn("bins", bins)
 

@@ -7,19 +7,26 @@ gives unseen ones the highest code instead of -1.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from formcast.features import UNKNOWN, categorical_among, numeric_among
+from formcast.operators.columns import constant_array
 from formcast.operators.ranking import number_rows
+from formcast.session import at_once
 from formcast.sources.scratch import materialize
 from formcast.sources.tables import small_table
 
 UNSEEN = -1
+# Up to so many categories are looked up within the query plan; more than that are joined.
+MOST_INLINE_CODES = 1000
 
 
 class Scale(NamedTuple):
@@ -96,10 +103,13 @@ class Preprocessing:
     ) -> Preprocessing:
         """Fit on the given rows. A known ``row_count`` lets small inputs take a shorter plan."""
         numeric, categorical = numeric_among(features), categorical_among(features)
-        fitted = fit_scaling(rows, numeric).collect() if numeric else []
+        fitted, codes = at_once(
+            rows.sparkSession,
+            lambda: fit_scaling(rows, numeric).collect() if numeric else [],
+            lambda: materialize(fit_codes(rows, categorical, row_count=row_count)),
+        )
         scales = {row.feature_name: Scale(row.fill_value, row.scale_value) for row in fitted}
-        codes = materialize(fit_codes(rows, categorical, row_count=row_count))
-        return cls(scales, categorical, codes)
+        return cls({name: scales[name] for name in numeric}, categorical, codes)
 
     @property
     def features(self) -> list[str]:
@@ -117,9 +127,28 @@ class Preprocessing:
         return coded.select(*rows.columns, F.array(*values.values()).alias("features"))
 
     def _prepare(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-        scaled = {name: _scaled(name, *scale) for name, scale in self.scales.items()}
-        coded, codes = _with_codes(rows, self.codes, self.categorical, by=[])
-        return coded, {**scaled, **codes}
+        codes = self._inline_codes
+        if codes is None:
+            rows, codes = _with_codes(rows, self.codes, self.categorical, by=[])
+        return rows, {**self._scaled_numbers, **codes}
+
+    @cached_property
+    def _scaled_numbers(self) -> dict[str, Column]:
+        return {name: _scaled(name, *scale) for name, scale in self.scales.items()}
+
+    @cached_property
+    def _inline_codes(self) -> dict[str, Column] | None:
+        """Each feature's code as a position in a constant list; None if the lists are too long."""
+        known = self.codes.orderBy("code").take(MOST_INLINE_CODES + 1)
+        if len(known) > MOST_INLINE_CODES:
+            return None
+
+        def code(name: str) -> Column:
+            listed = json.dumps([row.category for row in known if row.feature_name == name])
+            position = F.array_position(constant_array(listed, StringType()), _category(name))
+            return position - 1.0
+
+        return {name: code(name) for name in self.categorical}
 
 
 @dataclass(frozen=True)

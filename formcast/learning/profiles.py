@@ -34,7 +34,8 @@ def feature_quantiles(
         rows.agg(F.array(*map(profile, features)).alias("profiles"))
         .select(F.inline("profiles"))
         .select("*", F.posexplode("cuts").alias("index", "cut_value"))
-        .select("feature_name", (F.col("index") + 1).alias("cut_number"), "value_count", "cut_value")
+        .withColumn("cut_number", F.col("index") + 1)
+        .select("feature_name", "cut_number", "value_count", "cut_value")
     )
 
 

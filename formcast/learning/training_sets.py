@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.evaluation.metrics import class_counts
 from formcast.features import ALL_FEATURES, select_features
 from formcast.history.feature_table import training_features
 from formcast.learning import imbalance
@@ -23,7 +24,7 @@ from formcast.sources.tables import Tables
 # Fitting runs hundreds of stages over the same partitions. Below the first size their tasks are
 # all overhead; above the second they no longer fit in an executor's cache.
 _FEWEST_ROWS_PER_TASK = 40_000
-_MOST_ROWS_PER_TASK = 1_000_000
+_MOST_ROWS_PER_TASK = 500_000
 
 
 def stored_features(archive: Tables) -> DataFrame:
@@ -52,7 +53,7 @@ class TrainingSets:
         self.splits = splits
         self.rows = temporal_split(table, splits)
         self.sizes = dict.fromkeys(YearSplits._fields, ClassSizes())
-        for name, *counts in self.rows.groupBy("split_name").agg(*ClassSizes.counters()).collect():
+        for name, *counts in self.rows.groupBy("split_name").agg(*class_counts()).collect():
             self.sizes[name] = ClassSizes(*counts)
         for name, sizes in self.sizes.items():
             if not sizes.rows:

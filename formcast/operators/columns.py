@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from formcast.functions.dates import to_timestamp
 from formcast.functions.numbers import is_finite, to_number
@@ -21,6 +22,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant_array(elements_as_json: str, element: DataType) -> Column:
+    """An array literal of any length. It reaches Spark as one string and is folded there."""
+    return F.from_json(F.lit(elements_as_json), ArrayType(element))
+
+
 def coerce_numeric(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Turn the named columns into finite doubles. Junk becomes null; absent columns are skipped."""
     types = dict(rows.dtypes)

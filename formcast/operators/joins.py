@@ -39,7 +39,7 @@ def lookup(
 
 
 class Side(NamedTuple):
-    """One input of ``join_every_match``. Keys are counted in ``source``, where ``rows`` came from."""
+    """One input of ``join_every_match``. Keys are counted in the rows' cheaper ``source``."""
 
     rows: DataFrame
     row_id: str
@@ -55,9 +55,12 @@ def join_every_match(sides: Sequence[Side], keys: Sequence[str], how: str) -> Da
     """
     keys = list(keys)
     axes = [f"_block_{number}" for number in range(len(sides))]
-    tagged = (side.source.select(*keys, F.lit(axis).alias("axis")) for side, axis in zip(sides, axes))
+    tagged = reduce(
+        DataFrame.union,
+        (side.source.select(*keys, F.lit(axis).alias("axis")) for side, axis in zip(sides, axes)),
+    )
     blocks = [F.ceil(F.count_if(F.col("axis") == axis) / BLOCK_ROWS).alias(axis) for axis in axes]
-    crowded = reduce(DataFrame.union, tagged).groupBy(keys).agg(*blocks).filter(F.greatest(*axes) > 1)
+    crowded = tagged.groupBy(keys).agg(*blocks).filter(F.greatest(*axes) > 1)
 
     if crowded.isEmpty():
         tables = [side.rows for side in sides]

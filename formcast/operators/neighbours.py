@@ -50,14 +50,15 @@ def nearest_neighbours(
     """
     points = points.select("id", "vector")
     # Equal vectors cannot be cut apart, and nobody needs more than k + 1 of them.
-    members = materialize(leaderboard(points, ["vector"], ["id"], k + 1, "copy"))
+    first_copies = leaderboard(points, ["vector"], ["id"], k + 1, "copy")
+    members = materialize(first_copies.withColumn("cell", F.lit(_ROOT)))
     levels, placed = _build_cells(members.drop("copy"), dimensions, max(cell_points, k + 1))
 
     found = _search(placed, placed, ["cell"], k)
     if len(levels) > 1:
         found = materialize(found)
         visits = _visits(_with_radius(placed, found, k, slack), levels[1:], dimensions)
-        found = found.union(_search_in_shards(materialize(visits), placed, k))
+        found = found.union(_search_in_shards(visits, placed, k))
     nearest = leaderboard(found, ["id"], ["squared", "neighbour_id"], k, "neighbour_rank")
 
     twins = members.filter(F.col("copy") <= k).withColumnRenamed("id", "neighbour_id")
@@ -86,7 +87,7 @@ def _build_cells(
         lambda bits, cut: 2 * bits + (F.get("vector", cut["axis"]) > cut["at"]).cast("int"),
     )
     crowded = F.col("crowded")
-    moving = points.withColumns({"cell": F.lit(_ROOT), "radius": F.lit(math.inf)})
+    moving = points.withColumn("radius", F.lit(math.inf))
     levels, settled = [], []
     while True:
         cells = materialize(_describe_cells(moving, cell_points))
@@ -145,16 +146,19 @@ def _with_radius(placed: DataFrame, found: DataFrame, k: int, slack: float) -> D
 def _visits(seekers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """One row per point and each cell other than its own that could hold a nearer neighbour."""
     to_box = _sum_of_squares(_TO_BOX, dimensions)
-    seekers = seekers.withColumn("parent", F.lit(_ROOT))
+    seekers = seekers.withColumn("cell", F.left("home", F.lit(len(_ROOT))))
     visits = []
     for cells in levels:
         children = cells.withColumn("parent", F.left("cell", F.length("cell") - 1))
-        near = seekers.join(children, "parent").filter(to_box <= F.col("reach"))
-        arrived = near.filter(~F.col("crowded") & (F.col("cell") != F.col("home")))
-        visits.append(arrived.select("cell", "id", "vector", "radius"))
-        seekers = near.filter(F.col("crowded")).select(
-            "id", "vector", "home", "radius", "reach", F.col("cell").alias("parent")
+        near = materialize(
+            seekers.withColumnRenamed("cell", "parent")
+            .join(children, "parent")
+            .filter(F.col("crowded") | (F.col("cell") != F.col("home")))
+            .filter(to_box <= F.col("reach"))
+            .select(*seekers.columns, "crowded")
         )
+        visits.append(near.filter(~F.col("crowded")))
+        seekers = near.filter("crowded").drop("crowded")
     return reduce(DataFrame.union, visits)
 
 

@@ -17,9 +17,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from formcast.operators.columns import quoted
+from formcast.operators.columns import constant_array, quoted
 from formcast.operators.joins import lookup
 
 SLICE = "_slice"
@@ -91,6 +90,10 @@ class OrderedGroups:
         """The rows of the groups that are cut, with their slice number."""
         return self._sliced(self.rows.filter(self.cuts.in_cut_group))
 
+    def uncut_rows(self) -> DataFrame:
+        """The rows of all other groups."""
+        return self.rows.filter(~self.cuts.in_cut_group)
+
     def with_carry(self, onto: DataFrame, carry: DataFrame) -> DataFrame:
         """Number the slices of ``onto`` and give each its row of ``carry``.
 
@@ -155,9 +158,11 @@ def _choose_cuts(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], row_count: int
 ) -> _Cuts | None:
     """Make every n-th sampled row of a group a cut point; short groups never get that far."""
-    length = max(slice_rows(rows.sparkSession), math.ceil(2 * row_count / MAX_CUTS))
-    if row_count <= length:
+    limit = slice_rows(rows.sparkSession)
+    if row_count <= limit:
         return None
+    # Slices aim well below the limit: their lengths vary, and a task may be dealt several.
+    length = math.ceil(max(limit / 4, 2 * row_count / MAX_CUTS))
     per_slice = min(_SAMPLES_PER_SLICE, length)
     parts = [*map(F.col, by), *order]
     place = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
@@ -174,9 +179,9 @@ def _choose_cuts(
     if not chosen:
         return None
 
-    # The optimiser folds this into one constant array, so rows never carry the cut points.
-    places = F.lit(f"[{','.join(cut.place for cut in chosen)}]")
-    points = F.sort_array(F.from_json(places, ArrayType(sample.schema["_place"].dataType)))
+    # As a constant, the cut points need no join and are never copied into rows.
+    places = f"[{','.join(cut.place for cut in chosen)}]"
+    points = F.sort_array(constant_array(places, sample.schema["_place"].dataType))
     groups = ", ".join(f"{group}L" for group in sorted({cut.group for cut in chosen}))
     in_cut_group = F.expr(f"{group_hash} in ({groups})")
     slice_number = F.when(in_cut_group, _count_up_to(place, points, len(chosen))).otherwise(0)

@@ -82,7 +82,7 @@ def predict_race_winners(
 
 
 def model_consensus(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The winner that the forest, the boosted trees and any other saved model pick for each race."""
+    """Each race's winner as picked by the forest, the boosted trees and any other saved model."""
     folder = serving_models(spark, data_dir, model_dir, [RANDOM_FOREST, GRADIENT_BOOSTING])
     return prediction.model_consensus(open_season(spark, data_dir), folder)
 

@@ -1,4 +1,4 @@
-"""What the deterministic cross-source queries return, in DuckDB SQL for the tests to compare with."""
+"""What the model-free queries of this package return, in DuckDB SQL for tests to compare with."""
 
 from formcast.features import CATEGORICAL, NUMERIC
 from formcast.history.sql import ARCHIVE_STEPS

@@ -41,9 +41,8 @@ class Season:
 
     @cached_property
     def results(self) -> DataFrame:
-        return self._table(
-            "season_results", optional=["race_name", "finish_position", "driver_name", "fastest_lap"]
-        )
+        optional = ["race_name", "finish_position", "driver_name", "fastest_lap"]
+        return self._table("season_results", optional)
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -12,7 +12,7 @@ from formcast.season.context import LEAGUE, Season
 
 
 def with_default_grid(lines: DataFrame, season: Season) -> DataFrame:
-    """Add ``default_grid``: the roster's own ``grid`` column, else the line's place on the roster."""
+    """Add ``default_grid``: the roster's own ``grid`` column, else the line's number in it."""
     if "grid" not in lines.columns:
         return number_rows(lines, LEAGUE, ["roster_id"], "default_grid", season.field_bound)
     lines = coerce_numeric(lines, ["grid"])

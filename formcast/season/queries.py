@@ -43,7 +43,8 @@ def remaining_races(spark: SparkSession, data_dir: str) -> DataFrame:
 def remaining_races_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races still to run, recognising finished ones whose names differ by town or hyphen."""
     races = schedule.remaining_in_order(open_season(spark, data_dir), title_key)
-    return races.select(*_RACE, F.col("race_key").alias("title_key"), "race_date", "remaining_order")
+    titled = races.withColumnRenamed("race_key", "title_key")
+    return titled.select(*_RACE, "title_key", "race_date", "remaining_order")
 
 
 def recent_results(spark: SparkSession, data_dir: str) -> DataFrame:

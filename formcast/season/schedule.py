@@ -66,9 +66,9 @@ def remaining_races(season: Season, key: NameKey = normalize_key) -> DataFrame:
     they may differ by the town or by hyphens.
     """
     ahead = (F.col("status") == "Upcoming") | (~F.col("completed") & F.isnull("race_date"))
-    open_races = parse_calendar(season).filter(ahead).withColumn("race_key", key(F.col("race_name")))
+    races = parse_calendar(season).filter(ahead).withColumn("race_key", key(F.col("race_name")))
     finished = completed_races(season.results, key)
-    return lookup(open_races, finished, ["league_id", "race_key"], "anti")
+    return lookup(races, finished, ["league_id", "race_key"], "anti")
 
 
 def remaining_in_order(season: Season, key: NameKey = normalize_key) -> DataFrame:

@@ -71,7 +71,8 @@ def team_standings(
 
 def with_races_left(lines: DataFrame, season: Season) -> DataFrame:
     """Add ``races_left``: how many races the line's league has still to run."""
-    left = remaining_races(season).groupBy(*LEAGUE).agg(F.count("*").cast("int").alias("races_left"))
+    races_left = F.count("*").cast("int").alias("races_left")
+    left = remaining_races(season).groupBy(*LEAGUE).agg(races_left)
     return lookup(lines, left, LEAGUE).fillna(0, ["races_left"])
 
 

@@ -48,3 +48,8 @@ def side_by_side(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [run.result() for run in running]
+
+
+def at_once(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run unrelated Spark jobs at the same time, and return the outcomes in order."""
+    return side_by_side(spark, lambda job: job(), jobs)

@@ -1,6 +1,6 @@
 """Folders on any Hadoop file system, and numbered versions that appear whole or not at all.
 
-Nothing is ever overwritten or removed. A writer fills a new folder and marks it last, so
+No version is ever overwritten or removed. A writer fills a new folder and marks it last, so
 readers see the previous version until then, and an interrupted write is simply ignored.
 """
 
@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 _MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"(\d{10})-([a-z]+)-[0-9a-f]+")
 
+_temporary_folders: dict[str, str] = {}
+
 
 class Version(NamedTuple):
     number: int
@@ -41,6 +43,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """A folder that this run creates inside ``parent``, and that Hadoop removes when it ends."""
+    if parent not in _temporary_folders:
+        path = f"{parent}/formcast-{uuid.uuid4().hex}"
+        file_system, location = _locate(spark, path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        _temporary_folders[parent] = path
+    return _temporary_folders[parent]
+
+
 def finished_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The completely written versions in a folder, newest first."""
     file_system, location = _locate(spark, folder)

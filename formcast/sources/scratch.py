@@ -1,32 +1,26 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept where they outlive any executor.
+
+They go into a folder of this run's own, which is removed when the application ends.
+"""
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.session import side_by_side
+from formcast.sources.folders import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-@cache
-def _own_local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="formcast-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets the machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -34,18 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    return _own_local_folder()
+    return tempfile.gettempdir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Point Spark's reliable checkpoints, which MLlib uses too, at the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for something that only this run needs."""
+    return f"{temporary_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that Spark's reliable checkpoints, which MLlib uses too, have a folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from formcast.sources.folders import exists
 from formcast.sources.schemas import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -51,8 +54,11 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def table_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    """An optional table, which counts as empty when it is absent."""
-    return tables[name] if name in tables else empty_table(spark, name)
+    """An optional table. If it is absent, that is logged and it counts as empty."""
+    if name in tables:
+        return tables[name]
+    log.warning("There is no %s table; going on with an empty one.", name)
+    return empty_table(spark, name)
 
 
 def read_stream(

@@ -27,14 +27,10 @@ class EnrichedResults:
 
     def start(self, race_results: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. See ``resumable`` for ``every``."""
-        about_race = ["league_id", "race_year"]
-        rows = with_details(
-            label_winner(clean_results(race_results)),
-            self.dimensions,
-            [*about_race, "circuit_id", *CATEGORICAL],
-        ).select(
-            "result_id", "race_id", "driver_id", *about_race, *RESULT_NUMBERS, "winner", *CATEGORICAL
-        )
+        keys = ["result_id", "race_id", "driver_id", "league_id", "race_year"]
+        results = label_winner(clean_results(race_results))
+        enriched = with_details(results, self.dimensions, [*keys, "circuit_id", *CATEGORICAL])
+        rows = enriched.select(*keys, *RESULT_NUMBERS, "winner", *CATEGORICAL)
         return resumable(rows, self.folder, every).format("parquet").start(f"{self.folder}/table")
 
     def read(self) -> DataFrame:
@@ -78,8 +74,9 @@ class DriverForm(LiveTable):
             for name, (value, length) in form_measures().items()
         }
         totals = counts.groupBy(*self.key).agg(F.sum("result_count").alias("result_count"))
+        latest_first = [F.desc("race_id"), F.desc("result_id")]
         return (
-            leaderboard(results, self.key, [F.desc("race_id"), F.desc("result_id")], LONG_RUN, "age")
+            leaderboard(results, self.key, latest_first, LONG_RUN, "age")
             .groupBy(*self.key)
             .agg(
                 F.collect_list(F.struct(*self._KEPT)).alias("latest"),
@@ -106,7 +103,7 @@ class TeamRecords(LiveTable):
 
 
 class YearlyMetrics(LiveTable):
-    """Prediction quality by season, from a stream of ``race_id``, ``probability`` and ``winner``."""
+    """Prediction quality by season, from streamed ``race_id``, ``probability`` and ``winner``."""
 
     key = ["race_year"]
 

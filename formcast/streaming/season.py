@@ -76,11 +76,13 @@ class RecentForm(LiveTable):
 
 
 class RacePredictions(LiveTable):
-    """Win probabilities from a saved model, redone for a race whenever its ``grid_overrides`` arrive."""
+    """A saved model's win probabilities, redone for a race when its ``grid_overrides`` arrive."""
 
     key = ["calendar_id", "roster_id"]
 
-    def __init__(self, season: Season, folder: str, model_dir: str, model_type: str = RANDOM_FOREST):
+    def __init__(
+        self, season: Season, folder: str, model_dir: str, model_type: str = RANDOM_FOREST
+    ):
         super().__init__(season.spark, folder)
         self.season = season
         self.bundle = load_bundle(season.spark, model_dir, model_type)

@@ -23,7 +23,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     """A folder with the made-up, dirty and skewed tables."""
     return write_tables(tmp_path_factory.mktemp("odd"))
 

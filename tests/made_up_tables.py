@@ -28,9 +28,9 @@ ODD_ENTRIES = [
     "Odd Cup (31 Feb) (2 Nov)",
     "Odd Cup (3 Xyz)",
     "Odd Cup (3 March)",
-    " Odd Cup - Up-Town(2 NOV)\t",
+    "\u00a0Odd Cup - Up-Town(2\u00a0NOV)\t",
     "Odd Cup (5 Oct) night race",
-    "Odd Cup (6oct) - completed ",
+    "Odd Cup (6oct) - completed\u00a0",
     "Odd Cup (7 Oct) - pit lane uncompleted",
     "Odd Cup (0 Oct)",
     "GRAND-PRIX 1 - Town (1 Oct)",
@@ -159,7 +159,7 @@ def _season(rng: random.Random) -> dict[str, list[dict]]:
         ]
         for race in range(0 if league == 5 else 8):
             title = f"Grand Prix {race}"
-            odd_titles = [None, " ", title.upper(), f"\t{title} ", title.replace(" ", "-")]
+            odd_titles = [None, " ", title.upper(), f"\t{title}\u00a0", title.replace(" ", "-")]
             for place, name in enumerate(rng.sample(names, min(len(names), 40)), start=1):
                 result = {
                     "league_id": league,
@@ -181,8 +181,9 @@ def _season(rng: random.Random) -> dict[str, list[dict]]:
         aliases += [{"league_id": league, "alias_name": a, "driver_name": b} for a, b in moves]
 
     calendar = _with_ids(rng, "calendar_id", calendar)
+    slots = [None, 1, 2, 9]
     overrides = [
-        {"calendar_id": line["calendar_id"], "driver_id": n, "grid_slot": rng.choice([None, 1, 2, 9])}
+        {"calendar_id": line["calendar_id"], "driver_id": n, "grid_slot": rng.choice(slots)}
         for line in [*rng.sample(calendar, 40), {"calendar_id": -999}]
         for n in rng.sample(range(15), 5)
     ]

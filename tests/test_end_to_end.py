@@ -79,7 +79,8 @@ def test_training_and_predicting_from_the_command_line(spark, odd_csv_dir, tmp_p
     assert main(["predict", *folders, *today]) == 1
 
     only_forest = ["--types", "random_forest", "--hyperparameters", json.dumps(SMALL)]
-    assert main(["train", *folders, *only_forest, "--pre-race-features", "--test-years", "2024"]) == 0
+    options = [*folders, *only_forest, "--pre-race-features", "--test-years", "2024"]
+    assert main(["train", *options]) == 0
     report = capsys.readouterr().out
     assert f"Best model: {tmp_path}/random_forest" in report
     assert "win_rate_5" in report and "grid_to_position_gap" not in report

@@ -80,8 +80,9 @@ def test_roc_area_equals_counting_pairs(spark, populations, area, error):
 def test_each_league_is_tuned_on_its_own_validation_rows(spark):
     parts = [(1, "val"), (1, "test"), (2, "test"), (3, "val")]
     rows = [(*part, *row) for part in parts for row in WORKED]
-    leagues = reports.league_evaluation(frame(spark, f"league_id int, split_name string, {LAYOUT}", rows))
-    assert tuples(leagues, "league_id", "threshold", "f_score") == [(1, 0.25, 0.75), (2, 0.5, 4 / 7)]
+    scored = frame(spark, f"league_id int, split_name string, {LAYOUT}", rows)
+    leagues = tuples(reports.league_evaluation(scored), "league_id", "threshold", "f_score")
+    assert leagues == [(1, 0.25, 0.75), (2, 0.5, 4 / 7)]
 
 
 def test_the_first_listed_of_equal_models_is_best(scored):

@@ -16,8 +16,10 @@ def evaluate(spark, function, kind, cases):
 
 
 def test_only_finite_decimals_are_numbers(spark):
-    junk = [None, "", "\\N", "R", "NaN", "inf", "2d", "1f", "0x10", "1,5", "1e999", "\t3", "3\n", "."]
-    cases = {"3": 3, " +3.0 ": 3, "03": 3, "-.5": -0.5, "2.5E1": 25} | dict.fromkeys(junk)
+    junk = [None, "", "\\N", "R", "NaN", "inf", "2d", "1f", "0x10", "1,5", "1e999", "."]
+    junk += ["\t3", "3\n"]
+    cases = {"3": 3, " +3.0 ": 3, "03": 3, "-.5": -0.5, "2.5E1": 25, "9876543210": 9876543210}
+    cases |= dict.fromkeys(junk)
     assert evaluate(spark, to_number, "string", cases) == cases
 
 
@@ -41,7 +43,7 @@ def test_first_present_synonym_wins(spark):
 
 
 def test_name_keys(spark):
-    plain = {" Åland  Cup\t": "åland  cup", " ": "", None: None}
+    plain = {"\u00a0Åland  Cup\t": "åland  cup", " ": "", None: None}
     loose = {"Up-Hill  Cup - Old-Town - East": "up hill cup", "- Cup -": "cup"}
     assert evaluate(spark, normalize_key, "string", plain) == plain
     assert evaluate(spark, title_key, "string", loose) == loose

@@ -97,8 +97,8 @@ def test_current_results_ignore_batch_order_and_replays(spark, tmp_path, order):
     ]
     for batch in order:
         CurrentResults(spark, str(tmp_path)).merge(table(spark, "race_results", batches[batch]))
-    stored = CurrentResults(spark, str(tmp_path)).read()
-    assert tuples(stored, "race_id", "result_id", "points") == [(1, 4, None), (2, 2, 8), (3, 5, None)]
+    stored = tuples(CurrentResults(spark, str(tmp_path)).read(), "race_id", "result_id", "points")
+    assert stored == [(1, 4, None), (2, 2, 8), (3, 5, None)]
 
 
 def test_feature_store_equals_a_rebuild_and_writes_only_changes(spark, odd_tables, tmp_path):

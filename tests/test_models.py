@@ -14,7 +14,7 @@ from formcast.learning.bundle import load_bundle, save_bundle
 from formcast.learning.league_forests import ForestShape, LeagueForests
 from formcast.learning.splits import BENCHMARK
 from formcast.learning.training_sets import TrainingSets
-from tests.support import column, frame, pairwise_auc, tuples
+from tests.support import column, frame, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -171,11 +171,8 @@ def test_league_forests_predict_held_out_years(sets, grid_auc):
 def test_each_league_learns_its_own_rule(spark):
     winning_slot = {1: 1.0, 2: 3.0, 3: None}
     entries = [(league, float(slot)) for league in winning_slot for slot in (1, 2, 3, 4) * 30]
-    rows = frame(
-        spark,
-        "result_id int, league_id int, grid double, winner int",
-        [(n, league, slot, int(slot == winning_slot[league])) for n, (league, slot) in enumerate(entries)],
-    )
+    labelled = [(n, *entry, int(entry in winning_slot.items())) for n, entry in enumerate(entries)]
+    rows = frame(spark, "result_id int, league_id int, grid double, winner int", labelled)
     scored = LeagueForests.fit(rows, ["grid"], ForestShape(trees=3, depth=2)).score(rows).toPandas()
     assert set(scored.league_id) == {1, 2}
     assert np.allclose(scored.probability, scored.winner)

@@ -29,7 +29,7 @@ EXAMPLES = hypothesis_settings(max_examples=5, deadline=None, derandomize=True,
 
 
 @EXAMPLES
-@given(rows=ROWS, slice_length=st.sampled_from([1, 2, 7]))
+@given(rows=ROWS, slice_length=st.sampled_from([1, 6, 9]))
 def test_frames_reach_across_slices(spark, rows, slice_length):
     with slices_of(spark, slice_length):
         groups = OrderedGroups.of(frame(spark, LAYOUT, rows), ["key"], ["id"])
@@ -74,7 +74,7 @@ def test_only_the_hot_key_is_cut_and_its_slices_are_even(spark, skewed):
     sizes = Counter(tuples(groups.cut_rows(), "key", SLICE))
     assert {key for key, _ in sizes} == {-1}
     assert sum(sizes.values()) == 30_000
-    assert max(sizes.values()) < 2500
+    assert max(sizes.values()) < 1000
     assert "from_json" not in final_plan(groups.cut_rows())
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.features import NUMERIC
-from formcast.learning import imbalance, queries
+from formcast.learning import imbalance, preprocessing, queries
 from formcast.learning.imbalance import ClassSizes
 from formcast.learning.preprocessing import GroupedPreprocessing, Preprocessing
 from formcast.learning.splits import FIVE_YEAR, split_summary, temporal_split
@@ -20,7 +20,9 @@ LATER = [(4, 2.0, 1.1, 5.0, "z")]
 PREPARED = [[-(1.5**0.5), 0, 0, 2], [1.5**0.5, 0, 0, 1], [0, 0, 0, 0], [0, 1, 5, -1]]
 
 
-def test_preprocessing_uses_training_statistics_only(spark):
+@pytest.mark.parametrize("most_inline_codes", [2, 3])
+def test_preprocessing_uses_training_statistics_only(spark, monkeypatch, most_inline_codes):
+    monkeypatch.setattr(preprocessing, "MOST_INLINE_CODES", most_inline_codes)
     fitted = Preprocessing.fit(frame(spark, LAYOUT, TRAIN), FEATURES)
     assert fitted.features == ["grid", "steady", "blank", "country"]
     vectors = column(fitted.with_vector(frame(spark, LAYOUT, TRAIN + LATER)), "features", "n")
@@ -38,7 +40,8 @@ def test_grouped_preprocessing_keeps_groups_apart(spark):
     def league(number, rows):
         return frame(spark, LAYOUT, rows).withColumn("league_id", F.lit(number))
 
-    fitted = GroupedPreprocessing.fit(league(1, TRAIN).union(league(2, LATER)), FEATURES, ["league_id"])
+    two_leagues = league(1, TRAIN).union(league(2, LATER))
+    fitted = GroupedPreprocessing.fit(two_leagues, FEATURES, ["league_id"])
     rows = league(1, TRAIN + LATER).union(league(2, LATER)).union(league(3, LATER))
     vectors = column(fitted.with_vector(rows), "features", "league_id", "n")
     assert np.allclose(vectors, [*PREPARED, [0, 0, 0, 0]])
@@ -46,7 +49,8 @@ def test_grouped_preprocessing_keeps_groups_apart(spark):
 
 def test_splits_may_overlap_and_need_a_year(spark):
     years = frame(spark, "race_year int", [(1949,), (2019,), (2020,), (None,)])
-    assert tuples(temporal_split(years, FIVE_YEAR)) == [(2019, "train"), (2020, "test"), (2020, "val")]
+    divided = tuples(temporal_split(years, FIVE_YEAR))
+    assert divided == [(2019, "train"), (2020, "test"), (2020, "val")]
     with pytest.raises(ValueError, match="race_year"):
         temporal_split(spark.range(1), FIVE_YEAR)
 

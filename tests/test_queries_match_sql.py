@@ -29,6 +29,7 @@ WITH_LONG_GROUPS = [
     "training_features",
     "qualifying_form",
     "prior_standings",
+    "leak_free_features",
     "form_leaders",
     "fit_category_codes",
     "remaining_races",

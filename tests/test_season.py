@@ -51,14 +51,15 @@ def test_calendar_lines_are_read_for_the_given_year_and_day(spark):
 
 
 def test_completed_races_come_from_every_race_column(spark):
-    results = frame(spark, "league_id bigint, race string, round int", [(1, " Hill", 4), (1, None, 4)])
+    results = frame(spark, "league_id int, race string, round int", [(1, " Hill", 4), (1, None, 4)])
     assert tuples(schedule.completed_races(results)) == [(1, "4", 2), (1, "hill", 1)]
     assert schedule.completed_races(results.select("league_id")).isEmpty()
 
 
 def test_points_scale_and_bonus_can_be_changed(spark, season):
     old_rules = Season(spark, season.tables, TODAY, scale=PointsScale((9, 6), lap_bonus=2))
-    assert tuples(standings.award_points(old_rules), "driver_name", "points") == [("Bo", 8), ("Cy", 9)]
+    awarded = standings.award_points(old_rules)
+    assert tuples(awarded, "driver_name", "points") == [("Bo", 8), ("Cy", 9)]
 
 
 def test_a_roster_without_teams_gets_fixed_team_figures(season):
@@ -82,7 +83,7 @@ def test_roster_and_calendar_may_supply_features(season):
 
 
 def test_projection_adds_the_remaining_races_to_points_won(season):
-    entries = starting_grid(season, schedule.remaining_races(season).select("calendar_id", "league_id"))
+    entries = starting_grid(season, schedule.remaining_races(season))
     entries = entries.withColumn("win_probability", 1 / (F.col("grid") + 1))
     projection = Projection.from_scores(season, entries, "win_probability")
     assert tuples(projection.drivers().drop("league_id", "team_name")) == [
@@ -135,12 +136,13 @@ def test_forecast_follows_the_predicted_order(spark, odd_dir, odd_season, model_
 
     teams = plans.forecast_team_standings(spark, odd_dir, model_dir).toPandas()
     assert teams.total_points.sum() == forecast.total_points.sum()
-    winners = dict(tuples(plans.forecast_podiums(spark, odd_dir, model_dir), "calendar_id", "winner_name"))
+    podiums = plans.forecast_podiums(spark, odd_dir, model_dir)
+    winners = dict(tuples(podiums, "calendar_id", "winner_name"))
     firsts = to_run.query("race_rank == 1 and league_id != 3")
     assert winners == dict(zip(firsts.calendar_id, firsts.driver_name))
 
 
-def test_consensus_shows_saved_models_and_skips_the_rest(odd_season, model_dir, predictions, caplog):
+def test_consensus_skips_untrained_models(odd_season, model_dir, predictions, caplog):
     picks = prediction.model_consensus(odd_season, model_dir).toPandas().sort_values("calendar_id")
     firsts = predictions.query("race_rank == 1").sort_values("calendar_id")
     assert set(picks.model_type) == {"random_forest"}

@@ -34,7 +34,7 @@ def test_archive_survives_a_csv_round_trip(spark, odd_tables, odd_csv_dir):
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
-    texts = ["a\r\nb", "a\rb", '"', '""', '"x', 'x",', '\\"', " ", "\\n", "﻿x", "x" * 100_000]
+    texts = ["a\r\nb", "a\rb", '"', '""', '"x', 'x",', '\\"', " ", "\\n", "\ufeffx", "x" * 100_000]
     rows = table(spark, "drivers", [{"driver_id": n, "url": text} for n, text in enumerate(texts)])
     csv_files.write_csv(rows, f"{tmp_path}/drivers.csv")
     loaded = csv_files.load_table(spark, f"{tmp_path}/drivers.csv", "drivers")
@@ -58,8 +58,8 @@ def test_missing_season_files_give_empty_typed_tables(spark, tmp_path, caplog):
 
 
 def test_columns_are_matched_by_header_in_any_order_and_spelling(spark, tmp_path):
-    path = csv_file(tmp_path, 'name,date, year ,raceId\r\n"Hill, Cup",2020-07-05,x,7\r\n"",\\N,2021,8\r\n')
-    races = csv_files.load_table(spark, path, "races")
+    text = 'name,date, year ,raceId\r\n"Hill, Cup",2020-07-05,x,7\r\n"",\\N,2021,8\r\n'
+    races = csv_files.load_table(spark, csv_file(tmp_path, text), "races")
     assert races.columns == ["race_id", "league_id", "race_year", "race_name", "race_date"]
     assert tuples(races) == [(7, 1, None, "Hill, Cup", date(2020, 7, 5)), (8, 1, 2021, None, None)]
 
@@ -134,9 +134,9 @@ def test_stored_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):
 def test_an_interrupted_update_leaves_the_stored_table_as_it_was(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), ["id"])
     stored.upsert(spark.range(2))
-    failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")))
+    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('stop')) as id")
     with pytest.raises(PySparkException):
-        stored.upsert(failing.toDF("id"))
+        stored.upsert(failing)
     assert column(stored.read(), "id") == [0, 1]
     stored.upsert(spark.range(3))
     assert column(stored.read(), "id") == [0, 1, 2]
