@@ -1,11 +1,11 @@
-"""Train race-winner models and forecast championships from a folder of CSV files."""
+"""Train race-winner models and forecast championships from a folder of tables."""
 
 from __future__ import annotations
 
 import argparse
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,12 @@ from formcast.learning.models import MODEL_TYPES, RANDOM_FOREST
 from formcast.learning.splits import BENCHMARK, YearSplits
 from formcast.learning.training_sets import TrainingSets, stored_features
 from formcast.plans.model_choice import compare_models
-from formcast.plans.season_forecast import files_to_forecast
+from formcast.plans.season_forecast import load_files, tables_to_forecast
 from formcast.season import prediction, schedule, standings
 from formcast.season.context import Season
 from formcast.session import build_session
 from formcast.sources.csv_files import load_archive, load_season
+from formcast.sources.tables import ParquetTables, Tables
 
 # Result tables by name. None stands for one that needs a model which has not been saved.
 Report = Mapping[str, DataFrame | None]
@@ -31,7 +32,7 @@ _DISPLAY_ORDER = ("league_id", "calendar_id", "standing", "race_rank", "importan
 
 def train(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train, save and compare winner models."""
-    table = stored_features(load_archive(spark, args.data, dict(args.file)))
+    table = stored_features(_tables(spark, args, load_archive))
     splits = YearSplits(args.train_years, args.val_years, args.test_years)
     sets = TrainingSets(table, splits, args.features)
     choice = compare_models(sets, args.models, args.types, args.resume, args.hyperparameters)
@@ -42,14 +43,9 @@ def train(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train the models that are not saved yet, and forecast every league with the best."""
-    run = files_to_forecast(
-        spark,
-        args.data,
-        args.models,
-        args.today,
-        files=dict(args.file),
-        features=args.features,
-        hyperparameters=args.hyperparameters,
+    tables = _tables(spark, args, load_files)
+    run = tables_to_forecast(
+        spark, tables, args.models, args.today, args.features, args.hyperparameters
     )
     return {
         "champions": run.champions(),
@@ -99,8 +95,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace, load_csv: Callable) -> Tables:
+    if args.format == "parquet":
+        return ParquetTables(spark, args.data)
+    return load_csv(spark, args.data, dict(args.file))
+
+
 def _season(spark: SparkSession, args: argparse.Namespace) -> Season:
-    return Season(spark, load_season(spark, args.data, dict(args.file)), args.today)
+    return Season(spark, _tables(spark, args, load_season), args.today)
 
 
 def _year_range(text: str) -> tuple[int, int]:
@@ -125,7 +127,8 @@ def _parser() -> argparse.ArgumentParser:
         for command in commands:
             parsers[command].add_argument(flag, **settings)
 
-    option(parsers, "--data", required=True, help="folder with one <table>.csv per table")
+    option(parsers, "--data", required=True, help="folder with one <table>.<format> per table")
+    option(parsers, "--format", choices=["csv", "parquet"], default="csv")
     option(parsers, "--output", help="folder for the results as Parquet (default: print a preview)")
     option(
         parsers,
@@ -134,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         type=_table_file,
         metavar="TABLE=FILE",
-        help="read a table from a file of another name",
+        help="read a table from a CSV file of another name",
     )
     option([train, forecast, predict, consensus], "--models", required=True, help="model folder")
     option(

@@ -39,11 +39,9 @@ def form_measures() -> dict[str, tuple[Column, int]]:
     }
 
 
-def careers(
-    rows: DataFrame, row_id: str = "result_id", row_count: int | None = None
-) -> OrderedGroups:
+def careers(rows: DataFrame, row_id: str = "result_id") -> OrderedGroups:
     """Each driver's rows in race order."""
-    return OrderedGroups.of(rows, ["driver_id"], ["race_id", row_id], row_count)
+    return OrderedGroups.of(rows, ["driver_id"], ["race_id", row_id])
 
 
 def with_rolling_form(career: OrderedGroups, onto: DataFrame | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def training_features(
     """
     results = clean_results(tables["race_results"])
     located = with_details(results, tables, ["league_id", "race_year", "circuit_id"])
-    rows = with_own_features(with_history(located, results.count()), tables, wanted)
+    rows = with_own_features(with_history(results, located), tables, wanted)
     rows = fill_cold_start(rows, last_place(results))
     return rows.select(*keys, "winner", *select_features(rows, wanted))
 
@@ -53,12 +53,16 @@ def with_own_features(
     return with_details(rows, tables, wanted).withColumn("grid_to_position_gap", gap)
 
 
-def with_history(located: DataFrame, row_count: int) -> DataFrame:
-    """Add the features that depend on the driver's and the team's earlier results."""
-    career = careers(located, row_count=row_count)
-    rows = with_team_record(team_histories(located, row_count))
+def with_history(results: DataFrame, located: DataFrame) -> DataFrame:
+    """Add the features that depend on the driver's and the team's earlier results.
+
+    ``located`` is ``results`` with at least ``circuit_id`` added. The search for long histories
+    reads the bare results, so that it does not repeat that join.
+    """
+    career = careers(results)
+    rows = with_team_record(team_histories(results, career.row_count), located)
     rows = with_rolling_form(career, rows)
-    rows = with_circuit_wins(career.refined("circuit_id"), rows)
+    rows = with_circuit_wins(career.refined(located, "circuit_id"), rows)
     return rows.withColumns(
         {name: F.col(name).cast("double") for name in ("circuit_wins", "constructor_wins")}
     )

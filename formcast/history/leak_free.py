@@ -41,9 +41,7 @@ def leak_free_features(tables: Tables) -> DataFrame:
     teams = record_before_each(results, "race_date").select(
         TEAM, "race_date", *named(describe(F.col("record")))
     )
-    events = _driver_events(tables)
-    dated_events = _without_unreachable(events.join(dates, "race_id"), events.count())
-    drivers = _driver_state_by_day(dated_events)
+    drivers = _driver_state_by_day(_dated(_driver_events(tables), dates))
     rows = lookup(lookup(results, drivers, _DAY), teams, [TEAM, "race_date"])
     return rows.select("result_id", "race_date", *_DRIVER_FEATURES, *TEAM_FEATURES)
 
@@ -60,14 +58,16 @@ def _driver_events(tables: Tables) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(events, _NUMBERS))
 
 
-def _without_unreachable(events: DataFrame, row_count: int) -> DataFrame:
-    """Trim each day of the very long careers to its last few rows; no frame reaches further."""
-    careers = OrderedGroups.of(events, ["driver_id"], ["source", "row_id"], row_count)
+def _dated(events: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add dates. Very long careers keep only each day's last few rows; no frame reaches further."""
+    careers = OrderedGroups.of(events, ["driver_id"], ["source", "row_id"])
     if not careers.cuts:
-        return events
+        return events.join(dates, "race_id")
+    short = careers.uncut_rows().join(dates, "race_id")
+    long = careers.cut_rows().join(dates, "race_id")
     backwards = [F.desc("race_id"), F.desc("row_id")]
-    latest = leaderboard(careers.cut_rows(), [*_DAY, "source"], backwards, LONG_RUN, "from_end")
-    return careers.uncut_rows().union(latest.select(*events.columns))
+    trimmed = leaderboard(long, [*_DAY, "source"], backwards, LONG_RUN, "from_end")
+    return short.union(trimmed.select(*short.columns))
 
 
 def _driver_state_by_day(events: DataFrame) -> DataFrame:

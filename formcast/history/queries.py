@@ -13,7 +13,6 @@ from formcast.history.team_record import (
     team_histories,
     with_team_record,
 )
-from formcast.operators.ordered import OrderedGroups
 from formcast.sources.tables import ParquetTables
 
 
@@ -50,12 +49,8 @@ def driver_circuit_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result with the driver's earlier wins at the same circuit."""
     tables = ParquetTables(spark, data_dir)
     rows = results.clean_results(tables["race_results"])
-    visits = OrderedGroups.of(
-        results.with_details(rows, tables, ["circuit_id"]),
-        ["driver_id", "circuit_id"],
-        ["race_id", "result_id"],
-        rows.count(),
-    )
+    located = results.with_details(rows, tables, ["circuit_id"])
+    visits = driver_form.careers(rows).refined(located, "circuit_id")
     counted = driver_form.with_circuit_wins(visits)
     return counted.select("result_id", "driver_id", "circuit_id", "circuit_wins")
 

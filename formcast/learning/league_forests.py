@@ -20,6 +20,7 @@ from formcast.evaluation.metrics import class_counts
 from formcast.functions.numbers import flag, uniform_draw
 from formcast.learning.imbalance import SEED
 from formcast.learning.preprocessing import GroupedPreprocessing
+from formcast.operators.joins import lookup
 from formcast.session import shuffle_partitions
 from formcast.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ class LeagueForests:
             .agg(*class_counts())
             .filter((F.col("winners") > 0) & (F.col("losers") > 0))
         )
-        train = train.join(leagues, _LEAGUE)
+        train = lookup(train, leagues, _LEAGUE, "inner")
         preprocessing = GroupedPreprocessing.fit(train, features, _LEAGUE)
         # Keeping a league's rows together lets most of the counting happen before any shuffle.
         shards = F.ceil((F.col("winners") + F.col("losers")) / _SHARD_ROWS)
@@ -79,7 +80,7 @@ class LeagueForests:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Each labelled result of a league that has a forest, with its ``probability``."""
-        in_every_tree = _binned(self.preprocessing, rows).join(self.trees, _LEAGUE)
+        in_every_tree = lookup(_binned(self.preprocessing, rows), self.trees, _LEAGUE, "inner")
         at_leaves = _descend(in_every_tree, self.depth)
         train_rows = (F.col("winners") + F.col("losers")).alias("train_rows")
         return at_leaves.groupBy("result_id", *_LEAGUE, "winner", train_rows).agg(
@@ -137,7 +138,7 @@ def _count_bins(rows: DataFrame, trees: DataFrame, level: int, shape: ForestShap
     copies = sum(flag(F.col("draw") >= step) for step in _POISSON_STEPS)
     won = F.col("winner") == 1
     sample = (
-        rows.join(trees, _LEAGUE, "left")
+        lookup(rows, trees, _LEAGUE)
         .withColumn("draw", uniform_draw(shape.seed, "bootstrap", "tree", "result_id"))
         .withColumn("copies", copies)
     )

@@ -56,7 +56,9 @@ def _train_save_and_score(
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and class balance of each split under three ways of dividing the years."""
-    return splits.split_summary(_labelled_results(spark, data_dir), splits.SCHEMES)
+    tables = ParquetTables(spark, data_dir)
+    results = label_winner(clean_results(tables["race_results"]))
+    return splits.split_summary(results, tables["races"], splits.SCHEMES)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +84,11 @@ def fit_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_codes(in_any_split, CATEGORICAL, in_train=BENCHMARK.holds("train"))
 
 
-def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_sets(
+    spark: SparkSession, data_dir: str, years: YearSplits = DEFAULT
+) -> DataFrame:
     """The feature table split by year, and prepared with statistics of the training years."""
-    sets = _sets(spark, data_dir)
+    sets = _sets(spark, data_dir, years)
     return sets.prepared().select("result_id", "split_name", "winner", *sets.features)
 
 
@@ -124,9 +128,20 @@ def oversample_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sets(spark, data_dir).oversampled()
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default run: a forest on all features, its tuned threshold and metrics per split."""
-    _, metrics = training.train_and_evaluate(_sets(spark, data_dir))
+def train_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_type: str = RANDOM_FOREST,
+    years: YearSplits = DEFAULT,
+    oversample: bool = False,
+    tune: bool = True,
+) -> DataFrame:
+    """Train on all features and measure every split. The model is saved if given a folder."""
+    sets = _sets(spark, data_dir, years)
+    bundle, metrics = training.train_and_evaluate(sets, model_type, oversample, tune)
+    if model_dir:
+        save_bundle(bundle, model_dir)
     return metrics
 
 

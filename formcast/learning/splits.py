@@ -51,10 +51,12 @@ def warn_about_empty(splits: YearSplits, name: str) -> None:
     log.warning("The %s split is empty: no results in %d-%d.", name, *getattr(splits, name))
 
 
-def split_summary(results: DataFrame, schemes: Mapping[str, YearSplits]) -> DataFrame:
+def split_summary(
+    results: DataFrame, races: DataFrame, schemes: Mapping[str, YearSplits]
+) -> DataFrame:
     """Size and class balance of every split of every scheme. Empty splits are shown and logged.
 
-    ``results`` needs ``race_id``, ``driver_id``, ``race_year`` and ``winner``.
+    ``results`` needs ``race_id``, ``driver_id`` and ``winner``.
     """
     split = ["scheme", "split_name"]
     parts = [(scheme, name) for scheme in schemes for name in YearSplits._fields]
@@ -67,17 +69,17 @@ def split_summary(results: DataFrame, schemes: Mapping[str, YearSplits]) -> Data
         return by_year.select("*", F.inline(F.array(*matches))).groupBy(*split)
 
     # Results are reduced to races and to driver-years before they are copied into their splits.
-    races = results.groupBy("race_year", "race_id").agg(
+    years = races.select("race_id", "race_year")
+    per_race = results.groupBy("race_id").agg(
         F.count("*").alias("row_count"), F.sum("winner").alias("winner_count")
     )
-    sizes = by_split(races).agg(
+    sizes = by_split(per_race.join(years, "race_id")).agg(
         F.sum("row_count").alias("row_count"),
         F.sum("winner_count").alias("winner_count"),
         F.count("*").alias("race_count"),
     )
-    drivers = by_split(results.select("race_year", "driver_id").distinct()).agg(
-        F.count_distinct("driver_id").alias("driver_count")
-    )
+    driver_years = results.join(years, "race_id").select("race_year", "driver_id").distinct()
+    drivers = by_split(driver_years).agg(F.count_distinct("driver_id").alias("driver_count"))
     every_split = small_table(results.sparkSession, "scheme string, split_name string", parts)
     summary = materialize(
         every_split.join(sizes, split, "left")

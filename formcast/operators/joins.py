@@ -23,12 +23,12 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join rows to a table that was grouped by the same keys.
+    """An equi-join for use right before or after a grouping by the same keys.
 
-    Adaptive execution splits a skewed join partition only if both inputs come straight from a
-    shuffle. A plain equi-join would reuse the grouping's partitioning instead and send a hot
-    key to one task. A null-safe join hashes other expressions, so it gets shuffles of its own.
-    Spark still broadcasts the table if it finds it small.
+    Adaptive execution splits a skewed join partition only if the join shares its shuffles with
+    no other step. A plain join would share them with the grouping, and so send a hot key to one
+    task. A null-safe join hashes other expressions and gets shuffles of its own. Spark still
+    broadcasts the table if it finds it small.
     """
     keys = list(keys)
     if not nulls_match:

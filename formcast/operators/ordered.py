@@ -60,7 +60,8 @@ class OrderedGroups:
     rows: DataFrame
     by: tuple[str, ...]
     order: tuple[Column, ...]
-    cuts: _Cuts | None = None
+    row_count: int
+    cuts: _Cuts | None
 
     @classmethod
     def of(
@@ -73,12 +74,14 @@ class OrderedGroups:
         """Look for long groups and choose where to cut them. ``row_count`` saves a count."""
         columns = tuple(F.col(item) if isinstance(item, str) else item for item in order)
         size = rows.count() if row_count is None else row_count
-        return cls(rows, tuple(by), columns, _choose_cuts(rows, by, columns, size))
+        return cls(rows, tuple(by), columns, size, _choose_cuts(rows, by, columns, size))
 
-    def refined(self, column: str) -> OrderedGroups:
-        """The same rows in smaller groups, which need no cuts if these needed none."""
+    def refined(self, rows: DataFrame, column: str) -> OrderedGroups:
+        """Divide the groups by a ``column`` that ``rows`` adds. Uncut groups need no new search."""
         by = (*self.by, column)
-        return self.of(self.rows, by, self.order) if self.cuts else replace(self, by=by)
+        if not self.cuts:
+            return replace(self, rows=rows, by=by)
+        return self.of(rows, by, self.order, self.row_count)
 
     @property
     def window(self) -> WindowSpec:

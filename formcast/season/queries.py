@@ -8,25 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.features import ALL_FEATURES
+from formcast.functions.points import PointsScale
 from formcast.functions.text import title_key
 from formcast.season import form, grid, names, schedule, serving, standings
 from formcast.season.context import NAME, Season
 from formcast.sources.tables import ParquetTables
 
-# The day on which the ready-made queries look at the season. Build a ``Season`` for any other.
+# The day on which the ready-made queries look at the season, unless they are given another.
 REPORT_DATE = date(2025, 10, 1)
 
 _RACE = ["calendar_id", "league_id", "race_name"]
 
 
-def open_season(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> Season:
+def open_season(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORT_DATE,
+    year: int | None = None,
+    scale: PointsScale = PointsScale(),
+) -> Season:
     """The running season in a folder of Parquet tables."""
-    return Season(spark, ParquetTables(spark, data_dir), today)
+    return Season(spark, ParquetTables(spark, data_dir), today, year, scale)
 
 
-def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_calendar(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, year: int | None = None
+) -> DataFrame:
     """Schedule lines parsed into race name, date, completed flag and status."""
-    return schedule.parse_calendar(open_season(spark, data_dir))
+    return schedule.parse_calendar(open_season(spark, data_dir, today, year))
 
 
 def completed_races(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +43,17 @@ def completed_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.completed_races(open_season(spark, data_dir).results)
 
 
-def remaining_races(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_races(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """The races that each league has still to run, its next race first."""
-    races = schedule.remaining_in_order(open_season(spark, data_dir))
+    races = schedule.remaining_in_order(open_season(spark, data_dir, today))
     return races.select(*_RACE, "race_date", "remaining_order")
 
 
-def remaining_races_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_races_by_title(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+) -> DataFrame:
     """The races still to run, recognising finished ones whose names differ by town or hyphen."""
-    races = schedule.remaining_in_order(open_season(spark, data_dir), title_key)
+    races = schedule.remaining_in_order(open_season(spark, data_dir, today), title_key)
     titled = races.withColumnRenamed("race_key", "title_key")
     return titled.select(*_RACE, "title_key", "race_date", "remaining_order")
 
@@ -105,9 +116,11 @@ def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.resolve_alias_chains(open_season(spark, data_dir))
 
 
-def award_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def award_points(
+    spark: SparkSession, data_dir: str, scale: PointsScale = PointsScale()
+) -> DataFrame:
     """The championship points of each result of a roster driver."""
-    return standings.award_points(open_season(spark, data_dir))
+    return standings.award_points(open_season(spark, data_dir, scale=scale))
 
 
 def season_driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +134,6 @@ def season_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.team_standings(standings.recorded_points(season), season)
 
 
-def title_contenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_contenders(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Which drivers can still win their league."""
-    return standings.title_contenders(open_season(spark, data_dir))
+    return standings.title_contenders(open_season(spark, data_dir, today))

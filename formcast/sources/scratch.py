@@ -7,11 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.session import side_by_side
 from formcast.sources.folders import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -56,9 +54,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Materialise several tables at the same time."""
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, side_by_side(spark, materialize, list(tables.values()))))

@@ -73,7 +73,7 @@ def test_a_second_run_reuses_the_models_and_agrees(spark, odd_csv_dir, run):
     assert len(list(run.glob("models/*/*"))) == 3
 
 
-def test_training_and_predicting_from_the_command_line(spark, odd_csv_dir, tmp_path, capsys):
+def test_training_and_predicting_from_the_command_line(odd_dir, odd_csv_dir, tmp_path, capsys):
     folders = ["--data", odd_csv_dir, "--models", str(tmp_path)]
     today = ["--today", "2025-10-01"]
     assert main(["predict", *folders, *today]) == 1
@@ -85,7 +85,7 @@ def test_training_and_predicting_from_the_command_line(spark, odd_csv_dir, tmp_p
     assert f"Best model: {tmp_path}/random_forest" in report
     assert "win_rate_5" in report and "grid_to_position_gap" not in report
 
-    assert main(["predict", *folders, *today]) == 0
+    assert main(["predict", *folders, *today, "--data", odd_dir, "--format", "parquet"]) == 0
     assert "win_probability" in capsys.readouterr().out
 
 

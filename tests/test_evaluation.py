@@ -98,11 +98,13 @@ def test_the_first_listed_of_equal_models_is_best(scored):
 
 
 def test_top_picks_count_races_without_a_winner(spark):
-    winning_places = {1: 0, 2: 2, 3: 3, 4: None}
+    winning_places = {1: 0, 2: 2, 3: 3, 4: None, 5: 0}
     rows = [
-        (2020, race, 10 * race + place, int(place == winning), 0.5)
+        (race, 10 * race + place, int(place == winning), 0.5)
         for race, winning in winning_places.items()
         for place in range(4)
     ]
-    races = frame(spark, f"race_year int, race_id int, result_id int, {LAYOUT}", rows)
-    assert tuples(reports.top_pick_accuracy(races, ["race_year"])) == [(2020, 4, 1, 2, 0.25)]
+    scored = frame(spark, f"race_id int, result_id int, {LAYOUT}", rows)
+    races = frame(spark, "race_id int, race_year int", enumerate([2020] * 4 + [None], start=1))
+    by_year = reports.top_pick_accuracy(scored, races, ["race_year"])
+    assert tuples(by_year) == [(2020, 4, 1, 2, 0.25)]

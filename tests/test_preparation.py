@@ -58,7 +58,8 @@ def test_splits_may_overlap_and_need_a_year(spark):
 def test_empty_splits_are_logged_and_cannot_be_fitted(spark, caplog):
     layout = "result_id int, race_id int, driver_id int, race_year int, winner int, grid double"
     rows = frame(spark, layout, [(1, 1, 1, 2024, 1, 1.0)])
-    assert column(split_summary(rows, {"only": FIVE_YEAR}), "row_count", "split_name") == [1, 0, 0]
+    summary = split_summary(rows.drop("race_year"), rows, {"only": FIVE_YEAR})
+    assert column(summary, "row_count", "split_name") == [1, 0, 0]
     assert "val split is empty" in caplog.text
     caplog.clear()
     sets = TrainingSets(rows, FIVE_YEAR, ["grid"])
