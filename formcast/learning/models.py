@@ -37,6 +37,9 @@ HYPERPARAMETERS = {
 }
 _LEAST_LEAF_WEIGHT = 10
 
+# A boosting pass grows just one tree, so it takes many rows to outweigh a task's overhead.
+_BOOSTING_ROWS_PER_TASK = 60_000
+
 # Declaring both classes keeps the winner's probability in place when training saw no winner.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -52,19 +55,22 @@ def fit_model(
 ) -> Model:
     """Fit a model. ``weights`` and MLlib ``hyperparameters`` replace those of its type."""
     check_model_type(model_type)
-    settings = {**HYPERPARAMETERS[model_type], "seed": SEED, "weightCol": "weight"}
+    sizes = matrix.sizes
+    own_weights = {RANDOM_FOREST: sizes.balanced_weights, WEIGHTED_BOOSTING: BOOSTING_WEIGHTS}
+    weights = weights or own_weights.get(model_type, EQUAL_WEIGHTS)
     if model_type == RANDOM_FOREST:
-        estimator, weights = RandomForestClassifier, weights or matrix.sizes.balanced_weights
         # Remembering each row's nodes spares walking all trees from the root on every level.
-        settings["cacheNodeIds"] = True
-    elif model_type == GRADIENT_BOOSTING:
-        estimator, weights = GBTClassifier, weights or EQUAL_WEIGHTS
+        estimator = RandomForestClassifier(cacheNodeIds=True)
     else:
-        estimator, weights = GBTClassifier, weights or BOOSTING_WEIGHTS
-        total = weights.winner * matrix.sizes.winners + weights.loser * matrix.sizes.losers
+        estimator = GBTClassifier()
+        matrix = matrix.with_at_least(_BOOSTING_ROWS_PER_TASK)
+    if model_type == WEIGHTED_BOOSTING:
+        total = weights.winner * sizes.winners + weights.loser * sizes.losers
         # MLlib takes the least leaf weight as a share of the total, below one half.
-        settings["minWeightFractionPerNode"] = min(_LEAST_LEAF_WEIGHT / total, 0.49)
-    return estimator(**{**settings, **hyperparameters}).fit(as_instances(matrix.rows, weights))
+        estimator.setMinWeightFractionPerNode(min(_LEAST_LEAF_WEIGHT / total, 0.49))
+    settings = {"seed": SEED, "weightCol": "weight", **HYPERPARAMETERS[model_type]}
+    estimator.setParams(**{**settings, **hyperparameters})
+    return estimator.fit(as_instances(matrix.rows, weights))
 
 
 def load_model(model_type: str, path: str) -> Model:

@@ -21,9 +21,9 @@ from formcast.session import shuffle_partitions
 from formcast.sources.scratch import checkpoint, materialize
 from formcast.sources.tables import Tables
 
-# Fitting runs hundreds of stages over the same partitions. Below the first size their tasks are
-# all overhead; above the second they no longer fit in an executor's cache.
-_FEWEST_ROWS_PER_TASK = 40_000
+# Fitting caches its partitions and passes over them many times. Below the first size a task is
+# all overhead; above the second it no longer fits in an executor's cache.
+_FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 500_000
 
 
@@ -33,10 +33,30 @@ def stored_features(archive: Tables) -> DataFrame:
 
 
 class Matrix(NamedTuple):
-    """Rows of ``winner`` and ``features`` to fit a model on, and how many each class has."""
+    """Checkpointed rows of ``winner`` and ``features`` to fit a model on."""
 
     rows: DataFrame
     sizes: ClassSizes
+    tasks: int
+
+    @classmethod
+    def arrange(cls, rows: DataFrame, sizes: ClassSizes, tasks: int) -> Matrix:
+        """Lay rows out by their ids, since MLlib draws its samples by partition and position.
+
+        Similar rows go together: they take the same branches, and so are counted faster.
+        """
+        arranged = (
+            rows.repartition(tasks, "row_id")
+            .withColumn("region", F.transform("features", lambda value: F.floor(value)))
+            .sortWithinPartitions("region", "is_synthetic", "row_id")
+            .select("is_synthetic", "row_id", "winner", "features")
+        )
+        return cls(checkpoint(arranged), sizes, tasks)
+
+    def with_at_least(self, rows_per_task: int) -> Matrix:
+        """The same rows in tasks of about this size, unless they are that large already."""
+        tasks = math.ceil(self.sizes.rows / rows_per_task)
+        return self.arrange(self.rows, self.sizes, tasks) if tasks < self.tasks else self
 
 
 class TrainingSets:
@@ -104,12 +124,4 @@ class TrainingSets:
         else:
             rows = imbalance.as_real_rows(self.vectors("train"))
         tasks = min(shuffle_partitions(rows.sparkSession), sizes.rows / _FEWEST_ROWS_PER_TASK)
-        tasks = math.ceil(max(tasks, sizes.rows / _MOST_ROWS_PER_TASK))
-        # MLlib draws its samples by partition and position. Fixing both makes a seed repeatable.
-        # Similar rows go together, because they take the same branches and so are counted faster.
-        arranged = (
-            rows.repartition(tasks, "row_id")
-            .withColumn("region", F.transform("features", lambda value: F.floor(value)))
-            .sortWithinPartitions("region", "is_synthetic", "row_id")
-        )
-        return Matrix(checkpoint(arranged.select("winner", "features")), sizes)
+        return Matrix.arrange(rows, sizes, math.ceil(max(tasks, sizes.rows / _MOST_ROWS_PER_TASK)))
