@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Bundle:
+    """A fitted model, its preprocessing and its threshold; it scores unprepared features."""
+
     model: Model
     preprocessing: Preprocessing
     model_type: str = RANDOM_FOREST

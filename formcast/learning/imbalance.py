@@ -22,6 +22,8 @@ NEIGHBOURS = 5
 
 
 class Weights(NamedTuple):
+    """How much a row of each class counts in fitting."""
+
     winner: float
     loser: float
 
@@ -35,6 +37,8 @@ BOOSTING_WEIGHTS = Weights(19.0, 1.0)
 
 
 class ClassSizes(NamedTuple):
+    """How many rows each class has."""
+
     winners: int = 0
     losers: int = 0
 

@@ -36,6 +36,8 @@ _POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(times) for times
 
 @dataclass(frozen=True)
 class ForestShape:
+    """The size of each league's forest. ``leaf_rows`` is the fewest rows that a leaf may have."""
+
     trees: int = 20
     depth: int = 6
     leaf_rows: int = 5

@@ -30,6 +30,8 @@ MOST_INLINE_CODES = 1000
 
 
 class Scale(NamedTuple):
+    """A numeric feature is prepared as ``(value - fill_value) / scale_value``."""
+
     fill_value: float
     scale_value: float
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.evaluation.reports import calibration
 from formcast.features import ALL_FEATURES, CATEGORICAL, NUMERIC, PRE_RACE_FEATURES
 from formcast.history.feature_table import training_features
 from formcast.history.results import clean_results, label_winner, with_details
@@ -210,6 +211,11 @@ def compare_imbalance_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_imbalance_handling(sets)
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far weighing and oversampling inflate win probabilities over the real share of wins."""
+    return calibration(compare_imbalance_handling(spark, data_dir), ["strategy"])
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation loss over 150 boosting rounds."""
     return experiments.boosting_loss_curve(_sets(spark, data_dir, BENCHMARK, PRE_RACE_FEATURES))

@@ -26,8 +26,8 @@ def group_size_bound(rows: DataFrame, by: Sequence[str]) -> int:
 def leaderboard(rows: DataFrame, by: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in column ``name``.
 
-    Spark applies the limit on the map side too, so a hot group reaches the shuffle with only
-    ``k`` rows per task.
+    Spark applies a limit of up to 1000 on the map side too, so a hot group reaches the shuffle
+    with only ``k`` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, place).filter(F.col(name) <= k)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formcast.features import ALL_FEATURES
 from formcast.functions.points import PointsScale
 from formcast.functions.text import title_key
-from formcast.season import form, grid, names, schedule, serving, standings
+from formcast.season import audit, form, grid, names, schedule, serving, standings
 from formcast.season.context import NAME, Season
 from formcast.sources.tables import ParquetTables
 
@@ -137,3 +137,13 @@ def season_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_contenders(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Which drivers can still win their league."""
     return standings.title_contenders(open_season(spark, data_dir, today))
+
+
+def championship_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who led each league after each race day."""
+    return standings.championship_leaders(open_season(spark, data_dir))
+
+
+def audit_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's bad dates, junk positions, unmatched names and repeated rows, counted."""
+    return audit.audit_season(open_season(spark, data_dir))

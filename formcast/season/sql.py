@@ -218,3 +218,57 @@ SELECT *, best_total >= leader_points AS in_contention FROM (
     LEFT JOIN (SELECT league_id, count(*) AS races FROM remaining GROUP BY ALL) USING (league_id)
 )
 """
+
+CHAMPIONSHIP_LEADERS = f"""
+WITH {SEASON_STEPS},
+earned AS (
+    SELECT league_id, roster_id, driver_name, {iso_date("race_date")} AS earned_on,
+           coalesce(worth, 0) + coalesce(fastest_lap <> '', false)::INT AS points
+    FROM renamed_results JOIN roster USING (league_id, driver_name)
+    LEFT JOIN scale ON place = trunc({number("finish_position")})
+),
+leaders AS (
+    SELECT league_id, race_date, driver_name AS leader_name, sum(points)::BIGINT AS leader_points
+    FROM (SELECT DISTINCT league_id, earned_on AS race_date FROM earned)
+    JOIN earned USING (league_id) WHERE earned_on <= race_date
+    GROUP BY league_id, race_date, roster_id, driver_name
+    QUALIFY row_number() OVER (PARTITION BY league_id, race_date
+                               ORDER BY leader_points DESC, roster_id) = 1
+)
+SELECT *, coalesce(leader_name <> lag(leader_name) OVER (PARTITION BY league_id ORDER BY race_date),
+                   false) AS lead_changed
+FROM leaders
+"""
+
+AUDIT_SEASON = f"""
+WITH {SEASON_STEPS},
+faults(league_id, table_name, column_name, fault, example) AS (
+    SELECT league_id, 'season_results', 'race_date', 'not_a_date', race_date
+    FROM season_results WHERE race_date IS NOT NULL AND {iso_date("race_date")} IS NULL
+    UNION ALL
+    SELECT league_id, 'season_results', 'finish_position', 'not_a_number', finish_position
+    FROM season_results WHERE finish_position IS NOT NULL AND {number("finish_position")} IS NULL
+    UNION ALL
+    SELECT m.league_id, 'season_results', 'driver_name', 'unmatched', m.driver_name
+    FROM matched_results m
+    ANTI JOIN roster n ON n.league_id = m.league_id AND n.driver_name = m.canonical_name
+    UNION ALL
+    SELECT league_id, 'season_results', 'driver_name', 'repeated', driver_name
+    FROM (FROM season_results EXCEPT ALL SELECT DISTINCT * FROM season_results)
+    UNION ALL
+    SELECT league_id, 'roster', 'driver_name', 'missing', NULL FROM roster WHERE driver_name IS NULL
+    UNION ALL
+    SELECT league_id, 'roster', 'driver_name', 'repeated', driver_name
+    FROM roster WHERE driver_name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY league_id, driver_name) > 1
+    UNION ALL
+    SELECT league_id, 'race_calendar', 'race_name', 'undated', race_name
+    FROM calendar WHERE race_date IS NULL
+    UNION ALL
+    SELECT league_id, 'grid_overrides', 'driver_id', 'unmatched', driver_id::VARCHAR
+    FROM grid_overrides LEFT JOIN race_calendar USING (calendar_id)
+    ANTI JOIN roster USING (league_id, driver_id)
+)
+SELECT league_id, table_name, column_name, fault, count(*) AS row_count, min(example) AS example
+FROM faults GROUP BY ALL
+"""

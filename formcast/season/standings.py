@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.points import PointsScale
-from formcast.operators.columns import coerce_numeric
+from formcast.operators.columns import coerce_numeric, coerce_timestamp
 from formcast.operators.joins import lookup
 from formcast.operators.ranking import number_rows, with_group_totals
 from formcast.season.context import LEAGUE, LINE, NAME, Season
@@ -69,6 +69,40 @@ def team_standings(
     return ranked.select("league_id", "standing", "team_name", *totals, "line_count")
 
 
+def championship_leaders(season: Season) -> DataFrame:
+    """Who led each league after each race day, and whether the lead changed hands on it.
+
+    Undated results are left out. Totals never fall, so the leader is whoever has the best total
+    reached so far, and no standings are needed for drivers on the days that they did not race.
+    Both windows run over days, not results.
+    """
+    dated = coerce_timestamp(season.results, "race_date").dropna(subset=["race_date"])
+    by_day = (
+        canonicalize_names(with_points(dated, season.scale), season)
+        .groupBy(*NAME, F.col("race_date").cast("date").alias("race_date"))
+        .agg(F.sum("points").alias("points"))
+    )
+    first_lines = season.roster.groupBy(*NAME).agg(F.min("roster_id").alias("roster_id"))
+    total = F.sum("points").over(Window.partitionBy(*NAME).orderBy("race_date"))
+    claim = F.struct("total", (-F.col("roster_id")).alias("precedence"), "driver_name")
+    days = Window.partitionBy(*LEAGUE).orderBy("race_date")
+    leader = F.col("leader.driver_name")
+    return (
+        lookup(by_day, first_lines, NAME, "inner")
+        .withColumn("total", total)
+        .groupBy(*LEAGUE, "race_date")
+        .agg(F.max(claim).alias("best_of_day"))
+        .withColumn("leader", F.max("best_of_day").over(days))
+        .select(
+            "league_id",
+            "race_date",
+            leader.alias("leader_name"),
+            F.col("leader.total").alias("leader_points"),
+            F.coalesce(leader != F.lag(leader).over(days), F.lit(False)).alias("lead_changed"),
+        )
+    )
+
+
 def with_races_left(lines: DataFrame, season: Season) -> DataFrame:
     """Add ``races_left``: how many races the line's league has still to run."""
     races_left = F.count("*").cast("int").alias("races_left")

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and ways to keep it busy."""
 
 from __future__ import annotations
 

@@ -21,6 +21,8 @@ _temporary_folders: dict[str, str] = {}
 
 
 class Version(NamedTuple):
+    """One finished folder. Its writer chooses the ``kind``."""
+
     number: int
     kind: str
     path: str

@@ -108,3 +108,8 @@ def test_top_picks_count_races_without_a_winner(spark):
     races = frame(spark, "race_id int, race_year int", enumerate([2020] * 4 + [None], start=1))
     by_year = reports.top_pick_accuracy(scored, races, ["race_year"])
     assert tuples(by_year) == [(2020, 4, 1, 2, 0.25)]
+
+
+def test_calibration_compares_promise_and_outcome_by_band(spark):
+    rows = frame(spark, LAYOUT, [(0, 0.0), (1, 0.25), (0, 0.5), (1, 0.75), (1, 1.0)])
+    assert tuples(reports.calibration(rows, [], 2)) == [(1, 2, 0.125, 0.5), (2, 3, 0.75, 2 / 3)]
