@@ -12,13 +12,14 @@ from formcast.evaluation.metrics import class_counts
 from formcast.functions.numbers import uniform_draw
 from formcast.operators.neighbours import nearest_neighbours
 from formcast.operators.ranking import number_rows
-from formcast.session import shuffle_partitions
+from formcast.session import task_count
 from formcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 SEED = 42
 NEIGHBOURS = 5
+_DRAWS_PER_TASK = 20_000
 
 
 class Weights(NamedTuple):
@@ -122,8 +123,8 @@ def oversample(
     def one_of(choices: int, purpose: str) -> Column:
         return F.floor(uniform_draw(seed, purpose, "id") * choices) + 1
 
-    spark = train.sparkSession
-    draws = spark.range(1, missing + 1, numPartitions=shuffle_partitions(spark)).select(
+    tasks = task_count(train.sparkSession, missing, _DRAWS_PER_TASK)
+    draws = train.sparkSession.range(1, missing + 1, numPartitions=tasks).select(
         F.col("id").alias("row_id"),
         one_of(sizes.winners, "base").alias("base_number"),
         one_of(neighbours, "neighbour").alias("neighbour_rank"),

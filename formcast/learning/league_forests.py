@@ -21,7 +21,7 @@ from formcast.functions.numbers import flag, uniform_draw
 from formcast.learning.imbalance import SEED
 from formcast.learning.preprocessing import GroupedPreprocessing
 from formcast.operators.joins import lookup
-from formcast.session import shuffle_partitions
+from formcast.session import task_count
 from formcast.sources.scratch import materialize
 
 _LEAGUE = ["league_id"]
@@ -29,6 +29,7 @@ _TREE = ["league_id", "tree"]
 # Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1.
 _ROOT = 1
 _SHARD_ROWS = 20_000
+_FEWEST_ROWS_PER_TASK = 4_000
 
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
 _POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(8)))
@@ -62,6 +63,7 @@ class LeagueForests:
             .agg(*class_counts())
             .filter((F.col("winners") > 0) & (F.col("losers") > 0))
         )
+        tasks = task_count(train.sparkSession, train.count(), _FEWEST_ROWS_PER_TASK)
         train = lookup(train, leagues, _LEAGUE, "inner")
         preprocessing = GroupedPreprocessing.fit(train, features, _LEAGUE)
         # Keeping a league's rows together lets most of the counting happen before any shuffle.
@@ -69,14 +71,14 @@ class LeagueForests:
         shard = F.pmod(F.xxhash64("result_id"), shards)
         rows = materialize(
             _binned(preprocessing, train)
-            .repartition(shuffle_partitions(train.sparkSession), *_LEAGUE, shard)
+            .repartition(tasks, *_LEAGUE, shard)
             .select(*_LEAGUE, "result_id", "winner", "bins")
             .sortWithinPartitions(*_LEAGUE)
         )
 
         trees = _saplings(leagues, len(features), shape)
         for level in range(shape.depth):
-            splits = _best_splits(_count_bins(rows, trees, level, shape), shape)
+            splits = _best_splits(_count_bins(rows, trees, level, shape), shape, tasks)
             trees = materialize(_grow(trees, splits, len(features), shape))
         return cls(preprocessing, trees, shape.depth)
 
@@ -157,7 +159,7 @@ def _count_bins(rows: DataFrame, trees: DataFrame, level: int, shape: ForestShap
     )
 
 
-def _best_splits(counts: DataFrame, shape: ForestShape) -> DataFrame:
+def _best_splits(counts: DataFrame, shape: ForestShape, tasks: int) -> DataFrame:
     """For each node, the split that lowers Gini impurity most, and its children's chances."""
     tallies = ("rows", "wins", "losses")
     by_bin = Window.partitionBy(*_TREE, "node", "feature").orderBy("bin")
@@ -182,7 +184,7 @@ def _best_splits(counts: DataFrame, shape: ForestShape) -> DataFrame:
         F.array(chance(left), chance(right)).alias("chances"),
     )
     return (
-        counts.repartition(shuffle_partitions(counts.sparkSession), *_TREE)
+        counts.repartition(tasks, *_TREE)
         .select(
             "*",
             *(F.sum(name).over(up_to_here).alias(f"left_{name}") for name in tallies),

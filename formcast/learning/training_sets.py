@@ -17,7 +17,7 @@ from formcast.learning import imbalance
 from formcast.learning.imbalance import ClassSizes
 from formcast.learning.preprocessing import Preprocessing
 from formcast.learning.splits import DEFAULT, YearSplits, temporal_split, warn_about_empty
-from formcast.session import shuffle_partitions
+from formcast.session import task_count
 from formcast.sources.scratch import checkpoint, materialize
 from formcast.sources.tables import Tables
 
@@ -123,5 +123,5 @@ class TrainingSets:
             sizes = sizes._replace(winners=sizes.winners + sizes.shortfall())
         else:
             rows = imbalance.as_real_rows(self.vectors("train"))
-        tasks = min(shuffle_partitions(rows.sparkSession), sizes.rows / _FEWEST_ROWS_PER_TASK)
-        return Matrix.arrange(rows, sizes, math.ceil(max(tasks, sizes.rows / _MOST_ROWS_PER_TASK)))
+        tasks = task_count(rows.sparkSession, sizes.rows, _FEWEST_ROWS_PER_TASK)
+        return Matrix.arrange(rows, sizes, max(tasks, math.ceil(sizes.rows / _MOST_ROWS_PER_TASK)))

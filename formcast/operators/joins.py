@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -9,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.session import shuffle_partitions
+from formcast.session import task_count
 from formcast.sources.scratch import materialize
 
 # About how many rows of one key and side meet the other sides in a single task.
@@ -59,27 +60,30 @@ def join_every_match(sides: Sequence[Side], keys: Sequence[str], how: str) -> Da
         DataFrame.union,
         (side.source.select(*keys, F.lit(axis).alias("axis")) for side, axis in zip(sides, axes)),
     )
-    blocks = [F.ceil(F.count_if(F.col("axis") == axis) / BLOCK_ROWS).alias(axis) for axis in axes]
-    crowded = tagged.groupBy(keys).agg(*blocks).filter(F.greatest(*axes) > 1)
+    sizes = tagged.groupBy(keys).agg(
+        *(F.greatest(F.count_if(F.col("axis") == axis), F.lit(1)).alias(axis) for axis in axes)
+    )
+    is_crowded = F.greatest(*axes) > BLOCK_ROWS
+    matches = math.prod(map(F.col, axes), start=1.0)
+    output_rows, any_crowded = sizes.agg(F.sum(matches), F.bool_or(is_crowded)).first()
 
-    if crowded.isEmpty():
-        tables = [side.rows for side in sides]
-    else:
-        crowded = materialize(crowded)
+    tables = [side.rows for side in sides]
+    if any_crowded:
+        crowded = materialize(sizes.filter(is_crowded))
         tables = [
             _deal(side.rows.join(crowded, keys, "left"), side.row_id, own_axis, axes)
             for side, own_axis in zip(sides, axes)
         ]
         keys += axes
-    tasks = shuffle_partitions(crowded.sparkSession)
+    tasks = task_count(sizes.sparkSession, output_rows or 0, per_task=BLOCK_ROWS**2)
     spread = (table.repartition(tasks, *keys) for table in tables)
     return reduce(lambda joined, table: joined.join(table, keys, how), spread).drop(*axes)
 
 
 def _deal(rows: DataFrame, row_id: str, own_axis: str, axes: Sequence[str]) -> DataFrame:
-    """Turn block counts into block numbers: one on the row's own axis, all on the others."""
+    """Turn a key's sizes into block numbers: one on the row's own axis, all on the others."""
     for axis in axes:
-        count = F.greatest(F.col(axis), F.lit(1))
+        count = F.coalesce(F.ceil(F.col(axis) / BLOCK_ROWS), F.lit(1))
         if axis == own_axis:
             rows = rows.withColumn(axis, F.pmod(F.xxhash64(row_id), count))
         else:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.joins import lookup
 from formcast.operators.ranking import leaderboard
-from formcast.session import shuffle_partitions
+from formcast.session import task_count
 from formcast.sources.scratch import materialize
 
 CELL_POINTS = 2048
@@ -54,11 +54,12 @@ def nearest_neighbours(
     members = materialize(first_copies.withColumn("cell", F.lit(_ROOT)))
     levels, placed = _build_cells(members.drop("copy"), dimensions, max(cell_points, k + 1))
 
-    found = _search(placed, placed, ["cell"], k)
+    tasks = task_count(points.sparkSession, members.count(), per_task=cell_points / 4)
+    found = _search(placed, placed, ["cell"], k, tasks)
     if len(levels) > 1:
         found = materialize(found)
         visits = _visits(_with_radius(placed, found, k, slack), levels[1:], dimensions)
-        found = found.union(_search_in_shards(visits, placed, k))
+        found = found.union(_search_in_shards(visits, placed, k, tasks))
     nearest = leaderboard(found, ["id"], ["squared", "neighbour_id"], k, "neighbour_rank")
 
     twins = members.filter(F.col("copy") <= k).withColumnRenamed("id", "neighbour_id")
@@ -162,7 +163,7 @@ def _visits(seekers: DataFrame, levels: list[DataFrame], dimensions: int) -> Dat
     return reduce(DataFrame.union, visits)
 
 
-def _search_in_shards(visits: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+def _search_in_shards(visits: DataFrame, placed: DataFrame, k: int, tasks: int) -> DataFrame:
     """Search visited cells, copying a much-visited one to as many tasks as its visitors need."""
     shards = visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("shards"))
     visitors = lookup(visits, shards, ["cell"], "inner").withColumn(
@@ -171,10 +172,10 @@ def _search_in_shards(visits: DataFrame, placed: DataFrame, k: int) -> DataFrame
     hosts = lookup(placed, shards, ["cell"], "inner").withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     )
-    return _search(visitors, hosts, ["cell", "shard"], k)
+    return _search(visitors, hosts, ["cell", "shard"], k, tasks)
 
 
-def _search(seekers: DataFrame, hosts: DataFrame, by: list[str], k: int) -> DataFrame:
+def _search(seekers: DataFrame, hosts: DataFrame, by: list[str], k: int, tasks: int) -> DataFrame:
     """For each seeker, the ``k`` nearest hosts of its group that lie within its radius."""
 
     # Defined here so that it is shipped by value, and executors need not import this package.
@@ -200,8 +201,6 @@ def _search(seekers: DataFrame, hosts: DataFrame, by: list[str], k: int) -> Data
         columns = [np.concatenate(parts) for parts in zip(*found)]
         return pa.table(columns, ["id", "neighbour_id", "squared"])
 
-    # The work is heavy for its few bytes, so adaptive execution must not merge its partitions.
-    tasks = shuffle_partitions(seekers.sparkSession)
     host_keys = [f"host_{name}" for name in by]
     hosts = hosts.select(*(F.col(name).alias(f"host_{name}") for name in (*by, "id", "vector")))
     seekers = seekers.select(*by, "id", "vector", "radius")

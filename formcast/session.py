@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -33,9 +34,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, work: float, per_task: float = 1) -> int:
+    """How many tasks so much work deserves, up to the session's number of shuffle partitions.
+
+    It is for steps that cost far more than their bytes suggest to adaptive execution.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, math.ceil(work / per_task)))
 
 
 def side_by_side(
