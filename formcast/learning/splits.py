@@ -1,4 +1,4 @@
-"""Dividing results by year, so that a model is always judged on races after those it saw."""
+"""Dividing results by year, so that a model is always tested on races after those it saw."""
 
 from __future__ import annotations
 

@@ -60,7 +60,7 @@ class Matrix(NamedTuple):
 
 
 class TrainingSets:
-    """What any number of models need to be trained and judged alike.
+    """What any number of models need to be trained and measured alike.
 
     The table is read many times, so pass a stored one. An empty split is logged. Without
     training rows, the preprocessing is fitted on the other splits together.
