@@ -96,3 +96,16 @@ def test_one_league_kept_in_plain_files(spark, tmp_path, capsys):
     )
     assert main(["status", "--data", str(tmp_path), "--file", "roster=entries.csv"]) == 0
     assert "|2|1|Bo|Red|26|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_one_league_is_predicted_without_any_league_column(spark, model_dir, tmp_path):
+    (tmp_path / "roster.csv").write_text("driverId,driver_name\n9,Ada\n4,Bo\n")
+    (tmp_path / "race_calendar.csv").write_text("entry_text\nHill Cup (9 Mar)\nSea Cup (2 Nov)\n")
+    (tmp_path / "grid_overrides.csv").write_text("calendar_id,driver_id,grid_slot\n2,9,10\n")
+    folders = ["--data", str(tmp_path), "--models", model_dir, "--output", f"{tmp_path}/out"]
+    assert main(["predict", *folders, "--today", "2025-10-01"]) == 0
+    predictions = spark.read.parquet(f"{tmp_path}/out/predictions.parquet")
+    assert tuples(predictions, "race_rank", "calendar_id", "driver_name", "grid") == [
+        (1, 2, "Bo", 2),
+        (2, 2, "Ada", 10),
+    ]

@@ -1,4 +1,6 @@
-"""Every query whose result SQL can state must return exactly that."""
+"""Every query whose result SQL can state must return exactly that, with a plan that scales."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from formcast.plans import queries as plans
 from formcast.plans import sql as plans_sql
 from formcast.season import queries as season
 from formcast.season import sql as season_sql
-from tests.support import assert_matches_sql, column, data_dir, slices_of
+from tests.support import assert_matches_sql, column, data_dir, final_plan, settings, slices_of
 
 STATED = {
     name.lower(): (getattr(queries, name.lower()), statement)
@@ -44,7 +46,16 @@ WITH_LONG_GROUPS = [
 def test_sample_tables(spark, name):
     query, statement = STATED[name]
     folder = data_dir("sf0.001")
-    assert_matches_sql(query(spark, folder), statement, folder)
+    rows = query(spark, folder)
+    assert_matches_sql(rows, statement, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(rows))
+
+
+def test_scans_read_only_what_they_need(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(learning.class_weights(spark, data_dir("sf0.001")))
+    assert "struct<result_id:bigint,race_id:bigint,finish_position:string>" in plan
+    assert "LessThanOrEqual(race_year,2019)" in plan
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name != "attach_side_features"])
