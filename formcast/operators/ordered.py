@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from formcast.functions.arrays import count_up_to
 from formcast.operators.columns import constant_array, quoted
 from formcast.operators.joins import lookup
 
@@ -187,15 +188,5 @@ def _choose_cuts(
     points = F.sort_array(constant_array(places, sample.schema["_place"].dataType))
     groups = ", ".join(f"{group}L" for group in sorted({cut.group for cut in chosen}))
     in_cut_group = F.expr(f"{group_hash} in ({groups})")
-    slice_number = F.when(in_cut_group, _count_up_to(place, points, len(chosen))).otherwise(0)
+    slice_number = F.when(in_cut_group, count_up_to(place, points, len(chosen))).otherwise(0)
     return _Cuts(in_cut_group, slice_number, per_slice)
-
-
-def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

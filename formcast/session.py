@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +37,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process found it.
+
+    That serves a checkout on one machine. A cluster needs it installed, or sent by ``--py-files``.
+    """
+    home = str(Path(__file__).resolve().parents[1])
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 def task_count(spark: SparkSession, work: float, per_task: float = 1) -> int:
     """How many tasks so much work deserves, up to the session's number of shuffle partitions.
 
@@ -51,7 +66,10 @@ def side_by_side(
     Fitting a tree ensemble takes hundreds of short stages, between which executors would idle.
     """
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [run.result() for run in running]
 
 

@@ -28,20 +28,21 @@ class Version(NamedTuple):
     path: str
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file or of all files in a folder; 0 if it is not there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
 
 
@@ -49,7 +50,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     """A folder that this run creates inside ``parent``, and that Hadoop removes when it ends."""
     if parent not in _temporary_folders:
         path = f"{parent}/formcast-{uuid.uuid4().hex}"
-        file_system, location = _locate(spark, path)
+        file_system, location = locate(spark, path)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
         _temporary_folders[parent] = path
@@ -58,7 +59,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
 
 def finished_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The completely written versions in a folder, newest first."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return
     names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
@@ -83,5 +84,5 @@ def new_version(
         number = latest.number + 1 if latest else 0
     path = f"{folder}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
     yield path
-    file_system, marker = _locate(spark, f"{path}/{_MARKER}")
+    file_system, marker = locate(spark, f"{path}/{_MARKER}")
     file_system.create(marker).close()

@@ -1,19 +1,27 @@
 """Intermediate results, kept where they outlive any executor.
 
-They go into a folder of this run's own, which is removed when the application ends.
+They go into a folder of this run's own. Loops and stream batches free theirs as they go, with
+``release`` or a ``scratch_scope``; what is left is removed when the application ends.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.sources.folders import temporary_folder
+from formcast.sources.folders import locate, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_paths_in_scope: ContextVar[list[str]] = ContextVar("scratch paths")
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -30,14 +38,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for something that only this run needs."""
-    return f"{temporary_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as the innermost scope, or the run."""
+    path = _unused_path(spark, label)
+    _paths_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch results made inside the block when it ends."""
+    made: list[str] = []
+    outer = _paths_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _paths_in_scope.reset(outer)
+        for path in made:
+            _remove(spark, path)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Make sure that Spark's reliable checkpoints, which MLlib uses too, have a folder."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(_unused_path(spark, "checkpoints"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,6 +74,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table lets readers skip columns and tells joins its real size.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and free every scratch result it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        _remove(table.sparkSession, _table_paths.pop(table))
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{temporary_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = locate(spark, own_path)
+    file_system.delete(location, True)
