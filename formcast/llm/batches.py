@@ -37,6 +37,19 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
             yield batch.slice(start, end - start)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
+    """Regroup batches so that no run of equal numbers in ``column`` is divided between two."""
+    held = None
+    for batch in filter(len, batches):
+        batch = batch if held is None else pa.concat_batches([held, batch])
+        last_run = run_offsets(batch[column].to_numpy())[-2]
+        if last_run:
+            yield batch.slice(0, last_run)
+        held = batch.slice(last_run)
+    if held is not None:
+        yield held
+
+
 def offsets_in(array: pa.Array) -> np.ndarray:
     """Where each text or list starts among the values of all, from 0, and where the last ends."""
     if not len(array):
@@ -61,6 +74,11 @@ def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def is_ascii_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a blank, or a control character from tab to carriage return."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """One list per pair of neighbouring offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Words are separated by ASCII white space: blank, tab, line feed, vertical tab, form feed, return.
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = "document_key"
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm import bpe, mixing
-from formcast.llm.corpus import KEY, whole_text
+from formcast.llm.corpus import KEY, whole_text, words
 from formcast.llm.exact_dedup import exact_duplicates
 from formcast.llm.language_id import identify_languages, learn_languages
+from formcast.llm.search import build_index, search
 from formcast.llm.sharding import shuffle_into_shards
+from formcast.llm.simhash import near_duplicates
+from formcast.llm.substring_dedup import remove_repeated_passages
 from formcast.llm.token_store import JsonTokenizer, read_token_store, write_token_store
 from formcast.operators.ranking import number_rows
 from formcast.sources.scratch import scratch_path
@@ -24,6 +27,8 @@ SHARDS = 24
 END_OF_DOCUMENT = 0
 WEIGHT_CYCLE = 3
 FOLDS = 5
+QUERY_EVERY = 100
+HITS = 10
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +119,25 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = learn_languages(docs.filter(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 hits among all documents, for the whole text of every hundredth id."""
+    docs = read_documents(spark, folder)
+    asking = docs.filter(F.col("doc_id") % QUERY_EVERY == 0)
+    queries = asking.select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(docs), queries, HITS).select("query_id", "rank", "doc_id", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of those it keeps."""
+    kept = F.sha2(F.concat_ws(" ", words(F.col("text"))), 256).alias("kept_sha256")
+    cleaned = remove_repeated_passages(read_documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id of its group of near copies."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    groups = near_duplicates(read_documents(spark, folder))
+    return groups.select("doc_id", digits, "component_id", "component_size")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from formcast.llm.batches import as_binary, bytes_in, join_lists
+from formcast.llm.batches import as_binary, bytes_in, is_ascii_space, join_lists
 
 Encode = Callable[[pa.StringArray], pa.ListArray]
 
@@ -25,11 +25,6 @@ TEXT_BYTES_PER_BATCH = 8 << 20
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
-def is_ascii_space(data: np.ndarray) -> np.ndarray:
-    """Which bytes are a blank, or a control character from tab to carriage return."""
-    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-
-
 def cut_before_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The words of all texts, each with the white space before it, and each text's word offset."""
     data, offsets = bytes_in(texts)
