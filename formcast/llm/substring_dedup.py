@@ -107,13 +107,13 @@ def remove_repeated_passages(
 
 def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The runs of windows whose anchors occur more than once, each with its ``host``."""
-    found = map_batches(texts, partial(_anchor_runs, window), f"{_PLACE_COLUMNS}, anchor long")
-    anchors = materialize(found)
+    layout = f"{_PLACE_COLUMNS}, anchor long, recurs boolean"
+    anchors = materialize(map_batches(texts, partial(_anchor_runs, window), layout))
     hosts = (
         anchors.groupBy("anchor")
         .agg(
             F.min(F.hash(*_DOCUMENT, F.floor(F.col("start") / _HOST_WORDS))).alias("host"),
-            F.count("*").alias("places"),
+            F.sum(1 + F.col("recurs").cast("int")).alias("places"),
         )
         .filter(F.col("places") > 1)
     )
@@ -191,16 +191,21 @@ def _without(spans: Column) -> Column:
 
 
 def _anchor_runs(window: int, batches: Batches) -> Batches:
-    """One row per run of neighbouring windows with the same anchor."""
+    """One row per run of neighbouring windows with the same anchor.
+
+    In periodic text the anchor ``recurs`` within a run, whose windows may then repeat each other.
+    """
     for batch in bounded(batches, "text"):
         found = Words(batch["text"])
         firsts, row = found.windows(window)
-        anchors = found.anchors(firsts, window, min(window, _ANCHOR_WORDS))
+        anchors, is_new = found.anchors(firsts, window, min(window, _ANCHOR_WORDS))
         start = firsts - found.offsets[row]
         cuts = run_offsets(row, anchors, start // _STRETCH_WINDOWS)
         heads = cuts[:-1]
         places = _places(batch, row[heads], start[heads], np.diff(cuts))
-        yield pa.record_batch({**places, "anchor": anchors[heads]})
+        is_new[heads] = False
+        recurs = np.logical_or.reduceat(is_new, heads)
+        yield pa.record_batch({**places, "anchor": anchors[heads], "recurs": recurs})
 
 
 def _cut_stretches(window: int, batches: Batches) -> Batches:

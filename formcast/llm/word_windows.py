@@ -44,15 +44,17 @@ class Words:
         coded = pieces.take(np.arange(1, len(pieces), 2)).dictionary_encode()
         return coded.indices.to_numpy(), len(coded.dictionary)
 
-    def anchors(self, firsts: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
-        """For each window, the least hash of ``anchor_length`` consecutive words in it.
+    def anchors(
+        self, firsts: np.ndarray, length: int, anchor_length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's least hash of ``anchor_length`` words, and whether they end the window.
 
         Equal windows have equal anchors, and so do most neighbours (winnowing: Schleimer,
         Wilkerson and Aiken, 2003). Unequal windows that share one only cost some work.
         """
         phrases = reduce(lambda a, b: a * _SPREAD[0] + b, _shifts(self._hashes(), anchor_length))
-        least = reduce(np.minimum, _shifts(phrases, length - anchor_length + 1))
-        return least[firsts].view(np.int64)
+        least = reduce(np.minimum, _shifts(phrases, length - anchor_length + 1))[firsts]
+        return least.view(np.int64), least == phrases[firsts + length - anchor_length]
 
     def _hashes(self) -> np.ndarray:
         """A hash of each word's length and its first and last eight bytes."""
