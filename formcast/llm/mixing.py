@@ -60,19 +60,23 @@ def source_targets(
     totals = measured.groupBy("source").agg(
         F.count("*").alias("documents"), F.sum("size").alias("source_size")
     )
-    given = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    # Decimal weights add up exactly, so targets do not depend on the order of the rows.
+    exact = F.col("weight").cast("decimal(28, 14)")
+    given = weights.filter(exact > 0).groupBy("source").agg(F.sum(exact).alias("weight"))
     sources = materialize(lookup(totals, given, ["source"], nulls_match=True))
-    weight = F.greatest("weight", F.lit(0.0))
     limit = F.col("source_size") * float(max_repeats)
 
     words_per_weight = 0.0
     while True:
-        full = limit <= weight * words_per_weight
-        spare = F.sum(F.col("source_size") * float(share) - F.when(full, limit).otherwise(0))
-        higher = sources.agg(F.try_divide(spare, F.sum(F.when(~full, weight)))).first()[0]
-        if higher is None or higher <= words_per_weight:
-            target = F.least(limit, weight * words_per_weight)
-            return sources.withColumn("target", target).drop("weight")
+        offered = F.coalesce(F.col("weight").cast("double") * words_per_weight, F.lit(0.0))
+        all_words, limited_words, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(limit <= offered, F.col("source_size")).otherwise(0)),
+            F.sum(F.when(limit > offered, F.col("weight"))).cast("double"),
+        ).first()
+        higher = open_weight and (share * all_words - max_repeats * limited_words) / open_weight
+        if not higher or higher <= words_per_weight:
+            return sources.withColumn("target", F.least(limit, offered)).drop("weight")
         words_per_weight = higher
 
 
