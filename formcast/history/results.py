@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from formcast.functions.points import is_win
 from formcast.operators.columns import coerce_numeric
-from formcast.sources.tables import Tables
+from formcast.operators.joins import lookup
+from formcast.sources.tables import Tables, with_declared
 
 RESULT_IDS = ("result_id", "race_id", "driver_id", "constructor_id")
 RESULT_NUMBERS = ("grid", "finish_position", "points")
@@ -60,13 +61,16 @@ def label_winner(results: DataFrame) -> DataFrame:
 def with_details(rows: DataFrame, tables: Tables, wanted: Collection[str]) -> DataFrame:
     """Look up the wanted dimension columns, joining only the tables that offer one.
 
-    A missing match gives nulls, and dimension keys are unique, so no row is lost or added.
-    Circuit columns need ``circuit_id``, either in the rows or among the wanted columns.
+    A missing match gives nulls, as does an optional column that its table lacks. Dimension keys
+    are unique, so no row is lost or added. Circuit columns need ``circuit_id``, either in the
+    rows or among the wanted columns.
     """
     for table, (key, offered) in _DIMENSIONS.items():
-        columns = [F.col(source).alias(name) for name, source in offered.items() if name in wanted]
-        if columns:
-            rows = rows.join(tables[table].select(key, *columns), key, "left")
+        sources = {name: source for name, source in offered.items() if name in wanted}
+        if sources:
+            dimension = with_declared(tables[table], table, sources.values())
+            columns = (f"{source} AS {name}" for name, source in sources.items())
+            rows = lookup(rows, dimension.selectExpr(key, *columns), [key])
     return rows
 
 

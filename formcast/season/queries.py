@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formcast.features import ALL_FEATURES
 from formcast.functions.points import PointsScale
 from formcast.functions.text import title_key
+from formcast.operators.columns import with_defaults
 from formcast.season import audit, form, grid, names, schedule, serving, standings
 from formcast.season.context import NAME, Season
 from formcast.sources.tables import ParquetTables
@@ -35,7 +36,8 @@ def season_calendar(
     spark: SparkSession, data_dir: str, today: date = REPORT_DATE, year: int | None = None
 ) -> DataFrame:
     """Schedule lines parsed into race name, date, completed flag and status."""
-    return schedule.parse_calendar(open_season(spark, data_dir, today, year))
+    races = schedule.parse_calendar(open_season(spark, data_dir, today, year))
+    return races.select(*_RACE, "race_date", "completed", "status")
 
 
 def completed_races(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def remaining_races_by_title(
 def recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's latest five results."""
     latest = form.recent_results(open_season(spark, data_dir).results)
-    return latest.select(*NAME, "recency", "race_name", "race_date", "finish_position")
+    dated = with_defaults(latest, {"race_date": F.lit(None).cast("timestamp_ntz")})
+    return dated.select(*NAME, "recency", "race_name", "race_date", "finish_position")
 
 
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:

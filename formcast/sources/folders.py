@@ -1,7 +1,7 @@
 """Folders on any Hadoop file system, and numbered versions that appear whole or not at all.
 
-No version is ever overwritten or removed. A writer fills a new folder and marks it last, so
-readers see the previous version until then, and an interrupted write is simply ignored.
+No version is ever overwritten. A writer fills a new folder and marks it last, so readers
+see the previous version until then, and an interrupted write is simply ignored.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -46,6 +46,28 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it is not there."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, without a Spark job."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file, without a Spark job."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """A folder that this run creates inside ``parent``, and that Hadoop removes when it ends."""
     if parent not in _temporary_folders:
@@ -59,11 +81,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
 
 def finished_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The completely written versions in a folder, newest first."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return
-    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
-    for name in sorted(names, reverse=True):
+    for name in sorted(names_in(spark, folder), reverse=True):
         parts = _VERSION_NAME.fullmatch(name)
         if parts and exists(spark, f"{folder}/{name}/{_MARKER}"):
             yield Version(int(parts[1]), parts[2], f"{folder}/{name}")
@@ -84,5 +102,4 @@ def new_version(
         number = latest.number + 1 if latest else 0
     path = f"{folder}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
     yield path
-    file_system, marker = locate(spark, f"{path}/{_MARKER}")
-    file_system.create(marker).close()
+    write_text(spark, f"{path}/{_MARKER}", "")

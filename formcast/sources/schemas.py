@@ -14,11 +14,12 @@ class TableSchema:
     """One input table. If it is ``keyed``, its first column is a unique row id.
 
     ``numeric_text`` and ``date_text`` name text columns that are meant to hold numbers or dates
-    but may hold junk. ``headers`` lists other spellings under which CSV exports carry a column,
-    best first.
+    but may hold junk. ``headers`` lists other spellings under which exports carry a column,
+    best first. A source must have the ``required`` columns.
     """
 
     ddl: str
+    required: tuple[str, ...] = ()
     keyed: bool = True
     numeric_text: tuple[str, ...] = ()
     date_text: str | None = None
@@ -40,6 +41,7 @@ ARCHIVE = {
         " points string, laps int, race_time string, race_millis string, fastest_lap string,"
         " fastest_lap_time string, fastest_lap_speed string, status_code int,"
         " recorded_at timestamp_ntz",
+        required=("race_id", "driver_id", "constructor_id", "grid", "finish_position", "points"),
         numeric_text=(
             "grid",
             "finish_position",
@@ -59,6 +61,7 @@ ARCHIVE = {
     "races": TableSchema(
         "race_id bigint, league_id bigint, race_year int, race_round int, circuit_id bigint,"
         " race_name string, race_date date, url string",
+        required=("race_id", "race_year", "circuit_id"),
         headers={
             "race_year": ("year",),
             "race_round": ("round",),
@@ -68,27 +71,32 @@ ARCHIVE = {
     ),
     "drivers": TableSchema(
         "driver_id bigint, driver_ref string, forename string, surname string,"
-        " nationality string, url string"
+        " nationality string, url string",
+        required=("driver_id", "nationality"),
     ),
     "constructors": TableSchema(
         "constructor_id bigint, constructor_ref string, constructor_name string,"
         " nationality string, url string",
+        required=("constructor_id", "nationality"),
         headers={"constructor_name": ("name",)},
     ),
     "circuits": TableSchema(
         "circuit_id bigint, circuit_ref string, circuit_name string, locality string,"
         " country string, lat double, lng double, alt int, url string",
+        required=("circuit_id", "country"),
         headers={"circuit_name": ("name",), "locality": ("location",)},
     ),
     "qualifying": TableSchema(
         "qualify_id bigint, race_id bigint, driver_id bigint, constructor_id bigint,"
         " qual_position string, q1 string, q2 string, q3 string",
+        required=("race_id", "driver_id"),
         numeric_text=("qual_position",),
         headers={"qual_position": ("position",)},
     ),
     "driver_standings": TableSchema(
         "standing_id bigint, race_id bigint, driver_id bigint, points string,"
         " standing_position string",
+        required=("race_id", "driver_id"),
         numeric_text=("points", "standing_position"),
         headers={"standing_id": ("driverStandingsId",), "standing_position": ("position",)},
     ),
@@ -99,6 +107,7 @@ SEASON = {
         "roster_id bigint, league_id bigint, driver_id bigint, constructor_id bigint,"
         " driver_name string, team_name string, nationality string,"
         " constructor_nationality string",
+        required=("driver_name",),
         headers={"driver_name": ("driver", "Driver")},
     ),
     "season_results": TableSchema(
@@ -112,12 +121,18 @@ SEASON = {
             "driver_name": ("driver", "Driver"),
         },
     ),
-    "race_calendar": TableSchema("calendar_id bigint, league_id bigint, entry_text string"),
+    "race_calendar": TableSchema(
+        "calendar_id bigint, league_id bigint, entry_text string", required=("entry_text",)
+    ),
     "driver_aliases": TableSchema(
-        "league_id bigint, alias_name string, driver_name string", keyed=False
+        "league_id bigint, alias_name string, driver_name string",
+        required=("alias_name", "driver_name"),
+        keyed=False,
     ),
     "grid_overrides": TableSchema(
-        "calendar_id bigint, driver_id bigint, grid_slot int", keyed=False
+        "calendar_id bigint, driver_id bigint, grid_slot int",
+        required=("calendar_id", "driver_id", "grid_slot"),
+        keyed=False,
     ),
 }
 

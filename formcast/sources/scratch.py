@@ -69,12 +69,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, as a Parquet table in the shared folder.
 
-    Unlike a checkpoint, the table lets readers skip columns and tells joins its real size.
+    Unlike a checkpoint, the table lets readers skip columns and tells joins its real size. A
+    ``lasting`` table is for caches: it outlives the scope in which it happens to be first needed.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "table"))
+    return _store(rows, (_unused_path if lasting else scratch_path)(rows.sparkSession, "table"))
 
 
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formcast.sources.conform import FILE_POSITION, conform
 from formcast.sources.folders import exists
 from formcast.sources.schemas import SCHEMAS
 
@@ -19,7 +21,10 @@ Tables = Mapping[str, DataFrame]
 
 
 class ParquetTables(Tables):
-    """The tables stored as ``<folder>/<name>.parquet``, each opened when first asked for."""
+    """The tables stored as ``<folder>/<name>.parquet``, each opened when first asked for.
+
+    A table has the columns of its files, matched to the declared ones as ``conform`` describes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -31,7 +36,9 @@ class ParquetTables(Tables):
             path = self._paths[name]
             if not exists(self._spark, path):
                 raise KeyError(f"Table {name} is missing: there is no {path}")
-            self._opened[name] = self._spark.read.schema(SCHEMAS[name].ddl).parquet(path)
+            position = F.struct("_metadata.file_path", "_metadata.row_index")
+            rows = self._spark.read.parquet(path).withColumn(FILE_POSITION, position)
+            self._opened[name] = conform(rows, name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -61,6 +68,13 @@ def table_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return empty_table(spark, name)
 
 
+def with_declared(rows: DataFrame, name: str, columns: Iterable[str]) -> DataFrame:
+    """Rows of table ``name``, with nulls for those of the given declared columns that they lack."""
+    types = SCHEMAS[name].types
+    absent = [column for column in columns if column not in rows.columns]
+    return rows.withColumns({c: F.lit(None).cast(types[c]) for c in absent}) if absent else rows
+
+
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

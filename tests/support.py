@@ -11,15 +11,21 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formcast.operators.ordered import SLICE_ROWS_SETTING
+from formcast.sources.folders import names_in, temporary_folder
 from formcast.sources.schemas import SCHEMAS
+from formcast.sources.scratch import shared_folder
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -38,6 +44,21 @@ def table(spark: SparkSession, name: str, rows) -> DataFrame:
     return frame(spark, SCHEMAS[name].ddl, rows)
 
 
+def parquet_folder(folder: Path, **tables) -> str:
+    """All twelve tables, empty unless given as rows or as a pair of their own columns and rows."""
+    for name, schema in SCHEMAS.items():
+        given = tables.get(name, [])
+        ddl, rows = given if isinstance(given, tuple) else (schema.ddl, given)
+        pq.write_table(arrow_table(ddl, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the intermediate tables that this run holds."""
+    names = names_in(spark, temporary_folder(spark, shared_folder(spark)))
+    return {name for name in names if name.startswith("table")}
+
+
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """One column's values, in the given order."""
     return [row[name] for row in rows.orderBy(*order or [name]).collect()]
