@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from formcast.functions.numbers import flag
 from formcast.functions.points import is_win
 from formcast.operators.columns import coerce_numeric, with_defaults
-from formcast.operators.joins import Side, join_every_match
+from formcast.operators.joins import KeyCensus, join_every_match
 from formcast.operators.ordered import OrderedGroups
+from formcast.session import at_once
 from formcast.sources.tables import Tables, table_or_empty
 
 SHORT_RUN = 3
@@ -77,24 +78,29 @@ def side_features(spark: SparkSession, tables: Tables) -> DataFrame:
 
     Where an entry is repeated, its first row counts. A table that is absent gives nulls.
     """
-    qualifying, standings = (side.rows.filter("first_of_race") for side in _sides(spark, tables))
+    qualifying, standings = _side_tables(spark, tables)
+    form, prior = at_once(
+        spark, lambda: qualifying_form(qualifying), lambda: prior_standings(standings)
+    )
+    both = form.unionByName(prior, allowMissingColumns=True)
     features = [F.max(name).alias(name) for name in (*QUALIFYING_FEATURES, *STANDINGS_FEATURES)]
-    return qualifying.unionByName(standings, allowMissingColumns=True).groupBy(ENTRY).agg(*features)
+    return both.filter("first_of_race").groupBy(ENTRY).agg(*features)
 
 
 def attach_every_match(results: DataFrame, tables: Tables) -> DataFrame:
     """Each result once per combination of the qualifying and standings rows of its entry."""
-    sides = [Side(results, "result_id", results), *_sides(results.sparkSession, tables)]
-    return join_every_match(sides, ENTRY, "left").drop("first_of_race")
+    qualifying, standings = _side_tables(results.sparkSession, tables)
+    sides = {
+        "result_id": results,
+        "qualify_id": qualifying_form(qualifying),
+        "standing_id": prior_standings(standings),
+    }
+    census = KeyCensus.take([results, qualifying, standings], ENTRY)
+    return join_every_match(sides, census, "left").drop("first_of_race")
 
 
-def _sides(spark: SparkSession, tables: Tables) -> list[Side]:
-    qualifying = table_or_empty(spark, tables, "qualifying")
-    standings = table_or_empty(spark, tables, "driver_standings")
-    return [
-        Side(qualifying_form(qualifying), "qualify_id", qualifying),
-        Side(prior_standings(standings), "standing_id", standings),
-    ]
+def _side_tables(spark: SparkSession, tables: Tables) -> list[DataFrame]:
+    return [table_or_empty(spark, tables, name) for name in ("qualifying", "driver_standings")]
 
 
 def _look_back(

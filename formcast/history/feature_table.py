@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.features import ALL_FEATURES, CATEGORICAL, select_features
-from formcast.history.driver_form import (
-    ENTRY,
-    careers,
-    side_features,
-    with_circuit_wins,
-    with_rolling_form,
-)
+from formcast.history.driver_form import ENTRY, side_features, with_circuit_wins, with_rolling_form
 from formcast.history.results import clean_results, label_winner, with_details
 from formcast.history.team_record import (
+    TEAM,
+    TEAM_ORDER,
     fill_cold_start,
     last_place,
-    team_histories,
     with_team_record,
 )
 from formcast.operators.joins import lookup
+from formcast.operators.ordered import OrderedGroups
 from formcast.sources.tables import Tables
 
 KEYS = ("result_id", "race_id", "driver_id", "race_year")
@@ -56,13 +53,19 @@ def with_own_features(
 def with_history(results: DataFrame, located: DataFrame) -> DataFrame:
     """Add the features that depend on the driver's and the team's earlier results.
 
-    ``located`` is ``results`` with at least ``circuit_id`` added. The search for long histories
-    reads the bare results, so that it does not repeat that join.
+    ``located`` is ``results`` with at least ``circuit_id`` added. What crosses the slices of long
+    histories is read from the bare results, so that it does not repeat that join.
     """
-    career = careers(results)
-    rows = with_team_record(team_histories(results, career.row_count), located)
-    rows = with_rolling_form(career, rows)
-    rows = with_circuit_wins(career.refined(located, "circuit_id"), rows)
+    in_race_order = ["race_id", "result_id"]
+    groupings = [
+        ([TEAM], TEAM_ORDER),
+        (["driver_id"], in_race_order),
+        (["driver_id", "circuit_id"], in_race_order),
+    ]
+    teams, drivers, visits = OrderedGroups.several(located, groupings, results.count())
+    rows = with_team_record(replace(teams, rows=results), located)
+    rows = with_rolling_form(replace(drivers, rows=results), rows)
+    rows = with_circuit_wins(visits, rows)
     return rows.withColumns(
         {name: F.col(name).cast("double") for name in ("circuit_wins", "constructor_wins")}
     )

@@ -15,6 +15,7 @@ from formcast.operators.columns import named
 from formcast.operators.ordered import SLICE, OrderedGroups, earlier_rows
 
 TEAM = "constructor_id"
+TEAM_ORDER = ("race_id", "driver_id", "result_id")
 TEAM_FEATURES = (
     "constructor_points_mean",
     "constructor_points_std",
@@ -77,13 +78,18 @@ def record_before_each(results: DataFrame, period: str) -> DataFrame:
     )
 
 
-def team_histories(results: DataFrame, row_count: int | None = None) -> OrderedGroups:
+def team_histories(results: DataFrame) -> OrderedGroups:
     """Each team's results by race, and within a race by driver."""
-    return OrderedGroups.of(results, [TEAM], ["race_id", "driver_id", "result_id"], row_count)
+    return OrderedGroups.of(results, [TEAM], TEAM_ORDER)
 
 
-def with_team_record(history: OrderedGroups, onto: DataFrame | None = None) -> DataFrame:
-    """Add the team features over all earlier rows, a team-mate's in the same race included."""
+def with_team_record(
+    history: OrderedGroups, onto: DataFrame | None = None, start: Column | None = None
+) -> DataFrame:
+    """Add the team features over all earlier rows, a team-mate's in the same race included.
+
+    ``start`` is the record that each row's team had before this history began.
+    """
     rows = history.rows if onto is None else onto
     nearby = summarise(earlier_rows(history.window))
     if history.cuts:
@@ -94,6 +100,8 @@ def with_team_record(history: OrderedGroups, onto: DataFrame | None = None) -> D
         )
     else:
         rows = rows.withColumn("record", nearby)
+    if start is not None:
+        rows = rows.withColumn("record", _merge(start, F.col("record")))
     return rows.withColumns(describe(F.col("record"))).drop("record", "nearby", SLICE)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence, Sized
 from functools import reduce
 from typing import NamedTuple
 
@@ -39,47 +39,55 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-class Side(NamedTuple):
-    """One input of ``join_every_match``. Keys are counted in the rows' cheaper ``source``."""
+class KeyCensus(NamedTuple):
+    """The rows that joining some tables gives, and the sizes of its ``crowded`` keys, if any."""
 
-    rows: DataFrame
-    row_id: str
-    source: DataFrame
+    keys: list[str]
+    matches: float
+    crowded: DataFrame | None
 
+    @classmethod
+    def take(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> KeyCensus:
+        """Count in one pass. The result also serves for joining any subsets of these tables."""
+        axes = _axes(tables)
+        tagged = reduce(
+            DataFrame.union,
+            (rows.select(*keys, F.lit(axis).alias("axis")) for rows, axis in zip(tables, axes)),
+        )
+        sizes = tagged.groupBy(*keys).agg(
+            *(F.greatest(F.count_if(F.col("axis") == axis), F.lit(1)).alias(axis) for axis in axes)
+        )
+        is_crowded = F.greatest(*axes) > BLOCK_ROWS
+        product = math.prod(map(F.col, axes), start=1.0)
+        matches, any_crowded = sizes.agg(F.sum(product), F.bool_or(is_crowded)).first()
+        crowded = materialize(sizes.filter(is_crowded), lasting=True) if any_crowded else None
+        return cls(list(keys), matches or 0, crowded)
 
-def join_every_match(sides: Sequence[Side], keys: Sequence[str], how: str) -> DataFrame:
-    """Join tables that may each have many rows per key; ``how`` is ``inner`` or ``left``.
+
+def join_every_match(sides: Mapping[str, DataFrame], census: KeyCensus, how: str) -> DataFrame:
+    """Join tables, given by their id columns, that may each have many rows per key.
 
     Such a key yields the product of its rows, which adaptive execution cannot see coming,
     because it looks only at input sizes. So each side deals a crowded key's rows into blocks,
     and every combination of blocks becomes a join key of its own (Afrati and Ullman, 2010).
+    ``how`` is ``inner`` or ``left``.
     """
-    keys = list(keys)
-    axes = [f"_block_{number}" for number in range(len(sides))]
-    tagged = reduce(
-        DataFrame.union,
-        (side.source.select(*keys, F.lit(axis).alias("axis")) for side, axis in zip(sides, axes)),
-    )
-    sizes = tagged.groupBy(keys).agg(
-        *(F.greatest(F.count_if(F.col("axis") == axis), F.lit(1)).alias(axis) for axis in axes)
-    )
-    is_crowded = F.greatest(*axes) > BLOCK_ROWS
-    matches = math.prod(map(F.col, axes), start=1.0)
-    output_rows, any_crowded = sizes.agg(F.sum(matches), F.bool_or(is_crowded)).first()
-
-    tables = [side.rows for side in sides]
-    if any_crowded:
-        crowded = materialize(sizes.filter(is_crowded))
+    keys, axes, tables = census.keys, _axes(sides), list(sides.values())
+    if census.crowded is not None:
         tables = [
-            _deal(side.rows.join(crowded, keys, "left"), side.row_id, own_axis, axes)
-            for side, own_axis in zip(sides, axes)
+            _deal(lookup(rows, census.crowded, keys), row_id, own_axis, axes)
+            for (row_id, rows), own_axis in zip(sides.items(), axes)
         ]
-        keys += axes
-    tasks = task_count(sizes.sparkSession, output_rows or 0, per_task=BLOCK_ROWS**2)
+        keys = keys + axes
+    tasks = task_count(tables[0].sparkSession, census.matches, per_task=BLOCK_ROWS**2)
     spread = (table.repartition(tasks, *keys) for table in tables)
     return reduce(lambda joined, table: joined.join(table, keys, how), spread).drop(*axes)
 
 
+def _axes(sides: Sized) -> list[str]:
+    return [f"_block_{number}" for number in range(len(sides))]
+
+
 def _deal(rows: DataFrame, row_id: str, own_axis: str, axes: Sequence[str]) -> DataFrame:
     """Turn a key's sizes into block numbers: one on the row's own axis, all on the others."""
     for axis in axes:

@@ -14,13 +14,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.functions.arrays import count_up_to
-from formcast.operators.columns import constant_array, quoted
+from formcast.operators.columns import constant_array, named, quoted
 from formcast.operators.joins import lookup
+from formcast.sources.scratch import materialize, scratch_scope
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.formcast.sliceRows"
@@ -31,6 +33,9 @@ DEFAULT_SLICE_ROWS = 250_000
 MAX_CUTS = 50_000
 _SAMPLES_PER_SLICE = 16
 
+# The columns to group by, and the order within a group.
+Grouping = tuple[Sequence[str], Sequence[Column | str]]
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may take."""
@@ -73,9 +78,19 @@ class OrderedGroups:
         row_count: int | None = None,
     ) -> OrderedGroups:
         """Look for long groups and choose where to cut them. ``row_count`` saves a count."""
-        columns = tuple(F.col(item) if isinstance(item, str) else item for item in order)
+        return cls.several(rows, [(by, order)], row_count)[0]
+
+    @classmethod
+    def several(
+        cls, rows: DataFrame, groupings: Sequence[Grouping], row_count: int | None = None
+    ) -> list[OrderedGroups]:
+        """Like ``of`` for each pair of ``by`` and ``order``, with all cuts from a single sample."""
         size = rows.count() if row_count is None else row_count
-        return cls(rows, tuple(by), columns, size, _choose_cuts(rows, by, columns, size))
+        uncut = [cls(rows, tuple(by), _columns(order), size, None) for by, order in groupings]
+        if size <= slice_rows(rows.sparkSession):
+            return uncut
+        chosen = _choose_cuts(rows, uncut, size)
+        return [replace(groups, cuts=cuts) for groups, cuts in zip(uncut, chosen)]
 
     def refined(self, rows: DataFrame, column: str) -> OrderedGroups:
         """Divide the groups by a ``column`` that ``rows`` adds. Uncut groups need no new search."""
@@ -158,35 +173,57 @@ class OrderedGroups:
         )
 
 
+def _columns(order: Sequence[Column | str]) -> tuple[Column, ...]:
+    return tuple(F.col(item) if isinstance(item, str) else item for item in order)
+
+
+def _place(groups: OrderedGroups) -> Column:
+    parts = [*map(F.col, groups.by), *groups.order]
+    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
+
+
+def _group_hash(groups: OrderedGroups) -> str:
+    """A collision only sends a short group through the code for long ones."""
+    return f"xxhash64({', '.join(['0', *map(quoted, groups.by)])})"
+
+
 def _choose_cuts(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column], row_count: int
-) -> _Cuts | None:
+    rows: DataFrame, groupings: Sequence[OrderedGroups], row_count: int
+) -> list[_Cuts | None]:
     """Make every n-th sampled row of a group a cut point; short groups never get that far."""
-    limit = slice_rows(rows.sparkSession)
-    if row_count <= limit:
-        return None
     # Slices aim well below the limit: their lengths vary, and a task may be dealt several.
-    length = math.ceil(max(limit / 4, 2 * row_count / MAX_CUTS))
+    length = math.ceil(max(slice_rows(rows.sparkSession) / 4, 2 * row_count / MAX_CUTS))
     per_slice = min(_SAMPLES_PER_SLICE, length)
-    parts = [*map(F.col, by), *order]
-    place = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
-    # A hash collision only sends a short group through the code for long ones.
-    group_hash = f"xxhash64({', '.join(['0', *map(quoted, by)])})"
-
-    sample = rows.select(*by, place.alias("_place")).sample(per_slice / length, seed=0)
-    chosen = (
-        sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*by).orderBy("_place")))
-        .filter((F.col("_nth") > 1) & ((F.col("_nth") - 1) % per_slice == 0))
-        .select(F.expr(group_hash).alias("group"), F.to_json("_place").alias("place"))
-        .take(MAX_CUTS)
-    )
-    if not chosen:
-        return None
-
-    # As a constant, the cut points need no join and are never copied into rows.
-    places = f"[{','.join(cut.place for cut in chosen)}]"
-    points = F.sort_array(constant_array(places, sample.schema["_place"].dataType))
-    groups = ", ".join(f"{group}L" for group in sorted({cut.group for cut in chosen}))
-    in_cut_group = F.expr(f"{group_hash} in ({groups})")
-    slice_number = F.when(in_cut_group, count_up_to(place, points, len(chosen))).otherwise(0)
-    return _Cuts(in_cut_group, slice_number, per_slice)
+    views = {
+        f"view_{number}": F.struct(F.expr(_group_hash(one)).alias("group"), _place(one).alias("at"))
+        for number, one in enumerate(groupings)
+    }
+    sample = rows.select(*named(views)).sample(per_slice / length, seed=0)
+
+    def candidates(view: str) -> DataFrame:
+        nth = F.row_number().over(Window.partitionBy("group").orderBy("at"))
+        return (
+            sample.select(f"{view}.*")
+            .withColumn("nth", nth)
+            .filter((F.col("nth") > 1) & ((F.col("nth") - 1) % per_slice == 0))
+            .select(F.lit(view).alias("view"), "group", F.to_json("at").alias("at"))
+        )
+
+    with scratch_scope(rows.sparkSession):
+        if len(views) > 1:
+            sample = materialize(sample)
+        chosen = reduce(DataFrame.union, map(candidates, views)).take(MAX_CUTS * len(views))
+
+    def cuts(view: str, groups: OrderedGroups) -> _Cuts | None:
+        own = [cut for cut in chosen if cut.view == view][:MAX_CUTS]
+        if not own:
+            return None
+        # As a constant, the cut points need no join and are never copied into rows.
+        places = f"[{','.join(cut.at for cut in own)}]"
+        points = F.sort_array(constant_array(places, sample.schema[view].dataType["at"].dataType))
+        hashes = ", ".join(f"{group}L" for group in sorted({cut.group for cut in own}))
+        in_cut_group = F.expr(f"{_group_hash(groups)} in ({hashes})")
+        number = F.when(in_cut_group, count_up_to(_place(groups), points, len(own))).otherwise(0)
+        return _Cuts(in_cut_group, number, per_slice)
+
+    return list(map(cuts, views, groupings))

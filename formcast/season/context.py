@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formcast.functions.points import PointsScale
-from formcast.operators.columns import with_defaults
+from formcast.operators.joins import KeyCensus
 from formcast.operators.ranking import group_size_bound
-from formcast.sources.schemas import SCHEMAS
-from formcast.sources.tables import Tables, table_or_empty
+from formcast.sources.tables import Tables, table_or_empty, with_declared
 
 LEAGUE = ["league_id"]
 # Names count within one league only, and must match exactly.
@@ -66,12 +66,15 @@ class Season:
         """A size that no league's roster exceeds. It decides how rankings are spread over tasks."""
         return group_size_bound(self.roster, LEAGUE)
 
+    @cached_property
+    def league_sizes(self) -> KeyCensus:
+        """How many races and roster lines the leagues have, for spreading their combinations."""
+        return KeyCensus.take([self.calendar, self.roster], LEAGUE)
+
     def with_tables(self, **tables: DataFrame) -> Season:
         """The same season with some tables exchanged."""
-        return replace(self, tables={**self.tables, **tables})
+        return replace(self, tables=ChainMap(tables, self.tables))
 
-    def _table(self, name: str, optional: list[str] | None = None) -> DataFrame:
+    def _table(self, name: str, optional: Sequence[str] = ()) -> DataFrame:
         """The table, with nulls for the ``optional`` columns that it lacks."""
-        types = SCHEMAS[name].types
-        nulls = {column: F.lit(None).cast(types[column]) for column in optional or ()}
-        return with_defaults(table_or_empty(self.spark, self.tables, name), nulls)
+        return with_declared(table_or_empty(self.spark, self.tables, name), name, optional)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.columns import coerce_numeric
-from formcast.operators.joins import Side, join_every_match, lookup
+from formcast.operators.joins import join_every_match, lookup
 from formcast.operators.ranking import number_rows
 from formcast.season.context import LEAGUE, Season
 
@@ -21,8 +23,8 @@ def with_default_grid(lines: DataFrame, season: Season) -> DataFrame:
 
 def race_entries(races: DataFrame, lines: DataFrame, season: Season) -> DataFrame:
     """One row per calendar line in ``races`` and roster line of its league in ``lines``."""
-    sides = [Side(races, "calendar_id", season.calendar), Side(lines, "roster_id", season.roster)]
-    return join_every_match(sides, LEAGUE, "inner")
+    sides = {"calendar_id": races, "roster_id": lines}
+    return join_every_match(sides, season.league_sizes, "inner")
 
 
 def override_grid(entries: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -36,6 +38,19 @@ def override_grid(entries: DataFrame, overrides: DataFrame) -> DataFrame:
     return lookup(entries, slots, seat).withColumns(placed).drop("grid_slot")
 
 
+def with_slots(season: Season, races: DataFrame, slots: Mapping[int, int]) -> Season:
+    """The season with starting slots, given by ``driver_id``, set for these calendar lines.
+
+    They replace what the season's own overrides say about the same drivers in the same races.
+    """
+    if not slots:
+        return season
+    by_driver = F.map_from_arrays(F.lit(list(slots)), F.lit(list(slots.values())))
+    given = races.select("calendar_id", F.explode(by_driver).alias("driver_id", "grid_slot"))
+    others = lookup(season.overrides, given, ["calendar_id", "driver_id"], "anti")
+    return season.with_tables(grid_overrides=others.select(given.columns).union(given))
+
+
 def starting_grid(
     season: Season, races: DataFrame | None = None, lines: DataFrame | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.joins import lookup
 from formcast.season.context import NAME, Season
-from formcast.sources.scratch import materialize
+from formcast.sources.scratch import materialize, release
 
 
 def with_roster_flag(rows: DataFrame, roster: DataFrame, name: str = "driver_name") -> DataFrame:
@@ -88,7 +88,8 @@ def resolve_alias_chains(season: Season) -> DataFrame:
             "onward.final_name",
             (F.col("hops") + F.col("onward.hops")).alias("hops"),
         )
-        walks = materialize(walks.filter(~unfinished).unionByName(jumped))
+        previous, walks = walks, materialize(walks.filter(~unfinished).unionByName(jumped))
+        release(previous)
         pending, before = walks.filter(unfinished).count(), pending
     return walks.select(
         "league_id",
