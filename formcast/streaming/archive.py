@@ -56,7 +56,7 @@ class DriverForm(LiveTable):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         counts = self._counts(batch)
-        held = self.table.read().join(counts, self.key, "left_semi")
+        held = self.table.read_around(batch).join(counts, self.key, "left_semi")
         return self._summarise(
             batch.unionByName(held.select(*self.key, F.inline("latest"))),
             counts.unionByName(held.select(*counts.columns)),
@@ -113,8 +113,9 @@ class YearlyMetrics(LiveTable):
         folder: str,
         races: DataFrame,
         threshold: float = DEFAULT_THRESHOLD,
+        **storage,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, **storage)
         self.years = races.select("race_id", "race_year").dropna()
         self.threshold = threshold
 

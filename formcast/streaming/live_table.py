@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from formcast.sources.scratch import scratch_scope
 from formcast.sources.stored_table import StoredTable
 from formcast.sources.tables import small_table
 
@@ -27,28 +28,34 @@ class LiveTable(ABC):
     Batch *n* is stored as version *n + 1* of the table. After a restart Spark may hand over its
     last batch again; the version then shows that it has been applied. There is no watermark,
     because results arrive decades late and must still count.
+
+    A batch reads only the parts of the table that it touches, and frees its scratch tables.
+    ``storage`` options are those of ``StoredTable``; a long-running job wants ``retire=True``.
     """
 
     key: list[str]
+    part_by: list[str] | None = None
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **storage):
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/table", self.key)
+        self.table = StoredTable(spark, f"{folder}/table", self.key, self.part_by, **storage)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. See ``resumable`` for ``every``."""
         rows = self.prepare(stream)
         if self.table.version is None:
             nothing = small_table(stream.sparkSession, rows.schema, [])
-            self.table.upsert(self.initial(nothing), version=0)
+            with scratch_scope(self.table.spark):
+                self.table.upsert(self.initial(nothing), version=0)
         writer = resumable(rows, self.folder, every).outputMode(self.output_mode)
         return writer.foreachBatch(self.apply).start()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store what one batch changes, unless that has been done."""
         if batch_id >= self.table.version:
-            self.table.upsert(self.changes(batch), version=batch_id + 1)
+            with scratch_scope(self.table.spark):
+                self.table.upsert(self.changes(batch), version=batch_id + 1)
         else:
             # Spark saves an aggregation's state only while its output is being consumed.
             batch.write.format("noop").mode("append").save()

@@ -26,9 +26,10 @@ class Standings(LiveTable):
     """Driver standings as ``season_results`` arrive. A batch re-ranks only its own leagues."""
 
     key = ["roster_id"]
+    part_by = LEAGUE
 
-    def __init__(self, season: Season, folder: str):
-        super().__init__(season.spark, folder)
+    def __init__(self, season: Season, folder: str, **storage):
+        super().__init__(season.spark, folder, **storage)
         self.season = season
 
     def initial(self, empty_batch: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ class Standings(LiveTable):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         gained = points_by_name(batch, self.season).withColumnRenamed("points", "gained")
-        held = lookup(self.table.read(), batch.select(*LEAGUE).distinct(), LEAGUE, "semi")
+        leagues = batch.select(*LEAGUE).distinct()
+        held = lookup(self.table.read_around(leagues), leagues, LEAGUE, "semi")
         points = F.col("points") + F.coalesce("gained", F.lit(0))
         lines = lookup(held, gained, NAME).select(*self.key, *NAME, points.alias("points"))
         return with_standing(lines, "points", self.season)
@@ -56,7 +58,7 @@ class RecentForm(LiveTable):
         return self._summarise(empty_batch)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        held = self.table.read().join(batch.select(*NAME).distinct(), NAME, "left_semi")
+        held = self.table.read_around(batch).join(batch.select(*NAME).distinct(), NAME, "left_semi")
         return self._summarise(batch.unionByName(held.select(*NAME, F.inline("latest"))))
 
     def read(self) -> DataFrame:
@@ -79,11 +81,17 @@ class RacePredictions(LiveTable):
     """A saved model's win probabilities, redone for a race when its ``grid_overrides`` arrive."""
 
     key = ["calendar_id", "roster_id"]
+    part_by = ["calendar_id"]
 
     def __init__(
-        self, season: Season, folder: str, model_dir: str, model_type: str = RANDOM_FOREST
+        self,
+        season: Season,
+        folder: str,
+        model_dir: str,
+        model_type: str = RANDOM_FOREST,
+        **storage,
     ):
-        super().__init__(season.spark, folder)
+        super().__init__(season.spark, folder, **storage)
         self.season = season
         self.bundle = load_bundle(season.spark, model_dir, model_type)
         if self.bundle is None:
@@ -91,7 +99,7 @@ class RacePredictions(LiveTable):
 
     @cached_property
     def _lines(self) -> DataFrame:
-        return materialize(with_default_grid(line_features(self.season), self.season))
+        return materialize(with_default_grid(line_features(self.season), self.season), lasting=True)
 
     def initial(self, empty_batch: DataFrame) -> DataFrame:
         layout = (
@@ -103,7 +111,7 @@ class RacePredictions(LiveTable):
         touched = batch.select("calendar_id").distinct()
         races = self.season.calendar.join(touched, "calendar_id", "left_semi").drop("entry_text")
         # The stored grids already hold the slots of earlier batches.
-        held = self.table.read().select(*self.key, F.col("grid").alias("held_grid"))
+        held = self.table.read_around(touched).select(*self.key, F.col("grid").alias("held_grid"))
         entries = (
             race_entries(races, self._lines, self.season)
             .join(lookup(held, touched, ["calendar_id"], "semi"), self.key, "left")

@@ -119,7 +119,24 @@ def test_feature_store_equals_a_rebuild_and_writes_only_changes(spark, odd_table
     store.add(everything, odd_tables)
 
     assert latest_version(spark, str(tmp_path)) == update
-    assert 2 < spark.read.parquet(update.path).count() < 60
+    assert 2 < spark.read.parquet(f"{update.path}/changes").count() < 60
     assert store.read().columns[-18:-1] == list(ALL_FEATURES)
     rebuilt = training_features({**odd_tables, "race_results": everything})
     assert_same_rows(store.read().drop("recorded_at").toArrow(), rebuilt.toArrow())
+
+
+def test_a_refresh_starts_at_the_earliest_arrival(spark, odd_tables, tmp_path):
+    def season(races):
+        rows = [result(n, n, finish_position=str(n % 3 + 1), points=str(n % 7)) for n in races]
+        return table(spark, "race_results", rows)
+
+    store = FeatureStore(spark, str(tmp_path))
+    store.add(season(n for n in range(40) if n != 36), odd_tables)
+    # Deliberately wrong: a refresh that went over the early races again would correct this.
+    early = store.table.read().filter("race_id = 34")
+    store.table.upsert(early.withColumn("win_rate_5", F.lit(9.0)))
+    store.add(season([36]), odd_tables)
+    rebuilt = training_features({**odd_tables, "race_results": season(range(40))})
+    marked = F.when(F.col("race_id") == 34, 9.0).otherwise(F.col("win_rate_5"))
+    expected = rebuilt.withColumn("win_rate_5", marked)
+    assert_same_rows(store.read().drop("recorded_at").toArrow(), expected.toArrow())

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from formcast.functions.text import is_missing
 from formcast.operators.columns import coerce_numeric
 from formcast.season.form import recent_results
+from formcast.session import side_by_side
 from formcast.sources import csv_files, profiling, scratch
 from formcast.sources.schemas import ARCHIVE, SEASON
 from formcast.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, column, frame, table, tuples
+from tests.support import assert_same_rows, column, frame, scratch_tables, settings, table, tuples
 
 
 def csv_file(folder: Path, text: str) -> str:
@@ -58,15 +59,34 @@ def test_missing_season_files_give_empty_typed_tables(spark, tmp_path, caplog):
 
 
 def test_columns_are_matched_by_header_in_any_order_and_spelling(spark, tmp_path):
-    text = 'name,date, year ,raceId\r\n"Hill, Cup",2020-07-05,x,7\r\n"",\\N,2021,8\r\n'
+    text = 'name,date, year ,raceId,circuitId\r\n"Hill, Cup",2020-07-05,x,7,3\r\n"",\\N,2021,8,\r\n'
     races = csv_files.load_table(spark, csv_file(tmp_path, text), "races")
-    assert races.columns == ["race_id", "league_id", "race_year", "race_name", "race_date"]
-    assert tuples(races) == [(7, 1, None, "Hill, Cup", date(2020, 7, 5)), (8, 1, 2021, None, None)]
+    assert races.columns == "race_id league_id race_year circuit_id race_name race_date".split()
+    assert tuples(races) == [
+        (7, 1, None, 3, "Hill, Cup", date(2020, 7, 5)),
+        (8, 1, 2021, None, None, None),
+    ]
+
+
+def test_missing_required_columns_are_named(spark, tmp_path):
+    path = csv_file(tmp_path, "raceId,driverId,position\n1,2,3\n")
+    with pytest.raises(ValueError, match="race_results lacks .*: constructor_id, grid, points"):
+        csv_files.load_table(spark, path, "race_results")
+
+
+def test_a_file_without_quoted_line_breaks_is_read_in_parallel_and_in_order(spark, tmp_path):
+    names = [f"Driver, {number * 7 % 3000}" for number in range(3000)]
+    path = csv_file(tmp_path, "driver\n" + "".join(f'"{name}"\n' for name in names))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        fields = csv_files.read_fields(spark, path, line_breaks=False)
+        roster = csv_files.load_table(spark, path, "roster", line_breaks=False)
+        assert fields.select(F.spark_partition_id()).distinct().count() > 5
+        assert column(roster, "driver_name", "roster_id") == names
 
 
 def test_files_of_one_source_must_agree_on_their_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("driver_id,surname\n1,Ada\n")
-    (tmp_path / "b.csv").write_text("surname,driver_id\nBo,2\n")
+    (tmp_path / "a.csv").write_text("driver_id,nationality\n1,Irish\n")
+    (tmp_path / "b.csv").write_text("nationality,driver_id\nThai,2\n")
     with pytest.raises(Exception, match="header"):
         csv_files.load_table(spark, str(tmp_path), "drivers").collect()
 
@@ -120,15 +140,54 @@ def test_load_report_covers_empty_tables(spark):
     ]
 
 
-def test_stored_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):
+def test_stored_table_keeps_the_newest_rows_across_compactions(spark, tmp_path):
     expected = {}
     for step in range(6):
         changes = {step: step, step // 2: step}
-        stored = StoredTable(spark, str(tmp_path), ["key"], changes_per_snapshot=2)
+        stored = StoredTable(spark, str(tmp_path), ["key"], changes_per_part=2)
         stored.upsert(frame(spark, "key int, value int", changes.items()))
         expected |= changes
         assert tuples(stored.read()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*snapshot*"))) == 2
+    assert len(list(tmp_path.glob("*/bases"))) == 1
+
+
+def test_a_one_key_update_reads_and_compacts_only_its_own_part(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), ["id"], part_bytes=60_000, changes_per_part=1)
+    stored.upsert(spark.range(20_000).withColumn("value", F.xxhash64("id")))
+    before = {Path(file).parent for file in stored.read().inputFiles()}
+    for value in (1, 2):
+        one_key = frame(spark, "id int, value int", [(7, value)])
+        near = column(stored.read_around(one_key), "id")
+        assert 7 in near and len(near) < 20_000 / 6
+        stored.upsert(one_key)
+    after = {Path(file).parent for file in stored.read().inputFiles()}
+    assert len(before) > 6 and len(before - after) == len(after - before) == 1
+    assert column(stored.read(), "id") == list(range(20_000))
+    assert tuples(stored.read().filter("id = 7")) == [(7, 2)]
+
+
+def test_retiring_removes_only_what_the_same_writer_superseded(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1))
+    (foreign,) = tmp_path.iterdir()
+    stored = StoredTable(spark, str(tmp_path), ["id"], changes_per_part=1, retire=True)
+    for number in range(1, 8):
+        stored.upsert(spark.range(number, number + 1))
+    assert column(stored.read(), "id") == list(range(8))
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [0, 6, 7]
+    assert list(foreign.glob("changes/*.parquet"))
+
+
+def test_a_scope_frees_its_own_scratch_tables_even_from_other_threads(spark):
+    outer = scratch.materialize(spark.range(3))
+    before = scratch_tables(spark)
+    result = scratch.materialize_only(
+        spark, lambda: side_by_side(spark, scratch.materialize, [outer, outer])[0]
+    )
+    assert len(scratch_tables(spark) - before) == 1 and result.count() == 3
+    scratch.release(result)
+    assert scratch_tables(spark) == before
+    with pytest.raises(KeyError):
+        scratch.release(outer.limit(1))
 
 
 def test_an_interrupted_update_leaves_the_stored_table_as_it_was(spark, tmp_path):

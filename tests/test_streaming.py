@@ -1,5 +1,6 @@
 """Streaming jobs must end where their batch counterparts do, despite shuffled input and crashes."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from formcast.evaluation.metrics import count_outcomes, with_metrics
 from formcast.history.driver_form import FORM_FEATURES, careers, with_rolling_form
 from formcast.history.results import clean_results, enrich_results, label_winner
+from formcast.season.context import Season
 from formcast.season.form import with_form
 from formcast.season.prediction import predict_race_winners
 from formcast.season.standings import driver_standings
 from formcast.sources.tables import read_stream
 from formcast.streaming.archive import DriverForm, EnrichedResults, TeamRecords, YearlyMetrics
 from formcast.streaming.season import RacePredictions, RecentForm, Standings
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, scratch_tables, slices_of, table
 
 
 @pytest.fixture
@@ -98,6 +100,22 @@ def test_standings_exist_before_any_result(spark, odd_season, folder, tmp_path):
     assert column(job.read(), "points") == [0] * odd_season.roster.count()
 
 
+def test_storage_does_not_grow_over_twenty_batches(spark, folder):
+    roster = [{"roster_id": n, "league_id": 1, "driver_name": f"D{n}"} for n in range(3)]
+    season = Season(spark, {"roster": table(spark, "roster", roster)}, date(2025, 10, 1))
+    win = {"league_id": 1, "driver_name": "D1", "finish_position": "1"}
+    batch = table(spark, "season_results", [win])
+    with slices_of(spark, 2):
+        job = Standings(season, folder, changes_per_part=1, retire=True)
+        job.table.upsert(job.initial(batch), version=0)
+        before = scratch_tables(spark)
+        for number in range(20):
+            job.apply(batch, number)
+            assert scratch_tables(spark) == before
+            assert len(list(Path(job.table.folder).iterdir())) <= 3
+    assert column(job.read(), "points", "standing") == [500, 0, 0]
+
+
 def test_recent_form(spark, odd_season, folder, replay):
     names = odd_season.results.select("league_id", "driver_name").dropna().distinct()
     streamed = replay("season_results", lambda: RecentForm(spark, folder))
