@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formcast.evaluation.metrics import class_counts
 from formcast.functions.numbers import uniform_draw
-from formcast.operators.neighbours import nearest_neighbours
+from formcast.operators.neighbours import approximate_neighbours, nearest_neighbours
 from formcast.operators.ranking import number_rows
 from formcast.session import task_count
 from formcast.sources.scratch import materialize
@@ -72,10 +72,11 @@ def with_class_weights(labelled: DataFrame) -> DataFrame:
 
 
 def winner_neighbours(
-    train: DataFrame, dimensions: int, neighbours: int = NEIGHBOURS, slack: float = 0.0
+    train: DataFrame, dimensions: int, neighbours: int = NEIGHBOURS, exact: bool = True
 ) -> DataFrame:
     """Each winner's nearest other winners, given ``result_id``, ``winner`` and ``features``."""
-    nearest = nearest_neighbours(_winner_points(train), dimensions, neighbours, slack)
+    search = nearest_neighbours if exact else approximate_neighbours
+    nearest = search(_winner_points(train), dimensions, neighbours)
     return nearest.withColumnRenamed("id", "result_id")
 
 
@@ -98,13 +99,14 @@ def oversample(
     dimensions: int,
     neighbours: int = NEIGHBOURS,
     seed: int = SEED,
-    slack: float = 0.0,
+    exact: bool = True,
 ) -> DataFrame:
     """The training rows, and synthetic winners until both classes are equally large.
 
     This is SMOTE (Chawla et al., 2002): each new row lies at a random ``blend`` of the way from
     a random winner to one of its nearest fellow winners. Draws are hashes of the row's number,
-    so they do not depend on partitioning and repeat when a lost task is run again.
+    so they do not depend on partitioning and repeat when a lost task is run again. Without
+    ``exact``, neighbours come from the approximate search, whose cost is close to linear.
     """
     missing = sizes.shortfall(neighbours)
     if not missing:
@@ -114,8 +116,9 @@ def oversample(
 
     points = _winner_points(train)
     bases = number_rows(points, [], ["id"], "base_number", sizes.winners, kind="bigint")
+    search = nearest_neighbours if exact else approximate_neighbours
     segments = (
-        nearest_neighbours(points, dimensions, neighbours, slack)
+        search(points, dimensions, neighbours)
         .join(bases, "id")
         .join(points.toDF("neighbour_id", "towards"), "neighbour_id")
     )

@@ -22,9 +22,6 @@ from formcast.learning.training_sets import TrainingSets, stored_features
 from formcast.sources.scratch import materialize, scratch_path
 from formcast.sources.tables import ParquetTables
 
-# Approximate neighbours are at most this much farther, as a share, than the true ones.
-NEIGHBOUR_SLACK = 0.5
-
 
 def _labelled_results(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
@@ -118,10 +115,10 @@ def winner_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winner_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the five nearest winners of each training winner, from a narrower search."""
+    """Nearly the five nearest winners of each training winner, at a cost close to linear."""
     sets = _sets(spark, data_dir)
     train = sets.vectors("train")
-    return imbalance.winner_neighbours(train, len(sets.features), slack=NEIGHBOUR_SLACK)
+    return imbalance.winner_neighbours(train, len(sets.features), exact=False)
 
 
 def oversample_winners(spark: SparkSession, data_dir: str) -> DataFrame:

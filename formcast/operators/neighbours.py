@@ -1,212 +1,223 @@
 """Nearest neighbours of every point, without comparing all pairs.
 
-1. Space is cut into cells, level by level, until none holds more than a task's worth of points.
-2. Each point finds its neighbours within its own cell. The farthest of them sets its radius.
-3. Each point descends the levels into just those other cells whose bounding box lies within
-   that radius (Friedman, Bentley and Finkel, 1977), and searches them too.
-
-Cells are tables and the descent is a chain of equi-joins, so no index lives on one machine.
-Distances are squared until the very end.
+Both searches take rows of ``id`` and ``vector`` and return ``id``, ``neighbour_rank``,
+``neighbour_id`` and the true Euclidean ``distance``; the lower id wins a tie. An accumulator given
+as ``distances`` counts how many were computed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.operators.cells import MOST_AXES, build_cells, search_cells, sum_of_squares
 from formcast.operators.joins import lookup
 from formcast.operators.ranking import leaderboard
 from formcast.session import task_count
-from formcast.sources.scratch import materialize
+from formcast.sources.scratch import materialize, materialize_only, release
 
 CELL_POINTS = 2048
+TREES = 4
+LEAF_POINTS = 256
+
 _VISITORS_PER_TASK = 8192
-# Few enough for their distances to one cell to stay in the processor's cache.
-_SEEKERS_AT_ONCE = 32
-# A cell is halved along at most this many axes at once, so one hex digit names each part.
-_MOST_AXES = 4
+_MOST_CELLS_TO_BROADCAST = 4096
+# The approximate search tracks this many times k neighbours, since the farther lead to nearer ones.
+_LIST_FACTOR = 3
+# It stops after a pass that replaced at most this share of the k nearest.
+_SETTLED_SHARE = 0.02
 _ROOT = "/"
-
-# Along axis {i}: from a point to the nearest and to the farthest side of a cell's bounding box.
+# Along axis {i}: from a point to the nearest side of a cell's bounding box.
 _TO_BOX = "greatest(low[{i}] - vector[{i}], vector[{i}] - high[{i}], 0)"
-_TO_FAR_SIDE = "greatest(vector[{i}] - low[{i}], high[{i}] - vector[{i}])"
+_PAIR = ["id", "neighbour_id"]
 
 
 def nearest_neighbours(
-    points: DataFrame, dimensions: int, k: int, slack: float = 0.0, cell_points: int = CELL_POINTS
+    points: DataFrame,
+    dimensions: int,
+    k: int,
+    cell_points: int = CELL_POINTS,
+    distances: Accumulator | None = None,
 ) -> DataFrame:
-    """The ``k`` nearest other points of each ``id`` by Euclidean distance between ``vector``s.
+    """Exactly the ``k`` nearest other points of each point.
 
-    Returns ``id``, ``neighbour_rank``, ``neighbour_id`` and ``distance``; the lower id wins a
-    tie. Without ``slack`` the answer is exact. With it fewer cells are searched, and each
-    distance is at most ``1 + slack`` times the true one of its rank (Arya et al., 1998).
+    Each point first searches its own cell, and the farthest neighbour there sets its radius. It
+    then descends into just those other cells whose bounding box lies within that radius
+    (Friedman, Bentley and Finkel, 1977). The more dimensions matter, the more cells that are.
     """
-    points = points.select("id", "vector")
-    # Equal vectors cannot be cut apart, and nobody needs more than k + 1 of them.
-    first_copies = leaderboard(points, ["vector"], ["id"], k + 1, "copy")
-    members = materialize(first_copies.withColumn("cell", F.lit(_ROOT)))
-    levels, placed = _build_cells(members.drop("copy"), dimensions, max(cell_points, k + 1))
-
-    tasks = task_count(points.sparkSession, members.count(), per_task=cell_points / 4)
-    found = _search(placed, placed, ["cell"], k, tasks)
-    if len(levels) > 1:
-        found = materialize(found)
-        visits = _visits(_with_radius(placed, found, k, slack), levels[1:], dimensions)
-        found = found.union(_search_in_shards(visits, placed, k, tasks))
-    nearest = leaderboard(found, ["id"], ["squared", "neighbour_id"], k, "neighbour_rank")
-
-    twins = members.filter(F.col("copy") <= k).withColumnRenamed("id", "neighbour_id")
-    surplus = lookup(points.join(members, "id", "left_anti"), twins, ["vector"], "inner")
-    return nearest.select(
-        "id", "neighbour_rank", "neighbour_id", F.sqrt("squared").alias("distance")
-    ).union(surplus.select("id", "copy", "neighbour_id", F.lit(0.0)))
 
+    def search(members: DataFrame, count: int) -> DataFrame:
+        in_root = members.withColumn("cell", F.lit(_ROOT))
+        levels, placed = build_cells(in_root, dimensions, max(cell_points, k + 1))
+        tasks = task_count(points.sparkSession, count, per_task=cell_points / 4)
+        found = search_cells(placed, placed, ["cell"], k, tasks, distances)
+        if len(levels) == 1:
+            return found
+        found = materialize(found)
+        seekers = materialize(_with_radius(placed, found, k))
+        visitors, hosts = _in_shards(_visits(seekers, levels[1:], dimensions), seekers, placed)
+        return found.union(search_cells(visitors, hosts, ["cell", "shard"], k, tasks, distances))
 
-def _sum_of_squares(term: str, dimensions: int) -> Column:
-    """The sum of an SQL term squared over all axes ``{i}``, spelt out so that it is compiled."""
-    return F.expr(" + ".join(f"pow({term.format(i=axis)}, 2)" for axis in range(dimensions)))
+    return _ranked(points, k, search)
 
 
-def _build_cells(
-    points: DataFrame, dimensions: int, cell_points: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """The cells of every level, and the points with their final ``cell`` and a first ``radius``.
+def approximate_neighbours(
+    points: DataFrame,
+    dimensions: int,
+    k: int,
+    trees: int = TREES,
+    leaf_points: int = LEAF_POINTS,
+    seed: int = 42,
+    distances: Accumulator | None = None,
+) -> DataFrame:
+    """Nearly the ``k`` nearest other points of each point, at a cost close to linear.
 
-    That radius reaches the far corner of the parent cell, which is sure to hold enough points.
+    Each point searches its leaf in a few trees over randomly rotated vectors (Silpa-Anan and
+    Hartley, 2008). Then it tries its neighbours' neighbours until that hardly helps any more
+    (Dong, Charikar and Li, 2011). Every step computes a bounded number of distances per point.
     """
-    far_corner = _sum_of_squares(_TO_FAR_SIDE, dimensions).alias("radius")
-    part = F.aggregate(
-        "cuts",
-        F.lit(0),
-        lambda bits, cut: 2 * bits + (F.get("vector", cut["axis"]) > cut["at"]).cast("int"),
-    )
-    crowded = F.col("crowded")
-    moving = points.withColumn("radius", F.lit(math.inf))
-    levels, settled = [], []
-    while True:
-        cells = materialize(_describe_cells(moving, cell_points))
-        levels.append(cells)
-        if cells.filter(crowded).isEmpty():
-            return levels, reduce(DataFrame.unionByName, settled, moving)
-        settled.append(moving.join(cells.filter(~crowded), "cell", "left_semi"))
-        moving = materialize(
-            moving.join(cells.filter(crowded), "cell").select(
-                "id", "vector", F.concat("cell", F.hex(part)).alias("cell"), far_corner
-            )
-        )
+    tracked = _LIST_FACTOR * k
+
+    def search(members: DataFrame, count: int) -> DataFrame:
+        tasks = task_count(points.sparkSession, count, per_task=leaf_points)
+
+        def measured(pairs: DataFrame) -> DataFrame:
+            if distances:
+                distances.add(pairs.count())
+            both = lookup(pairs, members.toDF("neighbour_id", "other"), ["neighbour_id"], "inner")
+            squared = sum_of_squares("vector[{i}] - other[{i}]", dimensions)
+            return both.join(members, "id").select(*_PAIR, squared.alias("squared"))
+
+        def first_lists() -> DataFrame:
+            rotated = materialize(_rotated(members, dimensions, trees, seed))
+            leaves = build_cells(rotated, dimensions, leaf_points)[1].select("id", "cell")
+            # Groups drawn by lot give k neighbours even to a point that is alone in its leaves.
+            lot = F.pmod(F.xxhash64("id"), F.lit(max(1, count // (4 * k + 60)))).cast("string")
+            groups = leaves.union(members.select("id", lot))
+            placed = members.join(groups, "id").withColumn("radius", F.lit(math.inf))
+            found = search_cells(placed, placed, ["cell"], tracked, tasks, distances)
+            return _best(found.distinct().withColumn("is_new", F.lit(True)), tracked)
+
+        def improved(lists: DataFrame) -> DataFrame:
+            pairs = _second_neighbours(lists, tracked, tasks)
+            tried = measured(pairs).withColumn("is_new", F.lit(True))
+            return _best(tried.union(lists.select(*_PAIR, "squared", F.lit(False))), tracked)
+
+        lists = materialize_only(points.sparkSession, first_lists)
+        replaced = F.col("is_new") & (F.col("neighbour_rank") <= k)
+        while lists.filter(replaced).count() > _SETTLED_SHARE * k * count:
+            previous, lists = lists, materialize(improved(lists))
+            release(previous)
+        return lists
+
+    return _ranked(points, k, search)
+
+
+def _ranked(points: DataFrame, k: int, search: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Rank what a search finds. It gets at most k + 1 copies of a vector; nobody needs more."""
+    points = points.select("id", "vector")
 
+    def build() -> DataFrame:
+        members = materialize(leaderboard(points, ["vector"], ["id"], k + 1, "copy"))
+        nearest = _best(search(members.drop("copy"), members.count()), k)
+        twins = members.filter(F.col("copy") <= k).withColumnRenamed("id", "neighbour_id")
+        surplus = lookup(points.join(members, "id", "left_anti"), twins, ["vector"], "inner")
+        return nearest.select(
+            "id", "neighbour_rank", "neighbour_id", F.sqrt("squared").alias("distance")
+        ).union(surplus.select("id", "copy", "neighbour_id", F.lit(0.0)))
 
-def _describe_cells(points: DataFrame, cell_points: int) -> DataFrame:
-    """Each cell's bounding box, whether it is ``crowded``, and ``cuts`` across its widest axes."""
-    figures = {"low": "min", "high": "max", "mean": "mean", "variance": "variance"}
-    summary = Summarizer.metrics(*figures.values()).summary(array_to_vector(F.col("vector")))
-    cells = (
-        points.groupBy("cell")
-        .agg(F.count("*").alias("size"), summary.alias("summary"))
-        .withColumns({name: vector_to_array(F.col("summary")[m]) for name, m in figures.items()})
-    )
+    return materialize_only(points.sparkSession, build)
 
-    def cut_along(variance: Column, axis: Column) -> Column:
-        low, high, mean = (F.get(name, axis) for name in ("low", "high", "mean"))
-        # A rounded mean may leave one side empty; the lowest value never does.
-        at = F.when((low <= mean) & (mean < high), mean).otherwise(low)
-        cut = F.struct(variance.alias("variance"), axis.alias("axis"), at.alias("at"))
-        return F.when(low < high, cut)
-
-    widest_first = F.sort_array(F.array_compact(F.transform("variance", cut_along)), asc=False)
-    wide = F.filter("cuts", lambda cut: cut["variance"] >= F.get("cuts", 0)["variance"] / 4)
-    halvings = F.greatest(F.ceil(F.log2(4 * F.col("size") / cell_points)), F.lit(1))
-    return cells.withColumn("cuts", widest_first).select(
-        "cell",
-        (F.col("size") > cell_points).alias("crowded"),
-        "low",
-        "high",
-        F.slice(wide, 1, F.least(halvings, F.lit(_MOST_AXES)).cast("int")).alias("cuts"),
-    )
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return leaderboard(found, ["id"], ["squared", "neighbour_id"], k, "neighbour_rank")
 
 
-def _with_radius(placed: DataFrame, found: DataFrame, k: int, slack: float) -> DataFrame:
-    """Shrink each radius to the point's k-th neighbour at home, and set how far it will look."""
+def _with_radius(placed: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Shrink each radius to the point's k-th neighbour at home."""
     kth = found.groupBy("id").agg(F.when(F.count("*") == k, F.max("squared")).alias("kth"))
     return placed.join(kth, "id", "left").select(
-        "id",
-        "vector",
-        F.col("cell").alias("home"),
-        F.coalesce("kth", "radius").alias("radius"),
-        F.coalesce(F.col("kth") / (1 + slack) ** 2, "radius").alias("reach"),
+        "id", "vector", F.col("cell").alias("home"), F.coalesce("kth", "radius").alias("radius")
     )
 
 
 def _visits(seekers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
-    """One row per point and each cell other than its own that could hold a nearer neighbour."""
-    to_box = _sum_of_squares(_TO_BOX, dimensions)
-    seekers = seekers.withColumn("cell", F.left("home", F.lit(len(_ROOT))))
+    """Each ``id`` with every ``cell`` other than its own that could hold a nearer neighbour."""
+    to_box = sum_of_squares(_TO_BOX, dimensions)
+    descending = seekers.withColumn("parent", F.left("home", F.lit(len(_ROOT))))
     visits = []
-    for cells in levels:
+    for depth, cells in enumerate(levels, start=1):
         children = cells.withColumn("parent", F.left("cell", F.length("cell") - 1))
+        # Near the root all points share a few parents, but the cells are few too.
+        if 2 ** (MOST_AXES * depth) <= _MOST_CELLS_TO_BROADCAST:
+            children = F.broadcast(children)
         near = materialize(
-            seekers.withColumnRenamed("cell", "parent")
-            .join(children, "parent")
+            lookup(descending, children, ["parent"], "inner")
             .filter(F.col("crowded") | (F.col("cell") != F.col("home")))
-            .filter(to_box <= F.col("reach"))
-            .select(*seekers.columns, "crowded")
+            .filter(to_box <= F.col("radius"))
+            .select("id", "cell", "crowded")
+        )
+        visits.append(near.filter(~F.col("crowded")).drop("crowded"))
+        descending = lookup(
+            near.filter("crowded").select("id", F.col("cell").alias("parent")), seekers, ["id"]
         )
-        visits.append(near.filter(~F.col("crowded")))
-        seekers = near.filter("crowded").drop("crowded")
     return reduce(DataFrame.union, visits)
 
 
-def _search_in_shards(visits: DataFrame, placed: DataFrame, k: int, tasks: int) -> DataFrame:
-    """Search visited cells, copying a much-visited one to as many tasks as its visitors need."""
+def _in_shards(
+    visits: DataFrame, seekers: DataFrame, placed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Visitors and hosts, with a much-visited cell copied to as many shards as it needs."""
     shards = visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("shards"))
-    visitors = lookup(visits, shards, ["cell"], "inner").withColumn(
+    visitors = lookup(lookup(visits, shards, ["cell"], "inner"), seekers, ["id"]).withColumn(
         "shard", F.pmod(F.xxhash64("id"), "shards")
     )
     hosts = lookup(placed, shards, ["cell"], "inner").withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     )
-    return _search(visitors, hosts, ["cell", "shard"], k, tasks)
-
-
-def _search(seekers: DataFrame, hosts: DataFrame, by: list[str], k: int, tasks: int) -> DataFrame:
-    """For each seeker, the ``k`` nearest hosts of its group that lie within its radius."""
-
-    # Defined here so that it is shipped by value, and executors need not import this package.
-    def search_block(seekers: pa.Table, hosts: pa.Table) -> pa.Table:
-        def coordinates(rows: pa.Table, name: str) -> np.ndarray:
-            return rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
-
-        hosts = hosts.sort_by("host_id")
-        host_ids, host_axes = hosts["host_id"].to_numpy(), coordinates(hosts, "host_vector").copy()
-        found = []
-        for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
-            chunk = seekers.slice(start, _SEEKERS_AT_ONCE)
-            ids, radius = chunk["id"].to_numpy(), chunk["radius"].to_numpy()
-            squared = np.where(ids[:, None] == host_ids, np.inf, 0.0)
-            for own, theirs in zip(coordinates(chunk, "vector"), host_axes):
-                squared += np.square(own[:, None] - theirs)
-            for _ in range(k):
-                nearest = np.arange(len(ids)), squared.argmin(axis=1)
-                distance = squared[nearest]
-                keep = np.isfinite(distance) & (distance <= radius)
-                found.append((ids[keep], host_ids[nearest[1][keep]], distance[keep]))
-                squared[nearest] = np.inf
-        columns = [np.concatenate(parts) for parts in zip(*found)]
-        return pa.table(columns, ["id", "neighbour_id", "squared"])
-
-    host_keys = [f"host_{name}" for name in by]
-    hosts = hosts.select(*(F.col(name).alias(f"host_{name}") for name in (*by, "id", "vector")))
-    seekers = seekers.select(*by, "id", "vector", "radius")
+    return visitors, hosts
+
+
+def _rotated(points: DataFrame, dimensions: int, trees: int, seed: int) -> DataFrame:
+    """Every point once per tree, in that tree's root cell and its random orthogonal axes."""
+    axes = np.linalg.qr(np.random.RandomState(seed).normal(size=(trees, dimensions, dimensions))).Q
+    turned = F.transform(
+        "axes",
+        lambda axis: F.aggregate(
+            F.zip_with(axis, "vector", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+        ),
+    )
+    rotations = F.from_json(F.lit(str(axes.tolist())), "array<array<array<double>>>")
+    return points.select("*", F.posexplode(rotations).alias("tree", "axes")).select(
+        "id", turned.alias("vector"), F.concat("tree", F.lit(_ROOT)).alias("cell")
+    )
+
+
+def _second_neighbours(lists: DataFrame, tracked: int, tasks: int) -> DataFrame:
+    """Pairs not listed yet that are two links apart, at least one of the links being new.
+
+    Links count both ways, but a point takes only its nearest few, so a hub is no hot key.
+    """
+    forward = lists.select(*_PAIR, "squared", "is_new")
+    backward = _best(forward.toDF("neighbour_id", "id", "squared", "is_new"), tracked)
+    circles = (
+        forward.unionByName(backward.drop("neighbour_rank"))
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("neighbour_id", "is_new")).alias("circle"))
+    )
+    either_is_new = F.col("is_new") | F.col("other.is_new")
     return (
-        seekers.repartition(tasks, *by)
-        .groupBy(*by)
-        .cogroup(hosts.repartition(tasks, *host_keys).groupBy(*host_keys))
-        .applyInArrow(search_block, "id bigint, neighbour_id bigint, squared double")
+        circles.select(F.inline("circle").alias("id", "is_new"), "circle")
+        .repartition(tasks, "id")
+        .select("id", "is_new", F.explode("circle").alias("other"))
+        .filter(either_is_new & (F.col("id") != F.col("other.neighbour_id")))
+        .select("id", "other.neighbour_id")
+        .distinct()
+        .join(lists, _PAIR, "left_anti")
     )

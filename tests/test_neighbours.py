@@ -1,17 +1,17 @@
-"""The cell-based search against comparing all pairs."""
+"""Both neighbour searches against comparing all pairs."""
 
 import numpy as np
 import pytest
 
-from formcast.operators.neighbours import nearest_neighbours
+from formcast.operators.neighbours import approximate_neighbours, nearest_neighbours
 from tests.support import frame, tuples
 
 K = 5
 
 
-def search(spark, vectors, **options):
+def search(spark, vectors, method=nearest_neighbours, **options):
     points = frame(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
-    return tuples(nearest_neighbours(points, vectors.shape[1], K, **options))
+    return tuples(method(points, vectors.shape[1], K, **options))
 
 
 def all_distances(vectors):
@@ -40,19 +40,22 @@ def test_exact_search_equals_brute_force(spark):
     assert search(spark, vectors, cell_points=24) == expected
 
 
-def test_slack_keeps_its_bound_and_nearly_all_true_neighbours(spark):
-    vectors = np.random.default_rng(5).normal(size=(1200, 17))
+@pytest.mark.parametrize(
+    "vectors", [np.random.default_rng(5).normal(size=(1200, 17)), awkward_cloud()]
+)
+def test_approximate_search_finds_nearly_all_true_neighbours(spark, vectors):
     distances = all_distances(vectors)
     true = np.sort(distances, axis=1)[:, :K]
-    found = search(spark, vectors, slack=0.5, cell_points=100)
+    found = search(spark, vectors, approximate_neighbours, leaf_points=64)
     reported = np.array([distance for *_, distance in found]).reshape(true.shape)
+    assert len({(point, other) for point, _, other, _ in found}) == true.size
     assert np.allclose(reported.ravel(), [distances[point, other] for point, _, other, _ in found])
-    assert (reported <= 1.5 * true + 1e-9).all()
-    assert (reported <= true[:, -1:] + 1e-9).mean() >= 0.9
+    assert (reported <= true[:, -1:] + 1e-9).mean() >= 0.95
 
 
+@pytest.mark.parametrize("method", [nearest_neighbours, approximate_neighbours])
 @pytest.mark.parametrize("count", [0, 1, 3])
-def test_few_points_get_all_the_others(spark, count):
-    found = search(spark, np.arange(2.0 * count).reshape(count, 2))
+def test_few_points_get_all_the_others(spark, count, method):
+    found = search(spark, np.arange(2.0 * count).reshape(count, 2), method)
     pairs = {(point, other) for point, _, other, _ in found}
     assert len(found) == len(pairs) == count * (count - 1)
