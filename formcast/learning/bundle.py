@@ -26,13 +26,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Bundle:
-    """A fitted model, its preprocessing and its threshold; it scores unprepared features."""
+    """A fitted model, its preprocessing and its threshold; it scores unprepared features.
+
+    ``recipe`` records how it was trained, so that a resumed run can tell whether it may reuse it.
+    """
 
     model: Model
     preprocessing: Preprocessing
     model_type: str = RANDOM_FOREST
     threshold: float = DEFAULT_THRESHOLD
     importances: Mapping[str, float] = field(default_factory=dict)
+    recipe: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def features(self) -> list[str]:
@@ -72,6 +76,7 @@ def save_bundle(bundle: Bundle | None, folder: str, name: str | None = None) ->
         "threshold": bundle.threshold,
         "features": bundle.features,
         "importances": dict(bundle.importances),
+        "recipe": dict(bundle.recipe),
         "scales": {feature: scale._asdict() for feature, scale in preprocessing.scales.items()},
     }
     path = f"{folder}/{name or bundle.model_type}"
@@ -104,4 +109,5 @@ def load_bundle(spark: SparkSession, folder: str, name: str = RANDOM_FOREST) ->
         model_type,
         settings.get("threshold", DEFAULT_THRESHOLD),
         settings.get("importances", {}),
+        settings.get("recipe", {}),
     )

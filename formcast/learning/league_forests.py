@@ -22,7 +22,7 @@ from formcast.learning.imbalance import SEED
 from formcast.learning.preprocessing import GroupedPreprocessing
 from formcast.operators.joins import lookup
 from formcast.session import task_count
-from formcast.sources.scratch import materialize
+from formcast.sources.scratch import materialize, release
 
 _LEAGUE = ["league_id"]
 _TREE = ["league_id", "tree"]
@@ -79,7 +79,10 @@ class LeagueForests:
         trees = _saplings(leagues, len(features), shape)
         for level in range(shape.depth):
             splits = _best_splits(_count_bins(rows, trees, level, shape), shape, tasks)
-            trees = materialize(_grow(trees, splits, len(features), shape))
+            shorter, trees = trees, materialize(_grow(trees, splits, len(features), shape))
+            if level:
+                release(shorter)
+        release(rows, leagues)
         return cls(preprocessing, trees, shape.depth)
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -37,9 +39,6 @@ HYPERPARAMETERS = {
 }
 _LEAST_LEAF_WEIGHT = 10
 
-# A boosting pass grows just one tree, so it takes many rows to outweigh a task's overhead.
-_BOOSTING_ROWS_PER_TASK = 60_000
-
 # Declaring both classes keeps the winner's probability in place when training saw no winner.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -50,6 +49,12 @@ def check_model_type(model_type: str) -> None:
         raise ValueError(f"Unknown model type {model_type!r}; choose from {MODEL_TYPES}.")
 
 
+def settings_of(model_type: str, hyperparameters: Mapping[str, object]) -> dict[str, object]:
+    """The MLlib settings of a model type, with the given ones in place of its own."""
+    check_model_type(model_type)
+    return {"seed": SEED, **HYPERPARAMETERS[model_type], **hyperparameters}
+
+
 def fit_model(
     matrix: Matrix, model_type: str, weights: Weights | None = None, **hyperparameters
 ) -> Model:
@@ -63,13 +68,11 @@ def fit_model(
         estimator = RandomForestClassifier(cacheNodeIds=True)
     else:
         estimator = GBTClassifier()
-        matrix = matrix.with_at_least(_BOOSTING_ROWS_PER_TASK)
     if model_type == WEIGHTED_BOOSTING:
         total = weights.winner * sizes.winners + weights.loser * sizes.losers
         # MLlib takes the least leaf weight as a share of the total, below one half.
         estimator.setMinWeightFractionPerNode(min(_LEAST_LEAF_WEIGHT / total, 0.49))
-    settings = {"seed": SEED, "weightCol": "weight", **HYPERPARAMETERS[model_type]}
-    estimator.setParams(**{**settings, **hyperparameters})
+    estimator.setParams(weightCol="weight", **settings_of(model_type, hyperparameters))
     return estimator.fit(as_instances(matrix.rows, weights))
 
 

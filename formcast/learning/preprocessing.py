@@ -7,26 +7,21 @@ gives unseen ones the highest code instead of -1.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from formcast.features import UNKNOWN, categorical_among, numeric_among
-from formcast.operators.columns import constant_array
+from formcast.features import CATEGORICAL, UNKNOWN, categorical_among, numeric_among
 from formcast.operators.ranking import number_rows
 from formcast.session import at_once
 from formcast.sources.scratch import materialize
 from formcast.sources.tables import small_table
 
 UNSEEN = -1
-# Up to so many categories are looked up within the query plan; more than that are joined.
-MOST_INLINE_CODES = 1000
+_CODE_COLUMNS = ("feature_name", "category", "code")
 
 
 class Scale(NamedTuple):
@@ -36,59 +31,58 @@ class Scale(NamedTuple):
     scale_value: float
 
 
-def fit_scaling(rows: DataFrame, numeric: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per feature with its ``fill_value`` and ``scale_value``, from a single pass.
+def feature_statistics(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """All that fitting needs, from one pass: a row per numeric feature, and per ``category``.
 
-    The fill is the mean, or 0 without values. The scale is the population standard deviation
-    after filling, or 1 for a constant feature.
+    The fill is the mean. The scale is the population standard deviation after filling, and null
+    for a constant feature. Null text is the category ``'Unknown'``.
     """
-    values = rows.select(*by, F.posexplode(F.array(*numeric)).alias("position", "value"))
+
+    def entry(name: str) -> str:
+        if name in CATEGORICAL:
+            return f"'{name}', coalesce({name}, '{UNKNOWN}'), double(null)"
+        return f"'{name}', string(null), double({name})"
+
+    stacked = f"stack({len(features)}, {', '.join(map(entry, features))})"
+    values = rows.selectExpr(*by, f"{stacked} AS (feature_name, category, value)")
     filled, total = F.count("value"), F.count("*")
     # Comparing extremes keeps rounding errors from making a constant look varied.
     varies = F.min("value") < F.max("value")
-    fitted = values.groupBy(*by, "position").agg(
+    return values.groupBy(*by, "feature_name", "category").agg(
         total.alias("train_rows"),
         (total - filled).alias("null_count"),
+        F.sum("value").alias("value_sum"),
         F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("fill_value"),
         F.when(varies, F.sqrt(F.var_pop("value") * filled / total)).alias("scale_value"),
     )
-    layout = "position int, feature_name string"
-    names = small_table(rows.sparkSession, layout, list(enumerate(numeric)))
-    undefined = {"train_rows": 0, "null_count": 0, "fill_value": 0.0, "scale_value": 1.0}
-    return (
-        names.join(fitted, "position", "inner" if by else "left")
-        .fillna(undefined)
-        .select(*by, "feature_name", *undefined)
-    )
 
 
-def fit_codes(
-    rows: DataFrame,
-    categorical: Sequence[str],
-    by: Sequence[str] = (),
-    in_train: Column | None = None,
-    row_count: int | None = None,
-) -> DataFrame:
+def fit_scaling(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """One row per feature with its ``fill_value`` (0 without values) and ``scale_value`` (or 1)."""
+    return _scales(feature_statistics(rows, numeric), numeric, by=[])
+
+
+def fit_codes(rows: DataFrame, categorical: Sequence[str], in_train: Column) -> DataFrame:
     """One row per feature and category with its ``code``: its index in code-point order.
 
-    Null is the category ``'Unknown'``. If ``in_train`` picks the rows to fit on, the others are
-    counted as ``later_rows``, and categories that only they have get the code for unseen ones.
+    ``in_train`` picks the rows to fit on. The others are counted as ``later_rows``, and
+    categories that only they have get the code for unseen ones.
     """
-    in_train = F.lit(True) if in_train is None else in_train
-    pairs = [part for name in categorical for part in (F.lit(name), _category(name))]
-    categories = F.explode(F.create_map(*pairs).cast("map<string, string>"))
+
+    def rows_if(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("train_rows")).otherwise(0))
+
     counts = (
-        rows.select(*by, in_train.alias("in_train"), categories.alias("feature_name", "category"))
-        .groupBy(*by, "feature_name", "category")
+        feature_statistics(rows.withColumn("in_train", in_train), categorical, ["in_train"])
+        .groupBy("feature_name", "category")
         .agg(
-            F.count_if("in_train").alias("train_rows"),
-            F.count_if(~F.col("in_train")).alias("later_rows"),
+            rows_if(F.col("in_train")).alias("train_rows"),
+            rows_if(~F.col("in_train")).alias("later_rows"),
         )
     )
-    unseen = F.col("train_rows") == 0
-    numbered = number_rows(counts, [*by, "feature_name"], [unseen, "category"], "code", row_count)
-    code = F.when(unseen, UNSEEN).otherwise(F.col("code") - 1).alias("code")
-    return numbered.select(*by, "feature_name", "category", code, "train_rows", "later_rows")
+    return _codes(counts, by=[]).select("feature_name", "category", "code", *counts.columns[2:])
 
 
 @dataclass(frozen=True)
@@ -100,18 +94,23 @@ class Preprocessing:
     codes: DataFrame
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], row_count: int | None = None
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Preprocessing:
+        """Fit on the given rows."""
+        return cls.from_statistics(materialize(feature_statistics(rows, features)), features)
+
+    @classmethod
+    def from_statistics(
+        cls, statistics: DataFrame, features: Sequence[str], row_count: int | None = None
     ) -> Preprocessing:
-        """Fit on the given rows. A known ``row_count`` lets small inputs take a shorter plan."""
-        numeric, categorical = numeric_among(features), categorical_among(features)
+        """Fit on stored ``feature_statistics``. A known ``row_count`` may shorten the plan."""
+        numeric = numeric_among(features)
         fitted, codes = at_once(
-            rows.sparkSession,
-            lambda: fit_scaling(rows, numeric).collect() if numeric else [],
-            lambda: materialize(fit_codes(rows, categorical, row_count=row_count)),
+            statistics.sparkSession,
+            _scales(statistics, numeric, by=[]).collect,
+            lambda: materialize(_codes(statistics, [], row_count).select(*_CODE_COLUMNS)),
         )
         scales = {row.feature_name: Scale(row.fill_value, row.scale_value) for row in fitted}
-        return cls({name: scales[name] for name in numeric}, categorical, codes)
+        return cls({name: scales[name] for name in numeric}, categorical_among(features), codes)
 
     @property
     def features(self) -> list[str]:
@@ -129,28 +128,8 @@ class Preprocessing:
         return coded.select(*rows.columns, F.array(*values.values()).alias("features"))
 
     def _prepare(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-        codes = self._inline_codes
-        if codes is None:
-            rows, codes = _with_codes(rows, self.codes, self.categorical, by=[])
-        return rows, {**self._scaled_numbers, **codes}
-
-    @cached_property
-    def _scaled_numbers(self) -> dict[str, Column]:
-        return {name: _scaled(name, *scale) for name, scale in self.scales.items()}
-
-    @cached_property
-    def _inline_codes(self) -> dict[str, Column] | None:
-        """Each feature's code as a position in a constant list; None if the lists are too long."""
-        known = self.codes.orderBy("code").take(MOST_INLINE_CODES + 1)
-        if len(known) > MOST_INLINE_CODES:
-            return None
-
-        def code(name: str) -> Column:
-            listed = json.dumps([row.category for row in known if row.feature_name == name])
-            position = F.array_position(constant_array(listed, StringType()), _category(name))
-            return position - 1.0
-
-        return {name: code(name) for name in self.categorical}
+        coded, codes = _with_codes(rows, self.codes, self.categorical, by=[])
+        return coded, {name: _scaled(name, *scale) for name, scale in self.scales.items()} | codes
 
 
 @dataclass(frozen=True)
@@ -168,12 +147,13 @@ class GroupedPreprocessing:
         """Fit each group on its own rows."""
         numeric, categorical = numeric_among(features), categorical_among(features)
         entry = F.struct("feature_name", F.struct(*Scale._fields))
+        statistics = materialize(feature_statistics(rows, features, by))
         scales = (
-            fit_scaling(rows, numeric, by)
+            _scales(statistics, numeric, by)
             .groupBy(*by)
             .agg(F.map_from_entries(F.collect_list(entry)).alias("scales"))
         )
-        codes = fit_codes(rows, categorical, by)
+        codes = _codes(statistics, by).select(*by, *_CODE_COLUMNS)
         return cls(by, numeric, categorical, materialize(scales), materialize(codes))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
@@ -187,6 +167,24 @@ class GroupedPreprocessing:
         return coded.select(*rows.columns, F.array(*scaled, *codes.values()).alias("features"))
 
 
+def _scales(statistics: DataFrame, numeric: Sequence[str], by: Sequence[str]) -> DataFrame:
+    listed = [(name,) for name in numeric]
+    undefined = {"train_rows": 0, "null_count": 0, "fill_value": 0.0, "scale_value": 1.0}
+    return (
+        small_table(statistics.sparkSession, "feature_name string", listed)
+        .join(statistics.filter(F.isnull("category")), "feature_name", "inner" if by else "left")
+        .fillna(undefined)
+        .select(*by, "feature_name", *undefined)
+    )
+
+
+def _codes(statistics: DataFrame, by: Sequence[str], bound: int | None = None) -> DataFrame:
+    unseen = F.col("train_rows") == 0
+    categories = statistics.dropna(subset=["category"])
+    numbered = number_rows(categories, [*by, "feature_name"], [unseen, "category"], "code", bound)
+    return numbered.withColumn("code", F.when(unseen, UNSEEN).otherwise(F.col("code") - 1))
+
+
 def _category(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(UNKNOWN))
 

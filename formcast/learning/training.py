@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,35 @@ from formcast.evaluation.reports import evaluate
 from formcast.evaluation.thresholds import best_threshold
 from formcast.learning.bundle import Bundle
 from formcast.learning.imbalance import Weights
-from formcast.learning.models import RANDOM_FOREST, check_model_type, fit_model, with_probability
+from formcast.learning.models import RANDOM_FOREST, fit_model, settings_of, with_probability
 from formcast.learning.training_sets import TrainingSets
+from formcast.sources.scratch import materialize
 
 MEASURES = ("threshold", "true_pos", "false_pos", *METRICS, "roc_auc")
 
 
+def recipe(
+    sets: TrainingSets,
+    model_type: str,
+    oversample: bool,
+    tune: bool,
+    weights: Weights | None = None,
+    **hyperparameters,
+) -> dict[str, object]:
+    """Every choice that decides what ``train`` returns, and the size of its data, as JSON."""
+    choices = {
+        "features": sets.features,
+        "years": sets.splits._asdict(),
+        "class_sizes": sets.sizes,
+        "layout": sets.layout._asdict(),
+        "oversample": oversample,
+        "tune": tune,
+        "weights": weights,
+        "hyperparameters": settings_of(model_type, hyperparameters),
+    }
+    return json.loads(json.dumps(choices))
+
+
 def train(
     sets: TrainingSets,
     model_type: str = RANDOM_FOREST,
@@ -31,13 +54,8 @@ def train(
 
     ``weights`` and MLlib ``hyperparameters`` such as ``numTrees`` replace the type's own.
     """
-    check_model_type(model_type)
-    model = fit_model(sets.matrix(oversample), model_type, weights, **hyperparameters)
-    importances = dict(zip(sets.features, model.featureImportances.toArray().tolist()))
-    bundle = Bundle(model, sets.preprocessing, model_type, importances=importances)
-    if tune and sets.sizes["val"].winners:
-        return replace(bundle, threshold=best_threshold(bundle.score(sets.split("val"))))
-    return bundle
+    bundle = _fit(sets, model_type, oversample, tune, weights, **hyperparameters)
+    return _tuned(bundle, sets, bundle.score(sets.split("val"))) if tune else bundle
 
 
 def evaluate_splits(bundle: Bundle, sets: TrainingSets, oversample: bool = False) -> DataFrame:
@@ -45,18 +63,7 @@ def evaluate_splits(bundle: Bundle, sets: TrainingSets, oversample: bool = False
 
     Training is measured on the rows that were fitted, so with ``oversample`` on synthetic too.
     """
-    vectors = {
-        "train": sets.matrix(oversample).rows,
-        "val": sets.vectors("val"),
-        "test": sets.vectors("test"),
-    }
-    labelled = (
-        rows.select(F.lit(name).alias("split_name"), "winner", "features")
-        for name, rows in vectors.items()
-    )
-    scored = with_probability(bundle.model, reduce(DataFrame.union, labelled))
-    measured = evaluate(scored, ["split_name"], bundle.threshold)
-    return measured.select("split_name", "row_count", "winner_count", *MEASURES)
+    return _measure(_score_splits(bundle, sets, oversample), bundle)
 
 
 def train_and_evaluate(
@@ -66,15 +73,48 @@ def train_and_evaluate(
     tune: bool = True,
     **hyperparameters,
 ) -> tuple[Bundle, DataFrame]:
-    """A trained bundle, and its metrics on each split."""
-    bundle = train(sets, model_type, oversample, tune, **hyperparameters)
-    return bundle, evaluate_splits(bundle, sets, oversample)
+    """A trained bundle, and its metrics on each split. Tuning and measuring share one scoring."""
+    bundle = _fit(sets, model_type, oversample, tune, **hyperparameters)
+    scored = materialize(_score_splits(bundle, sets, oversample))
+    if tune:
+        bundle = _tuned(bundle, sets, scored.filter(F.col("split_name") == "val"))
+    return bundle, _measure(scored, bundle)
 
 
 def held_out_predictions(bundle: Bundle, sets: TrainingSets) -> DataFrame:
     """The bundle's verdict on every validation and test result."""
-    splits = sets.splits
-    in_later_years = sets.rows.filter(splits.holds("val") | splits.holds("test"))
-    return bundle.predict(in_later_years.filter(F.col("split_name") != "train")).select(
+    return bundle.predict(sets.held_out()).select(
         "result_id", "split_name", "winner", "probability", "threshold", "predicted"
     )
+
+
+def _fit(
+    sets: TrainingSets,
+    model_type: str,
+    oversample: bool,
+    tune: bool,
+    weights: Weights | None = None,
+    **hyperparameters,
+) -> Bundle:
+    how = recipe(sets, model_type, oversample, tune, weights, **hyperparameters)
+    model = fit_model(sets.matrix(oversample), model_type, weights, **hyperparameters)
+    importances = dict(zip(sets.features, model.featureImportances.toArray().tolist()))
+    return Bundle(model, sets.preprocessing, model_type, importances=importances, recipe=how)
+
+
+def _tuned(bundle: Bundle, sets: TrainingSets, scored_val: DataFrame) -> Bundle:
+    if not sets.sizes["val"].winners:
+        return bundle
+    return replace(bundle, threshold=best_threshold(scored_val))
+
+
+def _score_splits(bundle: Bundle, sets: TrainingSets, oversample: bool) -> DataFrame:
+    fitted = sets.matrix(oversample).rows.select(F.lit("train"), "winner", "features")
+    later = sets.preprocessing.with_vector(sets.held_out())
+    vectors = later.select("split_name", "winner", "features").union(fitted)
+    return with_probability(bundle.model, vectors)
+
+
+def _measure(scored: DataFrame, bundle: Bundle) -> DataFrame:
+    measured = evaluate(scored, ["split_name"], bundle.threshold)
+    return measured.select("split_name", "row_count", "winner_count", *MEASURES)

@@ -10,53 +10,56 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.evaluation.metrics import class_counts
 from formcast.features import ALL_FEATURES, select_features
 from formcast.history.feature_table import training_features
 from formcast.learning import imbalance
 from formcast.learning.imbalance import ClassSizes
-from formcast.learning.preprocessing import Preprocessing
+from formcast.learning.preprocessing import Preprocessing, feature_statistics
 from formcast.learning.splits import DEFAULT, YearSplits, temporal_split, warn_about_empty
-from formcast.session import task_count
-from formcast.sources.scratch import checkpoint, materialize
+from formcast.sources.scratch import checkpoint, materialize, scratch_scope
 from formcast.sources.tables import Tables
 
-# Fitting caches its partitions and passes over them many times. Below the first size a task is
-# all overhead; above the second it no longer fits in an executor's cache.
-_FEWEST_ROWS_PER_TASK = 4_000
-_MOST_ROWS_PER_TASK = 500_000
-
 
 def stored_features(archive: Tables) -> DataFrame:
     """The archive's feature table with each result's league and year, computed once and stored."""
     return materialize(training_features(archive, keys=["result_id", "league_id", "race_year"]))
 
 
+class Layout(NamedTuple):
+    """How many tasks fit a model. MLlib samples per partition, so this is part of the model.
+
+    One rule serves all sizes and model types, and it reads no session setting. Tasks grow with
+    the square root of ``rows / small_task``, which balances their work against their overhead,
+    plus one for every ``large_task`` rows, so that each partition fits an executor's cache.
+    """
+
+    small_task: int = 8_000
+    large_task: int = 500_000
+
+    def tasks(self, rows: int) -> int:
+        """The number of partitions for so many training rows."""
+        return max(1, math.ceil(math.sqrt(rows / self.small_task) + rows / self.large_task))
+
+
 class Matrix(NamedTuple):
     """Checkpointed rows of ``winner`` and ``features`` to fit a model on."""
 
     rows: DataFrame
     sizes: ClassSizes
-    tasks: int
 
     @classmethod
-    def arrange(cls, rows: DataFrame, sizes: ClassSizes, tasks: int) -> Matrix:
+    def arrange(cls, rows: DataFrame, sizes: ClassSizes, layout: Layout) -> Matrix:
         """Lay rows out by their ids, since MLlib draws its samples by partition and position.
 
         Similar rows go together: they take the same branches, and so are counted faster.
         """
         arranged = (
-            rows.repartition(tasks, "row_id")
+            rows.repartition(layout.tasks(sizes.rows), "row_id")
             .withColumn("region", F.transform("features", lambda value: F.floor(value)))
             .sortWithinPartitions("region", "is_synthetic", "row_id")
             .select("is_synthetic", "row_id", "winner", "features")
         )
-        return cls(checkpoint(arranged), sizes, tasks)
-
-    def with_at_least(self, rows_per_task: int) -> Matrix:
-        """The same rows in tasks of about this size, unless they are that large already."""
-        tasks = math.ceil(self.sizes.rows / rows_per_task)
-        return self.arrange(self.rows, self.sizes, tasks) if tasks < self.tasks else self
+        return cls(checkpoint(arranged), sizes)
 
 
 class TrainingSets:
@@ -67,22 +70,30 @@ class TrainingSets:
     """
 
     def __init__(
-        self, table: DataFrame, splits: YearSplits = DEFAULT, features: Sequence[str] = ALL_FEATURES
+        self,
+        table: DataFrame,
+        splits: YearSplits = DEFAULT,
+        features: Sequence[str] = ALL_FEATURES,
+        layout: Layout = Layout(),
     ):
         self.table = table
         self.splits = splits
+        self.layout = layout
         self.rows = temporal_split(table, splits)
+        present = select_features(table, features)
+        figures = materialize(feature_statistics(self.rows, ["winner", *present], ["split_name"]))
         self.sizes = dict.fromkeys(YearSplits._fields, ClassSizes())
-        for name, *counts in self.rows.groupBy("split_name").agg(*class_counts()).collect():
-            self.sizes[name] = ClassSizes(*counts)
+        for split in figures.filter(F.col("feature_name") == "winner").collect():
+            winners = int(split.value_sum)
+            self.sizes[split.split_name] = ClassSizes(winners, split.train_rows - winners)
         for name, sizes in self.sizes.items():
             if not sizes.rows:
                 warn_about_empty(splits, name)
-        self.preprocessing = Preprocessing.fit(
-            self.split("train") if self.sizes["train"].rows else self.rows,
-            select_features(table, features),
-            sum(sizes.rows for sizes in self.sizes.values()),
-        )
+        if train_rows := self.sizes["train"].rows:
+            of_train = figures.filter(F.col("split_name") == "train")
+            self.preprocessing = Preprocessing.from_statistics(of_train, present, train_rows)
+        else:
+            self.preprocessing = Preprocessing.fit(self.rows, present)
         self._matrices: dict[bool, Matrix] = {}
         self._locks = {False: Lock(), True: Lock()}
 
@@ -95,6 +106,11 @@ class TrainingSets:
         """The unprepared rows of ``train``, ``val`` or ``test``."""
         return self.table.filter(self.splits.holds(name))
 
+    def held_out(self) -> DataFrame:
+        """The unprepared rows of ``val`` and ``test``, with their ``split_name``."""
+        in_their_years = self.splits.holds("val") | self.splits.holds("test")
+        return self.rows.filter(in_their_years & (F.col("split_name") != "train"))
+
     def prepared(self) -> DataFrame:
         """The rows of all splits with their features filled, scaled and encoded."""
         return self.preprocessing.apply(self.rows)
@@ -118,10 +134,8 @@ class TrainingSets:
         sizes = self.sizes["train"]
         if not sizes.rows:
             raise ValueError("No model can be fitted: the training years hold no results.")
-        if oversample:
-            rows = self.oversampled()
-            sizes = sizes._replace(winners=sizes.winners + sizes.shortfall())
-        else:
-            rows = imbalance.as_real_rows(self.vectors("train"))
-        tasks = task_count(rows.sparkSession, sizes.rows, _FEWEST_ROWS_PER_TASK)
-        return Matrix.arrange(rows, sizes, max(tasks, math.ceil(sizes.rows / _MOST_ROWS_PER_TASK)))
+        if not oversample:
+            return Matrix.arrange(imbalance.as_real_rows(self.vectors("train")), sizes, self.layout)
+        balanced = sizes._replace(winners=sizes.winners + sizes.shortfall())
+        with scratch_scope(self.table.sparkSession):
+            return Matrix.arrange(self.oversampled(), balanced, self.layout)

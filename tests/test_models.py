@@ -12,16 +12,21 @@ from formcast.features import PRE_RACE_FEATURES
 from formcast.learning import experiments, training
 from formcast.learning.bundle import load_bundle, save_bundle
 from formcast.learning.league_forests import ForestShape, LeagueForests
+from formcast.learning.models import MODEL_TYPES
 from formcast.learning.splits import BENCHMARK
-from formcast.learning.training_sets import TrainingSets
-from tests.support import column, frame, pairwise_auc
+from formcast.learning.training_sets import TrainingSets, stored_features
+from formcast.sources.tables import ParquetTables
+from tests.support import column, data_dir, frame, pairwise_auc, settings
+
+
+def auc_of_the_grid(test):
+    """How well winners are predicted by the starting slot alone."""
+    return pairwise_auc(test.winner, -test.grid.fillna(np.inf))
 
 
 @pytest.fixture(scope="module")
 def grid_auc(sets):
-    """How well the test years are predicted by the starting slot alone."""
-    test = sets.split("test").toPandas()
-    return pairwise_auc(test.winner, -test.grid.fillna(np.inf))
+    return auc_of_the_grid(sets.split("test").toPandas())
 
 
 def lowest_best_threshold(rows):
@@ -42,7 +47,18 @@ def test_models_rank_held_out_winners_about_as_well_as_the_grid(sets, forest, gr
     assert rows.probability.between(0, 1).all()
     assert set(rows.threshold) == {lowest_best_threshold(val)}
     assert (rows.predicted == (rows.probability >= rows.threshold)).all()
-    assert pairwise_auc(test.winner, test.probability) > grid_auc - 0.08
+    # Boosting overfits the few made-up rows; the next test holds it to the forest's margin.
+    assert pairwise_auc(test.winner, test.probability) > grid_auc - (0.05 if is_forest else 0.08)
+
+
+def test_on_the_sample_archive_every_model_is_close_to_the_grid(spark):
+    table = stored_features(ParquetTables(spark, data_dir("sf0.01")))
+    sets = TrainingSets(table, BENCHMARK, PRE_RACE_FEATURES)
+    for model_type in MODEL_TYPES:
+        size = {"numTrees" if model_type == "random_forest" else "maxIter": 15}
+        bundle = training.train(sets, model_type, oversample=True, tune=False, **size)
+        test = bundle.score(sets.split("test")).toPandas()
+        assert pairwise_auc(test.winner, test.probability) > auc_of_the_grid(test) - 0.05
 
 
 def test_split_metrics_follow_from_the_scores(spark, sets):
@@ -66,6 +82,25 @@ def test_training_repeats_whatever_the_partitioning(feature_table, sets, forest)
     assert first == pytest.approx(second)
 
 
+def test_models_do_not_follow_the_session_s_shuffle_partitions(spark):
+    def fitted(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            table = stored_features(ParquetTables(spark, data_dir("sf0.01")))
+            sets = TrainingSets(table, BENCHMARK, PRE_RACE_FEATURES)
+            forest = training.train(sets, numTrees=10)
+            boosted = training.train(sets, "gradient_boosting", oversample=True, maxIter=3)
+            matrix = sets.matrix(oversample=True)
+            assert matrix.sizes.rows > 16_000
+            assert matrix.rows.select(F.spark_partition_id()).distinct().count() > 1
+            test = sets.split("test")
+            return [
+                (bundle.threshold, column(bundle.score(test), "probability", "result_id"))
+                for bundle in (forest, boosted)
+            ]
+
+    assert fitted(2) == fitted(8) == fitted(200)
+
+
 def test_importances_are_ranked_shares(spark, forest):
     ranked = forest.importance_table(spark).orderBy("importance_rank").toPandas()
     assert sorted(ranked.feature_name) == sorted(PRE_RACE_FEATURES)
@@ -125,7 +160,7 @@ def test_backtest_never_sees_the_year_it_scores(feature_table, grid_auc):
     honest = backtest(feature_table, [2021, 2022, 2023, 2024])
     years = feature_table.toPandas().race_year
     assert (honest.train_rows == honest.race_year.map(lambda year: (years <= year - 2).sum())).all()
-    assert pairwise_auc(honest.winner, honest.probability) > grid_auc - 0.08
+    assert pairwise_auc(honest.winner, honest.probability) > grid_auc - 0.05
 
     flipped = F.when(F.col("race_year") >= 2022, 1 - F.col("winner")).otherwise(F.col("winner"))
     blind = backtest(feature_table.withColumn("winner", flipped), [2022])
@@ -165,7 +200,7 @@ def test_league_forests_predict_held_out_years(sets, grid_auc):
     assert len(rows) == sets.sizes["test"].rows
     assert (rows.train_rows == rows.league_id.map(sizes)).all()
     assert rows.probability.between(0, 1).all()
-    assert pairwise_auc(rows.winner, rows.probability) > grid_auc - 0.08
+    assert pairwise_auc(rows.winner, rows.probability) > grid_auc - 0.05
 
 
 def test_each_league_learns_its_own_rule(spark):
