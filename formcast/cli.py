@@ -7,64 +7,91 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.features import ALL_FEATURES, PRE_RACE_FEATURES
-from formcast.learning.bundle import load_bundle
 from formcast.learning.models import MODEL_TYPES, RANDOM_FOREST
 from formcast.learning.splits import BENCHMARK, YearSplits
+from formcast.learning.training import evaluate_splits
 from formcast.learning.training_sets import TrainingSets, stored_features
-from formcast.plans.model_choice import compare_models
+from formcast.plans.model_choice import ModelChoice, compare_models
 from formcast.plans.season_forecast import load_files, tables_to_forecast
-from formcast.season import prediction, schedule, standings
+from formcast.season import grid, prediction, schedule, standings
 from formcast.season.context import Season
+from formcast.season.projection import Projection
 from formcast.session import build_session
 from formcast.sources.csv_files import load_archive, load_season
-from formcast.sources.tables import ParquetTables, Tables
+from formcast.sources.folders import new_version
+from formcast.sources.tables import ParquetTables, Tables, small_table
 
-# Result tables by name. None stands for one that needs a model which has not been saved.
-Report = Mapping[str, DataFrame | None]
+log = logging.getLogger(__name__)
 
+# Result tables by name. There are none if a saved model or a named race is missing.
+Report = Mapping[str, DataFrame]
+
+NOTHING_TO_REPORT = 1
+SOME_MODELS_FAILED = 3
+
+_FAILED_MODELS = "failed_models"
 # A printed table is sorted by those of these columns that it has.
 _DISPLAY_ORDER = ("league_id", "calendar_id", "standing", "race_rank", "importance_rank")
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> Report:
-    """Train, save and compare winner models."""
+    """Train, save and compare winner models, and measure each on all three splits."""
     table = stored_features(_tables(spark, args, load_archive))
     splits = YearSplits(args.train_years, args.val_years, args.test_years)
     sets = TrainingSets(table, splits, args.features)
-    choice = compare_models(sets, args.models, args.types, args.resume, args.hyperparameters)
+    choice = compare_models(
+        sets, args.models, args.types, args.resume, args.hyperparameters, args.oversample, args.tune
+    )
     print(f"Best model: {choice.best_bundle}")
-    best = load_bundle(spark, args.models, choice.best_type)
-    return {"models": choice.metrics, "feature_importance": best.importance_table(spark)}
+    measured = (
+        evaluate_splits(bundle, sets, args.oversample).select(F.lit(name).alias("model_type"), "*")
+        for name, bundle in choice.bundles.items()
+    )
+    return {
+        "models": choice.metrics,
+        "split_metrics": reduce(DataFrame.union, measured),
+        "feature_importance": choice.bundles[choice.best_type].importance_table(spark),
+        **_failures(spark, choice),
+    }
 
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> Report:
-    """Train the models that are not saved yet, and forecast every league with the best."""
+    """Forecast every league with the best model, training what is missing, or with a saved one."""
+    if args.type:
+        projection = prediction.forecast_championship(_season(spark, args), args.models, args.type)
+        return _standings(projection.stored(), args.type) if projection else {}
     tables = _tables(spark, args, load_files)
     run = tables_to_forecast(
         spark, tables, args.models, args.today, args.features, args.hyperparameters
     )
-    return {
-        "champions": run.champions(),
-        "driver_standings": run.projection.drivers(),
-        "team_standings": run.projection.teams(),
-        "podiums": run.projection.podiums(),
-    }
+    return {**_standings(run.projection, run.choice.best_type), **_failures(spark, run.choice)}
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> Report:
-    """Rank the drivers of each league's next race with a saved model."""
+    """Rank the drivers of each league's next race, or of a named one, with a saved model."""
     season = _season(spark, args)
-    races = None if args.all_races else schedule.next_races(season)
-    return {"predictions": prediction.predict_race_winners(season, args.models, args.type, races)}
+    if args.race:
+        races = schedule.races_named(season, args.race)
+        if races.isEmpty():
+            log.error("No calendar has a race called %s.", args.race)
+            return {}
+    else:
+        races = season.calendar if args.all_races else schedule.next_races(season)
+    season = grid.with_slots(season, races, dict(args.slot))
+    ranked = prediction.predict_race_winners(season, args.models, args.type, races)
+    return {} if ranked is None else {"predictions": ranked}
 
 
 def consensus(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Show every saved model's pick for each race."""
-    return {"consensus": prediction.model_consensus(_season(spark, args), args.models)}
+    picks = prediction.model_consensus(_season(spark, args), args.models)
+    return {} if picks is None else {"consensus": picks}
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -78,33 +105,60 @@ def status(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if it needs a model that has not been saved."""
+    """Run a command and return its exit status: 0, or one of the two named above.
+
+    All tables of a run appear together, as a new numbered folder inside ``--output``.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("formcast").setLevel(logging.INFO)
-    report = args.command(build_session(), args)
-    if any(rows is None for rows in report.values()):
-        return 1
-    for name, rows in report.items():
-        if args.output:
-            rows.write.parquet(f"{args.output}/{name}.parquet")
-        else:
+    spark = build_session()
+    report = args.command(spark, args)
+    if not report:
+        return NOTHING_TO_REPORT
+    if args.output:
+        with new_version(spark, args.output, args.command.__name__) as folder:
+            for name, rows in report.items():
+                rows.write.parquet(f"{folder}/{name}.parquet")
+        print(f"Results: {folder}")
+    else:
+        for name, rows in report.items():
             order = [column for column in _DISPLAY_ORDER if column in rows.columns]
             print(name)
-            rows.orderBy(order or rows.columns[0]).show(truncate=False)
-    return 0
+            rows.orderBy(order or rows.columns[:2]).show(truncate=False)
+    return SOME_MODELS_FAILED if _FAILED_MODELS in report else 0
+
+
+def _standings(projection: Projection, model_type: str) -> Report:
+    return {
+        "champions": projection.champions(model_type),
+        "driver_standings": projection.drivers(),
+        "team_standings": projection.teams(),
+        "podiums": projection.podiums(),
+    }
+
+
+def _failures(spark: SparkSession, choice: ModelChoice) -> Report:
+    causes = list(choice.failed.items())
+    layout = "model_type string, cause string"
+    return {_FAILED_MODELS: small_table(spark, layout, causes)} if causes else {}
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace, load_csv: Callable) -> Tables:
     if args.format == "parquet":
         return ParquetTables(spark, args.data)
-    return load_csv(spark, args.data, dict(args.file))
+    return load_csv(spark, args.data, dict(args.file), args.line_breaks)
 
 
 def _season(spark: SparkSession, args: argparse.Namespace) -> Season:
     return Season(spark, _tables(spark, args, load_season), args.today)
 
 
+def _driver_slot(text: str) -> tuple[int, int]:
+    driver_id, slot = text.split("=")
+    return int(driver_id), int(slot)
+
+
 def _year_range(text: str) -> tuple[int, int]:
     first, _, last = text.partition("-")
     return int(first), int(last or first)
@@ -127,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
         for command in commands:
             parsers[command].add_argument(flag, **settings)
 
+    def switch_off(commands, flag: str, name: str, purpose: str) -> None:
+        option(commands, flag, dest=name, action="store_false", help=purpose)
+
     option(parsers, "--data", required=True, help="folder with one <table>.<format> per table")
     option(parsers, "--format", choices=["csv", "parquet"], default="csv")
     option(parsers, "--output", help="folder for the results as Parquet (default: print a preview)")
@@ -139,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=FILE",
         help="read a table from a CSV file of another name",
     )
+    switch_off(parsers, "--no-line-breaks", "line_breaks", "split large CSV files over many tasks")
     option([train, forecast, predict, consensus], "--models", required=True, help="model folder")
     option(
         [forecast, predict, consensus, status],
@@ -163,9 +221,23 @@ def _parser() -> argparse.ArgumentParser:
         help='MLlib settings by model type, such as {"random_forest": {"numTrees": 50}}',
     )
     option([train], "--types", nargs="+", choices=MODEL_TYPES, default=MODEL_TYPES)
-    option([train], "--resume", action="store_true", help="keep the models already saved")
+    option([train], "--resume", action="store_true", help="keep models saved with these settings")
+    switch_off([train], "--no-oversampling", "oversample", "add no synthetic winners")
+    switch_off([train], "--no-tuning", "tune", "keep the threshold at 0.5")
     for name, years in BENCHMARK._asdict().items():
         option([train], f"--{name}-years", type=_year_range, default=years, metavar="FIRST-LAST")
     option([predict], "--type", choices=MODEL_TYPES, default=RANDOM_FOREST)
-    option([predict], "--all-races", action="store_true", help="score the whole calendar")
+    option([forecast], "--type", choices=MODEL_TYPES, help="use this saved model; needs no archive")
+    option(
+        [predict],
+        "--slot",
+        action="append",
+        default=[],
+        type=_driver_slot,
+        metavar="DRIVER_ID=SLOT",
+        help="start a driver from this slot",
+    )
+    races = parsers[predict].add_mutually_exclusive_group()
+    races.add_argument("--race", metavar="TITLE", help="score the race of this title")
+    races.add_argument("--all-races", action="store_true", help="score the whole calendar")
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.dates import date_in_year
-from formcast.functions.text import SPACE, SPACE_RUN, normalize_key, strip
+from formcast.functions.text import SPACE, SPACE_RUN, normalize_key, strip, title_key
 from formcast.operators.joins import lookup
 from formcast.operators.ranking import best_row, group_size_bound, number_rows
 from formcast.season.context import LEAGUE, Season
@@ -81,3 +81,8 @@ def remaining_in_order(season: Season, key: NameKey = normalize_key) -> DataFram
 def next_races(season: Season) -> DataFrame:
     """The first remaining race of each league that has one."""
     return best_row(remaining_races(season), LEAGUE, ["calendar_id"])
+
+
+def races_named(season: Season, name: str) -> DataFrame:
+    """The calendar lines of this title in every league, whatever their town, case or hyphens."""
+    return parse_calendar(season).filter(title_key(F.col("race_name")) == title_key(F.lit(name)))

@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 
-from formcast.cli import main
+from formcast.cli import NOTHING_TO_REPORT, SOME_MODELS_FAILED, main
+from formcast.learning.splits import BENCHMARK, DEFAULT
+from formcast.learning.training_sets import TrainingSets
 from formcast.plans.model_choice import compare_models
 from formcast.plans.season_forecast import files_to_forecast
 from formcast.season.standings import driver_standings
@@ -19,11 +21,16 @@ SMALL = {
 }
 
 
+def published(spark, folder, name):
+    """A table of the latest run that wrote to ``out`` in this folder."""
+    return spark.read.parquet(f"{latest_version(spark, f'{folder}/out').path}/{name}.parquet")
+
+
 def test_a_failed_model_is_skipped_and_made_up_for_on_resuming(spark, sets, tmp_path, caplog):
     folder = str(tmp_path)
     broken = {**SMALL, "gradient_boosting": {"maxDepth": -1}}
     first = compare_models(sets, folder, hyperparameters=broken)
-    assert first.failed == ["gradient_boosting"]
+    assert list(first.failed) == ["gradient_boosting"]
     assert "gradient_boosting model failed" in caplog.text
     assert column(first.metrics, "model_type") == ["random_forest", "weighted_boosting"]
 
@@ -39,6 +46,19 @@ def test_a_failed_model_is_skipped_and_made_up_for_on_resuming(spark, sets, tmp_
     assert second.best_bundle == f"{folder}/{second.best_type}"
 
 
+def test_resuming_reuses_no_model_with_other_features_years_or_settings(feature_table, tmp_path):
+    def resumed(features=("grid",), years=BENCHMARK, trees=2):
+        sets = TrainingSets(feature_table, years, features)
+        forest = {"random_forest": {"numTrees": trees}}
+        compare_models(sets, str(tmp_path), list(forest), True, forest, oversample=False)
+        return len(list(tmp_path.glob("random_forest/*")))
+
+    assert resumed(["grid", "grid_to_position_gap"]) == 1
+    assert resumed() == 2
+    assert resumed(years=DEFAULT) == 3
+    assert resumed(years=DEFAULT, trees=3) == 4
+
+
 @pytest.fixture(scope="module")
 def run(spark, odd_csv_dir, tmp_path_factory):
     """The folder of a forecast made from the command line."""
@@ -56,7 +76,7 @@ def run(spark, odd_csv_dir, tmp_path_factory):
 
 def test_champions_head_the_forecast_standings(spark, odd_season, run):
     champions, drivers, teams, podiums = (
-        spark.read.parquet(f"{run}/out/{name}.parquet")
+        published(spark, run, name)
         for name in ("champions", "driver_standings", "team_standings", "podiums")
     )
     line = ["league_id", "roster_id", "driver_name", "total_points"]
@@ -68,15 +88,16 @@ def test_champions_head_the_forecast_standings(spark, odd_season, run):
 
 
 def test_a_second_run_reuses_the_models_and_agrees(spark, odd_csv_dir, run):
-    again = files_to_forecast(spark, odd_csv_dir, f"{run}/models", date(2025, 10, 1))
-    assert tuples(again.champions()) == tuples(spark.read.parquet(f"{run}/out/champions.parquet"))
+    today = date(2025, 10, 1)
+    again = files_to_forecast(spark, odd_csv_dir, f"{run}/models", today, hyperparameters=SMALL)
+    assert tuples(again.champions()) == tuples(published(spark, run, "champions"))
     assert len(list(run.glob("models/*/*"))) == 3
 
 
 def test_training_and_predicting_from_the_command_line(odd_dir, odd_csv_dir, tmp_path, capsys):
     folders = ["--data", odd_csv_dir, "--models", str(tmp_path)]
     today = ["--today", "2025-10-01"]
-    assert main(["predict", *folders, *today]) == 1
+    assert main(["predict", *folders, *today]) == NOTHING_TO_REPORT
 
     only_forest = ["--types", "random_forest", "--hyperparameters", json.dumps(SMALL)]
     options = [*folders, *only_forest, "--pre-race-features", "--test-years", "2024"]
@@ -89,6 +110,20 @@ def test_training_and_predicting_from_the_command_line(odd_dir, odd_csv_dir, tmp
     assert "win_probability" in capsys.readouterr().out
 
 
+def test_plain_training_reports_every_split_and_every_failure(spark, odd_dir, sets, tmp_path):
+    broken = json.dumps({**SMALL, "gradient_boosting": {"maxDepth": -1}})
+    folders = ["--data", odd_dir, "--models", f"{tmp_path}/models", "--output", f"{tmp_path}/out"]
+    models = ["--types", "random_forest", "gradient_boosting", "--hyperparameters", broken]
+    plain = ["--format", "parquet", "--no-oversampling", "--no-tuning"]
+    assert main(["train", *folders, *models, *plain]) == SOME_MODELS_FAILED
+    splits = published(spark, tmp_path, "split_metrics")
+    assert tuples(splits, "split_name", "row_count", "threshold") == sorted(
+        (name, sizes.rows, 0.5) for name, sizes in sets.sizes.items()
+    )
+    ((model_type, cause),) = tuples(published(spark, tmp_path, "failed_models"))
+    assert model_type == "gradient_boosting" and "maxDepth" in cause
+
+
 def test_one_league_kept_in_plain_files(spark, tmp_path, capsys):
     (tmp_path / "entries.csv").write_text("driverId,driver_name,team_name\n9,Ada,Red\n4,Bo,Red\n")
     (tmp_path / "season_results.csv").write_text(
@@ -98,14 +133,32 @@ def test_one_league_kept_in_plain_files(spark, tmp_path, capsys):
     assert "|2|1|Bo|Red|26|1|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_one_league_is_predicted_without_any_league_column(spark, model_dir, tmp_path):
+@pytest.fixture
+def one_league(model_dir, tmp_path):
+    """Options for a made-up season without an archive or any league column."""
     (tmp_path / "roster.csv").write_text("driverId,driver_name\n9,Ada\n4,Bo\n")
-    (tmp_path / "race_calendar.csv").write_text("entry_text\nHill Cup (9 Mar)\nSea Cup (2 Nov)\n")
-    (tmp_path / "grid_overrides.csv").write_text("calendar_id,driver_id,grid_slot\n2,9,10\n")
+    calendar = "entry_text\nHill Cup - Upton (9 Mar)\nSea Cup (2 Nov)\n"
+    (tmp_path / "race_calendar.csv").write_text(calendar)
+    overrides = "calendar_id,driver_id,grid_slot\n2,9,10\n1,4,20\n1,9,12\n"
+    (tmp_path / "grid_overrides.csv").write_text(overrides)
     folders = ["--data", str(tmp_path), "--models", model_dir, "--output", f"{tmp_path}/out"]
-    assert main(["predict", *folders, "--today", "2025-10-01"]) == 0
-    predictions = spark.read.parquet(f"{tmp_path}/out/predictions.parquet")
-    assert tuples(predictions, "race_rank", "calendar_id", "driver_name", "grid") == [
-        (1, 2, "Bo", 2),
-        (2, 2, "Ada", 10),
-    ]
+    return [*folders, "--today", "2025-10-01"]
+
+
+def test_the_next_and_a_named_race_are_predicted_into_one_output(spark, one_league, tmp_path):
+    def predicted(*options):
+        assert main(["predict", *one_league, *options]) == 0
+        rows = published(spark, tmp_path, "predictions")
+        return tuples(rows, "race_rank", "calendar_id", "driver_name", "grid")
+
+    assert predicted() == [(1, 2, "Bo", 2), (2, 2, "Ada", 10)]
+    assert predicted("--race", "hill cup", "--slot", "4=1") == [(1, 1, "Bo", 1), (2, 1, "Ada", 12)]
+    assert main(["predict", *one_league, "--race", "Moon Cup"]) == NOTHING_TO_REPORT
+    assert len(list(tmp_path.glob("out/*"))) == 2
+
+
+def test_a_chosen_saved_model_forecasts_without_the_archive(spark, one_league, tmp_path):
+    assert main(["forecast", *one_league, "--type", "gradient_boosting"]) == NOTHING_TO_REPORT
+    assert main(["forecast", *one_league, "--type", "random_forest"]) == 0
+    champions = published(spark, tmp_path, "champions")
+    assert tuples(champions) == [(1, 1, 0, "random_forest", 2, "Bo", 25)]
