@@ -197,12 +197,16 @@ def _with_codes(
     rows: DataFrame, codes: DataFrame, categorical: Sequence[str], by: list[str]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Join the rows to their codes; returns them and an expression for each feature's code."""
+    # Inside a struct, a category that is the same in all rows still gives an equi-join.
+    rows = rows.withColumn("_categories", F.struct(*(_category(x).alias(x) for x in categorical)))
     values = {}
     for name in categorical:
-        category, code = f"_category_{name}", f"_code_{name}"
         own_codes = codes.filter(F.col("feature_name") == name).select(
-            *by, F.col("category").alias(category), F.col("code").alias(code)
+            F.struct(*by, "category", "code").alias(f"_coded_{name}")
         )
-        rows = rows.withColumn(category, _category(name)).join(own_codes, [*by, category], "left")
-        values[name] = F.coalesce(F.col(code), F.lit(UNSEEN)).cast("double")
+        coded = F.col(f"_coded_{name}")
+        same_group = [F.col(key) == coded[key] for key in by]
+        matches = [*same_group, F.col("_categories")[name] == coded["category"]]
+        rows = rows.join(own_codes, matches, "left")
+        values[name] = F.coalesce(coded["code"], F.lit(UNSEEN)).cast("double")
     return rows, values

@@ -15,6 +15,7 @@ from formcast.sources.scratch import materialize
 
 # About how many rows of one key and side meet the other sides in a single task.
 BLOCK_ROWS = 64
+_MOST_KEYS_TO_BROADCAST = 100_000
 
 
 def lookup(
@@ -59,8 +60,10 @@ class KeyCensus(NamedTuple):
         )
         is_crowded = F.greatest(*axes) > BLOCK_ROWS
         product = math.prod(map(F.col, axes), start=1.0)
-        matches, any_crowded = sizes.agg(F.sum(product), F.bool_or(is_crowded)).first()
-        crowded = materialize(sizes.filter(is_crowded), lasting=True) if any_crowded else None
+        matches, crowded_keys = sizes.agg(F.sum(product), F.count_if(is_crowded)).first()
+        crowded = materialize(sizes.filter(is_crowded), lasting=True) if crowded_keys else None
+        if 0 < crowded_keys <= _MOST_KEYS_TO_BROADCAST:
+            crowded = F.broadcast(crowded)
         return cls(list(keys), matches or 0, crowded)
 
 

@@ -113,9 +113,9 @@ def with_races_left(lines: DataFrame, season: Season) -> DataFrame:
 def title_contenders(season: Season) -> DataFrame:
     """Whether each line would at least tie the leader by taking every point that is left."""
     leader = {"leader_points": F.max("points")}
-    lines = with_group_totals(recorded_points(season), LEAGUE, leader, season.field_bound)
+    lines = with_races_left(recorded_points(season), season)
     best_total = F.col("points") + F.col("races_left").cast("bigint") * season.scale.most_per_race
-    return with_races_left(lines, season).select(
+    return with_group_totals(lines, LEAGUE, leader, season.field_bound).select(
         "roster_id",
         *NAME,
         "points",

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.columns import quoted, resolve_columns, with_defaults
 from formcast.operators.ranking import number_rows
 from formcast.sources.schemas import LINE_NUMBER, SCHEMAS
 
-# A column by which the rows of a source sort into the order of its files.
-FILE_POSITION = "_file_position"
 # The league of files that cover just one and so do not name it.
 ONLY_LEAGUE = 1
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """A source's rows, given with their ``FILE_POSITION``, as table ``name``.
+def conform(rows: DataFrame, name: str, file_order: Column) -> DataFrame:
+    """The rows of a file source as table ``name``. ``file_order`` sorts them as they were written.
 
     Columns are matched by name, also in camel case or a known other spelling, and a value that
     does not fit its declared type becomes null. Other columns stay as they are, and an optional
@@ -36,16 +34,17 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     if "league_id" in schema.types:
         rows = with_defaults(rows, {"league_id": F.lit(ONLY_LEAGUE).cast("bigint")})
     if schema.row_id and schema.row_id not in found:
-        rows = _number_lines(rows, schema.row_id)
+        rows = _number_lines(rows, file_order, schema.row_id)
     if schema.date_text and schema.date_text not in found:
-        rows = _number_lines(rows, LINE_NUMBER)
+        rows = _number_lines(rows, file_order, LINE_NUMBER)
     declared = [column for column in schema.types if column in rows.columns]
-    others = [column for column in rows.columns if column not in (*declared, FILE_POSITION)]
+    others = [column for column in rows.columns if column not in declared]
     return rows.selectExpr(*map(quoted, [*declared, *others]))
 
 
-def _number_lines(rows: DataFrame, name: str) -> DataFrame:
-    return number_rows(rows, [], [FILE_POSITION], name, kind="bigint")
+def _number_lines(rows: DataFrame, file_order: Column, name: str) -> DataFrame:
+    placed = rows.withColumn("_file_order", file_order)
+    return number_rows(placed, [], ["_file_order"], name, kind="bigint").drop("_file_order")
 
 
 def _camel_case(name: str) -> str:

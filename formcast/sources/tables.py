@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formcast.sources.conform import FILE_POSITION, conform
+from formcast.sources.conform import conform
 from formcast.sources.folders import exists
 from formcast.sources.schemas import SCHEMAS
 
@@ -36,9 +36,8 @@ class ParquetTables(Tables):
             path = self._paths[name]
             if not exists(self._spark, path):
                 raise KeyError(f"Table {name} is missing: there is no {path}")
-            position = F.struct("_metadata.file_path", "_metadata.row_index")
-            rows = self._spark.read.parquet(path).withColumn(FILE_POSITION, position)
-            self._opened[name] = conform(rows, name)
+            file_order = F.struct("_metadata.file_path", "_metadata.row_index")
+            self._opened[name] = conform(self._spark.read.parquet(path), name, file_order)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
