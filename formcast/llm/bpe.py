@@ -113,7 +113,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and the bytes, ``decoded``, of every row's ``ids``. A null list counts as empty."""
+    """``doc_id`` and the bytes, ``decoded``, of every row's ``ids``. Null counts as empty."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Batches) -> Batches:

@@ -55,7 +55,8 @@ def test_trees_of_every_width_merge_like_a_scan(seed):
 
 def test_the_leftmost_of_equal_pairs_merges_first():
     rules = MergeRules(SINGLE_BYTES | {b"aa": 256})
-    assert rules.merge(pa.array([b"aaa", b"a" * 201])).to_pylist() == [[256, 97], [256] * 100 + [97]]
+    merged = rules.merge(pa.array([b"aaa", b"a" * 201]))
+    assert merged.to_pylist() == [[256, 97], [256] * 100 + [97]]
 
 
 def test_a_whole_token_needs_no_path_of_merges():

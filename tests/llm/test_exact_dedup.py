@@ -41,11 +41,12 @@ def test_groups_are_exact_even_if_chunk_hashes_collide(spark, hash_bits):
 
 def test_chunks_make_up_the_text_and_survive_an_insertion(spark):
     rows = [*odd_documents(), (0, LONG), (1, "a new first line\n" + LONG), (2, "same\n" * 50_000)]
-    cut = documents(spark, rows).dropna(subset=["text"]).select("doc_id", "text", chunks(F.col("text")))
-    pieces = {}
-    for doc_id, text, pieces[doc_id] in cut.collect():
-        assert "".join(pieces[doc_id]) == text
-        assert all(0 < len(piece) <= 64 * 1025 for piece in pieces[doc_id])
+    texts = documents(spark, rows).filter(F.col("text").isNotNull())
+    cut = texts.select("doc_id", "text", chunks(F.col("text")).alias("pieces")).collect()
+    for row in cut:
+        assert "".join(row.pieces) == row.text
+        assert all(0 < len(piece) <= 64 * 1025 for piece in row.pieces)
+    pieces = {row.doc_id: row.pieces for row in cut}
     assert len(pieces[0]) > 20
     assert len(set(pieces[1]) - set(pieces[0])) == 1
 

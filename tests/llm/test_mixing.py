@@ -25,7 +25,9 @@ def assert_balanced(plan):
         assert abs(sum(row.copies for row in rows) - rate * len(rows)) <= 2
 
 
-@pytest.mark.parametrize("sizes", [np.arange(500) ** 2, np.full(100, 7), np.array([0, 0, 5, 5, 900])])
+@pytest.mark.parametrize(
+    "sizes", [np.arange(500) ** 2, np.full(100, 7), np.array([0, 0, 5, 5, 900])]
+)
 def test_the_flight_keeps_both_totals_and_leaves_two_units(sizes):
     random = np.random.default_rng(0)
     chances = random.random(len(sizes))
@@ -92,7 +94,9 @@ def test_the_report_weighs_sources_one_two_three(spark):
     sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in sample_documents()}
     sources = sorted({(row.source, row.source_size, row.target) for row in report})
     below_limit = [
-        target / (place % 3 + 1) for place, (_, size, target) in enumerate(sources) if target < 3 * size
+        target / (place % 3 + 1)
+        for place, (_, size, target) in enumerate(sources)
+        if target < 3 * size
     ]
     assert {row.doc_id: row.size for row in report} == sizes
     assert sum(target for _, _, target in sources) == pytest.approx(sum(sizes.values()))

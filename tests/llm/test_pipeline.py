@@ -12,9 +12,14 @@ from tests.support import arrow_table, data_dir
 def test_every_stage_takes_effect_on_odd_rows(spark):
     clean = [(n, prose(n + 10, 200), "xx", "abc"[n % 3]) for n in range(30)]
     essay = prose(99, 3000)
-    planted = [(40, clean[0][1], None, "a"), (41, essay, "xx", "b"), (42, essay.upper(), "xx", None)]
+    planted = [
+        (40, clean[0][1], None, "a"),
+        (41, essay, "xx", "b"),
+        (42, essay.upper(), "xx", None),
+        (43, "1 2 3 ...", "xx", "a"),
+    ]
     odd = [(*row, "xx", None) for row in odd_documents()]
-    docs = documents(spark, [*clean, *planted, (43, "1 2 3 ...", "xx", "a"), *odd], LABELLED)
+    docs = documents(spark, [*clean, *planted, *odd], LABELLED)
     columns, ids = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns

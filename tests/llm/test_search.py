@@ -55,7 +55,8 @@ def test_pruning_skips_postings_but_never_a_hit_or_a_tie(k):
     impacts = random.integers(1, 4, (40, 5000)) * (random.random((40, 5000)) < density) / 3
     doc_ids = random.permutation(5000)
     lists, places = np.nonzero(impacts)
-    postings = PostingLists(doc_ids, offsets_for(np.bincount(lists)), places, impacts[lists, places])
+    offsets = offsets_for(np.bincount(lists))
+    postings = PostingLists(doc_ids, offsets, places, impacts[lists, places])
     everything = 0
     for size in (0, 1, 2, *[6] * 30, 40):
         terms = np.sort(random.choice(40, size, replace=False))

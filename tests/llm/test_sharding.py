@@ -46,7 +46,7 @@ def test_neither_shard_nor_slot_remembers_the_input_order(spark):
 
 def test_the_seed_decides_the_shuffle(spark):
     rows = spark.range(500, numPartitions=3)
-    first, again, other = (sorted(shuffle_into_shards(rows, 3, seed).collect()) for seed in (1, 1, 2))
+    first, again, other = (set(shuffle_into_shards(rows, 3, seed).collect()) for seed in (1, 1, 2))
     assert first == again != other
 
 

@@ -43,7 +43,8 @@ def clustered(seed, centres, count, most_flips):
     draw = random.Random(seed)
     starts = [draw.getrandbits(64) for _ in range(centres)]
     flips = (draw.sample(range(64), draw.randint(0, most_flips)) for _ in range(count))
-    return np.array([draw.choice(starts) ^ sum(1 << bit for bit in bits) for bits in flips], np.uint64)
+    values = [draw.choice(starts) ^ sum(1 << bit for bit in bits) for bits in flips]
+    return np.array(values, np.uint64)
 
 
 def test_fingerprints_are_majorities_of_shingle_hashes(spark):
@@ -78,7 +79,8 @@ def test_a_long_chain_and_a_hub_become_stars(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(200, 300))]
     table = frame(spark, "node long, root long", [(max(link), min(link)) for link in links])
-    expected = [(node, 0 if node < 100 else 200) for node in (*range(1, 100), *range(201, 300), 500)]
+    expected = [(node, 0) for node in range(1, 100)]
+    expected += [(node, 200) for node in (*range(201, 300), 500)]
     assert sorted(connected_components(table).collect()) == expected
 
 
