@@ -1,3 +1,3 @@
 """Race-winner models and championship forecasts for many leagues at once, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
