@@ -70,7 +70,7 @@ def test_the_model_ignores_partitioning_and_ties_go_to_the_first_language(spark,
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    docs = documents(spark, [*odd_documents(), (1, "12 + 3 = 🙂 ́"), (2, "a")])
+    docs = documents(spark, [*odd_documents(), (1, "12 + 3 = 🙂 \u0301"), (2, "a")])
     guessed = identify_languages(docs.withColumn("score", F.lit("old")), model)
     rows = guessed.collect()
     assert guessed.columns == [*docs.columns, "lang_pred", "score"] and len(rows) == docs.count()

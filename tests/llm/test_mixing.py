@@ -5,7 +5,7 @@ import pytest
 
 from formcast.llm import cube, mixing, queries
 from tests.llm.corpora import documents, odd_documents, sample_documents, words_of
-from tests.support import data_dir, frame, settings
+from tests.support import data_dir, frame, settings, slices_of
 
 SOURCED = "doc_id long, text string, source string"
 WEIGHT = "source string, weight double"
@@ -66,7 +66,7 @@ def test_a_large_source_lands_once_whatever_the_partitioning(spark):
         return mixing.plan_mix(measured, targets, block_documents=16).collect()
 
     first = plan(documents(spark, rows, SOURCED))
-    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}), slices_of(spark, 100):
         second = plan(frame(spark, SOURCED, rows[::-1]).repartition(5))
     assert_balanced(first)
     assert Counter(row[:6] for row in first) == Counter(row[:6] for row in second)
