@@ -7,6 +7,7 @@ they are called. Null ids, languages and sources are allowed, and an empty table
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from formcast.llm.language_id import keep_known_languages, learn_languages
 from formcast.llm.mixing import apply_mix
 from formcast.llm.queries import cyclic_mix_plan, multilingual_vocabulary, read_documents
 from formcast.llm.simhash import drop_near_duplicates
+from formcast.session import build_session
 from formcast.sources.scratch import materialize_only, release
 
 
@@ -72,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             release(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
