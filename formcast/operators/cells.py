@@ -24,7 +24,9 @@ from formcast.sources.scratch import materialize
 # A cell is halved along at most this many axes at once, so one hex digit names each part.
 MOST_AXES = 4
 # Few enough for their distances to one cell to stay in the processor's cache.
-_SEEKERS_AT_ONCE = 32
+_SEEKERS_AT_ONCE = 128
+# Far above the relative error of a dot product in any usual number of dimensions.
+_ROUNDING = 1e-11
 # Along axis {i}: from a point to the farthest side of a cell's bounding box.
 _TO_FAR_SIDE = "greatest(vector[{i}] - low[{i}], high[{i}] - vector[{i}])"
 
@@ -118,25 +120,45 @@ def search_cells(
 def _search_block(
     k: int, distances: Accumulator | None, seekers: pa.Table, hosts: pa.Table
 ) -> pa.Table:
-    def coordinates(rows: pa.Table, name: str) -> np.ndarray:
-        return rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
-
     if distances:
         distances.add(len(seekers) * len(hosts))
-    hosts = hosts.sort_by("host_id")
-    host_ids, host_axes = hosts["host_id"].to_numpy(), coordinates(hosts, "host_vector").copy()
+    host_ids, host_vectors = hosts["host_id"].to_numpy(), _coordinates(hosts, "host_vector")
+    screen = _Screen(host_vectors)
     found = []
     for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
         chunk = seekers.slice(start, _SEEKERS_AT_ONCE)
         ids, radius = chunk["id"].to_numpy(), chunk["radius"].to_numpy()
-        squared = np.where(ids[:, None] == host_ids, np.inf, 0.0)
-        for own, theirs in zip(coordinates(chunk, "vector"), host_axes):
-            squared += np.square(own[:, None] - theirs)
-        for _ in range(k):
-            nearest = np.arange(len(ids)), squared.argmin(axis=1)
-            distance = squared[nearest]
-            keep = np.isfinite(distance) & (distance <= radius)
-            found.append((ids[keep], host_ids[nearest[1][keep]], distance[keep]))
-            squared[nearest] = np.inf
+        vectors = _coordinates(chunk, "vector")
+        seeker, host = screen.candidates(vectors, radius, k + 1)
+        squared = sum(np.square(vectors[seeker] - host_vectors[host]).T)
+        valid = np.flatnonzero((squared <= radius[seeker]) & (ids[seeker] != host_ids[host]))
+        best = valid[np.lexsort((host_ids[host[valid]], squared[valid], seeker[valid]))]
+        best = best[np.arange(len(best)) - np.searchsorted(seeker[best], seeker[best]) < k]
+        found.append((ids[seeker[best]], host_ids[host[best]], squared[best]))
     columns = [np.concatenate(parts) for parts in zip(*found)]
     return pa.table(columns, ["id", "neighbour_id", "squared"])
+
+
+def _coordinates(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+class _Screen:
+    """Rules out most hosts by a matrix product, which is fast but too coarse to settle ties."""
+
+    def __init__(self, hosts: np.ndarray):
+        self._centre = hosts.mean(axis=0)
+        self._doubled = -2 * (hosts - self._centre).T
+        self._norms = np.square(hosts - self._centre).sum(axis=1)
+
+    def candidates(self, vectors: np.ndarray, radius: np.ndarray, count: int) -> tuple:
+        """Seekers and hosts that may be within the radius and among the ``count`` nearest."""
+        centred = vectors - self._centre
+        norms = np.square(centred).sum(axis=1)
+        margin = _ROUNDING * (norms + self._norms.max())
+        # Each row lacks its seeker's own norm, which does not change the order within it.
+        rough, limit = centred @ self._doubled + self._norms, radius - norms + margin
+        many = np.count_nonzero(rough <= limit[:, None], axis=1) > count
+        if many.any():
+            limit[many] = np.partition(rough[many], count - 1)[:, count - 1] + margin[many]
+        return np.nonzero(rough <= limit[:, None])
