@@ -16,18 +16,22 @@ interpreter call per posting. Nothing that could tie with the threshold is prune
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
 from formcast.llm.batches import owners, ranges, run_offsets
 
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 512
 # The pivot is set where the maxima reach this share of the threshold. Any share up to 1 is exact;
 # stopping short walks a few more lists and leaves far fewer candidates to seek.
 PIVOT_SHARE = 0.7
 # Bounds and scores are summed in different orders, so the threshold is eased by this factor.
 _ROUNDING_MARGIN = 1 - 1e-9
+# The longest lists are also laid out by document, in a table of this size. Seeking in them then
+# takes one step, so only they are left unwalked.
+_ADDRESSED_IMPACTS = 1 << 22
 
 
 class Hits(NamedTuple):
@@ -59,12 +63,18 @@ class PostingLists:
         self._doc_ids, self._places, self._impacts = doc_ids, places, impacts
         self._blocks = -(-len(doc_ids) // BLOCK_DOCUMENTS)
         self._span = self._blocks * BLOCK_DOCUMENTS
-        self._keys = owners(offsets) * self._span + places
         # A cell is one block of one list.
-        self._cell_offsets = run_offsets(self._keys // BLOCK_DOCUMENTS)
-        self._cell_block = places[self._cell_offsets[:-1]] // BLOCK_DOCUMENTS
+        self._cell_offsets = run_offsets(owners(offsets), places // BLOCK_DOCUMENTS)
+        self._cell_block = places[self._cell_offsets[:-1]].astype(int) // BLOCK_DOCUMENTS
         self._cell_max = np.maximum.reduceat(impacts, self._cell_offsets[:-1])
         self._first_cell = np.searchsorted(self._cell_offsets, offsets)
+
+        longest = np.argsort(-np.diff(offsets))[: _ADDRESSED_IMPACTS // self._span]
+        self._by_place = np.zeros((len(longest), self._span))
+        self._row_of = np.full(len(offsets) - 1, -1)
+        for row, term in enumerate(longest):
+            postings = slice(offsets[term], offsets[term + 1])
+            self._row_of[term], self._by_place[row, places[postings]] = row, impacts[postings]
         self.touched = 0
 
     def search(self, terms: np.ndarray, weights: np.ndarray, best: Hits, k: int) -> Hits:
@@ -79,19 +89,21 @@ class PostingLists:
         maxima.put(term * self._blocks + block, weights.take(term) * self._cell_max.take(cells))
         # What each term and all more frequent ones can add at most, in each block.
         bounds = maxima[::-1].cumsum(axis=0)[::-1]
+        rows = self._row_of[terms]
+        short_lists = np.flatnonzero(rows < 0).max(initial=-1) + 1
 
         for wave in self._waves(bounds[0], best.threshold(k)):
             threshold = best.threshold(k)
             live = wave & (bounds[0] >= threshold) & (bounds[0] > 0)
             if not live.any():
                 continue
-            pivots = (bounds > PIVOT_SHARE * threshold).sum(axis=0) * live
+            pivots = np.maximum((bounds > PIVOT_SHARE * threshold).sum(axis=0), short_lists) * live
             walked = np.flatnonzero(term < pivots.take(block))
             partial = self._walk(cells.take(walked), weights.take(term.take(walked)))
             needed = (threshold - bounds[pivots, np.arange(self._blocks)]).clip(min=0)
             places = np.flatnonzero(partial.reshape(self._blocks, -1) > needed[:, None])
-            skipped = pivots[places // BLOCK_DOCUMENTS]
-            scores = self._complete(places, partial[places], skipped, terms, weights)
+            own_pivots = pivots[places // BLOCK_DOCUMENTS]
+            scores = self._complete(places, partial[places], own_pivots, rows, weights)
             good = scores >= threshold
             best = best.merged(self._doc_ids[places[good]], scores[good], k)
         return best
@@ -115,16 +127,13 @@ class PostingLists:
         self,
         places: np.ndarray,
         partial: np.ndarray,
-        first_skipped: np.ndarray,
-        terms: np.ndarray,
+        walked: np.ndarray,
+        rows: np.ndarray,
         weights: np.ndarray,
     ) -> np.ndarray:
         """Seek each candidate in the lists that were not walked for it, and add what they hold."""
-        sizes = len(terms) - first_skipped
-        term, candidate = ranges(first_skipped, sizes), np.repeat(np.arange(len(places)), sizes)
-        wanted = terms.take(term) * self._span + places.take(candidate)
-        self.touched += len(wanted)
-        at = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
-        gains = self._impacts.take(at) * weights.take(term) * (self._keys.take(at) == wanted)
-        np.add.at(partial, candidate, gains)
-        return partial
+        skipped = np.arange(walked.min(initial=len(rows)), len(rows))[:, None]
+        gains = self._by_place.take(rows[skipped] * self._span + places)
+        gains *= np.where(skipped >= walked, weights[skipped], 0)
+        self.touched += gains.size
+        return reduce(np.add, gains, partial)
