@@ -30,7 +30,7 @@ class Version(NamedTuple):
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -68,6 +68,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def parquet_footer(spark: SparkSession, path: str) -> bytes | None:
+    """The footer of a Parquet file, or of one in a folder, without a Spark job."""
+    file_system, location = locate(spark, path)
+    files = file_system.listFiles(location, False)
+    while files.hasNext():
+        file = files.next()
+        if file.getPath().getName().endswith(".parquet"):
+            with closing(file_system.open(file.getPath())) as stream:
+                # A file ends with the length of its metadata and four magic bytes.
+                stream.seek(end := file.getLen() - 8)
+                stream.seek(end - int.from_bytes(stream.readNBytes(4), "little"))
+                return bytes(stream.readAllBytes())
+    return None
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """A folder that this run creates inside ``parent``, and that Hadoop removes when it ends."""
     if parent not in _temporary_folders:

@@ -6,19 +6,31 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formcast.sources.conform import conform
-from formcast.sources.folders import exists
+from formcast.sources.folders import exists, parquet_footer
 from formcast.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+# The declared types, by the Arrow types of Parquet columns that Spark reads as such.
+_DECLARED_TYPES = {
+    pa.int32(): "int",
+    pa.int64(): "bigint",
+    pa.float64(): "double",
+    pa.string(): "string",
+    pa.large_string(): "string",
+    pa.date32(): "date",
+    pa.timestamp("us"): "timestamp_ntz",
+}
+
 
 class ParquetTables(Tables):
     """The tables stored as ``<folder>/<name>.parquet``, each opened when first asked for.
@@ -36,8 +48,7 @@ class ParquetTables(Tables):
             path = self._paths[name]
             if not exists(self._spark, path):
                 raise KeyError(f"Table {name} is missing: there is no {path}")
-            file_order = F.struct("_metadata.file_path", "_metadata.row_index")
-            self._opened[name] = conform(self._spark.read.parquet(path), name, file_order)
+            self._opened[name] = _open(self._spark, path, name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -82,3 +93,14 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def _open(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Files with just the declared columns need neither a job to infer them nor any matching."""
+    declared, footer = SCHEMAS[name], parquet_footer(spark, path)
+    stored = pq.read_schema(pa.BufferReader(footer)) if footer else []
+    found = [(field.name, _DECLARED_TYPES.get(field.type)) for field in stored]
+    if found == list(declared.types.items()):
+        return spark.read.schema(declared.ddl).parquet(path)
+    file_order = F.struct("_metadata.file_path", "_metadata.row_index")
+    return conform(spark.read.parquet(path), name, file_order)
