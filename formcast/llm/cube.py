@@ -9,12 +9,14 @@ every unit's probability are preserved. It ends when at most two units are undec
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 
 CONSTRAINTS = 2
 _SETTLED = 1e-9
+# Steps in which every unit moves. Each takes linear time and settles about one unit.
+_STEPS_AGAINST_ALL = 256
 # One in so many undecided units moves per step, so small problems are solved strictly in turn.
 _UNITS_PER_MOVE = 16
 
@@ -27,22 +29,25 @@ def undecided(chances: np.ndarray) -> np.ndarray:
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move all probabilities but at most two to 0 or 1, preserving both totals.
 
-    Any three units have a common null direction, and disjoint triples move at once. The largest
-    units go first, each pair with a small one as ballast, so that small ones are left to land.
+    The largest units are settled first, one by one, while all the others can still make up for
+    them. After that any three units have a common null direction, and disjoint triples move at
+    once: two large units with a small one as ballast, so that small ones are left to land.
     """
     chances = chances.astype(float)
     waiting = np.argsort(-sizes, kind="stable")
-    while len(waiting := waiting[undecided(chances[waiting])]) > CONSTRAINTS:
-        moves = max(1, len(waiting) // _UNITS_PER_MOVE)
-        triples = np.column_stack([waiting[: 2 * moves].reshape(-1, 2), waiting[-moves:]])
-        direction = np.cross(sizes[triples], np.ones(3))
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        here = chances[triples]
-        ahead, behind = _reach(here, direction), _reach(here, -direction)
-        step = np.where(random.random(moves) * (ahead + behind) < behind, ahead, -behind)
-        there = here + step[:, None] * direction
-        chances[triples] = np.where(abs(there - there.round()) < _SETTLED, there.round(), there)
-    return chances
+    for step in count():
+        waiting = waiting[undecided(chances[waiting])]
+        if len(waiting) <= CONSTRAINTS:
+            return chances
+        if step < _STEPS_AGAINST_ALL:
+            units = waiting[None]
+            directions = _against_all(chances[waiting], sizes[waiting])[None]
+        else:
+            moves = max(1, len(waiting) // _UNITS_PER_MOVE)
+            units = np.column_stack([waiting[: 2 * moves].reshape(-1, 2), waiting[-moves:]])
+            directions = np.cross(sizes[units], np.ones(3))
+            directions[~directions.any(axis=1)] = (1, -1, 0)
+        chances[units] = _move(chances[units], directions, random)
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -58,6 +63,30 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _against_all(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The null direction that raises the first unit and disturbs the others least.
+
+    Units near 0 or 1 move less. If the others are all of one size, two of them trade instead.
+    """
+    if np.ptp(sizes[1:]) == 0:
+        return np.pad([0.0, 1.0, -1.0], (0, len(sizes) - 3))
+    room = chances[1:] * (1 - chances[1:])
+    room /= room.sum()
+    # Sizes are centred in two steps, which stays accurate when one unit has nearly all the room.
+    centred = sizes - sizes[1:][room.argmax()]
+    centred = centred - room @ centred[1:]
+    slope = centred[0] / (room @ centred[1:] ** 2)
+    return np.append(1, -room * (1 + slope * centred[1:]))
+
+
+def _move(points: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Take each point to a face of the cube, forwards or backwards, with no drift on average."""
+    ahead, behind = _reach(points, directions), _reach(points, -directions)
+    steps = np.where(random.random(len(points)) * (ahead + behind) < behind, ahead, -behind)
+    moved = points + steps[:, None] * directions
+    return np.where(abs(moved - moved.round()) < _SETTLED, moved.round(), moved)
+
+
 def _reach(points: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """How far each point can go in its direction before it leaves the cube."""
     room = np.where(directions > 0, 1 - points, points)

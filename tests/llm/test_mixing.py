@@ -36,12 +36,21 @@ def test_the_flight_keeps_both_totals_and_leaves_two_units(sizes):
     assert (flown.sum(), flown @ sizes) == pytest.approx((chances.sum(), chances @ sizes))
 
 
-def test_the_flight_keeps_every_unit_s_probability():
+@pytest.mark.parametrize("steps_against_all", [0, 12])
+def test_the_flight_keeps_every_unit_s_probability(monkeypatch, steps_against_all):
+    monkeypatch.setattr(cube, "_STEPS_AGAINST_ALL", steps_against_all)
     random, sizes, chances = np.random.default_rng(1), np.arange(12) ** 2, np.linspace(0.1, 0.9, 12)
     flights = [cube.fly(chances, sizes, random) for _ in range(1500)]
     np.testing.assert_allclose(np.mean(flights, axis=0), chances, atol=0.05)
 
 
+def test_a_huge_unit_is_settled_while_the_others_can_make_up_for_it():
+    sizes, chances = np.append(20_000, np.arange(500) ** 2 // 200), np.full(501, 0.5)
+    for seed in range(10):
+        landed = cube.land(cube.fly(chances, sizes, np.random.default_rng(seed)), sizes)
+        assert landed @ sizes == pytest.approx(chances @ sizes, rel=0.005)
+
+
 def test_excess_is_shared_out_until_no_target_is_above_its_limit(spark):
     sizes = {"a": 10, "b": 95, "c": 395, None: 480, "unweighted": 20, "wordless": 0}
     rows = [(1, "w " * size, source) for source, size in sizes.items()]
