@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from formcast.llm import bpe, mixing
 from formcast.llm.corpus import KEY, whole_text, words
 from formcast.llm.exact_dedup import exact_duplicates
+from formcast.llm.json_tokenizer import JsonTokenizer
 from formcast.llm.language_id import identify_languages, learn_languages
 from formcast.llm.search import build_index, search
 from formcast.llm.sharding import shuffle_into_shards
 from formcast.llm.simhash import near_duplicates
 from formcast.llm.substring_dedup import remove_repeated_passages
-from formcast.llm.token_store import JsonTokenizer, read_token_store, write_token_store
+from formcast.llm.token_store import read_token_store, write_token_store
 from formcast.operators.ranking import number_rows
 from formcast.sources.scratch import scratch_path
 

@@ -23,12 +23,10 @@ are ordered by the hash of their text, and null ids come last. An empty table gi
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +35,6 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from formcast.llm.batches import (
     Batches,
@@ -50,7 +47,8 @@ from formcast.llm.batches import (
     offsets_in,
 )
 from formcast.llm.corpus import id_and_text
-from formcast.llm.word_cache import TEXT_BYTES_PER_BATCH, Encode, WordCache
+from formcast.llm.json_tokenizer import JsonTokenizer
+from formcast.llm.word_cache import TEXT_BYTES_PER_BATCH
 from formcast.operators.ordered import earlier_rows
 from formcast.sources.folders import latest_version, new_version
 from formcast.sources.tables import small_table
@@ -62,7 +60,6 @@ DICTIONARY_BYTES = 64 << 10
 BLOCK_TOKENS = 1 << 19
 
 _COMPRESSION_LEVEL = 3
-_TEXTS_PER_CALL = 4096
 _DICTIONARY_COLUMNS = "content binary, sha256 string, id_type string"
 _BLOCK_COLUMNS = (
     "part int, first_id long, last_id long, dictionary_sha256 string, doc_ids array<long>, "
@@ -70,58 +67,6 @@ _BLOCK_COLUMNS = (
 )
 
 
-class JsonTokenizer:
-    """A tokenizer of the ``tokenizers`` library that neither adds nor recognises special tokens."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-
-    @classmethod
-    def from_file(cls, path: str) -> JsonTokenizer:
-        """Read a ``tokenizer.json`` file. Executors need no access to it."""
-        return cls(Path(path).read_text(encoding="utf-8"))
-
-    def __reduce__(self):
-        """Send only the definition to workers; each builds its own tokenizer and cache, once."""
-        return type(self), (self._definition,)
-
-    @property
-    def largest_id(self) -> int:
-        """The highest id in the vocabulary."""
-        return max(self._library.get_vocab().values())
-
-    @cached_property
-    def encode(self) -> Encode:
-        """Turns texts into lists of ids; word by word where that cannot change them."""
-        settings = json.loads(self._definition)
-        splitter = settings["pre_tokenizer"] or {}
-        words_are_independent = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not settings["model"].get("dropout")
-            and all(token["special"] for token in settings["added_tokens"])
-        )
-        return WordCache(self._encode_each).encode if words_are_independent else self._encode_each
-
-    @cached_property
-    def _library(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).to_numpy(False).tolist()
-            encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
-
-
 @dataclass(frozen=True)
 class SharedDictionary:
     """The zstandard dictionary of a store, and the NumPy type in which its ids are serialized."""

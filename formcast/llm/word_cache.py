@@ -25,14 +25,20 @@ TEXT_BYTES_PER_BATCH = 8 << 20
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """The words of all texts, each with the white space before it, and each text's word offset."""
-    data, offsets = bytes_in(texts)
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 bytes, and their end: whether white space begins there."""
     space = is_ascii_space(data)
     places = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     after_wide_space = (data[places - 1] >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places[~after_wide_space]] = True
+    return is_cut
+
+
+def cut_before_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, each with the white space before it, and each text's word offset."""
+    data, offsets = bytes_in(texts)
+    is_cut = safe_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)

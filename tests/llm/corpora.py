@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +23,17 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  padded   with\tmixed \n\n white space \n",
-    "no break   and  wide　　 spaces\x85 \x1c here",
-    "Straße İstanbul ÉCOLE 東京 タワー 🙂🙃 é",
+    "no\u00a0break \u00a0 and\u2003 wide\u3000\u3000 spaces\x85 \x1c here",
+    "Straße İstanbul ÉCOLE 東京 タワー 🙂🙃 e\u0301",
     "nul\x00byte it's we'll 'd 1234567 3.14 !!! <|endoftext|>",
     "x" * 70_000,
     "ab " * 30_000,
 ]
 
+TRICKY_BATCHES = st.lists(
+    st.text(" \n\t\r\xa0\x85\u2003\u3000\u1680\x1c'stlrea1.é東À", max_size=30), max_size=8
+)
+
 # Names that operators use for their own columns, and some that need quoting.
 CLASHING_NAMES = (
     "document document_key row place copy copies size weight target chance block lot hash chunk "

@@ -6,17 +6,15 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from formcast.llm import bpe, queries
 from formcast.llm.merge_tree import MergeRules
 from formcast.llm.word_cache import WordCache
-from tests.llm.corpora import documents, odd_documents, sample_documents
+from tests.llm.corpora import TRICKY_BATCHES, documents, odd_documents, sample_documents
 from tests.support import data_dir, frame
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY = st.text(" \n\t\r \u0085 　 \x1c'stlrea1.é東À", max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +63,7 @@ def test_a_whole_token_needs_no_path_of_merges():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(TRICKY, max_size=8))
+@given(TRICKY_BATCHES)
 def test_cutting_into_words_changes_no_token(vocabulary, library, texts):
     encoded = vocabulary.encode(pa.array(texts, pa.string()))
     assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
@@ -96,7 +94,7 @@ def test_bytes_that_are_no_text_become_replacement_characters(spark, vocabulary)
     # Deliberately corrupted text.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff").alias("text"))
     row = bpe.encode(broken.withColumn("text", F.col("text").cast("string")), vocabulary, True)
-    assert row.first().decoded.decode() == "a�"
+    assert row.first().decoded.decode() == "a\ufffd"
 
 
 def test_nothing_encodes_and_decodes_to_nothing(spark, vocabulary):

@@ -1,7 +1,9 @@
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import accumulate
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,14 +13,23 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from formcast.llm import queries
-from formcast.llm.token_store import JsonTokenizer, read_token_store, write_token_store
-from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose, sample_documents
+from formcast.llm.json_tokenizer import JsonTokenizer
+from formcast.llm.token_store import read_token_store, write_token_store
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    TRICKY_BATCHES,
+    documents,
+    odd_documents,
+    prose,
+    sample_documents,
+)
 from tests.support import data_dir, settings
 
 ROWS = odd_documents() + [(number, prose(number, 40)) for number in range(300)]
 END = 7
 
 
+@cache
 def library(name="byte_bpe_50k.json"):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
     tokenizer.encode_special_tokens = True
@@ -90,6 +101,13 @@ def test_wide_ids_and_an_empty_store_each_replace_the_last_version(spark, tokeni
     assert read_token_store(spark, str(tmp_path)).count() == 0
 
 
+@hypothesis.settings(deadline=None, max_examples=200)
+@hypothesis.given(TRICKY_BATCHES)
+def test_encoding_words_apart_and_rejoined_changes_no_token(tokenizer, texts):
+    encoded = tokenizer.encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == list(map(library(), texts))
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts():
     name, texts = "word_bpe_49k.json", ODD_TEXTS[1:-2]
     encoded = JsonTokenizer.from_file(queries.tokenizer_file(name)).encode(pa.array(texts))
