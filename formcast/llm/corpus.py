@@ -47,7 +47,9 @@ def take_documents(docs: DataFrame, wanted: DataFrame, also: Sequence[str] = ())
     ``wanted`` has one row per ``document_key(*also)`` with a number of ``copies``. Where several
     rows share a key, one of them, chosen by its content, stands for all.
     """
-    packed = docs.select(document_key(*also), F.struct("*").alias("document"))
+    # With the very type of the wanted keys, the window and the join share one shuffle of the texts.
+    key = document_key(*also).cast(wanted.schema[KEY].dataType).alias(KEY)
+    packed = docs.select(key, F.struct("*").alias("document"))
     others = F.to_json(F.col("document").dropFields("text"))
     place = F.row_number().over(Window.partitionBy(KEY).orderBy(others))
     return (

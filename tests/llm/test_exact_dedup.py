@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from formcast.llm import queries
 from formcast.llm.exact_dedup import chunks, drop_exact_duplicates, exact_duplicates, recipes
 from tests.llm.corpora import documents, odd_documents, prose, runs_no_python, sample_documents
-from tests.support import data_dir
+from tests.support import data_dir, final_plan, settings
 
 LONG = prose(0, 6000)
 ROWS = [
@@ -60,6 +60,12 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     assert runs_no_python(kept) and runs_no_python(recipes(docs))
 
 
+def test_kept_documents_are_shuffled_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(drop_exact_duplicates(documents(spark, ROWS)))
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("Window")]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
 
