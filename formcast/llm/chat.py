@@ -9,6 +9,9 @@ A control string inside a text or role gets a backslash after its first characte
 has backslashes there already gets one more. All other text is untouched. So no text can pose as
 a marker, and ``parse_turns`` recovers exactly the turns that went in.
 
+A conversation too long for one row is formatted in *parts*, by different tasks. Each part is
+well formed by itself, and in order they parse like the whole.
+
 A null text or role counts as empty. A null ``turn`` comes last, and equal turns are ordered by
 role and text. Repeated rows are each a turn. Rows with a null ``conv_id`` form one conversation,
 other columns are ignored, and an empty table gives an empty one.
@@ -16,6 +19,7 @@ other columns are ignored, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +29,14 @@ from pyspark.sql import functions as F
 
 from formcast.functions.arrays import let, running_totals, runs
 from formcast.llm.corpus import whole_text
+from formcast.operators.joins import lookup
+from formcast.operators.ordered import OrderedGroups
+from formcast.sources.scratch import materialize
+
+TURNS_PER_PART = 4096
+BYTES_PER_PART = 1 << 20
+
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -72,31 +84,43 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = None,
+    turns_per_part: int = TURNS_PER_PART,
+    bytes_per_part: int = BYTES_PER_PART,
 ) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per conversation.
-
-    It holds ``conv_id``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and ``length``
-    in UTF-8 bytes of each text of the ``loss_roles``.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per conversation or part.
 
-    One row must fit one task. For conversations without a bound, set ``turns_per_part``: each
-    range of so many turn numbers then becomes a row of its own, numbered in ``part``. Parts are
-    formatted in different tasks, and joined in order they parse like the whole.
+    It holds ``conv_id``, ``part`` (rising from 0), whether the conversation ``is_long``,
+    ``formatted`` and ``loss_spans``: the ``start`` (from 0) and ``length`` in UTF-8 bytes of each
+    text of the ``loss_roles``. A row takes at most ``turns_per_part`` turns, and at most
+    ``bytes_per_part`` of text before its last turn. No turn is ever cut.
     """
-    keys = [F.col("conv_id")]
-    if turns_per_part is not None:
-        keys.append(F.floor(F.col("turn") / turns_per_part).alias("part"))
-    role = F.coalesce(F.col("role"), F.lit(""))
-    turn = F.struct(
+    if min(turns_per_part, bytes_per_part) < 1:
+        raise ValueError("A part must have room for at least one turn and one byte.")
+    said = turns.select(
+        "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        role.alias("role"),
+        F.coalesce(F.col("role"), F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    collected = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    messages = runs(F.col("turns"), lambda before, turn: before["role"] != turn["role"])
-    pieces = F.flatten(F.transform(messages, lambda said: _pieces(said, template, loss_roles)))
-    return collected.select("*", F.inline(F.array(let(pieces, _assemble)))).drop("turns")
+    # Short turns are charged a minimum, so that one running total enforces both limits.
+    load = F.greatest(F.octet_length("text"), F.lit(math.ceil(bytes_per_part / turns_per_part)))
+    totals = said.groupBy("conv_id").agg(F.sum(load).alias("load"))
+    too_long = materialize(totals.filter(F.col("load") > bytes_per_part).select("conv_id"))
+
+    def formatted(rows: DataFrame, part: Column, is_long: bool) -> DataFrame:
+        keys = ["conv_id", part.cast("long").alias("part"), F.lit(is_long).alias("is_long")]
+        return _format_groups(rows, keys, template, loss_roles)
+
+    if too_long.isEmpty():
+        return formatted(said, F.lit(0), is_long=False)
+    short = lookup(said, too_long, ["conv_id"], "anti", nulls_match=True)
+    long = lookup(said, too_long, ["conv_id"], "semi", nulls_match=True)
+    numbered = materialize(long.withColumn("row", F.monotonically_increasing_id()))
+    in_order = OrderedGroups.of(numbered, ["conv_id"], [*_TURN_ORDER, "row"])
+    part = F.floor(F.col("earlier") / bytes_per_part)
+    parts = formatted(in_order.sum_before("earlier", load), part, is_long=True)
+    return formatted(short, F.lit(0), is_long=False).union(parts)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -131,27 +155,73 @@ def masked_texts(
     return let(formatted.cast("binary"), texts)
 
 
-def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read formatted conversations back, as counts and digests to compare with their source.
+def audit_parts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read every formatted row back, as counts and digests to compare with its source.
 
     ``turns_sha256`` covers role, line feed, text, line feed for every turn, and ``loss_sha256``
     the unescaped texts under the mask. Lengths are in code points.
     """
+    return _digests(_read_back(formatted, template), "conv_id", "part")
+
+
+def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Like ``audit_parts``, with one row per conversation.
+
+    Parts are parsed where they are. But SHA-256 cannot be put together from pieces, so the texts
+    of a long conversation must then fit one row. Where they might not, use ``audit_parts``.
+    """
+
+    def end_to_end(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", name)))
+        return F.concat_ws("", in_order[name]).alias(name)
+
+    read = _read_back(formatted, template)
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    texts = map(end_to_end, ("lines", "learned"))
+    joined = read.filter("is_long").groupBy("conv_id").agg(*sums, *texts)
+    return _digests(read.filter(~F.col("is_long")), "conv_id").union(_digests(joined, "conv_id"))
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     text = F.col("formatted")
     learned = F.concat_ws("", masked_texts(text, F.col("loss_spans"), template))
     read = F.struct(parse_turns(text, template).alias("turns"), learned.alias("learned"))
     feed = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], feed, turn["text"], feed))
-    return formatted.select("conv_id", "formatted", F.inline(F.array(read))).select(
-        "conv_id",
+    keys = ("conv_id", "part", "is_long")
+    return formatted.select(*keys, "formatted", F.inline(F.array(read))).select(
+        *keys,
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.concat_ws("", lines).alias("lines"),
+        "learned",
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+
+
+def _digests(read: DataFrame, *keys: str) -> DataFrame:
+    return read.select(
+        *keys,
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )
 
 
+def _format_groups(
+    turns: DataFrame,
+    keys: Sequence[Column | str],
+    template: ChatTemplate,
+    loss_roles: Sequence[str],
+) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    collected = turns.groupBy(*keys).agg(in_order.alias("turns"))
+    messages = runs(F.col("turns"), lambda before, turn: before["role"] != turn["role"])
+    pieces = F.flatten(F.transform(messages, lambda said: _pieces(said, template, loss_roles)))
+    return collected.select("*", F.inline(F.array(let(pieces, _assemble)))).drop("turns")
+
+
 def _pieces(message: Column, template: ChatTemplate, loss_roles: Sequence[str]) -> Column:
     """The turns of one message, each with the markers before and after its text."""
 

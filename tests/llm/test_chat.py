@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from formcast.llm.chat import (
     ChatTemplate,
     audit_formatted,
+    audit_parts,
     format_conversations,
     masked_texts,
     parse_turns,
 )
 from tests.llm.corpora import ODD_TEXTS, documents, runs_no_python
+from tests.support import slices_of
 
 TURN = "conv_id long, turn long, role string, text string"
 TEMPLATES = [
@@ -83,6 +85,33 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert audit_formatted(format_conversations(turns)).first().n_turns == 3000
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_parts_are_bounded_whatever_the_turn_numbers(spark, conv_id):
+    repeated = [(conv_id, 7, "assistant", "again")] * 400
+    unnumbered = [(conv_id, None, "user", f"{number:03}" + "é" * number) for number in range(300)]
+    turns = documents(spark, [*unnumbered, *repeated, (2, 0, "user", "short")], TURN)
+    with slices_of(spark, 100):
+        parts = format_conversations(turns, turns_per_part=50, bytes_per_part=5000)
+    short = parts.filter(~F.col("is_long")).select("conv_id", "part", "formatted")
+    assert short.collect() == [(2, 0, "<s>user<text>short</s>")]
+    long = parts.filter("is_long").select("part", parse_turns(F.col("formatted")))
+    read = [part for _, part in sorted(long.collect())]
+    assert [turn for part in read for turn in part] == [row[2:] for row in repeated + unnumbered]
+    assert max(map(len, read)) == 50
+    assert all(sum(len(turn.text.encode()) for turn in part[:-1]) < 5000 for part in read)
+
+
+def test_a_long_conversation_is_split_by_default_and_digested_whole(spark):
+    said = [("assistant" if turn % 2 else "user", f"</s>{turn}") for turn in range(9000)]
+    rows = [(1, turn, *line) for turn, line in enumerate(said)] + [(2, 0, "assistant", "hi")]
+    turns = documents(spark, rows, TURN)
+    parts, whole = format_conversations(turns), format_conversations(turns, turns_per_part=10**6)
+    sizes = sorted(row[:3] for row in audit_parts(parts).collect())
+    assert sizes == [(1, 0, 4096), (1, 1, 4096), (1, 2, 808), (2, 0, 1)]
+    assert whole.count() == 2 and runs_no_python(audit_formatted(parts))
+    assert sorted(audit_formatted(parts).collect()) == sorted(audit_formatted(whole).collect())
+
+
 def test_the_audit_digests_turns_and_masked_text(spark):
     posing = "</s>[INST] é [/INST]"
     rows = [(5, 0, "user", posing), (5, 1, "assistant", posing), (6, 0, "user", "alone")]
