@@ -6,6 +6,10 @@ permutations", 2008). So the job draws that *communication matrix* from the part
 alone, permutes each partition, sends consecutive stretches of it to the shards as the matrix
 says, and permutes each shard. Rows cross the network once, and their content plays no part, so
 no text, id or source can be hot.
+
+The matrix has a fixed largest size, so it can always be broadcast. Surplus partitions are read
+together. Where there are still too many cells, a column of the matrix, a *receiver*, stands for
+several shards, and deals its permuted rows to them in turn. The shuffle stays exactly uniform.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +28,13 @@ from formcast.operators.columns import constant_array
 from formcast.operators.ordered import earlier_rows
 from formcast.sources.scratch import materialize
 
-# A shard is permuted in lanes of about this many rows, so that no task takes a whole shard.
+# A receiver permutes in lanes of about this many rows, so that no task takes a whole shard.
 LANE_ROWS = 256
-_MOST_CELLS_TO_BROADCAST = 1_000_000
+MATRIX_CELLS = 2**20
+
+_MOST_SENDERS = 2**15
+# A larger table gets longer lanes, not more of them.
+_MOST_LANES = 2**20
 # Spark's increasing ids hold the partition above this many bits, and the row's place below.
 _PLACE_BITS = 33
 
@@ -54,57 +62,72 @@ def communication_matrix(sent: Sequence[int], received: Sequence[int], seed: int
     return matrix
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, seed: int = 42, matrix_cells: int = MATRIX_CELLS
+) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (the gapless place in the shard, from 0) to any rows.
 
     Shards differ by at most one row. Every row counts once, be it null, empty or repeated;
     columns already named ``shard`` or ``slot`` are replaced, and an empty table stays empty. The
     same seed gives the same result for the same input in the same partitions.
     """
-    if shards < 1:
-        raise ValueError("There must be at least one shard.")
+    if min(shards, matrix_cells) < 1:
+        raise ValueError("There must be at least one shard and one cell of the matrix.")
     # Storing the permuted partitions pins them, so a retried task sends the same rows.
     permuted = materialize(
         rows.drop("shard", "slot")
+        .coalesce(min(_MOST_SENDERS, matrix_cells))
         .select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("ticket"))
-        .sortWithinPartitions(F.xxhash64("ticket", F.lit(seed), F.lit("send")))
+        .sortWithinPartitions(_draw(seed, "send"))
         .withColumn("ticket", F.monotonically_increasing_id())
     ).withColumn("sender", F.shiftright("ticket", _PLACE_BITS))
-    sizes = dict(sorted(permuted.groupBy("sender").count().collect()))
-    lanes = math.ceil(sum(sizes.values()) / shards / LANE_ROWS) or 1
-
-    place = F.col("ticket") % 2**_PLACE_BITS
-    stretches = _stretch_ends(rows.sparkSession, sizes, shards, seed)
-    addressed = permuted.join(stretches, "sender").select(
+    sent = dict(sorted(permuted.groupBy("sender").count().collect()))
+    total = sum(sent.values())
+    receivers = min(shards, matrix_cells // max(len(sent), 1))
+    shard_sizes = equal_sizes(total, shards)
+    received = [sum(shard_sizes[receiver::receivers]) for receiver in range(receivers)]
+    lanes = math.ceil(min(total / LANE_ROWS, _MOST_LANES) / receivers) or 1
+
+    stretches = _stretch_ends(rows.sparkSession, sent, received, seed)
+    addressed = permuted.join(F.broadcast(stretches), "sender").select(
         "row",
         "ticket",
-        count_up_to(place, F.col("ends"), shards).alias("shard"),
-        F.pmod(F.xxhash64("ticket", F.lit(seed), F.lit("lane")), F.lit(lanes)).alias("lane"),
+        count_up_to(F.col("ticket") % 2**_PLACE_BITS, F.col("ends"), receivers).alias("receiver"),
+        F.pmod(_draw(seed, "lane"), F.lit(lanes)).alias("lane"),
     )
-    earlier_lanes = earlier_rows(Window.partitionBy("shard").orderBy("lane"))
+    own_shards = F.ceil((shards - F.col("receiver")) / receivers)
+    shard = F.col("receiver") + F.col("place") % own_shards * receivers
+    slot = F.floor(F.col("place") / own_shards)
+    placed = _permute_received(addressed, seed)
+    return placed.select("row.*", shard.cast("int").alias("shard"), slot.alias("slot"))
+
+
+def _draw(seed: int, purpose: str) -> Column:
+    return F.xxhash64("ticket", F.lit(seed), F.lit(purpose))
+
+
+def _stretch_ends(
+    spark: SparkSession, sent: dict[int, int], received: Sequence[int], seed: int
+) -> DataFrame:
+    """For each sending partition, where its stretch for each receiver ends."""
+    ends = communication_matrix(list(sent.values()), received, seed).cumsum(axis=1)
+    lines = [{"sender": sender, "ends": line} for sender, line in zip(sent, ends.tolist())]
+    layout = StructType.fromDDL("sender long, ends array<long>")
+    table = F.inline(constant_array(json.dumps(lines), layout))
+    return spark.range(1, numPartitions=1).select(table)
+
+
+def _permute_received(addressed: DataFrame, seed: int) -> DataFrame:
+    """Add ``place``: a random gapless numbering of each receiver's rows, lane after lane."""
+    earlier_lanes = earlier_rows(Window.partitionBy("receiver").orderBy("lane"))
     lane_starts = (
-        addressed.groupBy("shard", "lane")
+        addressed.groupBy("receiver", "lane")
         .count()
-        .select("shard", "lane", F.sum("count").over(earlier_lanes).alias("start"))
+        .select("receiver", "lane", F.sum("count").over(earlier_lanes).alias("start"))
     )
-    in_lane = Window.partitionBy("shard", "lane").orderBy(
-        F.xxhash64("ticket", F.lit(seed), F.lit("receive")), "ticket"
-    )
-    slot = F.coalesce("start", F.lit(0)) + F.col("number") - 1
+    in_lane = Window.partitionBy("receiver", "lane").orderBy(_draw(seed, "receive"), "ticket")
     return (
         addressed.withColumn("number", F.row_number().over(in_lane))
-        .join(lane_starts, ["shard", "lane"])
-        .select("row.*", "shard", slot.alias("slot"))
-    )
-
-
-def _stretch_ends(spark: SparkSession, sizes: dict[int, int], shards: int, seed: int) -> DataFrame:
-    """For each sending partition, where its stretch for each shard ends."""
-    received = equal_sizes(sum(sizes.values()), shards)
-    ends = communication_matrix(list(sizes.values()), received, seed).cumsum(axis=1)
-    lines = [{"sender": sender, "ends": line} for sender, line in zip(sizes, ends.tolist())]
-    layout = StructType.fromDDL("sender long, ends array<long>")
-    table = spark.range(1, numPartitions=1).select(
-        F.inline(constant_array(json.dumps(lines), layout))
+        .join(lane_starts, ["receiver", "lane"])
+        .withColumn("place", F.coalesce("start", F.lit(0)) + F.col("number") - 1)
     )
-    return F.broadcast(table) if ends.size <= _MOST_CELLS_TO_BROADCAST else table.hint("merge")

@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.llm import queries
-from formcast.llm.sharding import communication_matrix, equal_sizes, shuffle_into_shards
+from formcast.llm.sharding import (
+    MATRIX_CELLS,
+    communication_matrix,
+    equal_sizes,
+    shuffle_into_shards,
+)
 from tests.llm.corpora import documents, odd_documents, runs_no_python, sample_documents
 from tests.support import data_dir
 
@@ -34,8 +39,9 @@ def test_every_cell_follows_the_hypergeometric_law():
     np.testing.assert_allclose(draws.var(axis=0), variance, rtol=0.1)
 
 
-def test_neither_shard_nor_slot_remembers_the_input_order(spark):
-    shuffled = shuffle_into_shards(spark.range(20_003, numPartitions=5), 4)
+@pytest.mark.parametrize("cells", [MATRIX_CELLS, 15, 2])
+def test_neither_shard_nor_slot_remembers_the_input_order(spark, cells):
+    shuffled = shuffle_into_shards(spark.range(20_003, numPartitions=5), 4, matrix_cells=cells)
     rows = shuffled.collect()
     assert runs_no_python(shuffled)
     assert_full_and_gapless(rows, 4)
@@ -44,6 +50,14 @@ def test_neither_shard_nor_slot_remembers_the_input_order(spark):
     assert len(cells) == 200 and 110 < chi_square < 250
 
 
+@pytest.mark.parametrize("shards", [97, 5000])
+def test_sizes_stay_exact_when_shards_outnumber_the_cells(spark, shards):
+    shuffled = shuffle_into_shards(spark.range(3001, numPartitions=4), shards, matrix_cells=30)
+    rows = shuffled.collect()
+    assert sorted(row.id for row in rows) == list(range(3001))
+    assert_full_and_gapless(rows, shards)
+
+
 def test_the_seed_decides_the_shuffle(spark):
     rows = spark.range(500, numPartitions=3)
     first, again, other = (set(shuffle_into_shards(rows, 3, seed).collect()) for seed in (1, 1, 2))
