@@ -60,6 +60,8 @@ _STRETCH_WINDOWS = 256
 # A long document is a different host every so many words.
 _HOST_WORDS = 2048
 _HOSTS_PER_SHARD = 4
+# A row that occurs more often than this is reduced to one before the search.
+_MOST_REPEATS = 64
 
 # What identifies a document and orders it among the others. None of it is ever null.
 _DOCUMENT = ["unnumbered", "number", "text_hash"]
@@ -82,12 +84,13 @@ def remove_repeated_passages(
         F.xxhash64(whole_text()).alias("text_hash"),
         whole_text().alias("text"),
     )
+    searched = _without_crowds(texts)
     routes = materialize_only(
-        docs.sparkSession, lambda: _route(_shared_stretches(texts, window), window, shard_words)
+        docs.sparkSession, lambda: _route(_shared_stretches(searched, window), window, shard_words)
     )
-    # Both joins shuffle the same texts by the same keys, so Spark moves them only once.
+    # Without crowds, both joins shuffle the same texts by the same keys, so they move only once.
     stretches = map_batches(
-        texts.join(routes, _DOCUMENT),
+        lookup(searched, routes, _DOCUMENT, "inner"),
         partial(_cut_stretches, window),
         f"{_PLACE_COLUMNS}, shard long, divided boolean, text binary",
     )
@@ -96,7 +99,7 @@ def remove_repeated_passages(
     )
     spans = F.coalesce("spans", F.array())
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return texts.join(_spans(_repeated(findings), window), _DOCUMENT, "left").select(
+    return lookup(texts, _spans(_repeated(findings), window), _DOCUMENT).select(
         F.when(~F.col("unnumbered"), F.col("number")).alias("doc_id"),
         F.when(F.size(spans) > 0, _without(spans)).otherwise(F.col("text")).alias("text"),
         F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
@@ -105,6 +108,16 @@ def remove_repeated_passages(
     )
 
 
+def _without_crowds(texts: DataFrame) -> DataFrame:
+    """The texts, with much-repeated rows only once. All their stretches would go to one shard."""
+    counts = texts.groupBy(_DOCUMENT).count()
+    crowds = materialize(counts.filter(F.col("count") > _MOST_REPEATS).select(_DOCUMENT))
+    if crowds.isEmpty():
+        return texts
+    once = lookup(texts, crowds, _DOCUMENT, "semi").distinct()
+    return lookup(texts, crowds, _DOCUMENT, "anti").union(materialize(once))
+
+
 def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The runs of windows whose anchors occur more than once, each with its ``host``."""
     layout = f"{_PLACE_COLUMNS}, anchor long, recurs boolean"

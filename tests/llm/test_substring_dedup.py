@@ -118,6 +118,13 @@ def test_a_passage_in_most_documents_is_dealt_over_shards(spark):
     assert_like_brute_force(spark, [*rows, *rows[:5]], 20, shard_words=2000)
 
 
+def test_much_repeated_rows_each_get_the_result_of_their_document(spark):
+    passage = prose(0, 50)
+    first, later = (3, prose(1, 30) + passage), (None, passage + prose(2, 30))
+    rows = [first] * 100 + [later] * 200 + [(5, passage)] * 2 + [(1, prose(3, 40))]
+    assert_like_brute_force(spark, rows, 20)
+
+
 @pytest.mark.parametrize("window", [1, 12])
 def test_texts_of_two_words_match_brute_force(spark, window):
     rows = [(n, prose(n, 10 * n, vocabulary=2)) for n in range(40)]
