@@ -41,21 +41,30 @@ def document_key(*also: str) -> Column:
     ).alias(KEY)
 
 
-def take_documents(docs: DataFrame, wanted: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def take_documents(
+    docs: DataFrame, wanted: DataFrame, also: Sequence[str] = (), tasks: int = 1
+) -> DataFrame:
     """Each document as often as ``wanted`` says, with all its columns.
 
     ``wanted`` has one row per ``document_key(*also)`` with a number of ``copies``. Where several
-    rows share a key, one of them, chosen by its content, stands for all.
+    rows share a key, one of them, chosen by its content, stands for all. The making of each
+    document's copies is shared among so many ``tasks``; more than one cost another shuffle.
     """
     # With the very type of the wanted keys, the window and the join share one shuffle of the texts.
     key = document_key(*also).cast(wanted.schema[KEY].dataType).alias(KEY)
     packed = docs.select(key, F.struct("*").alias("document"))
     others = F.to_json(F.col("document").dropFields("text"))
     place = F.row_number().over(Window.partitionBy(KEY).orderBy(others))
-    return (
+    taken = (
         packed.withColumn("place", place)
         .filter(F.col("place") == 1)
         .join(wanted.filter(F.col("copies") > 0).select(KEY, "copies"), KEY)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("document.*")
     )
+    if tasks > 1:
+        lot_size = F.ceil(F.col("copies") / tasks)
+        taken = (
+            taken.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, lot_size)))
+            .withColumn("copies", F.least(lot_size, F.col("copies") - F.col("lot")))
+            .repartition(tasks, KEY, "lot")
+        )
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

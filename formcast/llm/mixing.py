@@ -29,10 +29,12 @@ from formcast.llm.batches import map_groups
 from formcast.llm.corpus import KEY, WORD, document_key, take_documents, whole_text
 from formcast.operators.joins import lookup
 from formcast.operators.ordered import OrderedGroups
+from formcast.session import task_count
 from formcast.sources.scratch import materialize
 
 MAX_REPEATS = 3
 BLOCK_DOCUMENTS = 4096
+COPIES_PER_TASK = 4096
 
 _UNIT_COLUMNS = "row long, lot long, source string, size long, chance double, blocks long"
 
@@ -114,9 +116,21 @@ def plan_mix(
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents, each as often as the plan says and with all its columns."""
-    return take_documents(docs, plan.groupBy(KEY).agg(F.sum("copies").alias("copies")), ["source"])
+def apply_mix(
+    docs: DataFrame, plan: DataFrame, copies_per_task: int = COPIES_PER_TASK
+) -> DataFrame:
+    """The documents, each as often as the plan says and with all its columns.
+
+    Repeated rows travel as one. If that is wanted very often, several tasks make its copies.
+    """
+    wanted = plan.groupBy(KEY).agg(F.sum("copies").alias("copies"))
+    is_crowd = F.col("copies") > copies_per_task
+    largest = wanted.agg(F.max("copies")).first()[0] or 0
+    if largest <= copies_per_task:
+        return take_documents(docs, wanted, ["source"])
+    tasks = task_count(docs.sparkSession, largest, copies_per_task)
+    crowds = take_documents(docs, wanted.filter(is_crowd), ["source"], tasks)
+    return take_documents(docs, wanted.filter(~is_crowd), ["source"]).union(crowds)
 
 
 def mix(

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formcast.llm import cube, mixing, queries
 from tests.llm.corpora import documents, odd_documents, sample_documents, words_of
@@ -94,6 +95,17 @@ def test_odd_rows_are_mixed_with_all_their_columns(spark):
     )
 
 
+def test_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    docs = documents(spark, [(None, "said again", "a")] * 333 + [(1, "once", "a")], SOURCED)
+    measured = mixing.measure(docs)
+    targets = mixing.source_targets(measured, frame(spark, WEIGHT, [("a", 1.0)]), share=3)
+    mixed = mixing.apply_mix(docs, mixing.plan_mix(measured, targets), copies_per_task=100)
+    made = mixed.select("doc_id", F.spark_partition_id()).collect()
+    assert mixed.columns == docs.columns
+    assert Counter(doc_id for doc_id, _ in made) == {None: 999, 1: 3}
+    assert max(Counter(task for _, task in made).values()) <= 500
+
+
 def test_nothing_mixes_to_nothing(spark):
     assert mixing.mix(documents(spark, [], SOURCED), frame(spark, WEIGHT, [("a", 1.0)])).isEmpty()
 
