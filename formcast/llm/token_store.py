@@ -122,8 +122,10 @@ def write_token_store(
         )
         return _blocks(bounded(encoded, "ids", BLOCK_TOKENS), end_id, dictionary)
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The last key lets ranges divide a much-repeated row. Unlike a row number, it survives retries.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "reader"]
+    tagged = texts.withColumn("reader", F.spark_partition_id())
+    in_order = tagged.repartitionByRange(*order).sortWithinPartitions(*order).drop("reader")
     with new_version(spark, folder, "tokens") as path:
         blocks = map_batches(in_order, pack, _BLOCK_COLUMNS)
         # Rows are large, so row groups must be closed after a few of them.

@@ -49,6 +49,16 @@ def store(spark, tokenizer, tmp_path_factory):
     return folder
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tokenizer, tmp_path):
+    docs = documents(spark, [(None, "the same again")] * 900)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_store(docs, str(tmp_path), tokenizer, END)
+    size = len(library()("the same again")) + 1
+    read = read_token_store(spark, str(tmp_path)).collect()
+    assert sorted(row.start for row in read) == list(range(0, 900 * size, size))
+    assert len(pq.read_table(next(tmp_path.glob("*/parts")))) == 3
+
+
 def test_every_row_comes_back_in_order_without_gaps(spark, store):
     read = read_token_store(spark, str(store)).orderBy("start").collect()
     encode = library()
