@@ -73,18 +73,19 @@ def join_every_match(sides: Mapping[str, DataFrame], census: KeyCensus, how: str
     Such a key yields the product of its rows, which adaptive execution cannot see coming,
     because it looks only at input sizes. So each side deals a crowded key's rows into blocks,
     and every combination of blocks becomes a join key of its own (Afrati and Ullman, 2010).
+    Without such keys the joins are plain, and Spark may broadcast a side that it finds small.
     ``how`` is ``inner`` or ``left``.
     """
     keys, axes, tables = census.keys, _axes(sides), list(sides.values())
     if census.crowded is not None:
-        tables = [
+        dealt = [
             _deal(lookup(rows, census.crowded, keys), row_id, own_axis, axes)
             for (row_id, rows), own_axis in zip(sides.items(), axes)
         ]
         keys = keys + axes
-    tasks = task_count(tables[0].sparkSession, census.matches, per_task=BLOCK_ROWS**2)
-    spread = (table.repartition(tasks, *keys) for table in tables)
-    return reduce(lambda joined, table: joined.join(table, keys, how), spread).drop(*axes)
+        tasks = task_count(census.crowded.sparkSession, census.matches, per_task=BLOCK_ROWS**2)
+        tables = [rows.repartition(tasks, *keys) for rows in dealt]
+    return reduce(lambda joined, table: joined.join(table, keys, how), tables).drop(*axes)
 
 
 def _axes(sides: Sized) -> list[str]:
