@@ -16,7 +16,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +32,9 @@ from formcast.llm.batches import (
 )
 from formcast.llm.corpus import id_and_text
 from formcast.llm.merge_tree import MergeRules
+from formcast.llm.pieces import split_pieces
 from formcast.llm.word_cache import TEXT_BYTES_PER_BATCH, WordCache
 
-# The split pattern published with GPT-2: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 class Vocabulary:
     """Byte strings and their ranks, which serve as token ids. All 256 bytes must have one."""
@@ -84,7 +81,7 @@ class Vocabulary:
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """A piece that is a token by itself is taken whole, even if merging would not reach it."""
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, words.to_numpy(False)))
+        matches = split_pieces(words)
         coded = pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode()
         whole = pc.index_in(coded.dictionary, self._tokens)
         single = as_lists(whole.fill_null(0), np.arange(len(whole) + 1))

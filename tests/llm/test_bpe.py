@@ -1,15 +1,18 @@
 import hashlib
 import random
+import sys
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from pyspark.sql import functions as F
 
 from formcast.llm import bpe, queries
 from formcast.llm.merge_tree import MergeRules
+from formcast.llm.pieces import SPLIT_PATTERN
 from formcast.llm.word_cache import WordCache
 from tests.llm.corpora import TRICKY_BATCHES, documents, odd_documents, sample_documents
 from tests.support import data_dir, frame
@@ -25,7 +28,7 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def library(vocabulary):
     return tiktoken.Encoding(
-        "expected", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "expected", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
 
 
@@ -69,6 +72,14 @@ def test_cutting_into_words_changes_no_token(vocabulary, library, texts):
     assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_assigned_character_is_split_like_the_library_does(vocabulary, library):
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode))))
+    # A sign takes the apostrophe along, whereas a letter or digit leaves it to the contraction.
+    texts = [f"{character}'s" for character in characters]
+    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert not [text for text, ids in zip(texts, encoded) if ids != library.encode_ordinary(text)]
+
+
 def test_a_full_cache_still_encodes_new_words():
     def code_points(words):
         return pa.array([list(map(ord, word)) for word in words.to_pylist()], pa.list_(pa.int32()))
