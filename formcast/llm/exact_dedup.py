@@ -6,7 +6,8 @@ when their *recipes*, the ordered lists of identifiers, are. A task ships each d
 most once, for that verification; documents are grouped and joined as recipes of a few bytes.
 
 A null text counts as empty. Of equal texts the largest ``doc_id`` stays, a null id only if the
-group has no other, and of repeated rows exactly one. An empty table gives an empty one.
+group has no other, and of repeated rows exactly one. An empty table gives an empty one. Texts
+that are not valid UTF-8 are compared by their bytes too.
 """
 
 from __future__ import annotations
@@ -51,7 +52,9 @@ def recipes(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
     def chunk_hash(chunk: Column) -> Column:
         return F.shiftright(F.xxhash64(chunk), 64 - hash_bits)
 
-    pieces = chunks(whole_text())
+    # A pattern reads all malformed bytes alike, so a text that has some is cut in hexadecimal.
+    is_utf8 = F.is_valid_utf8(whole_text())
+    pieces = chunks(F.when(is_utf8, whole_text()).otherwise(F.hex(whole_text())))
     occurrences = docs.select(document_key(), F.posexplode(pieces).alias("place", "chunk"))
     occurrences = occurrences.withColumn("hash", chunk_hash(F.col("chunk")))
     clashes = materialize(
@@ -60,16 +63,17 @@ def recipes(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
         .filter(F.size("spellings") > 1)
         .select("hash", F.posexplode(F.sort_array("spellings")).alias("variant", "chunk"))
     )
-    hashed = docs.select(document_key(), F.transform(pieces, chunk_hash).alias("hashes"))
+    hashes = F.transform(pieces, chunk_hash).alias("hashes")
+    hashed = docs.select(document_key(), is_utf8.alias("is_utf8"), hashes)
     if clashes.isEmpty():
-        return hashed.select(KEY, F.struct("hashes").alias("recipe"))
+        return hashed.select(KEY, F.struct("is_utf8", "hashes").alias("recipe"))
     variants = (
         occurrences.join(clashes, ["hash", "chunk"])
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("place", "variant"))).alias("variants"))
     )
     return hashed.join(variants, KEY, "left").select(
-        KEY, F.struct("hashes", "variants").alias("recipe")
+        KEY, F.struct("is_utf8", "hashes", "variants").alias("recipe")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from formcast.llm import queries
 from formcast.llm.exact_dedup import chunks, drop_exact_duplicates, exact_duplicates, recipes
 from tests.llm.corpora import documents, odd_documents, prose, runs_no_python, sample_documents
-from tests.support import data_dir, final_plan, settings
+from tests.support import data_dir, final_plan, frame, settings
 
 LONG = prose(0, 6000)
 ROWS = [
@@ -39,6 +39,14 @@ def test_groups_are_exact_even_if_chunk_hashes_collide(spark, hash_bits):
     assert Counter(row[:4] for row in found) == by_comparing_texts(ROWS)
 
 
+def test_malformed_bytes_tell_texts_apart(spark):
+    # Deliberately corrupted text, and valid texts that it could be confused with.
+    texts = [b"a\xff", b"a\xfe", "a\ufffd".encode(), b"61FF", b"a\xff"]
+    docs = frame(spark, "doc_id long, text binary", enumerate(texts))
+    found = exact_duplicates(docs.withColumn("text", F.col("text").cast("string")))
+    assert dict(found.select("doc_id", "keep_id").collect()) == {0: 4, 1: 1, 2: 2, 3: 3, 4: 4}
+
+
 def test_chunks_make_up_the_text_and_survive_an_insertion(spark):
     rows = [*odd_documents(), (0, LONG), (1, "a new first line\n" + LONG), (2, "same\n" * 50_000)]
     texts = documents(spark, rows).filter(F.col("text").isNotNull())
