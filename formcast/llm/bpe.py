@@ -33,7 +33,12 @@ from formcast.llm.batches import (
 from formcast.llm.corpus import id_and_text
 from formcast.llm.merge_tree import MergeRules
 from formcast.llm.pieces import split_pieces
-from formcast.llm.word_cache import TEXT_BYTES_PER_BATCH, WordCache
+from formcast.llm.word_cache import WordCache
+
+# Each step needs some tens of times its input for temporary arrays, so each has its own bound.
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_WORD_BYTES_AT_ONCE = 1 << 18
+_IDS_AT_ONCE = 1 << 18
 
 
 class Vocabulary:
@@ -80,6 +85,11 @@ class Vocabulary:
         return WordCache(self._encode_words)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        groups = bounded([pa.record_batch({"word": words})], "word", _WORD_BYTES_AT_ONCE)
+        parts = [self._split_and_merge(group["word"]) for group in groups]
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
+    def _split_and_merge(self, words: pa.StringArray) -> pa.ListArray:
         """A piece that is a token by itself is taken whole, even if merging would not reach it."""
         matches = split_pieces(words)
         coded = pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode()
@@ -98,11 +108,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", TEXT_BYTES_PER_BATCH):
-            columns = {"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])}
+        encoded = (
+            pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])})
+            for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE)
+        )
+        for batch in bounded(encoded, "ids", _IDS_AT_ONCE):
             if with_decoded:
-                columns["decoded"] = shared.value.decode(columns["ids"])
-            yield pa.record_batch(columns)
+                batch = batch.append_column("decoded", shared.value.decode(batch["ids"]))
+            yield batch
 
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id long, ids array<int>" + (", decoded binary" if with_decoded else "")

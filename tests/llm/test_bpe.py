@@ -80,6 +80,13 @@ def test_every_assigned_character_is_split_like_the_library_does(vocabulary, lib
     assert not [text for text, ids in zip(texts, encoded) if ids != library.encode_ordinary(text)]
 
 
+def test_merging_few_words_at_a_time_changes_no_token(monkeypatch, vocabulary, library):
+    monkeypatch.setattr(bpe, "_WORD_BYTES_AT_ONCE", 16)
+    texts = [text or "" for _, text in odd_documents()]
+    encoded = bpe.Vocabulary(vocabulary.ranks).encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 def test_a_full_cache_still_encodes_new_words():
     def code_points(words):
         return pa.array([list(map(ord, word)) for word in words.to_pylist()], pa.list_(pa.int32()))
