@@ -1,13 +1,14 @@
 """Tokenizing each distinct word once.
 
 Under the split pattern of byte-level BPE, no match runs from a visible character on into white
-space, and none depends on what precedes it. A text can therefore be cut wherever white space
-begins, and the words can be encoded apart. Most of them have been seen before.
+space, or from a letter on into a sign, and none depends on what precedes it. A text can therefore
+be cut at such places, and the words can be encoded apart. Most of them have been seen before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,25 @@ TEXT_BYTES_PER_BATCH = 8 << 20
 
 # The last byte but one of every white-space character that takes several bytes in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_ASCII_LETTERS = tuple(ascii_letters.encode())
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each position in UTF-8 bytes, and their end: whether white space begins there."""
+    """For each position in UTF-8 bytes, and their end: whether a word ends there.
+
+    One does where white space begins, and where a comma or full stop follows an ASCII letter.
+    """
     space = is_ascii_space(data)
     places = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     after_wide_space = (data[places - 1] >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places[~after_wide_space]] = True
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_cut[stops[np.isin(data[stops - 1], _ASCII_LETTERS)]] = True
     return is_cut
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+def cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The words of all texts, each with the white space before it, and each text's word offset."""
     data, offsets = bytes_in(texts)
     is_cut = safe_cuts(data)
@@ -55,7 +62,7 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        words, first_words = cut_before_spaces(texts)
+        words, first_words = cut_into_words(texts)
         coded = words.dictionary_encode()
         # Hashing the batch's words and probing with the cache keeps the hash table small.
         in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()

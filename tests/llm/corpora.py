@@ -31,7 +31,7 @@ ODD_TEXTS = [
 ]
 
 TRICKY_BATCHES = st.lists(
-    st.text(" \n\t\r\xa0\x85\u2003\u3000\u1680\x1c'stlrea1.é東À", max_size=30), max_size=8
+    st.text(" \n\t\r\xa0\x85\u2003\u3000\u1680\x1c'stlrea1.,é東À", max_size=30), max_size=8
 )
 
 # Names that operators use for their own columns, and some that need quoting.
