@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.sources.folders import locate, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Parquet looks at a row group's size only every hundred rows, unless it is told otherwise.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 _paths_in_scope: ContextVar[list[str]] = ContextVar("scratch paths")
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -57,6 +60,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each job's shuffle files when it ends, for chains of jobs that store their results."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Make sure that Spark's reliable checkpoints, which MLlib uses too, have a folder."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -78,6 +92,12 @@ def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     return _store(rows, (_unused_path if lasting else scratch_path)(rows.sparkSession, "table"))
 
 
+def materialize_large_rows(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows of up to megabytes each, so that a task holds few at a time."""
+    path = scratch_path(rows.sparkSession, "table")
+    return _store(rows, path, compression="zstd", **_SMALL_ROW_GROUPS)
+
+
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that ``build`` returns, and free every scratch result it made on the way."""
     path = scratch_path(spark, "table")
@@ -95,8 +115,8 @@ def _unused_path(spark: SparkSession, label: str) -> str:
     return f"{temporary_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, **options) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table
