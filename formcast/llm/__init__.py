@@ -14,5 +14,8 @@ unique. Operators read only the columns they name, so other columns may be calle
 ``bpe``               Encode and decode byte-level BPE
 ``token_store``       Write and read token ids, compressed per document with a shared dictionary
 ``chat``              Format conversations with a reversible template and a loss mask
+``ngram_scoring``     Score texts with an ``ngram_model``, kept as shards of Elias-Fano tries
+``divergence``        Compare the sources of each language by their terms, shuffled as digests
+``alignment``         Link the tokens of two tokenizers by the bytes that they share
 ====================  ==========================================================================
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,18 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(lambda group: work(group), schema)
 
 
+def map_matches(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_groups`` for the rows that two tables have for each key; either may have none."""
+    expose_package(left.sparkSession)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(work, schema)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Batches:
     """Cut batches so that a text or list ``column`` holds at most ``limit`` units plus one row."""
     for batch in batches:
@@ -84,6 +96,11 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """All values as the list of a single row."""
+    return as_lists(values, np.array([0, len(values)]))
+
+
 def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate the lists between each pair of neighbouring offsets."""
     return as_lists(lists.flatten(), offsets_in(lists)[offsets])

@@ -39,6 +39,17 @@ class JsonTokenizer:
         """The highest id in the vocabulary."""
         return len(self._token_lengths) - 1
 
+    @cached_property
+    def token_bytes(self) -> pa.BinaryArray:
+        """By id, the bytes that a token of a byte-level vocabulary stands for."""
+        if not self._is_plain_byte_level():
+            raise ValueError("Only the tokens of a plain byte-level tokenizer spell bytes.")
+        # A visible byte is spelt as itself; the others take the letters from U+0100 on, in order.
+        visible = set(map(ord, ByteLevel.alphabet()))
+        hidden = dict(enumerate((byte for byte in range(256) if byte not in visible), start=256))
+        entries = map(self._library.id_to_token, range(self.largest_id + 1))
+        return pa.array([(entry or "").translate(hidden).encode("latin-1") for entry in entries])
+
     @cached_property
     def encode(self) -> Encode:
         """Turns texts into lists of ids; word by word where that cannot change them."""

@@ -8,26 +8,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm import bpe, mixing
+from formcast.llm.alignment import TokenizerPair, align_tokens, count_pairs, with_support
 from formcast.llm.corpus import KEY, whole_text, words
+from formcast.llm.divergence import SourceProfiles
 from formcast.llm.exact_dedup import exact_duplicates
 from formcast.llm.json_tokenizer import JsonTokenizer
 from formcast.llm.language_id import identify_languages, learn_languages
+from formcast.llm.ngram_scoring import learn_and_score
+from formcast.llm.piece_tokenizer import PieceTokenizer
 from formcast.llm.search import build_index, search
 from formcast.llm.sharding import shuffle_into_shards
 from formcast.llm.simhash import near_duplicates
 from formcast.llm.substring_dedup import remove_repeated_passages
 from formcast.llm.token_store import read_token_store, write_token_store
 from formcast.operators.ranking import number_rows
-from formcast.sources.scratch import scratch_path
+from formcast.sources.scratch import materialize, materialize_large_rows, scratch_path
 
 SHARDS = 24
 END_OF_DOCUMENT = 0
 WEIGHT_CYCLE = 3
 FOLDS = 5
+SCORING_FOLDS, UNLEARNED_FOLD = 7, 2
 QUERY_EVERY = 100
 HITS = 10
 
@@ -50,6 +55,14 @@ def multilingual_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken", folder))
 
 
+def byte_and_piece_tokenizers(folder: str | None = None) -> TokenizerPair:
+    """A byte-level BPE tokenizer, and a SentencePiece model with byte fallback."""
+    return TokenizerPair(
+        JsonTokenizer.from_file(tokenizer_file("byte_bpe_50k.json", folder)),
+        PieceTokenizer.from_file(tokenizer_file("piece_bpe_32k.model", folder)),
+    )
+
+
 def cyclic_mix_plan(docs: DataFrame) -> DataFrame:
     """A mix as large as the corpus, in which the sources, in order, weigh 1, 2, 3, 1, 2, ..."""
     measured = mixing.measure(docs)
@@ -114,7 +127,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw the ``held_out`` fifth of them."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    fold = _fold(FOLDS)
     docs = read_documents(spark, folder).select(
         "doc_id", "text", "lang", F.coalesce(fold == 0, F.lit(True)).alias("held_out")
     )
@@ -142,3 +155,45 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     groups = near_duplicates(read_documents(spark, folder))
     return groups.select("doc_id", digits, "component_id", "component_size")
+
+
+def trigram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under a trigram model that never saw the ``held_out`` ones."""
+    held_out = F.coalesce(_fold(SCORING_FOLDS) == UNLEARNED_FOLD, F.lit(True))
+    docs = read_documents(spark, folder)
+    model, scores = learn_and_score(docs, ~held_out, scratch_path(spark, "trigrams"))
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language and source: the other sources by distance, and its most typical terms."""
+    profiles = SourceProfiles.of(read_documents(spark, folder))
+
+    def part(name: str, report: DataFrame) -> DataFrame:
+        listed = report.toDF("lang", "source", "item", "value", "rank")
+        return listed.select("lang", "source", F.lit(name).alias("part"), "item", "value", "rank")
+
+    return part("pair", profiles.distances()).union(part("term", profiles.typical_terms()))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each text's tokens under two tokenizers correspond, and how usual its links are."""
+    aligned = align_tokens(read_documents(spark, folder), byte_and_piece_tokenizers())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = materialize_large_rows(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return with_support(stored, materialize(count_pairs(stored))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def _fold(folds: int) -> Column:
+    """A number below ``folds`` that depends on the id alone. A row without id has none."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -37,3 +37,41 @@ SELECT doc_id,
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, in_lang, count(doc) AS own
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (own + 5) // sum(own + 5) OVER terms AS p,
+           1 + 1000000000::HUGEINT * (in_lang + 5) // sum(in_lang + 5) OVER terms AS q
+    FROM counts
+    WINDOW terms AS (PARTITION BY lang, source)
+), items AS (
+    SELECT s.lang, s.source, 'pair' AS part, o.source AS item,
+           coalesce((SELECT sum(abs(a.p - b.p)) FROM shares a JOIN shares b USING (lang, term)
+                     WHERE a.lang = s.lang AND a.source = s.source AND b.source = o.source), 0)
+               AS value
+    FROM sources s JOIN sources o ON s.lang = o.lang AND s.source <> o.source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE own > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from formcast.llm.batches import as_binary, bytes_in, is_ascii_space, join_lists
 
 Encode = Callable[[pa.StringArray], pa.ListArray]
+Cut = Callable[[pa.Array], tuple[pa.StringArray, np.ndarray]]
 
 CACHE_BYTES = 24 << 20
 # Looking words up costs time in proportion to the cache, so batches should not be too small.
@@ -54,15 +55,18 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
 class WordCache:
     """Encodes texts word by word, and remembers words until they fill ``capacity`` bytes."""
 
-    def __init__(self, encode_words: Encode, capacity: int = CACHE_BYTES):
+    def __init__(
+        self, encode_words: Encode, capacity: int = CACHE_BYTES, cut: Cut = cut_into_words
+    ):
         self._encode_words = encode_words
+        self._cut = cut
         self._capacity = capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        words, first_words = cut_into_words(texts)
+        words, first_words = self._cut(texts)
         coded = words.dictionary_encode()
         # Hashing the batch's words and probing with the cache keeps the hash table small.
         in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()

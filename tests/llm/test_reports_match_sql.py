@@ -4,7 +4,7 @@ from formcast.llm import queries, sql
 from tests.support import assert_matches_sql, data_dir
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "repeated_passages"])
+@pytest.mark.parametrize("name", ["exact_copies", "repeated_passages", "source_divergence"])
 def test_sample_documents(spark, name):
-    folder = data_dir("sf0.001")
+    folder = data_dir("sf0.01" if name == "source_divergence" else "sf0.001")
     assert_matches_sql(getattr(queries, name)(spark, folder), getattr(sql, name.upper()), folder)
