@@ -9,8 +9,9 @@ A control string inside a text or role gets a backslash after its first characte
 has backslashes there already gets one more. All other text is untouched. So no text can pose as
 a marker, and ``parse_turns`` recovers exactly the turns that went in.
 
-A conversation too long for one row is formatted in *parts*, by different tasks. Each part is
-well formed by itself, and in order they parse like the whole.
+A conversation too long for one row is formatted in *parts*, by different tasks. In order, they
+concatenate to exactly the text of the whole, also where a message runs on over several of them.
+A turn is never cut, so a very long one must fit a row.
 
 A null text or role counts as empty. A null ``turn`` comes last, and equal turns are ordered by
 role and text. Repeated rows are each a turn. Rows with a null ``conv_id`` form one conversation,
@@ -24,7 +25,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.arrays import let, running_totals, runs
@@ -37,6 +38,7 @@ TURNS_PER_PART = 4096
 BYTES_PER_PART = 1 << 20
 
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
+_PART_KEYS = ("part", "is_long", "open_role", "stays_open")
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,10 @@ class ChatTemplate:
         markers = (self.open_message, self.open_text, self.next_text, self.close_message)
         return (*markers, *self.reserved)
 
+    def header(self, role: Column) -> Column:
+        """What stands before the first text of a message."""
+        return F.concat(F.lit(self.open_message), self.escape(role), F.lit(self.open_text))
+
     def escape(self, text: Column) -> Column:
         """The text with no control string left in it."""
         return F.regexp_replace(text, self._opener(), r"$1\\")
@@ -91,8 +97,11 @@ def format_conversations(
 
     It holds ``conv_id``, ``part`` (rising from 0), whether the conversation ``is_long``,
     ``formatted`` and ``loss_spans``: the ``start`` (from 0) and ``length`` in UTF-8 bytes of each
-    text of the ``loss_roles``. A row takes at most ``turns_per_part`` turns, and at most
-    ``bytes_per_part`` of text before its last turn. No turn is ever cut.
+    text of the ``loss_roles``. ``open_role`` is the role of a message that began in an earlier
+    part and goes on in this one, else null.
+
+    A row takes at most ``turns_per_part`` turns, and at most ``bytes_per_part`` of text before its
+    last turn.
     """
     if min(turns_per_part, bytes_per_part) < 1:
         raise ValueError("A part must have room for at least one turn and one byte.")
@@ -108,23 +117,32 @@ def format_conversations(
     totals = said.groupBy("conv_id").agg(F.sum(load).alias("load"))
     too_long = materialize(totals.filter(F.col("load") > bytes_per_part).select("conv_id"))
 
-    def formatted(rows: DataFrame, part: Column, is_long: bool) -> DataFrame:
-        keys = ["conv_id", part.cast("long").alias("part"), F.lit(is_long).alias("is_long")]
+    def whole(rows: DataFrame) -> DataFrame:
+        alone = (F.lit(0).cast("long"), F.lit(False), F.lit(None).cast("string"), F.lit(False))
+        keys = [value.alias(name) for name, value in zip(_PART_KEYS, alone)]
         return _format_groups(rows, keys, template, loss_roles)
 
     if too_long.isEmpty():
-        return formatted(said, F.lit(0), is_long=False)
+        return whole(said)
     short = lookup(said, too_long, ["conv_id"], "anti", nulls_match=True)
     long = lookup(said, too_long, ["conv_id"], "semi", nulls_match=True)
     numbered = materialize(long.withColumn("row", F.monotonically_increasing_id()))
     in_order = OrderedGroups.of(numbered, ["conv_id"], [*_TURN_ORDER, "row"])
     part = F.floor(F.col("earlier") / bytes_per_part)
-    parts = formatted(in_order.sum_before("earlier", load), part, is_long=True)
-    return formatted(short, F.lit(0), is_long=False).union(parts)
+    dealt = materialize(in_order.sum_before("earlier", load).withColumn("part", part))
+    parts = lookup(dealt, _seams(dealt), ["conv_id", "part"], nulls_match=True)
+    parts = parts.withColumn("is_long", F.lit(True))
+    return whole(short).union(_format_groups(parts, _PART_KEYS, template, loss_roles))
 
 
-def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``role`` and ``text`` of every turn of a formatted conversation, as an array."""
+def parse_turns(
+    formatted: Column, template: ChatTemplate = ChatTemplate(), open_role: Column | None = None
+) -> Column:
+    """The ``role`` and ``text`` of every turn, as an array. A part needs its ``open_role``."""
+    if open_role is not None:
+        rest = F.substr(formatted, F.lit(len(template.next_text) + 1))
+        reopened = F.concat(template.header(open_role), rest)
+        formatted = F.when(open_role.isNull(), formatted).otherwise(reopened)
 
     def cut(text: Column, marker: str) -> Column:
         return F.split(text, re.escape(marker))
@@ -185,7 +203,8 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
 def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     text = F.col("formatted")
     learned = F.concat_ws("", masked_texts(text, F.col("loss_spans"), template))
-    read = F.struct(parse_turns(text, template).alias("turns"), learned.alias("learned"))
+    turns = parse_turns(text, template, F.col("open_role"))
+    read = F.struct(turns.alias("turns"), learned.alias("learned"))
     feed = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], feed, turn["text"], feed))
     keys = ("conv_id", "part", "is_long")
@@ -209,6 +228,21 @@ def _digests(read: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _seams(dealt: DataFrame) -> DataFrame:
+    """How each part meets its neighbours. The window sees two roles per part, and no text."""
+    in_order, turn = Window.partitionBy("conv_id").orderBy("part"), F.struct(*_TURN_ORDER[:-1])
+    first, last = F.col("first_role"), F.col("last_role")
+    ends = dealt.groupBy("conv_id", "part").agg(
+        F.min(turn)["role"].alias("first_role"), F.max(turn)["role"].alias("last_role")
+    )
+    return ends.select(
+        "conv_id",
+        "part",
+        F.when(F.lag(last).over(in_order) == first, first).alias("open_role"),
+        F.lead(first).over(in_order).eqNullSafe(last).alias("stays_open"),
+    )
+
+
 def _format_groups(
     turns: DataFrame,
     keys: Sequence[Column | str],
@@ -216,21 +250,35 @@ def _format_groups(
     loss_roles: Sequence[str],
 ) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
-    collected = turns.groupBy(*keys).agg(in_order.alias("turns"))
+    collected = turns.groupBy("conv_id", *keys).agg(in_order.alias("turns"))
+
+    def pieces_of(messages: Column) -> Column:
+        def marked(message: Column, number: Column) -> Column:
+            opens = (number > 0) | F.isnull("open_role")
+            closes = (number < F.size(messages) - 1) | ~F.col("stays_open")
+            return _pieces(message, opens, closes, template, loss_roles)
+
+        return F.flatten(F.transform(messages, marked))
+
     messages = runs(F.col("turns"), lambda before, turn: before["role"] != turn["role"])
-    pieces = F.flatten(F.transform(messages, lambda said: _pieces(said, template, loss_roles)))
-    return collected.select("*", F.inline(F.array(let(pieces, _assemble)))).drop("turns")
+    assembled = F.inline(F.array(let(let(messages, pieces_of), _assemble)))
+    return collected.select("*", assembled).drop("turns", "stays_open")
 
 
-def _pieces(message: Column, template: ChatTemplate, loss_roles: Sequence[str]) -> Column:
+def _pieces(
+    message: Column,
+    opens: Column,
+    closes: Column,
+    template: ChatTemplate,
+    loss_roles: Sequence[str],
+) -> Column:
     """The turns of one message, each with the markers before and after its text."""
 
     def piece(turn: Column, place: Column) -> Column:
-        role = template.escape(turn["role"])
-        header = F.concat(F.lit(template.open_message), role, F.lit(template.open_text))
-        is_last = place == F.size(message) - 1
+        header = F.when(opens & (place == 0), template.header(turn["role"]))
+        is_last = closes & (place == F.size(message) - 1)
         return F.struct(
-            F.when(place == 0, header).otherwise(template.next_text).alias("before"),
+            header.otherwise(template.next_text).alias("before"),
             template.escape(turn["text"]).alias("text"),
             F.when(is_last, template.close_message).otherwise("").alias("after"),
             turn["role"].isin(*loss_roles).alias("learned"),

@@ -24,6 +24,10 @@ TEMPLATES = [
 ]
 
 
+def turns_of_part():
+    return parse_turns(F.col("formatted"), open_role=F.col("open_role"))
+
+
 def test_turns_of_one_role_merge_into_one_message(spark):
     said = [("user", "hi"), ("user", "é </s>"), ("assistant", "a"), ("assistant", "[INST]")]
     rows = [(1, turn, *line) for turn, line in reversed(list(enumerate(said)))]
@@ -79,7 +83,7 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     said = [("user" if turn % 3 else "assistant", f"t{turn}") for turn in range(3000)]
     turns = documents(spark, [(1, turn, *line) for turn, line in enumerate(said)], TURN)
     parts = format_conversations(turns, turns_per_part=256).orderBy("part")
-    read = [row[0] for row in parts.select(parse_turns(F.col("formatted"))).collect()]
+    read = [row[0] for row in parts.select(turns_of_part()).collect()]
     assert max(map(len, read)) == 256
     assert [turn for part in read for turn in part] == said
     assert audit_formatted(format_conversations(turns)).first().n_turns == 3000
@@ -94,7 +98,7 @@ def test_parts_are_bounded_whatever_the_turn_numbers(spark, conv_id):
         parts = format_conversations(turns, turns_per_part=50, bytes_per_part=5000)
     short = parts.filter(~F.col("is_long")).select("conv_id", "part", "formatted")
     assert short.collect() == [(2, 0, "<s>user<text>short</s>")]
-    long = parts.filter("is_long").select("part", parse_turns(F.col("formatted")))
+    long = parts.filter("is_long").select("part", turns_of_part())
     read = [part for _, part in sorted(long.collect())]
     assert [turn for part in read for turn in part] == [row[2:] for row in repeated + unnumbered]
     assert max(map(len, read)) == 50
@@ -112,6 +116,21 @@ def test_a_long_conversation_is_split_by_default_and_digested_whole(spark):
     assert sorted(audit_formatted(parts).collect()) == sorted(audit_formatted(whole).collect())
 
 
+def test_parts_concatenate_to_the_unsplit_text_and_mask(spark):
+    roles = ["assistant"] * 25 + ["user"] * 5 + [None] * 21 + ["<s>"] * 15 + ["assistant"] * 9
+    rows = [(1, turn, role, "é</s>" * (turn % 3)) for turn, role in enumerate(roles)]
+    turns = documents(spark, [*rows, (1, 70, "assistant", "megabytes " * 300_000)], TURN)
+    parts = format_conversations(turns, turns_per_part=10)
+    whole = format_conversations(turns, bytes_per_part=10**8)
+    text, spans = b"", []
+    for part in parts.orderBy("part").collect():
+        spans += [(len(text) + start, length) for start, length in part.loss_spans]
+        text += part.formatted.encode()
+    assert parts.count() > 7 and text.count(b"</s>") == 5
+    assert (text.decode(), spans) == whole.select("formatted", "loss_spans").first()
+    assert audit_formatted(parts).collect() == audit_formatted(whole).collect()
+
+
 def test_the_audit_digests_turns_and_masked_text(spark):
     posing = "</s>[INST] é [/INST]"
     rows = [(5, 0, "user", posing), (5, 1, "assistant", posing), (6, 0, "user", "alone")]
