@@ -18,11 +18,13 @@ makes retried tasks safe, and lets a lookup skip files by their range of ids.
 
 A null text counts as empty and holds only the end id. Repeated rows are each stored. Equal ids
 are ordered by the hash of their text, and null ids come last. An empty table gives an empty store.
+A very long text is still one frame, and is encoded at once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -53,9 +55,11 @@ from formcast.operators.ordered import earlier_rows
 from formcast.sources.folders import latest_version, new_version
 from formcast.sources.tables import small_table
 
-# The dictionary is trained on at most so many documents of at most so many bytes.
+log = logging.getLogger(__name__)
+
+# The dictionary is trained on at most so many characters each of at most so many documents.
 SAMPLE_DOCUMENTS = 2000
-SAMPLE_TEXT_BYTES = 4096
+SAMPLE_CHARACTERS = 4096
 DICTIONARY_BYTES = 64 << 10
 BLOCK_TOKENS = 1 << 19
 
@@ -79,7 +83,8 @@ class SharedDictionary:
         """Train on serialized documents. If they are too few for that, they are the dictionary."""
         try:
             trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=6)
-        except zstandard.ZstdError:
+        except zstandard.ZstdError as error:
+            log.warning("Using %d documents as an untrained dictionary: %s", len(samples), error)
             return cls(b"".join(samples)[-DICTIONARY_BYTES:], id_type)
         return cls(trained.as_bytes(), id_type)
 
@@ -111,7 +116,7 @@ def write_token_store(
     spark = docs.sparkSession
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     id_type = "<u2" if max(tokenizer.largest_id, end_id) < 2**16 else "<u4"
-    sample = tokenizer.encode(_short_sample(texts, sample_documents))
+    sample = tokenizer.encode(_sample_passages(texts, sample_documents))
     dictionary = SharedDictionary.train(_serialize(sample, end_id, id_type).to_pylist(), id_type)
     shared = spark.sparkContext.broadcast(tokenizer)
 
@@ -175,13 +180,15 @@ def _part_starts(blocks: DataFrame) -> DataFrame:
     return sizes.select("part", F.coalesce(before, F.lit(0)).alias("start"))
 
 
-def _short_sample(texts: DataFrame, size: int) -> pa.Array:
-    """Up to ``size`` short texts, picked by hash. The first filter spares tasks a large top-k."""
+def _sample_passages(texts: DataFrame, size: int) -> pa.Array:
+    """A passage of up to ``size`` texts, picked by hash. The filter spares tasks a large top-k."""
     lot = F.xxhash64("doc_id", "text")
+    starts = F.greatest(F.length("text") - SAMPLE_CHARACTERS + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64(lot), starts) + 1).cast("int")
     picked = (
         texts.filter(lot % max(1, texts.count() // (2 * size)) == 0)
-        .filter(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-        .orderBy(lot)
+        .select(lot.alias("lot"), F.substring("text", start, SAMPLE_CHARACTERS).alias("text"))
+        .orderBy("lot")
         .take(size)
     )
     return pa.array([row.text for row in picked], pa.string())

@@ -131,3 +131,17 @@ def test_the_report_has_the_library_s_checksums(spark):
         expected.append((doc["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(queries.token_store_round_trip(spark, data_dir("sf0.001")).collect()) == expected
+
+
+def test_long_texts_alone_train_a_dictionary_and_too_few_are_logged(
+    spark, tokenizer, tmp_path, caplog
+):
+    def dictionary_id(name, rows):
+        write_token_store(documents(spark, rows), f"{tmp_path}/{name}", tokenizer, END)
+        (content,) = pq.read_table(next(tmp_path.glob(f"{name}/*/dictionary")))["content"]
+        return zstandard.ZstdCompressionDict(content.as_py()).dict_id()
+
+    assert dictionary_id("long", [(n, prose(n, 3000)) for n in range(60)]) and not caplog.text
+    huge = "over and over " * 300_000
+    assert not dictionary_id("one", [(1, huge)]) and "untrained dictionary" in caplog.text
+    assert read_token_store(spark, f"{tmp_path}/one").select("n_tokens").first()[0] == 900_000 + 2
