@@ -4,7 +4,8 @@ Inclusion probabilities are a point in the unit cube, and a sample is one of its
 *flight* walks at random towards a corner. Every step lies in the null space of two constraints,
 the expected number of units and their expected total size, and has mean zero, so both totals and
 every unit's probability are preserved. It ends when at most two units are undecided. The
-*landing* rounds those.
+*landing* rounds those. Where that would miss the total size by too much, as it can among few or
+very unequal units, the number of units gives way, and so to that extent do their probabilities.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ _SETTLED = 1e-9
 _STEPS_AGAINST_ALL = 256
 # One in so many undecided units moves per step, so small problems are solved strictly in turn.
 _UNITS_PER_MOVE = 16
+# A landing that misses tries all corners of so many units, and then at most so many new flights.
+_LANDING_UNITS = 14
+_FLIGHTS = 16
 
 
 def undecided(chances: np.ndarray) -> np.ndarray:
@@ -26,6 +30,27 @@ def undecided(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
 
 
+def draw(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, slack: float
+) -> np.ndarray:
+    """A sample whose total size is within ``slack`` of the expected, else the nearest one found."""
+
+    def miss(sample: np.ndarray) -> float:
+        return abs((sample - chances) @ sizes)
+
+    start, samples = chances, []
+    for _ in range(_FLIGHTS):
+        flown = fly(start, sizes, random)
+        samples.append(land(flown, sizes))
+        if miss(samples[-1]) > slack:
+            samples.append(_land_widely(samples[-1], chances, sizes, random, slack))
+        is_best_possible = undecided(chances).sum() <= _LANDING_UNITS or not undecided(flown).any()
+        if miss(samples[-1]) <= slack or is_best_possible:
+            break
+        start = _settle_outright(start, sizes, np.argmax((sizes + 1) * undecided(flown)), random)
+    return min(samples, key=miss)
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move all probabilities but at most two to 0 or 1, preserving both totals.
 
@@ -63,6 +88,43 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _land_widely(
+    landed: np.ndarray,
+    chances: np.ndarray,
+    sizes: np.ndarray,
+    random: np.random.Generator,
+    slack: float,
+) -> np.ndarray:
+    """Reopen a few units. Of the corners near enough in size, take the least disturbing."""
+    units = random.permutation(np.flatnonzero(undecided(chances)))[:_LANDING_UNITS]
+    changes = (np.arange(2 ** len(units))[:, None] >> np.arange(len(units)) & 1) - landed[units]
+    in_size = np.abs((landed - chances) @ sizes + changes @ sizes[units])
+    in_number = np.abs((landed - chances).sum() + changes.sum(axis=1))
+    best = np.lexsort((np.abs(changes).sum(axis=1), np.floor(in_number), in_size.clip(slack)))[0]
+    return landed + np.bincount(units, changes[best], len(landed))
+
+
+def _settle_outright(
+    chances: np.ndarray, sizes: np.ndarray, unit: int, random: np.random.Generator
+) -> np.ndarray:
+    """Decide one unit, and move the others in proportion so that they make up its size."""
+    others = undecided(chances) & (np.arange(len(chances)) != unit)
+    expected, whole = chances[others] @ sizes[others], sizes[others].sum()
+    needed = expected + (chances[unit] - np.arange(2)) * sizes[unit]
+    shortfalls = np.abs(needed - needed.clip(0, whole))
+    taken = shortfalls.argmin() if shortfalls.any() else int(random.random() < chances[unit])
+    change = needed.clip(0, whole)[taken] - expected
+    room = 1 - chances[others] if change > 0 else chances[others]
+    settled = chances.copy()
+    settled[unit] = taken
+    settled[others] += room * change / max(room @ sizes[others], _SETTLED)
+    return _snapped(settled)
+
+
+def _snapped(chances: np.ndarray) -> np.ndarray:
+    return np.where(abs(chances - chances.round()) < _SETTLED, chances.round(), chances)
+
+
 def _against_all(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The null direction that raises the first unit and disturbs the others least.
 
@@ -83,8 +145,7 @@ def _move(points: np.ndarray, directions: np.ndarray, random: np.random.Generato
     """Take each point to a face of the cube, forwards or backwards, with no drift on average."""
     ahead, behind = _reach(points, directions), _reach(points, -directions)
     steps = np.where(random.random(len(points)) * (ahead + behind) < behind, ahead, -behind)
-    moved = points + steps[:, None] * directions
-    return np.where(abs(moved - moved.round()) < _SETTLED, moved.round(), moved)
+    return _snapped(points + steps[:, None] * directions)
 
 
 def _reach(points: np.ndarray, directions: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 A source that should give 2.3 times its size gives every document twice, and a third time with
 probability 0.3. Independent coin flips would miss the target by the square root of the source's
 size. The cube method draws with the same probabilities, yet misses it by at most half a document.
+Where even that exceeds ``TOLERANCE``, as beside one very long text, the others make up the words.
 
 Sources are dealt into blocks that fly separately. Each leaves at most two documents undecided;
 those are dealt again until a source fits one block, which lands. No task sees more than a few
@@ -33,10 +34,14 @@ from formcast.session import task_count
 from formcast.sources.scratch import materialize
 
 MAX_REPEATS = 3
+# The share of its target by which a source may miss before its number of documents gives way.
+TOLERANCE = 0.01
 BLOCK_DOCUMENTS = 4096
 COPIES_PER_TASK = 4096
 
-_UNIT_COLUMNS = "row long, lot long, source string, size long, chance double, blocks long"
+_UNIT_COLUMNS = (
+    "row long, lot long, source string, target double, size long, chance double, blocks long"
+)
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -98,6 +103,7 @@ def plan_mix(
         "row",
         F.xxhash64(KEY, "repeat", F.lit(seed)).alias("lot"),
         "source",
+        "target",
         "size",
         (rate % 1).alias("chance"),
         F.ceil(F.col("documents") / block_documents).alias("blocks"),
@@ -164,7 +170,9 @@ def _fly_block(level: int, block: pa.Table) -> pa.Table:
     block = block.drop_columns("block").sort_by("lot")
     sizes = block["size"].to_numpy()
     random = np.random.default_rng([level, block["lot"][0].as_py() % 2**64])
-    chances = cube.fly(block["chance"].to_numpy(), sizes, random)
     if block["blocks"][0].as_py() == 1:
-        chances = cube.land(chances, sizes)
+        slack = TOLERANCE * block["target"][0].as_py()
+        chances = cube.draw(block["chance"].to_numpy(), sizes, random, slack)
+    else:
+        chances = cube.fly(block["chance"].to_numpy(), sizes, random)
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))

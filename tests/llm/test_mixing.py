@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,7 +14,10 @@ WEIGHT = "source string, weight double"
 
 
 def assert_balanced(plan):
-    """Each source is within half a document of its words, and two of its number of documents."""
+    """Each source is within half a document of its words, and two of its number of documents.
+
+    The number may be further off only if no choice that keeps it comes as near in words.
+    """
     sources = defaultdict(list)
     for row in plan:
         sources[row.source].append(row)
@@ -23,7 +27,12 @@ def assert_balanced(plan):
         assert all(abs(row.copies - rate) < 1 for row in rows)
         taken = sum(row.copies * row.size for row in rows)
         assert abs(taken - target) <= max(row.size for row in rows) / 2 + 1e-3
-        assert abs(sum(row.copies for row in rows) - rate * len(rows)) <= 2
+        if abs(sum(row.copies for row in rows) - rate * len(rows)) > 2:
+            assert len(rows) <= 16
+            choices = np.array(list(product([int(rate), int(rate) + 1], repeat=len(rows))))
+            in_number = choices[abs(choices.sum(axis=1) - rate * len(rows)) < 2]
+            nearest = abs(in_number @ [row.size for row in rows] - target).min()
+            assert nearest > max(abs(taken - target), mixing.TOLERANCE * target)
 
 
 @pytest.mark.parametrize(
@@ -52,6 +61,28 @@ def test_a_huge_unit_is_settled_while_the_others_can_make_up_for_it():
         assert landed @ sizes == pytest.approx(chances @ sizes, rel=0.005)
 
 
+@pytest.mark.parametrize("units", [1, 4, 9, 15, 18])
+@pytest.mark.parametrize("dominant", [0, 5000])
+def test_a_small_source_lands_as_near_as_its_best_subset(units, dominant):
+    for seed in range(20):
+        random = np.random.default_rng(seed)
+        sizes = np.append(dominant, random.lognormal(5, 1, units).astype(int))
+        chances = np.full(len(sizes), random.uniform(0.05, 0.95))
+        totals, target = {0}, chances @ sizes
+        for size in sizes:
+            totals |= {total + size for total in totals}
+        sample = cube.draw(chances, sizes, random, slack=0.01 * target)
+        best_miss = min(abs(total - target) for total in totals)
+        assert set(sample) <= {0, 1} and abs(sample @ sizes - target) <= best_miss + 0.01 * target
+
+
+def test_many_small_units_make_up_for_one_that_the_flight_cannot_settle():
+    sizes, chances = np.append(100_000, 90 + np.arange(600) % 20), np.full(601, 0.3)
+    for seed in range(5):
+        sample = cube.draw(chances, sizes, np.random.default_rng(seed), slack=100)
+        assert sample @ sizes == pytest.approx(chances @ sizes, abs=100)
+
+
 def test_excess_is_shared_out_until_no_target_is_above_its_limit(spark):
     sizes = {"a": 10, "b": 95, "c": 395, None: 480, "unweighted": 20, "wordless": 0}
     rows = [(1, "w " * size, source) for source, size in sizes.items()]
@@ -124,3 +155,6 @@ def test_the_report_weighs_sources_one_two_three(spark):
     assert min(below_limit) == pytest.approx(max(below_limit))
     assert all(row.taken == row.copies * row.size <= 3 * row.size for row in report)
     assert_balanced(report)
+    for source, _, target in sources:
+        taken = sum(row.taken for row in report if row.source == source)
+        assert taken == pytest.approx(target, rel=0.02)
