@@ -7,6 +7,9 @@ the language whose prototype has the highest cosine with its profile.
 
 Letters are folded to lower case, and every run of other characters is one word boundary. An
 n-gram weighs the square root of its count, so that repeated lines do not drown the rest.
+
+A very long text is counted in slices, so it takes little more memory than its own size. Repeated
+rows are each judged, and an empty table teaches nothing and gives no rows.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from formcast.session import expose_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+# A text resembles a language if it scores this share of what that language's own texts would.
+LEAST_SHARE = 0.5
 
 _BOUNDARY = ord(" ")
 _SYMBOL_BITS = 21
@@ -36,6 +41,8 @@ _NGRAM = 3
 _TEXTS_AT_ONCE = 64
 _BYTES_AT_ONCE = 1 << 18
 _NGRAMS_AT_ONCE = 512
+# Counts are summed up in bands of powers of two.
+_BANDS = 64
 
 
 @dataclass(frozen=True)
@@ -78,24 +85,36 @@ class Hyperspace:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The learned ``languages`` in ascending order, and one row of ``prototypes`` for each."""
+    """The learned ``languages`` in ascending order, and one row of ``prototypes`` for each.
+
+    ``usual_scores`` tells what a text of each language scores with 1, 2, 4, ... distinct n-grams.
+    """
 
     space: Hyperspace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    usual_scores: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred`` and ``score`` for each text."""
+        return pa.StructArray.from_arrays(self.assess(texts).flatten()[:2], ["lang_pred", "score"])
+
+    def assess(self, texts: pa.Array) -> pa.StructArray:
+        """As ``predict``, with the ``usual_score`` of that language at each text's length."""
         names = np.array([*self.languages, UNDETERMINED], object)
-        best, scores = [], []
+        by_length = np.vstack([self.usual_scores, np.zeros(_BANDS)])
+        best, scores, usual = [], [], []
         for group in _small_groups(pa.record_batch({"text": texts})):
             ngrams, counts, has_letter = count_ngrams(group["text"])
             cosines = self._cosines(self.space.bundle(ngrams, counts))
-            nearest = cosines.argmax(axis=1) if self.languages else -1
-            best += names[np.where(has_letter, nearest, -1)].tolist()
+            nearest = np.where(has_letter, cosines.argmax(axis=1) if self.languages else -1, -1)
+            best += names[nearest].tolist()
             scores += (cosines.max(axis=1, initial=0).clip(max=1) * has_letter).tolist()
-        columns = [pa.array(best, pa.string()), pa.array(scores, pa.float64())]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+            beyond, band = np.modf(np.log2(np.count_nonzero(counts, axis=1).clip(1)))
+            shorter, longer = (by_length[nearest, band.astype(int) + step] for step in (0, 1))
+            usual += (shorter + beyond * (longer - shorter)).tolist()
+        columns = [pa.array(best, pa.string()), *np.array([scores, usual], float)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "usual_score"])
 
     def _cosines(self, profiles: np.ndarray) -> np.ndarray:
         lengths = np.outer(*(np.linalg.norm(rows, axis=1) for rows in (profiles, self.prototypes)))
@@ -105,6 +124,25 @@ class LanguageModel:
 def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams of a few texts, their counts per text, and which texts have a letter."""
     padded = [f" {text} " for text in texts.to_pylist()]
+    is_long = len(padded) == 1 and len(padded[0]) > _BYTES_AT_ONCE
+    return _count_in_slices(padded[0]) if is_long else _count_padded(padded)
+
+
+def _count_in_slices(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each slice begins with the last symbols of the one before, so no n-gram is lost."""
+    totals, has_letter, carried = pd.Series(dtype=np.int64), False, ""
+    for start in range(0, len(text), _BYTES_AT_ONCE):
+        piece = carried + text[start : start + _BYTES_AT_ONCE]
+        ngrams, counts, letters = _count_padded([piece])
+        totals = totals.add(pd.Series(counts[0], ngrams), fill_value=0)
+        has_letter |= letters
+        symbols = _alphabet()[0].take(np.frombuffer(piece.encode("utf-32-le"), np.uint32))
+        is_repeat = (symbols == _BOUNDARY) & (np.append(0, symbols[:-1]) == _BOUNDARY)
+        carried = "".join(map(chr, symbols[~is_repeat][1 - _NGRAM :]))
+    return totals.index.to_numpy(np.int64), totals.to_numpy(np.int64)[None], has_letter
+
+
+def _count_padded(padded: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offsets = offsets_for(np.fromiter(map(len, padded), int))
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     folded, is_letter = _alphabet()
@@ -126,19 +164,24 @@ def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ngrams, counts.reshape(len(padded), len(ngrams)), has_letter
 
 
-def learn_languages(docs: DataFrame, space: Hyperspace = Hyperspace()) -> LanguageModel:
+def learn_languages(
+    docs: DataFrame, space: Hyperspace = Hyperspace(), max_languages: int = MAX_LANGUAGES
+) -> LanguageModel:
     """Build one prototype per ``lang`` from every ``text`` that has one.
 
     Repeated rows each count. A language without any letter in its texts is not learned. More
-    than ``MAX_LANGUAGES`` are refused, which bounds the model that is sent to every task.
+    than ``max_languages`` are refused, which bounds the model that is sent to every task.
     """
 
     def bundle(batches: Batches) -> Batches:
         for batch in batches:
             ngrams, counts = batch["ngram"].to_numpy(), batch["count"].to_numpy()
             for start, end in spans_of(batch["lang"].dictionary_encode().indices.to_numpy()):
-                part = space.bundle(ngrams[start:end], counts[None, start:end])
-                yield pa.record_batch({"lang": batch["lang"].slice(start, 1), "part": list(part)})
+                own = counts[start:end]
+                bands = np.log2(own).astype(int)
+                spectrum = (np.bincount(bands, weights, _BANDS) for weights in (None, own))
+                part = np.concatenate([*space.bundle(ngrams[start:end], own[None]), *spectrum])
+                yield pa.record_batch({"lang": batch["lang"].slice(start, 1), "part": [part]})
 
     labelled = docs.filter(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string").alias("lang"), F.make_valid_utf8(whole_text()).alias("text")
@@ -156,12 +199,14 @@ def learn_languages(docs: DataFrame, space: Hyperspace = Hyperspace()) -> Langua
         .agg(F.sum("value").alias("value"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"])
-        .take(MAX_LANGUAGES + 1)
+        .take(max_languages + 1)
     )
-    if len(learned) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values.")
-    prototypes = np.array([vector for _, vector in learned]).reshape(-1, space.dimensions)
-    return LanguageModel(space, tuple(language for language, _ in learned), prototypes)
+    if len(learned) > max_languages:
+        raise ValueError(f"The lang column has over {max_languages} values; raise max_languages.")
+    sums = np.array([vector for _, vector in learned]).reshape(-1, space.dimensions + 2 * _BANDS)
+    prototypes, *spectra = np.split(sums, [space.dimensions, space.dimensions + _BANDS], axis=1)
+    languages = tuple(language for language, _ in learned)
+    return LanguageModel(space, languages, prototypes.copy(), _usual_scores(*spectra))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -171,7 +216,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with score 0, and so is every text if no language was learned.
     """
     guessed = _with_guess(docs.drop("lang_pred", "score"), model)
-    return guessed.select("document.*", "guess.*")
+    return guessed.select("document.*", "guess.lang_pred", "guess.score")
 
 
 def keep_known_languages(
@@ -179,9 +224,12 @@ def keep_known_languages(
 ) -> DataFrame:
     """The documents that resemble a learned language, with their columns unchanged.
 
-    By default, a text is rejected only if it is ``und`` or scores within the noise of the vectors.
+    By default a text must score ``LEAST_SHARE`` of what is usual for its language and length, give
+    or take the noise of the vectors. Random letters and unknown scripts fall far short of that,
+    except in texts of a word or two. One that is ``und`` always goes.
     """
-    floor = model.space.noise if min_score is None else min_score
+    calibrated = LEAST_SHARE * F.col("guess.usual_score") - 2 * model.space.noise
+    floor = F.greatest(calibrated, F.lit(model.space.noise)) if min_score is None else min_score
     known = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= floor)
     return _with_guess(docs, model).filter(known).select("document.*")
 
@@ -189,15 +237,25 @@ def keep_known_languages(
 def _with_guess(docs: DataFrame, model: LanguageModel) -> DataFrame:
     expose_package(docs.sparkSession)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, usual_score double")
     def guess(texts: pa.Array) -> pa.Array:
-        return model.predict(texts)
+        return model.assess(texts)
 
     # Otherwise Spark may copy the call into a later filter and so run it twice.
     once = guess.asNondeterministic()(F.make_valid_utf8(whole_text()))
     return docs.select(F.struct("*").alias("document"), once.alias("guess"))
 
 
+def _usual_scores(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The expected cosine of texts drawn from each language, given its n-grams by band of count.
+
+    An n-gram that is expected x times in a text has a root count of about x / sqrt(1 + x).
+    """
+    shares = (counts / counts.sum(axis=1, keepdims=True))[:, None]
+    expected = 2.0 ** np.arange(_BANDS)[:, None] * shares / ngrams.clip(1)[:, None]
+    return (shares * np.sqrt(expected / (1 + expected))).sum(axis=2)
+
+
 def _count_by_language(batches: Batches) -> Batches:
     for batch in bounded(batches, "text"):
         batch = batch.sort_by("lang")
@@ -216,8 +274,12 @@ def _count_by_language(batches: Batches) -> Batches:
 def _small_groups(batch: pa.RecordBatch) -> Batches:
     """So few texts at a time that a dense table of their n-gram counts stays small."""
     for part in bounded([batch], "text", _BYTES_AT_ONCE):
-        for start in range(0, len(part), _TEXTS_AT_ONCE):
-            yield part.slice(start, _TEXTS_AT_ONCE)
+        ends_long = part["text"][-1].as_buffer().size > _BYTES_AT_ONCE
+        short = part[: len(part) - ends_long]
+        for start in range(0, len(short), _TEXTS_AT_ONCE):
+            yield short.slice(start, _TEXTS_AT_ONCE)
+        if ends_long:
+            yield part[-1:]
 
 
 @lru_cache(maxsize=1 << 16)

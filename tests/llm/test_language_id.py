@@ -1,12 +1,18 @@
+import random
+import re
+import tracemalloc
 import zlib
 from collections import Counter
+from hashlib import shake_128
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.llm import queries
+from formcast.llm import language_id, queries
 from formcast.llm.language_id import (
     Hyperspace,
     count_ngrams,
@@ -100,3 +106,73 @@ def test_held_out_documents_are_recognised(spark):
     assert len(report) == len(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in report)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in report if row.held_out]) > 0.97
+
+
+def test_scores_equal_those_of_plain_binding_and_bundling(model):
+    def signs(letter):
+        seed = shake_128(f"42 {ord(letter)}".encode()).digest(256)
+        return 1 - 2 * np.unpackbits(np.frombuffer(seed, np.uint8)).astype(int)
+
+    def bundled(text):
+        letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        total = 0
+        for ngram, count in Counter(zip(letters, letters[1:], letters[2:])).items():
+            turned = [np.roll(signs(letter), 8 * place) for place, letter in enumerate(ngram)]
+            total += round(4 * count**0.5) * np.prod(turned, axis=0)
+        return total / np.linalg.norm(total)
+
+    for text in ["the children, the garden!", "Kinder 12 im Garten", "погода в саду"]:
+        score, lang = max((bundled(text) @ bundled(lesson), lang) for lang, lesson in LESSONS[:4])
+        guess = model.predict(pa.array([text]))[0].as_py()
+        assert guess == {"lang_pred": lang, "score": pytest.approx(score)}
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    def relabelled(doc):
+        return doc | {"lang": "xx"} if zlib.crc32(b"%d" % doc["doc_id"]) % 5 == 0 else doc
+
+    docs = pa.Table.from_pylist(list(map(relabelled, sample_documents())))
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    folders = data_dir("sf0.001"), str(tmp_path)
+    given, spoilt = (queries.predicted_languages(spark, folder) for folder in folders)
+    assert sorted(given.collect()) == sorted(spoilt.collect())
+
+
+def test_by_default_gibberish_and_unknown_scripts_go_and_prose_stays(spark):
+    draw = random.Random(0)
+    scripts = [ascii_lowercase, *(list(map(chr, range(x, x + 24))) for x in (0x3B1, 0x430, 0x4E00))]
+    junk = [
+        (None, " ".join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(words)))
+        for letters in scripts
+        for words in [10, 30, 100, 500, 5000] * 10
+    ]
+    prose = [(doc["lang"], doc["text"]) for doc in sample_documents("sf0.01")]
+    docs = frame(spark, LESSON, prose + junk)
+    kept = keep_known_languages(docs, learn_languages(docs)).select("lang").collect()
+    assert (None,) not in kept and len(kept) >= 0.998 * len(prose)
+
+
+def test_slices_lose_no_ngram_and_bound_the_memory_of_a_long_text(model, monkeypatch):
+    huge = pa.array(["short", LESSONS[0][1] * 100_000])
+    model.predict(huge[:1])
+    tracemalloc.start()
+    assert model.predict(huge)[1]["lang_pred"].as_py() == "en"
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * huge.nbytes
+
+    def counted():
+        ngrams, counts, _ = count_ngrams(pa.array(["A cat,    sat.. 1234567890 on İt abcdefgh ?"]))
+        return dict(zip(ngrams, counts[0]))
+
+    whole = counted()
+    for size in (1, 2, 3, 7):
+        monkeypatch.setattr(language_id, "_BYTES_AT_ONCE", size)
+        assert counted() == whole
+
+
+def test_the_limit_on_languages_is_the_caller_s(spark):
+    lessons = frame(spark, LESSON, [(f"l{number}", "word") for number in range(1001)])
+    with pytest.raises(ValueError, match="max_languages"):
+        learn_languages(lessons, Hyperspace(8))
+    assert len(learn_languages(lessons, Hyperspace(8), max_languages=1001).languages) == 1001
