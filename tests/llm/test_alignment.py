@@ -46,9 +46,11 @@ def plain_alignment(text):
     if not text or b"".join(spelt) != f" {text}".encode():
         return [], [], [], []
     encoded = byte_level.encode(f" {text}", add_special_tokens=False)
-    covers = ([n for n, token in enumerate(side) for _ in token] for side in (encoded.tokens, spelt))
+    sides = encoded.tokens, spelt
+    covers = ([n for n, token in enumerate(side) for _ in token] for side in sides)
     links = sorted(set(zip(*covers, strict=True)))
-    starts = [new for old, new in pairwise([(-1, -1), *links]) if old[0] < new[0] and old[1] < new[1]]
+    steps = pairwise([(-1, -1), *links])
+    starts = [new for old, new in steps if old[0] < new[0] and old[1] < new[1]]
     return encoded.ids, b_ids, starts, links
 
 

@@ -21,14 +21,16 @@ def corpus():
 
     rows = [(n, text(n % 9), draw.choice(["a", "b"]), f"s{n % 9}") for n in range(120)]
     rows += [(7, "the same row again", "a", "s0")] * 60
-    rows += [(*row, [None, ""][n % 2], [None, "", "x"][n % 3]) for n, row in enumerate(odd_documents())]
+    for n, row in enumerate(odd_documents()):
+        rows.append((*row, [None, ""][n % 2], [None, "", "x"][n % 3]))
     return rows + [(1, "1 2", "a", "mute"), (2, "rare", "few", "p"), (3, None, "few", "q")]
 
 
 def plain_audit(rows, min_documents, top):
     counts, holders = defaultdict(Counter), defaultdict(Counter)
     for _, text, lang, source in rows:
-        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered)
         counts[lang or "", source or ""].update(terms)
         holders[lang or ""].update(set(terms))
 
@@ -66,7 +68,8 @@ def test_reports_equal_plain_counting_however_terms_collide(spark, digest_bits,
 
 
 def test_a_text_of_megabytes_is_one_document(spark):
-    rows = [(1, "often alone " * 400_000, "a", "p"), (2, "often too", "a", "q"), (3, "too", "a", "q")]
+    rows = [(1, "often alone " * 400_000, "a", "p")]
+    rows += [(2, "often too", "a", "q"), (3, "too", "a", "q")]
     profiles = SourceProfiles.of(documents(spark, rows, LABELLED), min_documents=2)
     reports = profiles.distances(), profiles.typical_terms()
     assert tuple(sorted(report.collect()) for report in reports) == plain_audit(rows, 2, top=50)

@@ -38,7 +38,9 @@ class PlainModel:
                     self.after[history[len(history) - length :]][token] += 1
         self.totals = {context: seen.total() for context, seen in self.after.items()}
         rare = Counter((len(c), n) for c, seen in self.after.items() for n in seen.values())
-        self.discounts = [(rare[n, 1] + 1) / (rare[n, 1] + 2 * rare[n, 2] + 2) for n in range(order)]
+        self.discounts = [
+            (rare[n, 1] + 1) / (rare[n, 1] + 2 * rare[n, 2] + 2) for n in range(order)
+        ]
 
     def steps(self, text):
         tokens = [START, *(word.lower() for word in words_of(text)), END]
