@@ -52,14 +52,27 @@ def coerce_timestamp(
     return rows.withColumn(name, F.col(name).cast("timestamp_ntz"))
 
 
-def resolve_columns(rows: DataFrame, synonyms: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Trim the column names, and give each wanted name to the first of its synonyms present."""
-    names = [name.strip() for name in rows.columns]
+def resolved_names(found: Sequence[str], synonyms: Mapping[str, Sequence[str]]) -> list[str]:
+    """Trim the names, and give each wanted name to the first of its synonyms present.
+
+    Spark ignores case, so a name that is blank or would clash with another gets its position added.
+    """
+    names = [name.strip() for name in found]
+    matched = {}
     for wanted, others in synonyms.items():
-        found = next((name for name in (wanted, *others) if name in names), None)
-        if found:
-            names[names.index(found)] = wanted
-    return rows.toDF(*names)
+        present = next((name for name in (wanted, *others) if name in names), None)
+        if present:
+            matched[names.index(present)] = wanted
+    taken = {"", *(name.lower() for name in matched.values())}
+    for place, name in enumerate(names):
+        names[place] = matched.get(place, f"{name}_{place}" if name.lower() in taken else name)
+        taken.add(names[place].lower())
+    return names
+
+
+def resolve_columns(rows: DataFrame, synonyms: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The rows under their ``resolved_names``."""
+    return rows.toDF(*resolved_names(rows.columns, synonyms))
 
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:

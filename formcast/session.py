@@ -37,6 +37,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, so that jobs in other threads keep theirs."""
+    sibling = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for key, value in {**changed, **settings}.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def expose_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where this process found it.
 
@@ -59,13 +68,13 @@ def task_count(spark: SparkSession, work: float, per_task: float = 1) -> int:
 
 
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Outcome], items: Sequence[Item]
+    spark: SparkSession, job: Callable[[Item], Outcome], items: Sequence[Item], most: int = 32
 ) -> list[Outcome]:
-    """Run one Spark job per item at the same time, and return the outcomes in order.
+    """Run one Spark job per item, up to ``most`` at a time, and return the outcomes in order.
 
     Fitting a tree ensemble takes hundreds of short stages, between which executors would idle.
     """
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(most) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items

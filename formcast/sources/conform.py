@@ -1,52 +1,101 @@
-"""Matching the columns that a file really has to the declared ones, whatever its format."""
+"""Matching the columns that files really have to the declared ones, layout by layout."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.columns import quoted, resolve_columns, with_defaults
+from formcast.operators.columns import quoted, resolve_columns, resolved_names, with_defaults
 from formcast.operators.ranking import number_rows
+from formcast.sources.layouts import Layout
 from formcast.sources.schemas import LINE_NUMBER, SCHEMAS
 
+log = logging.getLogger(__name__)
+
 # The league of files that cover just one and so do not name it.
 ONLY_LEAGUE = 1
+# A struct that readers add. It begins with ``file_path``, and sorts rows as they were written.
+FILE_ORDER = "_file_order"
+SOURCE_FILE = "source_file"
 
 
-def conform(rows: DataFrame, name: str, file_order: Column) -> DataFrame:
-    """The rows of a file source as table ``name``. ``file_order`` sorts them as they were written.
+def sort_out(layouts: Sequence[Layout], name: str) -> tuple[list[Layout], list[str]]:
+    """The layouts that say whom their rows are about, and the other files, each of them logged."""
+    schema = SCHEMAS[name]
+    usable, skipped = [], []
+    for layout in layouts:
+        if schema.subject in (None, *resolved_names(layout.names, schema.spellings)):
+            usable.append(layout)
+        else:
+            skipped += layout.files
+    for file in skipped:
+        log.warning("Leaving out %s: it has no %s column.", file, schema.subject)
+    return usable, skipped
+
 
-    Columns are matched by name, also in camel case or a known other spelling, and a value that
-    does not fit its declared type becomes null. Other columns stay as they are, and an optional
-    column that is absent stays absent. A missing required one is an error. A table without its
-    id column, or results without dates, are numbered in file order.
+def conform(
+    layouts: Sequence[Layout],
+    name: str,
+    read: Callable[[Layout], DataFrame],
+    with_source: bool = False,
+) -> DataFrame:
+    """The rows that ``read`` gives for each layout, together as table ``name``.
+
+    Every layout is matched by its own trimmed names, also in camel case or a known other spelling,
+    and a value that does not fit its declared type becomes null. Other columns stay, as text if
+    layouts disagree on their type. An optional column is null where a file lacks it, and absent if
+    all do. A missing required one is an error that names the file. Beside files that name their
+    subject, those that do not are logged and left out. A table without its id column, or results
+    without dates, are numbered in file order. ``with_source`` adds each row's ``source_file``.
     """
     schema = SCHEMAS[name]
-    spellings = {c: (*schema.headers.get(c, ()), _camel_case(c)) for c in schema.types}
-    rows = resolve_columns(rows, spellings)
+    if any(schema.subject in resolved_names(one.names, schema.spellings) for one in layouts):
+        layouts = sort_out(layouts, name)[0]
+    parts = [_as_declared(read(layout), layout, name) for layout in layouts]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), _reconciled(parts))
+    if schema.row_id in rows.columns:
+        for layout, part in zip(layouts, parts):
+            if schema.row_id not in part.columns:
+                raise ValueError(f"Table {name} has {schema.row_id}, but not in {layout}")
+    elif schema.row_id:
+        rows = number_rows(rows, [], [FILE_ORDER], schema.row_id, kind="bigint")
+    if schema.date_text and schema.date_text not in rows.columns:
+        rows = number_rows(rows, [], [FILE_ORDER], LINE_NUMBER, kind="bigint")
+    if with_source:
+        rows = rows.withColumn(SOURCE_FILE, F.col(FILE_ORDER)["file_path"])
+    declared = [column for column in schema.types if column in rows.columns]
+    others = [column for column in rows.columns if column not in (*declared, FILE_ORDER)]
+    return rows.selectExpr(*map(quoted, [*declared, *others]))
+
+
+def _as_declared(rows: DataFrame, layout: Layout, name: str) -> DataFrame:
+    schema = SCHEMAS[name]
+    rows = resolve_columns(rows, schema.spellings)
     found = dict(rows.dtypes)
     missing = [column for column in schema.required if column not in found]
     if missing:
-        raise ValueError(f"Table {name} lacks required columns: {', '.join(missing)}")
-
+        raise ValueError(f"Table {name} lacks required columns: {', '.join(missing)} in {layout}")
     mistyped = {c: kind for c, kind in schema.types.items() if found.get(c, kind) != kind}
     rows = rows.withColumns({c: F.col(c).try_cast(kind) for c, kind in mistyped.items()})
     if "league_id" in schema.types:
-        rows = with_defaults(rows, {"league_id": F.lit(ONLY_LEAGUE).cast("bigint")})
-    if schema.row_id and schema.row_id not in found:
-        rows = _number_lines(rows, file_order, schema.row_id)
-    if schema.date_text and schema.date_text not in found:
-        rows = _number_lines(rows, file_order, LINE_NUMBER)
-    declared = [column for column in schema.types if column in rows.columns]
-    others = [column for column in rows.columns if column not in declared]
-    return rows.selectExpr(*map(quoted, [*declared, *others]))
+        return with_defaults(rows, {"league_id": F.lit(ONLY_LEAGUE).cast("bigint")})
+    return rows
 
 
-def _number_lines(rows: DataFrame, file_order: Column, name: str) -> DataFrame:
-    placed = rows.withColumn("_file_order", file_order)
-    return number_rows(placed, [], ["_file_order"], name, kind="bigint").drop("_file_order")
+def _reconciled(parts: Sequence[DataFrame]) -> list[DataFrame]:
+    """The parts, with the columns on whose type they disagree as text."""
+    kinds = defaultdict(set)
+    for part in parts:
+        for column, kind in part.dtypes:
+            kinds[column.lower()].add(kind)
 
+    def as_text(part: DataFrame) -> DataFrame:
+        disputed = [column for column in part.columns if len(kinds[column.lower()]) > 1]
+        return part.withColumns({c: F.col(quoted(c)).cast("string") for c in disputed})
 
-def _camel_case(name: str) -> str:
-    first, *others = name.split("_")
-    return first + "".join(word.title() for word in others)
+    return [as_text(part) for part in parts]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -54,33 +54,56 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, without a Spark job."""
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file, without a Spark job."""
     file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """``write_bytes`` in UTF-8."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """``read_bytes`` in UTF-8."""
+    return read_bytes(spark, path).decode()
+
+
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says so, without a Spark job."""
+    file_system, location = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as plain:
+        return bytes(plain.readNBytes(length))
 
 
-def parquet_footer(spark: SparkSession, path: str) -> bytes | None:
-    """The footer of a Parquet file, or of one in a folder, without a Spark job."""
+def parquet_footer(spark: SparkSession, path: str, size: int) -> bytes:
+    """The footer of a Parquet file of this size, without a Spark job."""
     file_system, location = locate(spark, path)
-    files = file_system.listFiles(location, False)
-    while files.hasNext():
-        file = files.next()
-        if file.getPath().getName().endswith(".parquet"):
-            with closing(file_system.open(file.getPath())) as stream:
-                # A file ends with the length of its metadata and four magic bytes.
-                stream.seek(end := file.getLen() - 8)
-                stream.seek(end - int.from_bytes(stream.readNBytes(4), "little"))
-                return bytes(stream.readAllBytes())
-    return None
+    with closing(file_system.open(location)) as stream:
+        # A file ends with the length of its metadata and four magic bytes.
+        stream.seek(end := max(size - 8, 0))
+        ending = bytes(stream.readAllBytes())
+        if ending[4:] != b"PAR1":
+            raise ValueError(f"{path} is not a Parquet file.")
+        stream.seek(end - int.from_bytes(ending[:4], "little"))
+        return bytes(stream.readAllBytes())
+
+
+def literally(paths: Iterable[str]) -> list[str]:
+    """The paths with the characters escaped that Spark's readers would take for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:

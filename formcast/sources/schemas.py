@@ -15,7 +15,8 @@ class TableSchema:
 
     ``numeric_text`` and ``date_text`` name text columns that are meant to hold numbers or dates
     but may hold junk. ``headers`` lists other spellings under which exports carry a column,
-    best first. A source must have the ``required`` columns.
+    best first. A source must have the ``required`` columns. ``subject`` names the column that says
+    whom a row is about, if a file without it is to be left out of a merge.
     """
 
     ddl: str
@@ -24,16 +25,28 @@ class TableSchema:
     numeric_text: tuple[str, ...] = ()
     date_text: str | None = None
     headers: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    subject: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
         return dict(column.split() for column in self.ddl.split(","))
 
+    @property
+    def spellings(self) -> dict[str, tuple[str, ...]]:
+        """For each column, its other names, best first. Camel case is the last of them."""
+        return {name: (*self.headers.get(name, ()), camel_case(name)) for name in self.types}
+
     @property
     def row_id(self) -> str | None:
         return next(iter(self.types)) if self.keyed else None
 
 
+def camel_case(name: str) -> str:
+    """A column name as many exports spell it, such as ``raceId``."""
+    first, *others = name.split("_")
+    return first + "".join(word.title() for word in others)
+
+
 ARCHIVE = {
     "race_results": TableSchema(
         "result_id bigint, race_id bigint, driver_id bigint, constructor_id bigint, car_number int,"
@@ -116,10 +129,12 @@ SEASON = {
         keyed=False,
         date_text="race_date",
         headers={
+            "race_name": ("race", "raceName"),
             "race_date": ("date",),
             "finish_position": ("position",),
             "driver_name": ("driver", "Driver"),
         },
+        subject="driver_name",
     ),
     "race_calendar": TableSchema(
         "calendar_id bigint, league_id bigint, entry_text string", required=("entry_text",)

@@ -60,6 +60,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+@contextmanager
+def outside_scopes() -> Iterator[None]:
+    """Keep the scratch results made inside the block for the whole run, as a cache needs it."""
+    outer = _paths_in_scope.set([])
+    try:
+        yield
+    finally:
+        _paths_in_scope.reset(outer)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free each job's shuffle files when it ends, for chains of jobs that store their results."""
@@ -71,18 +81,6 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that Spark's reliable checkpoints, which MLlib uses too, have a folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_unused_path(spark, "checkpoints"))
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, keeping partitions and their order."""
-    enable_checkpoints(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, as a Parquet table in the shared folder.
 

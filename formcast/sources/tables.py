@@ -6,15 +6,18 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formcast.sources.conform import conform
-from formcast.sources.folders import exists, parquet_footer
+from formcast.operators.columns import named, resolved_names
+from formcast.session import sibling_session
+from formcast.sources.conform import FILE_ORDER, ONLY_LEAGUE, conform
+from formcast.sources.folders import exists, literally
+from formcast.sources.layouts import PARQUET, Layout, layouts_of, list_files
 from formcast.sources.schemas import SCHEMAS
+from formcast.sources.scratch import outside_scopes, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -22,20 +25,28 @@ Tables = Mapping[str, DataFrame]
 
 # The declared types, by the Arrow types of Parquet columns that Spark reads as such.
 _DECLARED_TYPES = {
-    pa.int32(): "int",
-    pa.int64(): "bigint",
-    pa.float64(): "double",
-    pa.string(): "string",
-    pa.large_string(): "string",
-    pa.date32(): "date",
-    pa.timestamp("us"): "timestamp_ntz",
+    "int32": "int",
+    "int64": "bigint",
+    "double": "double",
+    "string": "string",
+    "date32[day]": "date",
+    "timestamp[us]": "timestamp_ntz",
+}
+# By type, the default that a stream reads where a file lacks a column, to tell that from null.
+_ABSENT = {
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.7e308D",
+    "string": "'\\u0000absent'",
+    "date": "DATE '9999-12-30'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 00:00:00'",
 }
 
 
 class ParquetTables(Tables):
     """The tables stored as ``<folder>/<name>.parquet``, each opened when first asked for.
 
-    A table has the columns of its files, matched to the declared ones as ``conform`` describes.
+    Each file's columns are matched to the declared ones as ``conform`` describes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -48,7 +59,8 @@ class ParquetTables(Tables):
             path = self._paths[name]
             if not exists(self._spark, path):
                 raise KeyError(f"Table {name} is missing: there is no {path}")
-            self._opened[name] = _open(self._spark, path, name)
+            with outside_scopes():
+                self._opened[name] = _open(self._spark, path, name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -88,19 +100,61 @@ def with_declared(rows: DataFrame, name: str, columns: Iterable[str]) -> DataFra
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files of one table as they arrive in a folder, under the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name].ddl)
+    """Parquet files of one table as they arrive in a folder, under the table's declared schema.
+
+    Each file gives a column under the first of its known spellings that it has. One that lacks its
+    ids, its subject or a required column stops the stream with its name. For files with padded
+    headers or other types, and to go on past unusable ones, see ``streaming.inbox``.
+    """
+    schema = SCHEMAS[name]
+    fold = str if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
+    offered, values, complaints = StructType(), {}, []
+    for field in StructType.fromDDL(schema.ddl):
+        absent = _ABSENT[schema.types[field.name]]
+        spellings = dict.fromkeys(map(fold, (field.name, *schema.spellings[field.name])))
+        for spelling in spellings:
+            offered.add(spelling, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+        present = {spelling: f"NOT `{spelling}` <=> {absent}" for spelling in spellings}
+        choices = " ".join(f"WHEN {test} THEN `{spelling}`" for spelling, test in present.items())
+        default = ONLY_LEAGUE if field.name == "league_id" else "NULL"
+        values[field.name] = F.expr(f"CASE {choices} ELSE {default} END")
+        if field.name in (schema.row_id, schema.subject, *schema.required):
+            complaints.append(_unless(F.expr(" OR ".join(present.values())), field.name))
+
+    reader = spark.readStream.schema(offered)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).filter(F.coalesce(*complaints).isNull()).select(named(values))
+
+
+def read_parquet(spark: SparkSession, layout: Layout, folder: str | None = None) -> DataFrame:
+    """The files of one layout with their ``FILE_ORDER``, and the partition columns of a folder."""
+
+    def scan(session: SparkSession) -> DataFrame:
+        reader = session.read.option("basePath", folder) if folder else session.read
+        file_order = F.struct("_metadata.file_path", "_metadata.row_index").alias(FILE_ORDER)
+        return reader.parquet(*literally(layout.files)).select("*", file_order)
+
+    if len({name.lower() for name in layout.names}) == len(layout.names):
+        return scan(spark)
+    # Columns such as driver and Driver can be told apart only by a session that heeds case.
+    rows = scan(sibling_session(spark, {"spark.sql.caseSensitive": "true"}))
+    copy = scratch_path(spark, "renamed")
+    rows.toDF(*resolved_names(rows.columns, {})).write.parquet(copy)
+    return spark.read.parquet(copy).toDF(*rows.columns)
+
+
+def _unless(is_present: Column, column: str) -> Column:
+    complaint = F.concat("_metadata.file_path", F.lit(f" has no {column} column."))
+    return F.assert_true(is_present, complaint)
 
 
 def _open(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Files with just the declared columns need neither a job to infer them nor any matching."""
-    declared, footer = SCHEMAS[name], parquet_footer(spark, path)
-    stored = pq.read_schema(pa.BufferReader(footer)) if footer else []
-    found = [(field.name, _DECLARED_TYPES.get(field.type)) for field in stored]
-    if found == list(declared.types.items()):
+    """Files that all have just the declared columns need no job to infer them, and no matching."""
+    declared, files = SCHEMAS[name], list_files(spark, path)
+    layouts = layouts_of(spark, files, PARQUET)
+    found = (list(zip(one.names, map(_DECLARED_TYPES.get, one.types))) for one in layouts)
+    if all(columns == list(declared.types.items()) for columns in found):
         return spark.read.schema(declared.ddl).parquet(path)
-    file_order = F.struct("_metadata.file_path", "_metadata.row_index")
-    return conform(spark.read.parquet(path), name, file_order)
+    folder = None if files == [path] else path
+    return conform(layouts, name, lambda layout: read_parquet(spark, layout, folder))

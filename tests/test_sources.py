@@ -84,11 +84,13 @@ def test_a_file_without_quoted_line_breaks_is_read_in_parallel_and_in_order(spar
         assert column(roster, "driver_name", "roster_id") == names
 
 
-def test_files_of_one_source_must_agree_on_their_header(spark, tmp_path):
+def test_files_must_agree_on_their_header_unless_their_table_is_declared(spark, tmp_path):
     (tmp_path / "a.csv").write_text("driver_id,nationality\n1,Irish\n")
     (tmp_path / "b.csv").write_text("nationality,driver_id\nThai,2\n")
-    with pytest.raises(Exception, match="header"):
-        csv_files.load_table(spark, str(tmp_path), "drivers").collect()
+    with pytest.raises(ValueError, match="header.*a.csv.*b.csv"):
+        csv_files.read_fields(spark, str(tmp_path))
+    merged = csv_files.load_table(spark, str(tmp_path), "drivers")
+    assert tuples(merged) == [(1, "Irish"), (2, "Thai")]
 
 
 def test_a_roster_without_ids_keeps_its_line_order(spark, tmp_path):
