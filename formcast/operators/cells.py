@@ -6,7 +6,6 @@ character. Cells are tables, so no index lives on one machine. Distances are squ
 
 from __future__ import annotations
 
-import math
 from functools import partial, reduce
 
 import numpy as np
@@ -27,8 +26,7 @@ MOST_AXES = 4
 _SEEKERS_AT_ONCE = 128
 # Far above the relative error of a dot product in any usual number of dimensions.
 _ROUNDING = 1e-11
-# Along axis {i}: from a point to the farthest side of a cell's bounding box.
-_TO_FAR_SIDE = "greatest(vector[{i}] - low[{i}], high[{i}] - vector[{i}])"
+_FOUND = ["id", "neighbour_id", "squared"]
 
 
 def sum_of_squares(term: str, dimensions: int) -> Column:
@@ -36,37 +34,29 @@ def sum_of_squares(term: str, dimensions: int) -> Column:
     return F.expr(" + ".join(f"pow({term.format(i=axis)}, 2)" for axis in range(dimensions)))
 
 
-def build_cells(
-    points: DataFrame, dimensions: int, cell_points: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """The cells of every level, and the points with their final ``cell`` and a first ``radius``.
-
-    That radius reaches the far corner of the parent cell, which is sure to hold enough points.
-    """
-    far_corner = sum_of_squares(_TO_FAR_SIDE, dimensions).alias("radius")
+def build_cells(points: DataFrame, cell_points: int) -> DataFrame:
+    """The points with their final ``cell``, after cutting crowded ones across their widest axes."""
     part = F.aggregate(
         "cuts",
         F.lit(0),
         lambda bits, cut: 2 * bits + (F.get("vector", cut["axis"]) > cut["at"]).cast("int"),
     )
     crowded = F.col("crowded")
-    moving = points.withColumn("radius", F.lit(math.inf))
-    levels, settled = [], []
+    moving, settled = points, []
     while True:
         cells = materialize(_describe_cells(moving, cell_points))
-        levels.append(cells)
         if cells.filter(crowded).isEmpty():
-            return levels, reduce(DataFrame.unionByName, settled, moving)
+            return reduce(DataFrame.unionByName, settled, moving)
         settled.append(lookup(moving, cells.filter(~crowded), ["cell"], "semi"))
         moving = materialize(
             lookup(moving, cells.filter(crowded), ["cell"], "inner").select(
-                "id", "vector", F.concat("cell", F.hex(part)).alias("cell"), far_corner
+                "id", "vector", F.concat("cell", F.hex(part)).alias("cell")
             )
         )
 
 
 def _describe_cells(points: DataFrame, cell_points: int) -> DataFrame:
-    """Each cell's bounding box, whether it is ``crowded``, and ``cuts`` across its widest axes."""
+    """Whether each cell is ``crowded``, and ``cuts`` across its widest axes."""
     figures = {"low": "min", "high": "max", "mean": "mean", "variance": "variance"}
     summary = Summarizer.metrics(*figures.values()).summary(array_to_vector(F.col("vector")))
     cells = (
@@ -88,8 +78,6 @@ def _describe_cells(points: DataFrame, cell_points: int) -> DataFrame:
     return cells.withColumn("cuts", widest_first).select(
         "cell",
         ((F.col("size") > cell_points) & (F.col("low") != F.col("high"))).alias("crowded"),
-        "low",
-        "high",
         F.slice(wide, 1, F.least(halvings, F.lit(MOST_AXES)).cast("int")).alias("cuts"),
     )
 
@@ -120,15 +108,17 @@ def search_cells(
 def _search_block(
     k: int, distances: Accumulator | None, seekers: pa.Table, hosts: pa.Table
 ) -> pa.Table:
+    if not len(seekers) or not len(hosts):
+        return pa.table([np.zeros(0, kind) for kind in (np.int64, np.int64, float)], _FOUND)
     if distances:
         distances.add(len(seekers) * len(hosts))
-    host_ids, host_vectors = hosts["host_id"].to_numpy(), _coordinates(hosts, "host_vector")
+    host_ids, host_vectors = hosts["host_id"].to_numpy(), coordinates(hosts, "host_vector")
     screen = _Screen(host_vectors)
     found = []
     for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
         chunk = seekers.slice(start, _SEEKERS_AT_ONCE)
         ids, radius = chunk["id"].to_numpy(), chunk["radius"].to_numpy()
-        vectors = _coordinates(chunk, "vector")
+        vectors = coordinates(chunk, "vector")
         seeker, host = screen.candidates(vectors, radius, k + 1)
         squared = sum(np.square(vectors[seeker] - host_vectors[host]).T)
         valid = np.flatnonzero((squared <= radius[seeker]) & (ids[seeker] != host_ids[host]))
@@ -136,11 +126,13 @@ def _search_block(
         best = best[np.arange(len(best)) - np.searchsorted(seeker[best], seeker[best]) < k]
         found.append((ids[seeker[best]], host_ids[host[best]], squared[best]))
     columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, ["id", "neighbour_id", "squared"])
+    return pa.table(columns, _FOUND)
 
 
-def _coordinates(rows: pa.Table, name: str) -> np.ndarray:
-    return rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def coordinates(rows: pa.Table, name: str) -> np.ndarray:
+    """A column of vectors as the rows of a matrix."""
+    values = rows[name].combine_chunks().flatten().to_numpy()
+    return values.reshape(len(rows), len(values) // max(len(rows), 1))
 
 
 class _Screen:

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.cells import MOST_AXES, build_cells, search_cells, sum_of_squares
+from formcast.operators.cells import build_cells, search_cells, sum_of_squares
 from formcast.operators.joins import lookup
+from formcast.operators.pivots import PivotTree, deal, with_shards
 from formcast.operators.ranking import leaderboard
 from formcast.session import task_count
 from formcast.sources.scratch import materialize, materialize_only, release
@@ -26,15 +26,11 @@ CELL_POINTS = 2048
 TREES = 4
 LEAF_POINTS = 256
 
-_VISITORS_PER_TASK = 8192
-_MOST_CELLS_TO_BROADCAST = 4096
 # The approximate search tracks this many times k neighbours, since the farther lead to nearer ones.
 _LIST_FACTOR = 3
 # It stops after a pass that replaced at most this share of the k nearest.
 _SETTLED_SHARE = 0.02
 _ROOT = "/"
-# Along axis {i}: from a point to the nearest side of a cell's bounding box.
-_TO_BOX = "greatest(low[{i}] - vector[{i}], vector[{i}] - high[{i}], 0)"
 _PAIR = ["id", "neighbour_id"]
 
 
@@ -47,21 +43,22 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Exactly the ``k`` nearest other points of each point.
 
-    Each point first searches its own cell, and the farthest neighbour there sets its radius. It
-    then descends into just those other cells whose bounding box lies within that radius
-    (Friedman, Bentley and Finkel, 1977). The more dimensions matter, the more cells that are.
+    Points are dealt into the cells of a ``PivotTree``. Searching each point's two nearest cells
+    gives an approximate graph, whose ``k``-th neighbour sets the point's radius. It then visits
+    just those other cells that the triangle inequality cannot rule out.
     """
 
     def search(members: DataFrame, count: int) -> DataFrame:
-        in_root = members.withColumn("cell", F.lit(_ROOT))
-        levels, placed = build_cells(in_root, dimensions, max(cell_points, k + 1))
-        tasks = task_count(points.sparkSession, count, per_task=cell_points / 4)
-        found = search_cells(placed, placed, ["cell"], k, tasks, distances)
-        if len(levels) == 1:
-            return found
-        found = materialize(found)
+        tree = PivotTree.build(members, count, k, max(cell_points, k + 1), distances)
+        placed, tasks = tree.placed, task_count(points.sparkSession, count, cell_points / 4)
+        if not tree.levels:
+            return search_cells(placed, placed, ["cell"], k, tasks, distances)
+        nearest_cells = F.array_distinct(F.array("cell", "next_cell"))
+        probes = placed.withColumn("cell", F.explode(nearest_cells))
+        found = materialize(search_cells(probes, placed, ["cell"], k, tasks, distances))
         seekers = materialize(_with_radius(placed, found, k))
-        visitors, hosts = _in_shards(_visits(seekers, levels[1:], dimensions), seekers, placed)
+        visits = materialize(tree.cells_within_reach(seekers).join(probes, ["id", "cell"], "anti"))
+        visitors, hosts = deal(*with_shards(visits, seekers, placed))
         return found.union(search_cells(visitors, hosts, ["cell", "shard"], k, tasks, distances))
 
     return _ranked(points, k, search)
@@ -96,7 +93,7 @@ def approximate_neighbours(
 
         def first_lists() -> DataFrame:
             rotated = materialize(_rotated(members, dimensions, trees, seed))
-            leaves = build_cells(rotated, dimensions, leaf_points)[1].select("id", "cell")
+            leaves = build_cells(rotated, leaf_points).select("id", "cell")
             # Groups drawn by lot give k neighbours even to a point that is alone in its leaves.
             lot = F.pmod(F.xxhash64("id"), F.lit(max(1, count // (4 * k + 60)))).cast("string")
             groups = leaves.union(members.select("id", lot))
@@ -140,50 +137,13 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _with_radius(placed: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """Shrink each radius to the point's k-th neighbour at home."""
-    kth = found.groupBy("id").agg(F.when(F.count("*") == k, F.max("squared")).alias("kth"))
-    return placed.join(kth, "id", "left").select(
-        "id", "vector", F.col("cell").alias("home"), F.coalesce("kth", "radius").alias("radius")
+    """Shrink each radius to the k-th of the neighbours found so far."""
+    kth = F.get(F.sort_array(F.collect_list("squared")), k - 1).alias("kth")
+    return placed.join(found.groupBy("id").agg(kth), "id", "left").select(
+        "id", "vector", "cell", F.least("kth", "radius").alias("radius")
     )
 
 
-def _visits(seekers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
-    """Each ``id`` with every ``cell`` other than its own that could hold a nearer neighbour."""
-    to_box = sum_of_squares(_TO_BOX, dimensions)
-    descending = seekers.withColumn("parent", F.left("home", F.lit(len(_ROOT))))
-    visits = []
-    for depth, cells in enumerate(levels, start=1):
-        children = cells.withColumn("parent", F.left("cell", F.length("cell") - 1))
-        # Near the root all points share a few parents, but the cells are few too.
-        if 2 ** (MOST_AXES * depth) <= _MOST_CELLS_TO_BROADCAST:
-            children = F.broadcast(children)
-        near = materialize(
-            lookup(descending, children, ["parent"], "inner")
-            .filter(F.col("crowded") | (F.col("cell") != F.col("home")))
-            .filter(to_box <= F.col("radius"))
-            .select("id", "cell", "crowded")
-        )
-        visits.append(near.filter(~F.col("crowded")).drop("crowded"))
-        descending = lookup(
-            near.filter("crowded").select("id", F.col("cell").alias("parent")), seekers, ["id"]
-        )
-    return reduce(DataFrame.union, visits)
-
-
-def _in_shards(
-    visits: DataFrame, seekers: DataFrame, placed: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Visitors and hosts, with a much-visited cell copied to as many shards as it needs."""
-    shards = visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("shards"))
-    visitors = lookup(lookup(visits, shards, ["cell"], "inner"), seekers, ["id"]).withColumn(
-        "shard", F.pmod(F.xxhash64("id"), "shards")
-    )
-    hosts = lookup(placed, shards, ["cell"], "inner").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    )
-    return visitors, hosts
-
-
 def _rotated(points: DataFrame, dimensions: int, trees: int, seed: int) -> DataFrame:
     """Every point once per tree, in that tree's root cell and its random orthogonal axes."""
     axes = np.linalg.qr(np.random.RandomState(seed).normal(size=(trees, dimensions, dimensions))).Q
