@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.numbers import share
 from formcast.operators.columns import named
+from formcast.operators.joins import lookup
 from formcast.operators.ordered import SLICE, OrderedGroups, earlier_rows
 
 TEAM = "constructor_id"
@@ -59,6 +60,18 @@ def describe(record: Column) -> dict[str, Column]:
     }
 
 
+def merge_records(records: DataFrame) -> DataFrame:
+    """From any number of rows of a team and a ``record``, one for each team."""
+    own = F.col("record")
+    totals = {name: F.sum(own[name]) for name in _ADDITIVE}
+    mean = F.try_divide(totals["points"], totals["scored"]).alias("mean")
+    apart = own["scored"] * F.pow(F.try_divide(own["points"], own["scored"]) - F.col("mean"), 2)
+    totals["squares"] = F.sum(own["squares"] + apart)
+    totals |= {"lowest": F.min(own["lowest"]), "highest": F.max(own["highest"])}
+    centred = lookup(records, records.groupBy(TEAM).agg(mean), [TEAM])
+    return centred.groupBy(TEAM).agg(F.struct(*named(totals)).alias("record"))
+
+
 def record_before_each(results: DataFrame, period: str) -> DataFrame:
     """One row per team and ``period``, with the ``record`` of all its earlier periods.
 
