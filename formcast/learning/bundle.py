@@ -1,8 +1,8 @@
 """A trained model together with everything that scoring needs, and its saved form.
 
 Each save is a new version under ``<folder>/<name>/``, holding ``model`` (MLlib's format),
-``codes`` (Parquet) and ``settings`` (JSON). Loading takes the newest finished version, so a
-save that is cut short leaves the earlier bundle in force.
+``trees.parquet``, ``codes`` (Parquet) and ``settings`` (JSON). Loading takes the newest finished
+version, so a save that is cut short leaves the earlier bundle in force.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.evaluation.metrics import DEFAULT_THRESHOLD, apply_threshold
-from formcast.learning.models import RANDOM_FOREST, Model, load_model, with_probability
+from formcast.learning.models import RANDOM_FOREST, load_model, with_probability
 from formcast.learning.preprocessing import Preprocessing, Scale
-from formcast.sources.folders import latest_version, new_version
+from formcast.learning.trees import Model, Trees
+from formcast.sources.folders import Version, exists, latest_version, new_version
 from formcast.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,8 @@ log = logging.getLogger(__name__)
 class Bundle:
     """A fitted model, its preprocessing and its threshold; it scores unprepared features.
 
-    ``recipe`` records how it was trained, so that a resumed run can tell whether it may reuse it.
+    ``recipe`` records how and on which rows it was trained, so that a later run can tell whether
+    it may reuse it. ``trained_in_run`` is its number in the folder's run log, if it has one.
     """
 
     model: Model
@@ -37,6 +39,8 @@ class Bundle:
     threshold: float = DEFAULT_THRESHOLD
     importances: Mapping[str, float] = field(default_factory=dict)
     recipe: Mapping[str, object] = field(default_factory=dict)
+    trees: Trees | None = None
+    trained_in_run: int | None = None
 
     @property
     def features(self) -> list[str]:
@@ -77,11 +81,14 @@ def save_bundle(bundle: Bundle | None, folder: str, name: str | None = None) ->
         "features": bundle.features,
         "importances": dict(bundle.importances),
         "recipe": dict(bundle.recipe),
+        "trained_in_run": bundle.trained_in_run,
         "scales": {feature: scale._asdict() for feature, scale in preprocessing.scales.items()},
     }
     path = f"{folder}/{name or bundle.model_type}"
     with new_version(spark, path, "bundle") as version:
         bundle.model.save(f"{version}/model")
+        if bundle.trees:
+            bundle.trees.save(spark, f"{version}/trees.parquet")
         preprocessing.codes.write.parquet(f"{version}/codes")
         text = small_table(spark, "value string", [(json.dumps(settings),)])
         text.write.text(f"{version}/settings")
@@ -93,13 +100,19 @@ def is_saved(spark: SparkSession, folder: str, name: str) -> bool:
     return latest_version(spark, f"{folder}/{name}") is not None
 
 
+def saved_recipe(spark: SparkSession, folder: str, name: str) -> Mapping[str, object] | None:
+    """The recipe of a saved bundle, without restoring its model. None if there is no bundle."""
+    version = latest_version(spark, f"{folder}/{name}")
+    return _settings(spark, version).get("recipe", {}) if version else None
+
+
 def load_bundle(spark: SparkSession, folder: str, name: str = RANDOM_FOREST) -> Bundle | None:
     """Restore a bundle from its folder alone. A missing one is logged and gives None."""
     version = latest_version(spark, f"{folder}/{name}")
     if version is None:
         log.warning("No %s model has been saved in %s.", name, folder)
         return None
-    settings = json.loads(spark.read.text(f"{version.path}/settings", wholetext=True).first().value)
+    settings, trees = _settings(spark, version), f"{version.path}/trees.parquet"
     model_type = settings.get("model_type", RANDOM_FOREST)
     scales = {feature: Scale(**scale) for feature, scale in settings["scales"].items()}
     categorical = [feature for feature in settings["features"] if feature not in scales]
@@ -110,4 +123,10 @@ def load_bundle(spark: SparkSession, folder: str, name: str = RANDOM_FOREST) ->
         settings.get("threshold", DEFAULT_THRESHOLD),
         settings.get("importances", {}),
         settings.get("recipe", {}),
+        Trees.load(spark, trees) if exists(spark, trees) else None,
+        settings.get("trained_in_run"),
     )
+
+
+def _settings(spark: SparkSession, version: Version) -> dict:
+    return json.loads(spark.read.text(f"{version.path}/settings", wholetext=True).first().value)

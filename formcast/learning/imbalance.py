@@ -60,6 +60,10 @@ class ClassSizes(NamedTuple):
         """How many winners oversampling adds: none if they are too few, or no minority."""
         return max(self.losers - self.winners, 0) if self.winners > neighbours else 0
 
+    def oversampled(self) -> ClassSizes:
+        """The sizes after oversampling."""
+        return self._replace(winners=self.winners + self.shortfall())
+
 
 def with_class_weights(labelled: DataFrame) -> DataFrame:
     """Add the forest's ``balanced_weight`` and the fixed ``boosting_weight`` to training rows."""

@@ -1,23 +1,20 @@
-"""The three kinds of winner model, as MLlib estimators."""
+"""The three kinds of winner model: their settings, fitting and scoring."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.learning.ensembles import boost, grow_forest
+from formcast.learning.histograms import MAX_DEPTH, NodeRules
 from formcast.learning.imbalance import BOOSTING_WEIGHTS, EQUAL_WEIGHTS, SEED, Weights
-from formcast.learning.training_sets import Matrix
-
-Model = RandomForestClassificationModel | GBTClassificationModel
+from formcast.learning.matrix import Matrix
+from formcast.learning.trees import Model, Trees
 
 GRADIENT_BOOSTING = "gradient_boosting"
 RANDOM_FOREST = "random_forest"
@@ -25,22 +22,30 @@ WEIGHTED_BOOSTING = "weighted_boosting"
 # In order of preference when they score alike.
 MODEL_TYPES = (GRADIENT_BOOSTING, RANDOM_FOREST, WEIGHTED_BOOSTING)
 
-# The hyperparameters of each model type.
-_BOOSTING = {"maxIter": 150, "maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 0.8}
+# The hyperparameters of each model type, under MLlib's names where it has them.
+_TREES = {"seed": SEED, "maxBins": 32, "minInstancesPerNode": 1, "minInstancesPerSplit": 2}
+_BOOSTING = {**_TREES, "maxIter": 150, "maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 0.8}
 HYPERPARAMETERS = {
-    GRADIENT_BOOSTING: {**_BOOSTING, "minInstancesPerNode": 8},
+    GRADIENT_BOOSTING: {**_BOOSTING, "minInstancesPerNode": 8, "minInstancesPerSplit": 20},
     RANDOM_FOREST: {
+        **_TREES,
         "numTrees": 200,
         "maxDepth": 6,
         "minInstancesPerNode": 5,
+        "minInstancesPerSplit": 15,
         "featureSubsetStrategy": "sqrt",
     },
-    WEIGHTED_BOOSTING: _BOOSTING,
+    WEIGHTED_BOOSTING: {**_BOOSTING, "minChildHessian": 10.0, "regLambda": 1.0},
 }
-_LEAST_LEAF_WEIGHT = 10
-
-# Declaring both classes keeps the winner's probability in place when training saw no winner.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# The lowest and highest value of each numeric setting.
+_LIMITS = {
+    "maxDepth": (1, MAX_DEPTH),
+    "maxBins": (2, 1024),
+    **dict.fromkeys(["numTrees", "maxIter", "minInstancesPerNode"], (1, math.inf)),
+    **dict.fromkeys(["minInstancesPerSplit", "minChildHessian", "regLambda"], (0, math.inf)),
+    **dict.fromkeys(["stepSize", "subsamplingRate"], (0, 1)),
+}
+_FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
 
 
 def check_model_type(model_type: str) -> None:
@@ -50,30 +55,42 @@ def check_model_type(model_type: str) -> None:
 
 
 def settings_of(model_type: str, hyperparameters: Mapping[str, object]) -> dict[str, object]:
-    """The MLlib settings of a model type, with the given ones in place of its own."""
+    """The checked settings of a model type, with the given ones in place of its own."""
     check_model_type(model_type)
-    return {"seed": SEED, **HYPERPARAMETERS[model_type], **hyperparameters}
-
-
-def fit_model(
+    own = HYPERPARAMETERS[model_type]
+    for name, value in hyperparameters.items():
+        if name not in own:
+            raise ValueError(f"{model_type} has no setting {name}; it has {', '.join(own)}.")
+        if name in _LIMITS and not _LIMITS[name][0] <= value <= _LIMITS[name][1]:
+            raise ValueError(f"{name} must lie within {_LIMITS[name]}, but is {value}.")
+        if name == "featureSubsetStrategy" and value not in _FEATURES_PER_SPLIT:
+            raise ValueError(f"{name} must be one of {', '.join(_FEATURES_PER_SPLIT)}.")
+    return {**own, **hyperparameters}
+
+
+def fit_trees(
     matrix: Matrix, model_type: str, weights: Weights | None = None, **hyperparameters
-) -> Model:
-    """Fit a model. ``weights`` and MLlib ``hyperparameters`` replace those of its type."""
-    check_model_type(model_type)
-    sizes = matrix.sizes
-    own_weights = {RANDOM_FOREST: sizes.balanced_weights, WEIGHTED_BOOSTING: BOOSTING_WEIGHTS}
+) -> Trees:
+    """Fit a model. ``weights`` and ``hyperparameters`` replace those of its type."""
+    settings = settings_of(model_type, hyperparameters)
+    balanced = matrix.sizes.balanced_weights
+    own_weights = {RANDOM_FOREST: balanced, WEIGHTED_BOOSTING: BOOSTING_WEIGHTS}
     weights = weights or own_weights.get(model_type, EQUAL_WEIGHTS)
+    binned = matrix.binned(settings["maxBins"])
+    rules = NodeRules(
+        depth=settings["maxDepth"],
+        leaf_rows=settings["minInstancesPerNode"],
+        split_rows=settings["minInstancesPerSplit"],
+        child_hessian=settings.get("minChildHessian", 0.0),
+        l2=settings.get("regLambda", 0.0),
+        newton_gain=model_type != GRADIENT_BOOSTING,
+    )
     if model_type == RANDOM_FOREST:
-        # Remembering each row's nodes spares walking all trees from the root on every level.
-        estimator = RandomForestClassifier(cacheNodeIds=True)
-    else:
-        estimator = GBTClassifier()
-    if model_type == WEIGHTED_BOOSTING:
-        total = weights.winner * sizes.winners + weights.loser * sizes.losers
-        # MLlib takes the least leaf weight as a share of the total, below one half.
-        estimator.setMinWeightFractionPerNode(min(_LEAST_LEAF_WEIGHT / total, 0.49))
-    estimator.setParams(weightCol="weight", **settings_of(model_type, hyperparameters))
-    return estimator.fit(as_instances(matrix.rows, weights))
+        tried = _FEATURES_PER_SPLIT[settings["featureSubsetStrategy"]](len(binned.cuts))
+        shape = (settings["numTrees"], max(1, int(tried)), settings["seed"])
+        return grow_forest(binned, weights, rules, *shape)
+    schedule = (settings[name] for name in ("maxIter", "stepSize", "subsamplingRate", "seed"))
+    return boost(binned, weights, rules, *schedule)
 
 
 def load_model(model_type: str, path: str) -> Model:
@@ -83,13 +100,10 @@ def load_model(model_type: str, path: str) -> Model:
     return (RandomForestClassificationModel if is_forest else GBTClassificationModel).load(path)
 
 
-def as_instances(vectors: DataFrame, weights: Weights = EQUAL_WEIGHTS) -> DataFrame:
+def as_instances(vectors: DataFrame) -> DataFrame:
     """Rows of ``winner`` and ``features`` in the columns that MLlib expects."""
-    return vectors.select(
-        F.col("winner").cast("double").alias("label", metadata=_TWO_CLASSES),
-        array_to_vector(F.col("features")).alias("features"),
-        weights.of_row().alias("weight"),
-    )
+    features = array_to_vector(F.col("features")).alias("features")
+    return vectors.select(F.col("winner").cast("double").alias("label"), features)
 
 
 def with_probability(model: Model, vectors: DataFrame, name: str = "probability") -> DataFrame:

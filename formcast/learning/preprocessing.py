@@ -112,6 +112,22 @@ class Preprocessing:
         scales = {row.feature_name: Scale(row.fill_value, row.scale_value) for row in fitted}
         return cls({name: scales[name] for name in numeric}, categorical_among(features), codes)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Preprocessing:
+        """The inverse of ``as_table``."""
+        listed = sorted(table.dropna(subset="position").collect(), key=lambda row: row.position)
+        numeric = [row for row in listed if row.scale_value is not None]
+        scales = {row.feature_name: Scale(row.fill_value, row.scale_value) for row in numeric}
+        categorical = [row.feature_name for row in listed if row.scale_value is None]
+        return cls(scales, categorical, table.dropna(subset="code").select(*_CODE_COLUMNS))
+
+    def as_table(self) -> DataFrame:
+        """A row per feature with its ``position`` and any scale, and a row per category's code."""
+        layout = "feature_name string, position int, fill_value double, scale_value double"
+        listed = [(x, place, *self.scales.get(x, ())) for place, x in enumerate(self.features, 1)]
+        features = small_table(self.codes.sparkSession, layout, listed)
+        return features.unionByName(self.codes, allowMissingColumns=True)
+
     @property
     def features(self) -> list[str]:
         """The order of the prepared values: numeric features first."""

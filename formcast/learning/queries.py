@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +13,23 @@ from formcast.features import ALL_FEATURES, CATEGORICAL, NUMERIC, PRE_RACE_FEATU
 from formcast.history.feature_table import training_features
 from formcast.history.results import clean_results, label_winner, with_details
 from formcast.learning import experiments, imbalance, splits, training
-from formcast.learning.bundle import load_bundle, save_bundle
+from formcast.learning.bundle import Bundle, load_bundle, save_bundle
+from formcast.learning.export import ModelTables
 from formcast.learning.league_forests import LeagueForests
-from formcast.learning.models import GRADIENT_BOOSTING, RANDOM_FOREST, WEIGHTED_BOOSTING
+from formcast.learning.models import (
+    GRADIENT_BOOSTING,
+    MODEL_TYPES,
+    RANDOM_FOREST,
+    WEIGHTED_BOOSTING,
+)
 from formcast.learning.preprocessing import fit_codes, fit_scaling
 from formcast.learning.profiles import feature_quantiles
+from formcast.learning.runs import Request, RunLog
+from formcast.learning.search import grid_of, search_settings
 from formcast.learning.splits import BENCHMARK, DEFAULT, YearSplits
+from formcast.learning.stages import winner_pipeline
 from formcast.learning.training_sets import TrainingSets, stored_features
+from formcast.session import side_by_side
 from formcast.sources.scratch import materialize, scratch_path
 from formcast.sources.tables import ParquetTables
 
@@ -223,3 +234,61 @@ def train_per_league(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_features(ParquetTables(spark, data_dir))
     forests = LeagueForests.fit(table.filter(BENCHMARK.holds("train")), PRE_RACE_FEATURES)
     return forests.score(table.filter(BENCHMARK.holds("test")))
+
+
+def training_run_log(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The log of asking twice for the plain forest, and then for an oversampled and tuned one."""
+    sets = _sets(spark, data_dir, BENCHMARK, PRE_RACE_FEATURES)
+    runs = RunLog(spark, model_dir or scratch_path(spark, "models"))
+    for thorough in (False, False, True):
+        runs.run(sets, Request(oversample=thorough, tune=thorough))
+    return runs.read().drop("model_type", "trained_in_run")
+
+
+def search_model_settings(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The held-out years scored by forests of six depths and leaf sizes. The best is saved."""
+    candidates = grid_of(
+        maxDepth=[4, 6, 8], minInstancesPerNode=[5, 50], numTrees=[experiments.STUDY_TREES]
+    )
+    search = search_settings(_sets(spark, data_dir, BENCHMARK, PRE_RACE_FEATURES), candidates)
+    save_bundle(search.bundle, model_dir or scratch_path(spark, "models"))
+    return search.report().select(
+        F.col("maxDepth").alias("max_depth"),
+        F.col("minInstancesPerNode").alias("min_leaf"),
+        "result_id",
+        "split_name",
+        "winner",
+        "probability",
+        "val_auc",
+        "is_best",
+    )
+
+
+def export_model_trees(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The nodes of all three models as they are restored, with the training rows that reach each.
+
+    The models are trained without oversampling, unless they are saved that way already.
+    """
+    sets = _sets(spark, data_dir, BENCHMARK, PRE_RACE_FEATURES)
+    folder = model_dir or scratch_path(spark, "models")
+
+    def restored(model_type: str) -> Bundle:
+        if saved := Request(model_type).saved(sets, folder):
+            return saved
+        save_bundle(Request(model_type).train(sets), folder)
+        return load_bundle(spark, folder, model_type)
+
+    return ModelTables.of(side_by_side(spark, restored, MODEL_TYPES), sets.split("train")).nodes
+
+
+def ml_pipeline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test years scored by a ``PipelineModel`` of the forest, after saving and loading it."""
+    table = stored_features(ParquetTables(spark, data_dir))
+    path = scratch_path(spark, "pipeline")
+    winner_pipeline().fit(table.filter(BENCHMARK.holds("train"))).save(path)
+    scored = PipelineModel.load(path).transform(table.filter(BENCHMARK.holds("test")))
+    return scored.select("result_id", "winner", "win_probability", "predicted")

@@ -13,7 +13,7 @@ from formcast.evaluation.reports import evaluate
 from formcast.evaluation.thresholds import best_threshold
 from formcast.learning.bundle import Bundle
 from formcast.learning.imbalance import Weights
-from formcast.learning.models import RANDOM_FOREST, fit_model, settings_of, with_probability
+from formcast.learning.models import RANDOM_FOREST, fit_trees, settings_of, with_probability
 from formcast.learning.training_sets import TrainingSets
 from formcast.sources.scratch import materialize
 
@@ -28,13 +28,13 @@ def recipe(
     weights: Weights | None = None,
     **hyperparameters,
 ) -> dict[str, object]:
-    """Every choice that decides what ``train`` returns, and the size of its data, as JSON."""
+    """Every choice that decides what ``train`` returns, and fingerprints of its data, as JSON."""
     choices = {
         "features": sets.features,
         "years": sets.splits._asdict(),
-        "class_sizes": sets.sizes,
-        "layout": sets.layout._asdict(),
+        "data": sets.fingerprints,
         "oversample": oversample,
+        "exact_neighbours": oversample and sets.exact_neighbours,
         "tune": tune,
         "weights": weights,
         "hyperparameters": settings_of(model_type, hyperparameters),
@@ -52,10 +52,10 @@ def train(
 ) -> Bundle:
     """Fit on the training years and, if asked to ``tune``, choose the threshold on validation.
 
-    ``weights`` and MLlib ``hyperparameters`` such as ``numTrees`` replace the type's own.
+    ``weights`` and ``hyperparameters`` such as ``numTrees`` replace the type's own.
     """
-    bundle = _fit(sets, model_type, oversample, tune, weights, **hyperparameters)
-    return _tuned(bundle, sets, bundle.score(sets.split("val"))) if tune else bundle
+    bundle = fit(sets, model_type, oversample, tune, weights, **hyperparameters)
+    return tuned(bundle, sets, bundle.score(sets.split("val"))) if tune else bundle
 
 
 def evaluate_splits(bundle: Bundle, sets: TrainingSets, oversample: bool = False) -> DataFrame:
@@ -74,10 +74,10 @@ def train_and_evaluate(
     **hyperparameters,
 ) -> tuple[Bundle, DataFrame]:
     """A trained bundle, and its metrics on each split. Tuning and measuring share one scoring."""
-    bundle = _fit(sets, model_type, oversample, tune, **hyperparameters)
+    bundle = fit(sets, model_type, oversample, tune, **hyperparameters)
     scored = materialize(_score_splits(bundle, sets, oversample))
     if tune:
-        bundle = _tuned(bundle, sets, scored.filter(F.col("split_name") == "val"))
+        bundle = tuned(bundle, sets, scored.filter(F.col("split_name") == "val"))
     return bundle, _measure(scored, bundle)
 
 
@@ -88,7 +88,7 @@ def held_out_predictions(bundle: Bundle, sets: TrainingSets) -> DataFrame:
     )
 
 
-def _fit(
+def fit(
     sets: TrainingSets,
     model_type: str,
     oversample: bool,
@@ -96,13 +96,21 @@ def _fit(
     weights: Weights | None = None,
     **hyperparameters,
 ) -> Bundle:
+    """The first half of ``train``: a caller that says ``tune`` goes on with ``tuned``."""
     how = recipe(sets, model_type, oversample, tune, weights, **hyperparameters)
-    model = fit_model(sets.matrix(oversample), model_type, weights, **hyperparameters)
-    importances = dict(zip(sets.features, model.featureImportances.toArray().tolist()))
-    return Bundle(model, sets.preprocessing, model_type, importances=importances, recipe=how)
+    trees = fit_trees(sets.matrix(oversample), model_type, weights, **hyperparameters)
+    return Bundle(
+        trees.as_model(sets.table.sparkSession),
+        sets.preprocessing,
+        model_type,
+        importances=dict(zip(sets.features, trees.importances())),
+        recipe=how,
+        trees=trees,
+    )
 
 
-def _tuned(bundle: Bundle, sets: TrainingSets, scored_val: DataFrame) -> Bundle:
+def tuned(bundle: Bundle, sets: TrainingSets, scored_val: DataFrame) -> Bundle:
+    """The bundle with the threshold that is best on its scored validation rows."""
     if not sets.sizes["val"].winners:
         return bundle
     return replace(bundle, threshold=best_threshold(scored_val))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import cached_property
 from threading import Lock
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,12 @@ from pyspark.sql import functions as F
 from formcast.features import ALL_FEATURES, select_features
 from formcast.history.feature_table import training_features
 from formcast.learning import imbalance
+from formcast.learning.fingerprints import Fingerprint, fingerprints
 from formcast.learning.imbalance import ClassSizes
+from formcast.learning.matrix import Matrix
 from formcast.learning.preprocessing import Preprocessing, feature_statistics
 from formcast.learning.splits import DEFAULT, YearSplits, temporal_split, warn_about_empty
-from formcast.sources.scratch import checkpoint, materialize, scratch_scope
+from formcast.sources.scratch import materialize, scratch_scope
 from formcast.sources.tables import Tables
 
 
@@ -25,48 +26,12 @@ def stored_features(archive: Tables) -> DataFrame:
     return materialize(training_features(archive, keys=["result_id", "league_id", "race_year"]))
 
 
-class Layout(NamedTuple):
-    """How many tasks fit a model. MLlib samples per partition, so this is part of the model.
-
-    One rule serves all sizes and model types, and it reads no session setting. Tasks grow with
-    the square root of ``rows / small_task``, which balances their work against their overhead,
-    plus one for every ``large_task`` rows, so that each partition fits an executor's cache.
-    """
-
-    small_task: int = 8_000
-    large_task: int = 500_000
-
-    def tasks(self, rows: int) -> int:
-        """The number of partitions for so many training rows."""
-        return max(1, math.ceil(math.sqrt(rows / self.small_task) + rows / self.large_task))
-
-
-class Matrix(NamedTuple):
-    """Checkpointed rows of ``winner`` and ``features`` to fit a model on."""
-
-    rows: DataFrame
-    sizes: ClassSizes
-
-    @classmethod
-    def arrange(cls, rows: DataFrame, sizes: ClassSizes, layout: Layout) -> Matrix:
-        """Lay rows out by their ids, since MLlib draws its samples by partition and position.
-
-        Similar rows go together: they take the same branches, and so are counted faster.
-        """
-        arranged = (
-            rows.repartition(layout.tasks(sizes.rows), "row_id")
-            .withColumn("region", F.transform("features", lambda value: F.floor(value)))
-            .sortWithinPartitions("region", "is_synthetic", "row_id")
-            .select("is_synthetic", "row_id", "winner", "features")
-        )
-        return cls(checkpoint(arranged), sizes)
-
-
 class TrainingSets:
     """What any number of models need to be trained and measured alike.
 
     The table is read many times, so pass a stored one. An empty split is logged. Without
-    training rows, the preprocessing is fitted on the other splits together.
+    training rows, the preprocessing is fitted on the other splits together. Without
+    ``exact_neighbours``, oversampling uses the approximate search, whose cost is close to linear.
     """
 
     def __init__(
@@ -74,11 +39,11 @@ class TrainingSets:
         table: DataFrame,
         splits: YearSplits = DEFAULT,
         features: Sequence[str] = ALL_FEATURES,
-        layout: Layout = Layout(),
+        exact_neighbours: bool = True,
     ):
         self.table = table
         self.splits = splits
-        self.layout = layout
+        self.exact_neighbours = exact_neighbours
         self.rows = temporal_split(table, splits)
         present = select_features(table, features)
         figures = materialize(feature_statistics(self.rows, ["winner", *present], ["split_name"]))
@@ -102,6 +67,12 @@ class TrainingSets:
         """The features in the order of the prepared values."""
         return self.preprocessing.features
 
+    @cached_property
+    def fingerprints(self) -> dict[str, Fingerprint]:
+        """Which rows ``train`` and ``val`` hold. No other rows have a say in a model."""
+        found = fingerprints(self.rows, self.features, "split_name")
+        return {name: found.get(name, Fingerprint()) for name in ("train", "val")}
+
     def split(self, name: str) -> DataFrame:
         """The unprepared rows of ``train``, ``val`` or ``test``."""
         return self.table.filter(self.splits.holds(name))
@@ -121,7 +92,8 @@ class TrainingSets:
 
     def oversampled(self) -> DataFrame:
         """The training rows together with the synthetic winners that balance them."""
-        return imbalance.oversample(self.vectors("train"), self.sizes["train"], len(self.features))
+        train, sizes = self.vectors("train"), self.sizes["train"]
+        return imbalance.oversample(train, sizes, len(self.features), exact=self.exact_neighbours)
 
     def matrix(self, oversample: bool) -> Matrix:
         """The rows to fit on, computed once however many models ask for them."""
@@ -132,10 +104,7 @@ class TrainingSets:
 
     def _build_matrix(self, oversample: bool) -> Matrix:
         sizes = self.sizes["train"]
-        if not sizes.rows:
-            raise ValueError("No model can be fitted: the training years hold no results.")
         if not oversample:
-            return Matrix.arrange(imbalance.as_real_rows(self.vectors("train")), sizes, self.layout)
-        balanced = sizes._replace(winners=sizes.winners + sizes.shortfall())
+            return Matrix(imbalance.as_real_rows(self.vectors("train")), sizes)
         with scratch_scope(self.table.sparkSession):
-            return Matrix.arrange(self.oversampled(), balanced, self.layout)
+            return Matrix(self.oversampled(), sizes.oversampled())
