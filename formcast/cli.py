@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -13,24 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.features import ALL_FEATURES, PRE_RACE_FEATURES
+from formcast.history.entries import ENTRY_LIST
+from formcast.learning.bundle import load_bundle, save_bundle
+from formcast.learning.export import ModelTables
 from formcast.learning.models import MODEL_TYPES, RANDOM_FOREST
+from formcast.learning.runs import Request, RunLog
+from formcast.learning.search import grid_of, search_settings
 from formcast.learning.splits import BENCHMARK, YearSplits
 from formcast.learning.training import evaluate_splits
 from formcast.learning.training_sets import TrainingSets, stored_features
+from formcast.operators.columns import resolve_columns
+from formcast.plans import archive_forecasts
 from formcast.plans.model_choice import ModelChoice, compare_models
 from formcast.plans.season_forecast import load_files, tables_to_forecast
-from formcast.season import grid, prediction, schedule, standings
+from formcast.season import grid, prediction, requests, schedule, standings
 from formcast.season.context import Season
 from formcast.season.projection import Projection
 from formcast.session import build_session
-from formcast.sources.csv_files import load_archive, load_season
+from formcast.sources.csv_files import load_archive, load_season, read_fields
 from formcast.sources.folders import new_version
+from formcast.sources.layouts import CSV, FORMATS, PARQUET
+from formcast.sources.merging import merge_folder
+from formcast.sources.schemas import SCHEMAS, camel_case
 from formcast.sources.tables import ParquetTables, Tables, small_table
 
 log = logging.getLogger(__name__)
 
-# Result tables by name. There are none if a saved model or a named race is missing.
-Report = Mapping[str, DataFrame]
+# Result tables by name. There are none if a saved model or a league's roster is missing.
+Report = dict[str, DataFrame]
 
 NOTHING_TO_REPORT = 1
 SOME_MODELS_FAILED = 3
@@ -42,9 +52,7 @@ _DISPLAY_ORDER = ("league_id", "calendar_id", "standing", "race_rank", "importan
 
 def train(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train, save and compare winner models, and measure each on all three splits."""
-    table = stored_features(_tables(spark, args, load_archive))
-    splits = YearSplits(args.train_years, args.val_years, args.test_years)
-    sets = TrainingSets(table, splits, args.features)
+    sets = _training_sets(spark, args)
     choice = compare_models(
         sets, args.models, args.types, args.resume, args.hyperparameters, args.oversample, args.tune
     )
@@ -61,28 +69,90 @@ def train(spark: SparkSession, args: argparse.Namespace) -> Report:
     }
 
 
+def run(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Train one model unless the saved one is current, and add its metrics to the run log."""
+    runs = RunLog(spark, args.models)
+    settings = (args.hyperparameters or {}).get(args.type, {})
+    runs.run(_training_sets(spark, args), Request(args.type, args.oversample, args.tune, settings))
+    return {"runs": runs.read()}
+
+
+def search(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Try every combination of some settings, and save the model that validates best."""
+    sets = _training_sets(spark, args)
+    found = search_settings(sets, grid_of(**args.grid), args.type, args.oversample)
+    print(f"Saved {save_bundle(found.bundle, args.models)} with {found.candidates[found.best]}")
+    return {"candidate_scores": found.report()}
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Write the saved models as tables, with the training rows that reach each node."""
+    bundles = list(filter(None, (load_bundle(spark, args.models, name) for name in args.types)))
+    if not bundles:
+        return {}
+    table = stored_features(_tables(spark, args, load_archive))
+    tables = ModelTables.of(bundles, table.filter(F.col("race_year").between(*args.train_years)))
+    return {"nodes": tables.nodes, "preprocessing": tables.preprocessing}
+
+
+def backtest(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Replay a saved model's title forecast before every race of the test years."""
+    bundle = load_bundle(spark, args.models, args.type)
+    if bundle is None:
+        return {}
+    archive = _tables(spark, args, load_archive)
+    replayed = archive_forecasts.backtest_championship(bundle, archive, args.test_years)
+    return {"forecasts": replayed, "pick_accuracy": archive_forecasts.pick_accuracy(replayed)}
+
+
+def entries(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Rank an entry list with a saved model, by each driver's and team's archived history."""
+    bundle = load_bundle(spark, args.models, args.type)
+    if bundle is None:
+        return {}
+    listed = read_fields(spark, args.list) if args.format == CSV else spark.read.parquet(args.list)
+    listed = resolve_columns(listed, {name: [camel_case(name)] for name in ENTRY_LIST})
+    archive = _tables(spark, args, load_archive)
+    return {"predictions": archive_forecasts.predict_entries(bundle, listed, archive)}
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Merge a folder of files whose headers differ into one table."""
+    rows, skipped = merge_folder(spark, args.data, args.table, args.format)
+    names = small_table(spark, "source_file string", list(zip(skipped)))
+    return {args.table: rows, "skipped_files": names}
+
+
 def forecast(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Forecast every league with the best model, training what is missing, or with a saved one."""
     if args.type:
-        projection = prediction.forecast_championship(_season(spark, args), args.models, args.type)
-        return _standings(projection.stored(), args.type) if projection else {}
+        ahead = prediction.SeasonForecast.of(_season(spark, args), args.models, args.type)
+        if ahead is None:
+            log.error("The %s model is not trained, so there is no forecast.", args.type)
+            return {}
+        return {**_standings(ahead.final(), args.type), "race_by_race": ahead.race_by_race()}
     tables = _tables(spark, args, load_files)
-    run = tables_to_forecast(
+    whole = tables_to_forecast(
         spark, tables, args.models, args.today, args.features, args.hyperparameters
     )
-    return {**_standings(run.projection, run.choice.best_type), **_failures(spark, run.choice)}
+    return _standings(whole.projection, whole.choice.best_type) | _failures(spark, whole.choice)
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> Report:
-    """Rank the drivers of each league's next race, or of a named one, with a saved model."""
-    season = _season(spark, args)
-    if args.race:
-        races = schedule.races_named(season, args.race)
-        if races.isEmpty():
-            log.error("No calendar has a race called %s.", args.race)
+    """Rank the drivers of each league's next race, or of any named one, with a saved model."""
+    season, league = _season(spark, args), args.league
+    if league is None and (args.race or args.slot):
+        leagues = season.roster.select("league_id").distinct().take(2)
+        if len(leagues) != 1:
+            log.error("Race names and driver ids count within one league; name it with --league.")
             return {}
-    else:
-        races = season.calendar if args.all_races else schedule.next_races(season)
+        league = leagues[0].league_id
+    if args.race:
+        question = (league, args.race, dict(args.slot), args.type)
+        answer = requests.predict_named_race(season, args.models, *question)
+        return {} if answer is None else {"predictions": answer}
+    season = season if league is None else season.of_league(league)
+    races = season.calendar if args.all_races else schedule.next_races(season)
     season = grid.with_slots(season, races, dict(args.slot))
     ranked = prediction.predict_race_winners(season, args.models, args.type, races)
     return {} if ranked is None else {"predictions": ranked}
@@ -145,11 +215,17 @@ def _failures(spark: SparkSession, choice: ModelChoice) -> Report:
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace, load_csv: Callable) -> Tables:
-    if args.format == "parquet":
+    if args.format == PARQUET:
         return ParquetTables(spark, args.data)
     return load_csv(spark, args.data, dict(args.file), args.line_breaks)
 
 
+def _training_sets(spark: SparkSession, args: argparse.Namespace) -> TrainingSets:
+    table = stored_features(_tables(spark, args, load_archive))
+    splits = YearSplits(args.train_years, args.val_years, args.test_years)
+    return TrainingSets(table, splits, args.features, args.exact_neighbours)
+
+
 def _season(spark: SparkSession, args: argparse.Namespace) -> Season:
     return Season(spark, _tables(spark, args, load_season), args.today)
 
@@ -173,7 +249,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("formcast", description=__doc__)
     choices = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (train, forecast, predict, consensus, status):
+    training = [train, run, search]
+    with_models = [*training, export, backtest, entries, forecast, predict, consensus]
+    for command in (*with_models, status, merge):
         parsers[command] = choices.add_parser(command.__name__, help=command.__doc__)
         parsers[command].set_defaults(command=command)
 
@@ -185,7 +263,7 @@ def _parser() -> argparse.ArgumentParser:
         option(commands, flag, dest=name, action="store_false", help=purpose)
 
     option(parsers, "--data", required=True, help="folder with one <table>.<format> per table")
-    option(parsers, "--format", choices=["csv", "parquet"], default="csv")
+    option(parsers, "--format", choices=FORMATS, default=CSV)
     option(parsers, "--output", help="folder for the results as Parquet (default: print a preview)")
     option(
         parsers,
@@ -196,8 +274,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=FILE",
         help="read a table from a CSV file of another name",
     )
-    switch_off(parsers, "--no-line-breaks", "line_breaks", "split large CSV files over many tasks")
-    option([train, forecast, predict, consensus], "--models", required=True, help="model folder")
+    switch_off(parsers, "--no-line-breaks", "line_breaks", "no quoted CSV field has a line break")
+    option(with_models, "--models", required=True, help="model folder")
     option(
         [forecast, predict, consensus, status],
         "--today",
@@ -206,7 +284,7 @@ def _parser() -> argparse.ArgumentParser:
         help="the day on which to look at the season, as yyyy-mm-dd",
     )
     option(
-        [train, forecast],
+        [*training, forecast],
         "--pre-race-features",
         dest="features",
         action="store_const",
@@ -214,19 +292,27 @@ def _parser() -> argparse.ArgumentParser:
         default=ALL_FEATURES,
         help="leave out the feature that is known only after the race",
     )
+    option(training, "--features", nargs="+", choices=ALL_FEATURES, metavar="FEATURE")
     option(
-        [train, forecast],
+        [train, run, forecast],
         "--hyperparameters",
         type=json.loads,
-        help='MLlib settings by model type, such as {"random_forest": {"numTrees": 50}}',
+        help='settings by model type, such as {"random_forest": {"numTrees": 50}}',
     )
-    option([train], "--types", nargs="+", choices=MODEL_TYPES, default=MODEL_TYPES)
-    option([train], "--resume", action="store_true", help="keep models saved with these settings")
-    switch_off([train], "--no-oversampling", "oversample", "add no synthetic winners")
-    switch_off([train], "--no-tuning", "tune", "keep the threshold at 0.5")
+    option([search], "--grid", type=json.loads, required=True, help='such as {"maxDepth": [4, 6]}')
+    option([train, export], "--types", nargs="+", choices=MODEL_TYPES, default=MODEL_TYPES)
+    option([train], "--resume", action="store_true", help="keep saved models that are current")
+    switch_off(training, "--no-oversampling", "oversample", "add no synthetic winners")
+    switch_off(training, "--approximate-neighbours", "exact_neighbours", "oversample faster")
+    switch_off([train, run], "--no-tuning", "tune", "keep the threshold at 0.5")
     for name, years in BENCHMARK._asdict().items():
-        option([train], f"--{name}-years", type=_year_range, default=years, metavar="FIRST-LAST")
-    option([predict], "--type", choices=MODEL_TYPES, default=RANDOM_FOREST)
+        commands = training + {"train": [export], "val": [], "test": [backtest]}[name]
+        option(commands, f"--{name}-years", type=_year_range, default=years, metavar="FIRST-LAST")
+    one_model = [run, search, backtest, entries, predict]
+    option(one_model, "--type", choices=MODEL_TYPES, default=RANDOM_FOREST)
+    option([entries], "--list", required=True, help=f"file with columns {', '.join(ENTRY_LIST)}")
+    option([merge], "--table", choices=SCHEMAS, default="season_results")
+    option([predict], "--league", type=int, help="needed for --race and --slot among many leagues")
     option([forecast], "--type", choices=MODEL_TYPES, help="use this saved model; needs no archive")
     option(
         [predict],
@@ -238,6 +324,6 @@ def _parser() -> argparse.ArgumentParser:
         help="start a driver from this slot",
     )
     races = parsers[predict].add_mutually_exclusive_group()
-    races.add_argument("--race", metavar="TITLE", help="score the race of this title")
+    races.add_argument("--race", metavar="TITLE", help="score this race, on the calendar or not")
     races.add_argument("--all-races", action="store_true", help="score the whole calendar")
     return parser

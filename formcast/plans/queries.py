@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.features import ALL_FEATURES, PRE_RACE_FEATURES
 from formcast.history.feature_table import training_features
 from formcast.learning import profiles
-from formcast.learning.bundle import is_saved, save_bundle
+from formcast.learning.bundle import is_saved, load_bundle, save_bundle
 from formcast.learning.models import GRADIENT_BOOSTING, RANDOM_FOREST
 from formcast.learning.splits import BENCHMARK
 from formcast.learning.training import train
 from formcast.learning.training_sets import TrainingSets, stored_features
-from formcast.plans import model_choice
+from formcast.plans import archive_forecasts, model_choice
 from formcast.season import prediction
 from formcast.season.context import LINE
 from formcast.season.projection import Projection
@@ -107,3 +107,31 @@ def forecast_team_standings(
 def forecast_podiums(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The podium of every remaining race under the same forecast."""
     return _forecast(spark, data_dir, model_dir).podiums()
+
+
+def forecast_from_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_type: str = GRADIENT_BOOSTING,
+) -> DataFrame:
+    """The rest of the season race by race, with the standings after each, by one saved model."""
+    folder = serving_models(spark, data_dir, model_dir, [model_type])
+    season = open_season(spark, data_dir)
+    return prediction.SeasonForecast.of(season, folder, model_type).race_by_race()
+
+
+def backtest_championship(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The forest's title forecast before every race of the test years, and the real champion."""
+    bundle = load_bundle(spark, serving_models(spark, data_dir, model_dir))
+    archive = ParquetTables(spark, data_dir)
+    return archive_forecasts.backtest_championship(bundle, archive, BENCHMARK.test)
+
+
+def title_pick_accuracy(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """How often that forecast named the champion, by the number of races left."""
+    return archive_forecasts.pick_accuracy(backtest_championship(spark, data_dir, model_dir))

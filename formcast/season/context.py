@@ -9,6 +9,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.functions.points import PointsScale
 from formcast.operators.joins import KeyCensus
@@ -75,6 +76,12 @@ class Season:
         """The same season with some tables exchanged."""
         return replace(self, tables=ChainMap(tables, self.tables))
 
+    def of_league(self, league_id: int) -> Season:
+        """The same season with one league only. Overrides follow their calendar lines."""
+        names = ("roster", "season_results", "race_calendar", "driver_aliases")
+        is_own = F.col("league_id") == league_id
+        return self.with_tables(**{name: self._table(name).filter(is_own) for name in names})
+
     def _table(self, name: str, optional: Sequence[str] = ()) -> DataFrame:
         """The table, with nulls for the ``optional`` columns that it lacks."""
         return with_declared(table_or_empty(self.spark, self.tables, name), name, optional)

@@ -12,7 +12,7 @@ from formcast.plans.model_choice import compare_models
 from formcast.plans.season_forecast import files_to_forecast
 from formcast.season.standings import driver_standings
 from formcast.sources.folders import latest_version
-from tests.support import column, tuples
+from tests.support import column, frame, tuples
 
 SMALL = {
     "gradient_boosting": {"maxIter": 4},
@@ -153,8 +153,19 @@ def test_the_next_and_a_named_race_are_predicted_into_one_output(spark, one_leag
 
     assert predicted() == [(1, 2, "Bo", 2), (2, 2, "Ada", 10)]
     assert predicted("--race", "hill cup", "--slot", "4=1") == [(1, 1, "Bo", 1), (2, 1, "Ada", 12)]
-    assert main(["predict", *one_league, "--race", "Moon Cup"]) == NOTHING_TO_REPORT
-    assert len(list(tmp_path.glob("out/*"))) == 2
+    off_calendar = predicted("--race", "Moon Cup", "--slot", "9=15", "--slot", "77=1")
+    assert off_calendar == [(1, None, "Bo", 2), (2, None, "Ada", 15)]
+    assert main(["predict", *one_league, "--race", "Sea Cup", "--league", "8"]) == NOTHING_TO_REPORT
+    assert len(list(tmp_path.glob("out/*"))) == 3
+
+
+def test_slots_need_a_league_where_there_are_several(spark, odd_dir, model_dir, tmp_path):
+    folders = ["--data", odd_dir, "--models", model_dir, "--output", f"{tmp_path}/out"]
+    options = ["predict", *folders, "--format", "parquet", "--today", "2025-10-01", "--slot=4=77"]
+    assert main(options) == NOTHING_TO_REPORT
+    assert main([*options, "--league", "2"]) == 0
+    rows = published(spark, tmp_path, "predictions")
+    assert set(column(rows, "league_id")) == {2} and column(rows, "grid").count(77) == 1
 
 
 def test_a_chosen_saved_model_forecasts_without_the_archive(spark, one_league, tmp_path):
@@ -162,3 +173,24 @@ def test_a_chosen_saved_model_forecasts_without_the_archive(spark, one_league, t
     assert main(["forecast", *one_league, "--type", "random_forest"]) == 0
     champions = published(spark, tmp_path, "champions")
     assert tuples(champions) == [(1, 1, 0, "random_forest", 2, "Bo", 25)]
+    races = published(spark, tmp_path, "race_by_race")
+    assert tuples(races, "roster_id", "race_points", "standing") == [(1, 18, 2), (2, 25, 1)]
+
+
+def test_a_model_is_chosen_logged_exported_and_put_to_use(spark, odd_dir, tmp_path):
+    folders = ["--data", odd_dir, "--models", f"{tmp_path}/models", "--output", f"{tmp_path}/out"]
+
+    def result(command, name, *options):
+        assert main([command, *folders, "--format", "parquet", *options]) == 0
+        return published(spark, tmp_path, name)
+
+    plain = ["--features", "grid", "country", "--no-oversampling"]
+    result("search", "candidate_scores", *plain, "--grid", '{"numTrees": [10]}')
+    runs = result("run", "runs", *plain, "--hyperparameters", json.dumps(SMALL))
+    assert set(tuples(runs, "run_number", "reused")) == {(1, True)}
+    assert set(column(result("export", "nodes"), "feature_name")) == {None, "grid", "country"}
+    assert min(column(result("backtest", "pick_accuracy"), "races_left")) == 1
+    layout = "raceId int, circuitId int, driverId int, constructorId int, grid int"
+    frame(spark, layout, [(1, 1, 10, 1, 9), (1, 1, 11, 1, 1)]).write.parquet(f"{tmp_path}/list")
+    ranked = result("entries", "predictions", "--list", f"{tmp_path}/list")
+    assert column(ranked, "driver_id", "race_rank") == [11, 10]
