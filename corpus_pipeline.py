@@ -33,22 +33,31 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts and of repeated rows keep one, that with the largest id."""
+    """Of identical texts and of repeated rows keep that with the largest id. Null equals empty."""
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose SimHash over three-word shingles links them within two bits, keep one."""
+    """Of texts whose SimHash over three-word shingles links them within two bits, keep one.
+
+    That with the smallest id stays. Null and empty texts have the fingerprint 0.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, up to three times, until sources weigh 1, 2, 3, ..."""
+    """Leave documents out or repeat them, up to three times, until sources weigh 1, 2, 3, ...
+
+    A null text has no words. No text is cut, so a very long one is taken whole or not at all.
+    """
     return apply_mix(docs, cyclic_mix_plan(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, repeats included: its token ids, and a digest of what they decode to."""
+    """For every row, repeats included: its token ids, and a digest of what they decode to.
+
+    A null text has no tokens.
+    """
     return bpe.encode(docs, multilingual_vocabulary(), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
