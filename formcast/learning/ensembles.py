@@ -7,30 +7,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.learning.histograms import Grower, Level, NodeRules, sql_array
+from formcast.learning.bootstrap import MOST_COPIES, Bootstrap
+from formcast.learning.histograms import FeatureSums, Grower, Level, NodeRules, sql_array
 from formcast.learning.imbalance import Weights
 from formcast.learning.matrix import Binned
 from formcast.learning.trees import Trees
 from formcast.session import sibling_session
-from formcast.sources.scratch import materialize, release
+from formcast.sources.scratch import materialize, path_of, release
 
 # Trees grow together as long as their deepest histograms have no more cells than this.
 MAX_CELLS = 1 << 20
 # Margins are cached every round, and stored after so many, which bounds what a loss can cost.
 ROUNDS_PER_CHECKPOINT = 8
 
-# How often a bootstrap sample holds a row, for 1024 equally likely draws.
-_POISSON = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)]),
-    (np.arange(1024) + 0.5) / 1024,
-)
-# The jobs are hundreds of short, plain aggregations, which planning would otherwise dominate.
+# Boosting runs hundreds of short, plain aggregations, which planning would otherwise dominate.
 _BRISK_PLANNING = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
@@ -38,7 +34,9 @@ _BRISK_PLANNING = {
     "spark.sql.maxPlanStringLength": "1024",
 }
 _CELLS_PER_REDUCER = 1 << 17
-_DRAWS_PER_TASK = 1 << 19
+_DRAWS_PER_TASK = 1 << 21
+# A constant root would be folded into the generated code, and that compiled for every tree.
+_ROOT_NODE = "int(lot & 0) AS node"
 
 
 def grow_forest(
@@ -51,20 +49,13 @@ def grow_forest(
     # Each row is counted for many trees, so a few rows already keep all cores busy.
     cores = binned.rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(binned.tasks, min(cores, binned.sizes.rows * together // _DRAWS_PER_TASK))
-    rows = _weighted_rows(binned, weights, grower.unit, tasks, together * cells_per_tree)
+    rows = binned.rows.repartition(tasks, "lot") if tasks > binned.tasks else binned.rows
     groves = []
     for first in range(0, trees, together):
         numbers = range(first, min(first + together, trees))
-        copies = f"{sql_array(_POISSON)}[int(xxhash64(lot, {seed:d}L, tree) & 1023)] AS copies"
-        drawn = (
-            rows.selectExpr("*", f"posexplode({sql_array(list(numbers))}) AS (node, tree)")
-            .selectExpr("*", copies)
-            .filter("copies > 0")
-            .withColumn("hessian", F.expr("copies * weight"))
-            .withColumn("residual", F.expr("hessian * winner"))
-        )
+        samples = Bootstrap(numbers, seed, max(grower.bins), _in_units(weights, grower))
         choose = partial(_random_features, grower.bins, features, seed, numbers)
-        groves.append(grower.grow(drawn, len(numbers), choose))
+        groves.append(grower.grow(partial(samples.count, rows), len(numbers), choose))
     return Trees.of(groves, binned.cuts)
 
 
@@ -82,8 +73,12 @@ def boost(
     won, lost = (weight * max(size, 0.5) for weight, size in zip(weights, binned.sizes))
     base_score = math.log(won / lost)
     cells = 2 ** (rules.depth - 1) * sum(grower.bins)
-    rows = _weighted_rows(binned, weights, grower.unit, binned.tasks, cells)
-    start = rows.withColumn("margin", F.lit(base_score))
+    reducers = min(binned.tasks, math.ceil(binned.tasks * cells / _CELLS_PER_REDUCER))
+    settings = {**_BRISK_PLANNING, "spark.sql.shuffle.partitions": str(reducers)}
+    session = sibling_session(binned.rows.sparkSession, settings)
+    rows = session.read.schema(binned.rows.schema).parquet(path_of(binned.rows))
+    weight = _in_units(weights, grower).of_row().cast("long")
+    start = rows.withColumns({"weight": weight, "margin": F.lit(base_score)})
     groves = list(_boosting_rounds(start, grower, rounds, rate, row_share, seed))
     return Trees.of(groves, binned.cuts, base_score)
 
@@ -97,13 +92,13 @@ def _boosting_rounds(
         f"bigint(weight * (winner - {chance})) AS residual",
         f"bigint(weight * {chance} * (1D - {chance})) AS hessian",
     )
-    cached, stored = [], []
+    sums, cached, stored = FeatureSums(grower.bins), [], []
     try:
         for number in range(1, rounds + 1):
             cached.append(rows.persist())
             draw = f"shiftrightunsigned(xxhash64(lot, '{seed:d} {number}'), 11)"
             drawn = rows.filter(f"{draw} < {int(row_share * 2**53)}L")
-            grown = grower.grow(drawn.selectExpr("bins", *derivatives, "int(lot & 0) AS node"))
+            grown = grower.grow(sums.over(drawn.selectExpr("bins", *derivatives, _ROOT_NODE)))
             yield (levels := [level._replace(value=rate * level.value) for level in grown])
 
             while len(cached) > 1:
@@ -121,32 +116,22 @@ def _boosting_rounds(
 
 def _with_steps(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """The rows with their leaf's value added to their ``margin``."""
-    # A constant root would be folded into the generated code, and that compiled for every tree.
-    at_root = rows.selectExpr("*", "int(lot & 0) AS node")
-    at_leaves = reduce(lambda moving, level: level.descend(moving), levels[:-1], at_root)
-    margin = f"margin + {sql_array(levels[-1].value, 'double')}[node] AS margin"
-    return at_leaves.selectExpr("lot", "winner", "bins", "weight", margin)
+    fixed = ("lot", "winner", "bins", "weight")
+    for node in (_ROOT_NODE, *(level.child() for level in levels[:-1])):
+        rows = rows.selectExpr(*fixed, "margin", node)
+    values = sql_array(levels[-1].value, "double")
+    return rows.selectExpr(*fixed, f"margin + {values}[node] AS margin")
 
 
 def _grower(binned: Binned, weights: Weights, rules: NodeRules) -> Grower:
     """Totals count in the finest unit at which they cannot overflow."""
-    most = max(weights) * binned.sizes.rows * _POISSON.max()
+    most = max(weights) * binned.sizes.rows * MOST_COPIES
     unit = 2.0 ** max(-36, math.ceil(math.log2(most)) - 62)
     return Grower(rules, [len(cuts) + 1 for cuts in binned.cuts], unit)
 
 
-def _weighted_rows(
-    binned: Binned, weights: Weights, unit: float, tasks: int, cells: int
-) -> DataFrame:
-    """The rows with their ``weight`` in units, in a session set up for histograms of that size."""
-    reducers = min(tasks, math.ceil(tasks * cells / _CELLS_PER_REDUCER))
-    settings = {**_BRISK_PLANNING, "spark.sql.shuffle.partitions": str(reducers)}
-    session = sibling_session(binned.rows.sparkSession, settings)
-    rows = session.read.schema(binned.rows.schema).parquet(*binned.rows.inputFiles())
-    if tasks > binned.tasks:
-        rows = rows.repartition(tasks, "lot")
-    in_units = Weights(*(round(weight / unit) for weight in weights))
-    return rows.withColumn("weight", in_units.of_row().cast("long"))
+def _in_units(weights: Weights, grower: Grower) -> Weights:
+    return Weights(*(round(weight / grower.unit) for weight in weights))
 
 
 def _random_features(
@@ -154,5 +139,5 @@ def _random_features(
 ) -> np.ndarray:
     """For each node of that depth, so many different features; constant ones only if need be."""
     shape = (2**depth, len(bins))
-    draws = [np.random.default_rng([seed % 2**64, tree, depth]).random(shape) for tree in trees]
+    draws = [np.random.default_rng([seed, tree, depth]).random(shape) for tree in trees]
     return np.argsort(np.vstack(draws) + np.equal(bins, 1), axis=1)[:, :count]

@@ -55,18 +55,51 @@ class Level(NamedTuple):
     gain: np.ndarray
     value: np.ndarray
 
-    def descend(self, rows: DataFrame) -> DataFrame:
-        """Move every row from its ``node`` on this level to one on the next."""
-        feature = sql_array(np.maximum(self.feature, 0))
-        cut = sql_array(np.where(self.feature == LEAF, np.iinfo(np.int16).max, self.cut))
-        child = f"2 * node + int(bins[{feature}[node]] > {cut}[node])"
-        return rows.withColumn("node", F.expr(child))
+    def tests(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's feature and cut, with a cut for the leaves that no bin exceeds."""
+        beyond_all = np.iinfo(np.int16).max
+        return np.maximum(self.feature, 0), np.where(self.feature == LEAF, beyond_all, self.cut)
 
+    def child(self) -> str:
+        """SQL that moves a row from its ``node`` on this level to one on the next."""
+        feature, cut = map(sql_array, self.tests())
+        return f"2 * node + int(bins[{feature}[node]] > {cut}[node]) AS node"
 
-def sql_array(values: np.ndarray | list, element: str = "int") -> str:
+
+# From the levels so far, each next node's features and whether it is wanted, to its histograms:
+# the totals of residual, hessian and rows, by node, place among its features, and bin.
+Count = Callable[[Sequence[Level], np.ndarray, np.ndarray], np.ndarray]
+
+
+def sql_array(values: np.ndarray, element: str = "int") -> str:
     """An array constant. Its values stay out of the generated code, which is so compiled once."""
-    listed = values.tolist() if isinstance(values, np.ndarray) else values
-    return f"from_json('{json.dumps(listed, separators=(',', ':'))}', 'array<{element}>')"
+    return f"from_json('{json.dumps(values.tolist())}', 'array<{element}>')"
+
+
+class FeatureSums:
+    """Aggregates the histograms of single trees over all features, which have so many ``bins``."""
+
+    def __init__(self, bins: Sequence[int]):
+        self._shape = (len(bins), max(bins), len(_TOTALS))
+        self._cell = F.expr(f"(node * {len(bins)} + feature) * {max(bins)} + bin AS cell")
+        self._totals = list(map(F.expr, _TOTALS))
+
+    def over(self, rows: DataFrame) -> Count:
+        """For rows of ``bins``, ``residual`` and ``hessian`` that are all at ``node`` 0."""
+
+        def count(levels: Sequence[Level], _: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+            nonlocal rows
+            if levels:
+                rows = rows.selectExpr("bins", "residual", "hessian", levels[-1].child())
+            wanted = f"if({sql_array(is_wanted, 'boolean')}[node], bins, null)"
+            spread = rows.selectExpr("*", f"posexplode({wanted}) AS (feature, bin)")
+            summed = spread.groupBy(self._cell).agg(*self._totals).toArrow()
+            cells, *totals = (column.to_numpy() for column in summed.columns)
+            histograms = np.zeros((len(is_wanted), *self._shape), np.int64)
+            histograms.reshape(-1, len(_TOTALS))[cells] = np.column_stack(totals)
+            return histograms
+
+        return count
 
 
 @dataclass(frozen=True)
@@ -78,9 +111,9 @@ class Grower:
     unit: float
 
     def grow(
-        self, rows: DataFrame, trees: int = 1, choose: Callable[[int], np.ndarray] | None = None
+        self, count: Count, trees: int = 1, choose: Callable[[int], np.ndarray] | None = None
     ) -> list[Level]:
-        """The levels of trees for rows of ``bins``, ``residual``, ``hessian`` and root ``node``.
+        """The levels of some trees, from one ``count`` per depth.
 
         ``choose`` gives, for a depth, the features on which each node may split. If all may, only
         the smaller of two siblings is counted, and the other is what their parent has left.
@@ -91,44 +124,20 @@ class Grower:
             every = np.tile(np.arange(len(self.bins)), (len(is_open), 1))
             features = choose(len(levels)) if choose else every
             if choose or not levels:
-                parents = self._count(rows, features, is_open)
+                parents = count(levels, features, is_open)
             else:
-                parents = self._count_smaller_siblings(rows, features, is_open, totals, parents)
+                families = np.flatnonzero(is_open.reshape(-1, 2).any(axis=1))
+                smaller = 2 * families + totals[:, _ROWS].reshape(-1, 2).argmin(axis=1)[families]
+                children = count(levels, features, np.isin(np.arange(len(is_open)), smaller))
+                children[smaller ^ 1] = parents[families] - children[smaller]
+                parents = children
             level, totals = self._split(parents, features, totals)
             levels.append(level)
             is_open = totals[:, _ROWS] >= max(self.rules.split_rows, 2 * self.rules.leaf_rows)
             is_open &= np.repeat(level.feature != LEAF, 2)
-            if len(levels) < self.rules.depth:
-                rows = level.descend(rows)
         nothing = np.zeros(len(totals), int)
         return [*levels, Level(nothing + LEAF, nothing, nothing, self._value(totals))]
 
-    def _count(self, rows: DataFrame, features: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
-        """The totals of the counted nodes, by node, place among its features, and bin."""
-        nodes, width, bins = shape = (*features.shape, max(self.bins))
-        listed = [own if counted else [] for own, counted in zip(features.tolist(), is_counted)]
-        spread = f"posexplode({sql_array(listed, 'array<int>')}[node]) AS (place, feature)"
-        cell = f"(node * {width} + place) * {bins} + bins[feature] AS cell"
-        summed = rows.selectExpr("*", spread).groupBy(F.expr(cell)).agg(*map(F.expr, _TOTALS))
-        cells, *totals = (column.to_numpy() for column in summed.toArrow().columns)
-        histograms = np.zeros((nodes * width * bins, len(_TOTALS)), np.int64)
-        histograms[cells] = np.column_stack(totals)
-        return histograms.reshape(*shape, -1)
-
-    def _count_smaller_siblings(
-        self,
-        rows: DataFrame,
-        features: np.ndarray,
-        is_open: np.ndarray,
-        totals: np.ndarray,
-        parents: np.ndarray,
-    ) -> np.ndarray:
-        families = np.flatnonzero(is_open.reshape(-1, 2).any(axis=1))
-        smaller = 2 * families + totals[:, _ROWS].reshape(-1, 2).argmin(axis=1)[families]
-        histograms = self._count(rows, features, np.isin(np.arange(len(is_open)), smaller))
-        histograms[smaller ^ 1] = parents[families] - histograms[smaller]
-        return histograms
-
     def _split(
         self, histograms: np.ndarray, features: np.ndarray, totals: np.ndarray | None
     ) -> tuple[Level, np.ndarray]:

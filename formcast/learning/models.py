@@ -41,6 +41,7 @@ HYPERPARAMETERS = {
 _LIMITS = {
     "maxDepth": (1, MAX_DEPTH),
     "maxBins": (2, 1024),
+    "seed": (0, math.inf),
     **dict.fromkeys(["numTrees", "maxIter", "minInstancesPerNode"], (1, math.inf)),
     **dict.fromkeys(["minInstancesPerSplit", "minChildHessian", "regLambda"], (0, math.inf)),
     **dict.fromkeys(["stepSize", "subsamplingRate"], (0, 1)),

@@ -103,6 +103,11 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
         return _store(build(), path)
 
 
+def path_of(table: DataFrame) -> str:
+    """Where a table that ``materialize`` returned lies, for another session to read it."""
+    return _table_paths[table]
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned. Nothing may read them afterwards."""
     for table in tables:

@@ -113,6 +113,17 @@ def test_a_forest_is_the_same_however_many_trees_grow_together(spark, sets, monk
     assert listed(fit_trees(sets.matrix(False), "random_forest", numTrees=5)) == listed(together)
 
 
+def test_every_tree_of_a_forest_finds_a_rule_that_needs_two_splits(spark):
+    features = np.random.default_rng(4).integers(0, 4, (600, 3))
+    labels = (features[:, 0] > 2) & (features[:, 2] > 0)
+    matrix = matrix_of(spark, features, labels)
+    trees = fit_trees(matrix, "random_forest", numTrees=4, featureSubsetStrategy="all")
+    rule = [(1, 0, 2.5, None), (2, None, None, 0), (3, 2, 0.5, None)]
+    rule += [(6, None, None, 0), (7, None, None, 1)]
+    assert listed(trees) == [(tree, *node) for tree in range(1, 5) for node in rule]
+    assert trees.importances()[1] == 0
+
+
 def test_cuts_fill_bins_evenly_and_never_part_values_that_differ_by_rounding():
     assert cut_points(np.arange(100.0), 4).tolist() == [24.5, 49.5, 74.5]
     assert cut_points(np.array([0.1 + 0.2, 0.3, 0.3, 0.7]), 32) == pytest.approx([0.5])
