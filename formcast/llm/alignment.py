@@ -6,8 +6,8 @@ encoded and aligned once, and texts are put together from their words. Aligning
 
 A text has no tokens if it is null, empty or malformed UTF-8, or if either side's tokens do not
 spell its bytes, as with U+2581. Strings of special tokens are plain text. Repeated rows are each a
-document, other columns are ignored, and an empty table gives an empty one. A text is aligned at
-once, in some 50 times its size of a worker's memory.
+document, other columns are ignored, and an empty table gives an empty one. A very long text is
+aligned at once, in memory proportional to its size.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ Every batch is counted before anything is shuffled, so a hot term or source cost
 
 A null text, language or source counts as empty, and malformed UTF-8 as U+FFFD. Repeated rows are
 each a document, other columns are ignored, and an empty table gives empty reports. Ties go by the
-bytes of the name. A text is counted at once, in some 15 times its size of a worker's memory.
+bytes of the name. A very long text is counted at once, in memory proportional to its size.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ Results have one row per input row:
 A null or empty text is just its end. Null and repeated ids and repeated rows each get their row,
 other columns are ignored, and an empty table gives an empty one. A model that learned nothing
 scores 0. Texts are compared by their bytes. One longer than a block is a block of its own, and
-takes some 30 times its size in a worker's memory.
+a worker's memory grows in proportion to it.
 """
 
 from __future__ import annotations
