@@ -6,6 +6,8 @@ character. Cells are tables, so no index lives on one machine. Distances are squ
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -24,6 +26,8 @@ from formcast.sources.scratch import materialize
 MOST_AXES = 4
 # Few enough for their distances to one cell to stay in the processor's cache.
 _SEEKERS_AT_ONCE = 128
+# Seekers share a slab if the numbers of hosts that they reach differ by less than this factor.
+_SLAB_STEP = 1.5
 # Far above the relative error of a dot product in any usual number of dimensions.
 _ROUNDING = 1e-11
 _FOUND = ["id", "neighbour_id", "squared"]
@@ -89,12 +93,18 @@ def search_cells(
     k: int,
     tasks: int,
     distances: Accumulator | None = None,
+    origin: str | None = None,
 ) -> DataFrame:
-    """For each seeker, the ``k`` nearest hosts of its group that lie within its ``radius``."""
+    """For each seeker, the ``k`` nearest hosts of its group that lie within its ``radius``.
+
+    Seekers that agree in the column ``origin`` should lie on one side of the hosts. They are then
+    compared only with the hosts of that side. It saves work and never changes the result.
+    """
     expose_package(seekers.sparkSession)
     host_keys = [f"host_{name}" for name in by]
     hosts = hosts.select(*(F.col(name).alias(f"host_{name}") for name in (*by, "id", "vector")))
-    seekers = seekers.select(*by, "id", "vector", "radius")
+    side = (F.xxhash64(origin) if origin else F.lit(0)).alias("side")
+    seekers = seekers.select(*by, "id", "vector", "radius", side)
     return (
         seekers.repartition(tasks, *by)
         .groupBy(*by)
@@ -108,25 +118,22 @@ def search_cells(
 def _search_block(
     k: int, distances: Accumulator | None, seekers: pa.Table, hosts: pa.Table
 ) -> pa.Table:
+    found = [[np.zeros(0, kind) for kind in (np.int64, np.int64, float)]]
     if not len(seekers) or not len(hosts):
-        return pa.table([np.zeros(0, kind) for kind in (np.int64, np.int64, float)], _FOUND)
-    if distances:
-        distances.add(len(seekers) * len(hosts))
+        return pa.table(found[0], _FOUND)
     host_ids, host_vectors = hosts["host_id"].to_numpy(), coordinates(hosts, "host_vector")
-    screen = _Screen(host_vectors)
-    found = []
-    for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
-        chunk = seekers.slice(start, _SEEKERS_AT_ONCE)
-        ids, radius = chunk["id"].to_numpy(), chunk["radius"].to_numpy()
-        vectors = coordinates(chunk, "vector")
-        seeker, host = screen.candidates(vectors, radius, k + 1)
+    ids, radius, sides = (seekers[name].to_numpy() for name in ("id", "radius", "side"))
+    vectors = coordinates(seekers, "vector")
+    screen = _Screen(host_vectors, vectors, radius)
+    for seeker, host in screen.candidates(sides, k + 1):
         squared = sum(np.square(vectors[seeker] - host_vectors[host]).T)
         valid = np.flatnonzero((squared <= radius[seeker]) & (ids[seeker] != host_ids[host]))
         best = valid[np.lexsort((host_ids[host[valid]], squared[valid], seeker[valid]))]
         best = best[np.arange(len(best)) - np.searchsorted(seeker[best], seeker[best]) < k]
-        found.append((ids[seeker[best]], host_ids[host[best]], squared[best]))
-    columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, _FOUND)
+        found.append([ids[seeker[best]], host_ids[host[best]], squared[best]])
+    if distances:
+        distances.add(screen.products)
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], _FOUND)
 
 
 def coordinates(rows: pa.Table, name: str) -> np.ndarray:
@@ -136,21 +143,57 @@ def coordinates(rows: pa.Table, name: str) -> np.ndarray:
 
 
 class _Screen:
-    """Rules out most hosts by a matrix product, which is fast but too coarse to settle ties."""
-
-    def __init__(self, hosts: np.ndarray):
-        self._centre = hosts.mean(axis=0)
-        self._doubled = -2 * (hosts - self._centre).T
-        self._norms = np.square(hosts - self._centre).sum(axis=1)
-
-    def candidates(self, vectors: np.ndarray, radius: np.ndarray, count: int) -> tuple:
-        """Seekers and hosts that may be within the radius and among the ``count`` nearest."""
-        centred = vectors - self._centre
-        norms = np.square(centred).sum(axis=1)
-        margin = _ROUNDING * (norms + self._norms.max())
-        # Each row lacks its seeker's own norm, which does not change the order within it.
-        rough, limit = centred @ self._doubled + self._norms, radius - norms + margin
-        many = np.count_nonzero(rough <= limit[:, None], axis=1) > count
-        if many.any():
-            limit[many] = np.partition(rough[many], count - 1)[:, count - 1] + margin[many]
-        return np.nonzero(rough <= limit[:, None])
+    """Rules out most hosts by matrix products, which are fast but too coarse to settle ties.
+
+    It counts the dot ``products`` that this takes, each of which costs as much as a distance.
+    """
+
+    def __init__(self, hosts: np.ndarray, seekers: np.ndarray, radius: np.ndarray):
+        centre = hosts.mean(axis=0)
+        self._hosts, self._seekers = hosts - centre, seekers - centre
+        self._host_norms = np.square(self._hosts).sum(axis=1)
+        self._norms = np.square(self._seekers).sum(axis=1)
+        self._margin = _ROUNDING * (self._norms + self._host_norms.max()) + np.finfo(float).tiny
+        self._radius = radius + self._margin
+        self.products = 0
+
+    def candidates(self, sides: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of seekers, ascending, with hosts that may be among their ``count`` nearest."""
+        for side in _alike(sides):
+            for seekers, hosts in self._slabs(side):
+                self.products += len(seekers) * len(hosts)
+                # Each row lacks its seeker's own norm, which does not change the order within it.
+                rough = -2 * self._seekers[seekers] @ self._hosts[hosts].T + self._host_norms[hosts]
+                limit = self._radius[seekers] - self._norms[seekers]
+                within = np.count_nonzero(rough <= limit[:, None], axis=1)
+                if (many := within > count).any():
+                    last = np.partition(rough[many], count - 1)[:, count - 1]
+                    limit[many] = last + self._margin[seekers[many]]
+                if within.any():
+                    seeker, host = np.nonzero(rough <= limit[:, None])
+                    yield seekers[seeker], hosts[host]
+
+    def _slabs(self, seekers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few of the seekers at a time, with all hosts that they can reach.
+
+        Two points are at least as far apart as their shadows on any line. Along the line from the
+        hosts' centre to the seekers', most seekers reach only the first few hosts.
+        """
+        towards = self._seekers[seekers].mean(axis=0)
+        line = -towards / (math.hypot(*towards) or 1)
+        depths = self._hosts @ line
+        nearest_first = np.argsort(depths)
+        deepest = self._seekers[seekers] @ line + np.sqrt(self._radius[seekers])
+        reached = np.searchsorted(depths[nearest_first], deepest, side="right")
+        self.products += len(depths) + len(seekers)
+        seekers, reached = seekers[reached > 0], reached[reached > 0]
+        for group in _alike(np.log(reached) // math.log(_SLAB_STEP)):
+            for start in range(0, len(group), _SEEKERS_AT_ONCE):
+                some = group[start : start + _SEEKERS_AT_ONCE]
+                yield seekers[some], nearest_first[: reached[some].max()]
+
+
+def _alike(values: np.ndarray) -> list[np.ndarray]:
+    """The ascending places of each distinct value."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1)

@@ -45,7 +45,8 @@ def nearest_neighbours(
 
     Points are dealt into the cells of a ``PivotTree``. Searching each point's two nearest cells
     gives an approximate graph, whose ``k``-th neighbour sets the point's radius. It then visits
-    just those other cells that the triangle inequality cannot rule out.
+    just those other cells that the triangle inequality cannot rule out, and in each of them just
+    the slab of points that faces its own cell.
     """
 
     def search(members: DataFrame, count: int) -> DataFrame:
@@ -59,7 +60,8 @@ def nearest_neighbours(
         seekers = materialize(_with_radius(placed, found, k))
         visits = materialize(tree.cells_within_reach(seekers).join(probes, ["id", "cell"], "anti"))
         visitors, hosts = deal(*with_shards(visits, seekers, placed))
-        return found.union(search_cells(visitors, hosts, ["cell", "shard"], k, tasks, distances))
+        abroad = search_cells(visitors, hosts, ["cell", "shard"], k, tasks, distances, "home")
+        return found.union(abroad)
 
     return _ranked(points, k, search)
 

@@ -98,9 +98,13 @@ class PivotTree:
 def with_shards(
     visits: DataFrame, seekers: DataFrame, contents: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The visiting seekers and the cells' contents, with the ``shards`` that each cell needs."""
+    """The visiting seekers and the cells' contents, with the ``shards`` that each cell needs.
+
+    A visitor's ``home`` is the cell in which it is placed.
+    """
     shards = visits.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_TASK).alias("shards"))
-    visitors = lookup(visits, seekers.select("id", "vector", "radius"), ["id"])
+    details = seekers.select("id", "vector", "radius", F.col("cell").alias("home"))
+    visitors = lookup(visits, details, ["id"])
     return lookup(visitors, shards, ["cell"], "inner"), lookup(contents, shards, ["cell"], "inner")
 
 

@@ -29,15 +29,32 @@ def awkward_cloud():
     return rng.permutation(np.vstack([clusters, lattice, outliers, np.full((200, 4), 0.1)]))
 
 
-def test_exact_search_equals_brute_force(spark):
-    vectors = awkward_cloud()
+def by_brute_force(vectors):
     distances = all_distances(vectors)
-    expected = [
+    return [
         (point, rank, other, pytest.approx(distances[point, other]))
         for point in range(len(vectors))
         for rank, other in enumerate(np.argsort(distances[point], kind="stable")[:K], start=1)
     ]
-    assert search(spark, vectors, cell_points=24) == expected
+
+
+def test_exact_search_equals_brute_force(spark):
+    vectors = awkward_cloud()
+    assert search(spark, vectors, cell_points=24) == by_brute_force(vectors)
+
+
+def test_ties_on_the_very_edge_of_a_slab_are_found(spark):
+    # On a line, the shadows of two points are exactly as far apart as the points.
+    steps = np.random.default_rng(7).permutation(300)[:, None]
+    vectors = 1e6 + steps * np.array([3.0, 4.0, 12.0])
+    assert search(spark, vectors, cell_points=16) == by_brute_force(vectors)
+
+
+def test_exact_search_skips_most_pairs_in_many_dimensions(spark):
+    vectors = np.random.default_rng(9).normal(size=(2000, 12)) * 0.8 ** np.arange(12)
+    counter = spark.sparkContext.accumulator(0)
+    assert search(spark, vectors, cell_points=512, distances=counter) == by_brute_force(vectors)
+    assert counter.value < len(vectors) ** 2 / 3
 
 
 @pytest.mark.parametrize(
