@@ -28,6 +28,7 @@ from formcast.plans.model_choice import ModelChoice, compare_models
 from formcast.plans.season_forecast import load_files, tables_to_forecast
 from formcast.season import grid, prediction, requests, schedule, standings
 from formcast.season.context import Season
+from formcast.season.odds import RUNS, SEED, forecast_title_odds
 from formcast.season.projection import Projection
 from formcast.session import build_session
 from formcast.sources.csv_files import load_archive, load_season, read_fields
@@ -138,6 +139,13 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> Report:
     return _standings(whole.projection, whole.choice.best_type) | _failures(spark, whole.choice)
 
 
+def odds(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Estimate title chances from a saved model, allowing for retirements, errors and upsets."""
+    season = _season(spark, args)
+    found = forecast_title_odds(season, args.models, args.type, runs=args.runs, seed=args.seed)
+    return {} if found is None else {"title_odds": found}
+
+
 def predict(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Rank the drivers of each league's next race, or of any named one, with a saved model."""
     season, league = _season(spark, args), args.league
@@ -250,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(required=True)
     parsers = {}
     training = [train, run, search]
-    with_models = [*training, export, backtest, entries, forecast, predict, consensus]
+    with_models = [*training, export, backtest, entries, forecast, odds, predict, consensus]
     for command in (*with_models, status, merge):
         parsers[command] = choices.add_parser(command.__name__, help=command.__doc__)
         parsers[command].set_defaults(command=command)
@@ -277,7 +285,7 @@ def _parser() -> argparse.ArgumentParser:
     switch_off(parsers, "--no-line-breaks", "line_breaks", "no quoted CSV field has a line break")
     option(with_models, "--models", required=True, help="model folder")
     option(
-        [forecast, predict, consensus, status],
+        [forecast, odds, predict, consensus, status],
         "--today",
         type=date.fromisoformat,
         default=date.today(),
@@ -308,9 +316,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, years in BENCHMARK._asdict().items():
         commands = training + {"train": [export], "val": [], "test": [backtest]}[name]
         option(commands, f"--{name}-years", type=_year_range, default=years, metavar="FIRST-LAST")
-    one_model = [run, search, backtest, entries, predict]
+    one_model = [run, search, backtest, entries, odds, predict]
     option(one_model, "--type", choices=MODEL_TYPES, default=RANDOM_FOREST)
     option([entries], "--list", required=True, help=f"file with columns {', '.join(ENTRY_LIST)}")
+    option([odds], "--runs", type=int, default=RUNS, help="how often to play the remaining races")
+    option([odds], "--seed", type=int, default=SEED)
     option([merge], "--table", choices=SCHEMAS, default="season_results")
     option([predict], "--league", type=int, help="needed for --race and --slot among many leagues")
     option([forecast], "--type", choices=MODEL_TYPES, help="use this saved model; needs no archive")
