@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.llm.id_sieve import sift
+
 # Words are separated by ASCII white space: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -68,3 +70,13 @@ def take_documents(
             .repartition(tasks, KEY, "lot")
         )
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+
+
+def keep_documents(docs: DataFrame, keepers: DataFrame, contested: DataFrame) -> DataFrame:
+    """One row for each ``document_key`` of the ``keepers``, with all its columns.
+
+    ``contested`` holds at least the keys of all rows that go, surplus repeats included. Hardly any
+    other text is shuffled.
+    """
+    doubtful, safe = sift(docs, contested.select(F.col(KEY)["doc_id"].alias("doc_id")))
+    return safe.union(take_documents(doubtful, keepers.withColumn("copies", F.lit(1))))

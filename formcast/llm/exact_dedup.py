@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.arrays import runs
-from formcast.llm.corpus import KEY, document_key, take_documents, whole_text
+from formcast.llm.corpus import KEY, document_key, keep_documents, whole_text
 from formcast.operators.joins import lookup
 from formcast.sources.scratch import materialize, materialize_only
 
@@ -100,5 +100,5 @@ def exact_duplicates(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each distinct text, with all its columns."""
-    kept = exact_duplicates(docs).filter("kept")
-    return take_documents(docs, kept.withColumn("copies", F.lit(1)))
+    rows = materialize_only(docs.sparkSession, lambda: exact_duplicates(docs).select(KEY, "kept"))
+    return keep_documents(docs, rows.filter("kept"), rows.filter(~F.col("kept")))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from formcast.llm import cube
 from formcast.llm.batches import map_groups
 from formcast.llm.corpus import KEY, WORD, document_key, take_documents, whole_text
+from formcast.llm.id_sieve import sift
 from formcast.operators.joins import lookup
 from formcast.operators.ordered import OrderedGroups
 from formcast.session import task_count
@@ -128,8 +129,11 @@ def apply_mix(
     """The documents, each as often as the plan says and with all its columns.
 
     Repeated rows travel as one. If that is wanted very often, several tasks make its copies.
+    Hardly any text that is left out travels at all.
     """
-    wanted = plan.groupBy(KEY).agg(F.sum("copies").alias("copies"))
+    taken = plan.filter(F.col("copies") > 0)
+    wanted = materialize(taken.groupBy(KEY).agg(F.sum("copies").alias("copies")))
+    docs, _ = sift(docs, wanted.select(F.col(KEY)["doc_id"].alias("doc_id")))
     is_crowd = F.col("copies") > copies_per_task
     largest = wanted.agg(F.max("copies")).first()[0] or 0
     if largest <= copies_per_task:

@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 from formcast.llm.batches import Batches, bounded, map_batches, run_offsets, whole_runs
 from formcast.llm.bit_slices import BITS, close_pairs, unpack
 from formcast.llm.components import connected_components, unite
-from formcast.llm.corpus import KEY, document_key, take_documents, whole_text
+from formcast.llm.corpus import KEY, document_key, keep_documents, whole_text
 from formcast.operators.joins import lookup
 from formcast.sources.scratch import materialize, materialize_only
 
@@ -114,8 +114,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, that of the smallest id, with all its columns."""
     grouped = link_fingerprints(materialize(fingerprints(docs, shingle_words)), radius)
-    keepers = grouped.groupBy("group").agg(F.min(KEY).alias(KEY), F.lit(1).alias("copies"))
-    return take_documents(docs, keepers)
+    keepers = materialize(
+        grouped.groupBy("group").agg(F.min(KEY).alias(KEY), F.count("*").alias("size"))
+    )
+    contested = lookup(grouped, keepers.filter("size > 1").select("group"), ["group"], "semi")
+    return keep_documents(docs, keepers, contested)
 
 
 def _bounded_buckets(distinct: DataFrame, radius: int, limit: int) -> Iterator[DataFrame]:
