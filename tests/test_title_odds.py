@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from formcast import cli
 from formcast.season.context import Season
 from formcast.season.odds import Incidents, forecast_title_odds, title_odds
 from formcast.season.schedule import remaining_races
@@ -90,3 +91,9 @@ def test_a_saved_model_sets_the_starting_order(odd_season, model_dir):
     found = forecast_title_odds(odd_season, model_dir, runs=50).toPandas()
     assert len(found) == odd_season.roster.count()
     assert np.allclose(found.groupby("league_id").title_share.sum(), 1)
+
+
+def test_the_command_prints_the_odds(odd_dir, model_dir, capsys):
+    options = ["--data", str(odd_dir), "--format", "parquet", "--models", model_dir]
+    assert cli.main(["odds", *options, "--today", "2025-10-01", "--runs", "10"]) == 0
+    assert "title_share" in capsys.readouterr().out
