@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -39,6 +40,28 @@ def test_every_cell_follows_the_hypergeometric_law():
     np.testing.assert_allclose(draws.var(axis=0), variance, rtol=0.1)
 
 
+def test_whole_matrices_are_as_frequent_as_among_all_permutations():
+    senders, shards = [0, 0, 0, 1, 1, 2, 2], [0, 0, 0, 1, 1, 2, 2]
+    ways = Counter(
+        tuple(np.bincount(np.multiply(order, 3) + shards, minlength=9))
+        for order in permutations(senders)
+    )
+    drawn = Counter(
+        tuple(communication_matrix([3, 2, 2], [3, 2, 2], seed).ravel())
+        for seed in range(ways.total())
+    )
+    assert drawn.keys() == ways.keys()
+    assert sum((drawn[matrix] - n) ** 2 / n for matrix, n in ways.items()) < 2 * len(ways)
+
+
+def test_neighbouring_rows_come_out_in_every_order_equally_often(spark):
+    shuffled = shuffle_into_shards(spark.range(24_000, numPartitions=7), 3).orderBy("id").collect()
+    places = np.array([row.shard * 8000 + row.slot for row in shuffled]).reshape(-1, 4)
+    orders = Counter(map(tuple, places.argsort(axis=1).tolist()))
+    assert orders.keys() == set(permutations(range(4)))
+    assert sum((count - 250) ** 2 / 250 for count in orders.values()) < 50
+
+
 @pytest.mark.parametrize("cells", [MATRIX_CELLS, 15, 2])
 def test_neither_shard_nor_slot_remembers_the_input_order(spark, cells):
     shuffled = shuffle_into_shards(spark.range(20_003, numPartitions=5), 4, matrix_cells=cells)
