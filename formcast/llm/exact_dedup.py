@@ -7,7 +7,8 @@ most once, for that verification; documents are grouped and joined as recipes of
 
 A null text counts as empty. Of equal texts the largest ``doc_id`` stays, a null id only if the
 group has no other, and of repeated rows exactly one. An empty table gives an empty one. Texts
-that are not valid UTF-8 are compared by their bytes too.
+that are not valid UTF-8 are compared by their bytes too. A very long text is cut within its row,
+in memory proportional to its size.
 """
 
 from __future__ import annotations
@@ -21,16 +22,20 @@ from formcast.operators.joins import lookup
 from formcast.sources.scratch import materialize, materialize_only
 
 LINES_PER_CHUNK = 8
+WORDS_PER_PHRASE = 32
 _MOST_LINES_PER_CHUNK = 64
-# A line with its line feed. A longer one counts as several.
-_LINE = r"[^\n]{1,1024}+\n?|\n"
+_LINE = r"[^\n]++\n?|\n"
+# Letters and digits with the character after them. Ideographs, which no blank parts, stand alone.
+_WORD = r"(?s)[\p{L}\p{N}&&\P{IsIdeographic}]{1,63}+.?|."
+_LONGEST_LINE = 1024
+_STRETCH = f"(?s).{{1,{_LONGEST_LINE}}}+"
 
 
 def chunks(text: Column) -> Column:
-    """The text in pieces. A piece ends after a line whose hash says so, or at its size limit."""
+    """The text in pieces. A piece ends after a line whose hash says so, or at its size limit.
 
-    def ends_chunk(line: Column, _: Column) -> Column:
-        return F.xxhash64(line) % LINES_PER_CHUNK == 0
+    A long line counts as several, which in turn end after a word whose hash says so.
+    """
 
     def within_limit(lines: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(lines), F.lit(_MOST_LINES_PER_CHUNK))
@@ -38,8 +43,23 @@ def chunks(text: Column) -> Column:
             starts, lambda start: F.concat_ws("", F.slice(lines, start, _MOST_LINES_PER_CHUNK))
         )
 
-    lines = F.regexp_extract_all(text, F.lit(_LINE), 0)
-    return F.flatten(F.transform(runs(lines, ends_chunk), within_limit))
+    lines = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), _phrases))
+    return F.flatten(F.transform(_cut_by_hash(lines, LINES_PER_CHUNK), within_limit))
+
+
+def _phrases(line: Column) -> Column:
+    """A line in pieces of bounded length. A short one stays whole."""
+
+    def within_limit(words: Column) -> Column:
+        return F.regexp_extract_all(F.concat_ws("", words), F.lit(_STRETCH), 0)
+
+    phrases = _cut_by_hash(F.regexp_extract_all(line, F.lit(_WORD), 0), WORDS_PER_PHRASE)
+    is_short = F.octet_length(line) <= _LONGEST_LINE
+    return F.when(is_short, F.array(line)).otherwise(F.flatten(F.transform(phrases, within_limit)))
+
+
+def _cut_by_hash(items: Column, mean_size: int) -> Column:
+    return runs(items, lambda item, _: F.xxhash64(item) % mean_size == 0)
 
 
 def recipes(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
