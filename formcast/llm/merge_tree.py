@@ -7,7 +7,7 @@ value below it. So the root names the next merge, which then changes just three
 that of the token it swallowed and that of its left neighbour. ``n`` bytes take O(n log n).
 
 Short pieces are many, so their trees advance together as the rows of one array. Long pieces are
-rare and take many steps, so each is merged alone.
+rare and take many steps, so each is merged alone, in arrays of under 100 bytes per byte.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class MergeRules:
                 tokens[places] = grid[filled]
         for piece in np.flatnonzero(sizes > _TREE_WIDTHS[-1]):
             span = slice(offsets[piece], offsets[piece + 1])
-            tokens[span] = self._merge_alone(tokens[span].tolist())
+            tokens[span] = self._merge_alone(tokens[span])
         live = tokens != _GONE
         return as_lists(tokens[live], offsets_for(live)[offsets])
 
@@ -100,13 +100,20 @@ class MergeRules:
             left = before[cells[inner]]
             update(rows[inner], left, self._ranks(tokens[left], ranks[inner]))
 
-    def _merge_alone(self, tokens: list[int]) -> list[int]:
-        size = len(tokens)
-        width = 1 << size.bit_length()
+    def _merge_alone(self, piece: np.ndarray) -> np.ndarray:
+        """The tokens of one piece. Only the root is ever asked, so its tree may have any width."""
+        width = len(piece)
         idle = self._unranked * width
-        tokens.append(self._unranked)
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        tree = [idle] * (2 * width)
+        padded = np.append(piece.astype(np.int64), self._unranked)
+        nodes = np.full(2 * width, idle)
+        nodes[width:] = self._ranks(padded[:-1], padded[1:]) * width + np.arange(width)
+        end = width
+        while (start := (end + 1) // 2) < end:
+            nodes[start:end] = nodes[2 * start : 2 * end].reshape(-1, 2).min(axis=1)
+            end = start
+        # Views hand out plain numbers, which are quicker one at a time than NumPy's.
+        links = np.arange(1, width + 2, dtype=np.int32), np.arange(-1, width, dtype=np.int32)
+        tokens, tree, after, before = map(memoryview, (padded, nodes, *links))
 
         def update(leaf: int) -> None:
             pair = self._pair(tokens[leaf], tokens[after[leaf]])
@@ -115,8 +122,6 @@ class MergeRules:
                 tree[node] = least
                 node, least = node >> 1, min(least, tree[node ^ 1])
 
-        for leaf in range(size):
-            update(leaf)
         while tree[1] < idle:
             rank, leaf = divmod(tree[1], width)
             swallowed = after[leaf]
@@ -126,4 +131,4 @@ class MergeRules:
             update(leaf)
             if leaf:
                 update(before[leaf])
-        return tokens[:size]
+        return padded[:-1]
