@@ -35,20 +35,24 @@ _ADDRESSED_IMPACTS = 1 << 22
 
 
 class Hits(NamedTuple):
-    """The best documents so far: the highest score first, and the smaller id in a tie."""
+    """The best documents so far: the highest score first, and the smaller id in a tie.
+
+    ``floor`` is a score that k documents are known to reach elsewhere.
+    """
 
     doc_ids: np.ndarray = np.zeros(0, np.int64)
     scores: np.ndarray = np.zeros(0)
+    floor: float = 0.0
 
     def threshold(self, k: int) -> float:
         """The score below which no document can enter the top ``k``."""
-        return self.scores[-1] * _ROUNDING_MARGIN if len(self.scores) == k else 0.0
+        return max(self.floor, self.scores[-1] if len(self.scores) == k else 0) * _ROUNDING_MARGIN
 
     def merged(self, doc_ids: np.ndarray, scores: np.ndarray, k: int) -> Hits:
         """The top ``k`` of these hits and further documents."""
         doc_ids, scores = np.append(self.doc_ids, doc_ids), np.append(self.scores, scores)
         best = np.lexsort((doc_ids, -scores))[:k]
-        return Hits(doc_ids[best], scores[best])
+        return Hits(doc_ids[best], scores[best], self.floor)
 
 
 class PostingLists:

@@ -5,6 +5,10 @@ frequent term or a large group of copies is spread like the documents themselves
 only counts. Scores come from the statistics of the whole corpus, which makes them comparable:
 the best k of all shards' best k are exactly the best k of the corpus.
 
+Queries are stored in blocks. A task reads one file split of shards and one of blocks, so its size
+grows with neither the corpus nor the queries, and the index is not shuffled. A first pass over
+some shards gives each query a floor, its k-th best score there, with which all others are pruned.
+
 A term is a lower-cased run of letters, marks and digits. Each occurrence in a query adds
 ``idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / mean length))``, where ``idf`` is
 ``ln(1 + (documents - df + 0.5) / (df + 0.5))``. Only documents that share a term are hits.
@@ -12,11 +16,11 @@ A term is a lower-cased run of letters, marks and digits. Each occurrence in a q
 A null text has no terms but counts as a document. Repeated documents are each a hit. Ties go to
 the smaller ``doc_id``, with null last; the largest long is reserved to stand for null. Rows with
 the same ``query_id``, even null, are one query. Without documents or queries there are no hits.
+A very long text is indexed or asked whole, in memory proportional to its number of terms.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +28,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +36,10 @@ from formcast.llm.batches import (
     as_lists,
     bounded,
     map_batches,
+    map_groups,
     offsets_for,
     offsets_in,
+    one_list,
     run_offsets,
 )
 from formcast.llm.block_max_wand import Hits, PostingLists
@@ -42,21 +47,25 @@ from formcast.llm.corpus import whole_text
 from formcast.operators.joins import lookup
 from formcast.operators.ordered import OrderedGroups
 from formcast.operators.ranking import leaderboard
-from formcast.sources.scratch import materialize, materialize_only, release, scratch_path
+from formcast.sources.scratch import materialize, materialize_large_rows, materialize_only
 
 SHARD_TERMS = 5_000_000
-# A block of queries is sent to every task. It holds at most so many terms, plus one query.
-QUERY_BLOCK_TERMS = 1_000_000
+# A block of queries is one row. It holds at most so many terms, plus one query.
+QUERY_BLOCK_TERMS = 250_000
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _NULL_ID = 2**63 - 1
 _SHARD_DOCUMENTS = 2**15
-# A task carries its thresholds from shard to shard, so later shards are pruned harder.
-_SHARDS_PER_TASK = 8
+# One shard in so many is searched in the first pass.
+_EARLY_EVERY = 8
 _SHARD_COLUMNS = (
     "documents long, length long, doc_ids array<long>, lengths array<long>, "
     "terms array<string>, frequencies array<int>, places binary, counts binary"
 )
+_BLOCK_COLUMNS = (
+    "number long, ids array<long>, floors array<double>, offsets array<long>, "
+    "vocabulary array<string>, terms array<int>, weights array<double>"
+)
 _HIT_COLUMNS = "query_id long, doc_id long, score double"
 
 
@@ -91,25 +100,6 @@ class SearchIndex:
         return cls(shards, count, documents or 0, length / documents if length else 1.0)
 
 
-@dataclass(frozen=True)
-class _QueryBlock:
-    """Queries as numbers in a common ``vocabulary``, each with its terms rarest first."""
-
-    ids: pa.Array
-    offsets: np.ndarray
-    vocabulary: pa.Array
-    terms: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def collect(cls, queries: DataFrame) -> _QueryBlock:
-        table = queries.select("query_id", "terms.term", "terms.weight").toArrow()
-        ids, terms, weights = (column.combine_chunks() for column in table.columns)
-        coded = terms.flatten().dictionary_encode()
-        numbers, weights = coded.indices.to_numpy(), weights.flatten().to_numpy()
-        return cls(ids, offsets_in(terms), coded.dictionary, numbers, weights)
-
-
 def terms_of(text: Column) -> Column:
     """The terms of a text, in order and with repeats."""
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
@@ -135,25 +125,33 @@ def search(
 ) -> DataFrame:
     """For queries with ``query_id`` and ``text``: their ``doc_id``, ``score`` and ``rank`` from 1.
 
-    Each block of queries takes one pass over the index. Its hits are stored before the next.
+    The work is every block of queries against every shard.
     """
     if k < 1:
         raise ValueError("At least one hit must be asked for.")
     spark = queries.sparkSession
-    weighted = materialize_only(spark, lambda: _query_blocks(index, queries, block_terms))
-    tasks = math.ceil(index.shard_count / _SHARDS_PER_TASK)
-    shards = index.shards.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-    path = scratch_path(spark, "hits")
-    for number in range((weighted.agg(F.max("block")).first()[0] or 0) + 1):
-        block = _QueryBlock.collect(weighted.filter(F.col("block") == number))
-        shared = spark.sparkContext.broadcast(block)
-        work = partial(_search_shards, shared, scoring, index.mean_length, k)
-        hits = map_batches(shards, work, _HIT_COLUMNS)
-        best = leaderboard(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
-        best.write.parquet(path, mode="append")
-        shared.destroy()
-    release(weighted)
-    stored = spark.read.schema(f"{_HIT_COLUMNS}, rank int").parquet(path)
+    work = partial(_search_tiles, scoring, index.mean_length, k)
+    is_early = F.xxhash64("doc_ids") % _EARLY_EVERY == 0
+
+    def hits_in(shards: DataFrame, asked: DataFrame) -> DataFrame:
+        blocks = materialize_large_rows(map_groups(asked, "block", _pack_block, _BLOCK_COLUMNS))
+        # Every task reads its own part of both tables, where Spark would else broadcast one.
+        each_block = blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl")
+        tiles = shards.select(F.struct("*").alias("shard")).crossJoin(each_block)
+        return map_batches(tiles, work, _HIT_COLUMNS)
+
+    def best_of(hits: DataFrame) -> DataFrame:
+        return leaderboard(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
+
+    def both_passes() -> DataFrame:
+        asked = materialize_only(spark, lambda: _query_blocks(index, queries, block_terms))
+        unbounded = asked.withColumn("floor", F.lit(0.0))
+        early = materialize(best_of(hits_in(index.shards.filter(is_early), unbounded)))
+        floors = early.filter(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        floored = lookup(asked, floors, ["query_id"], nulls_match=True).fillna(0.0, "floor")
+        return best_of(early.drop("rank").union(hits_in(index.shards.filter(~is_early), floored)))
+
+    stored = materialize_only(spark, both_passes)
     return stored.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
 
 
@@ -179,7 +177,23 @@ def _query_blocks(index: SearchIndex, queries: DataFrame, block_terms: int) -> D
     blocks = sizes.sum_before("earlier", F.col("size")).select(
         "query_id", F.floor(F.col("earlier") / block_terms).alias("block")
     )
-    return lookup(weighted, blocks, ["query_id"], nulls_match=True).sortWithinPartitions("block")
+    return lookup(weighted, blocks, ["query_id"], nulls_match=True)
+
+
+def _pack_block(queries: pa.Table) -> pa.Table:
+    """Queries as one row. Each lists its terms rarest first, as numbers in a ``vocabulary``."""
+    ids, floors, terms = (queries[name].combine_chunks() for name in ("query_id", "floor", "terms"))
+    coded = terms.flatten().field("term").dictionary_encode()
+    lists = {
+        "ids": ids,
+        "floors": floors,
+        "offsets": offsets_in(terms),
+        "vocabulary": coded.dictionary,
+        "terms": coded.indices,
+        "weights": terms.flatten().field("weight"),
+    }
+    packed = {name: one_list(values) for name, values in lists.items()}
+    return pa.table({"number": queries["block"][:1], **packed})
 
 
 def _shard_loads(batches: Batches, shard_terms: int) -> Iterator[pa.Table]:
@@ -240,24 +254,26 @@ def _open_shard(
     return PostingLists(doc_ids, offsets_for(frequencies[asked >= 0]), places, impacts), list_of
 
 
-def _search_shards(
-    shared: Broadcast, scoring: BM25, mean_length: float, k: int, batches: Batches
-) -> Batches:
-    """The best ``k`` hits of every query of a block, over all shards of this task."""
-    block: _QueryBlock = shared.value
-    best = [Hits()] * len(block.ids)
-    for shard in (row for batch in batches for row in batch.to_struct_array()):
-        postings, list_of = _open_shard(shard, block.vocabulary, scoring, mean_length)
-        lists = list_of[block.terms]
-        offsets = offsets_for(lists >= 0)[block.offsets].tolist()
-        lists, weights = lists[lists >= 0], block.weights[lists >= 0]
-        best = [
+def _search_tiles(scoring: BM25, mean_length: float, k: int, batches: Batches) -> Batches:
+    """The best ``k`` hits of every query of this task, over all of its shards."""
+    ids, best = {}, {}
+    for shard, block in (tile for batch in batches for tile in zip(*batch.columns)):
+        number = block["number"].as_py()
+        if number not in best:
+            ids[number] = pa.array(block["ids"].as_py(), pa.int64())
+            best[number] = [Hits(floor=floor) for floor in block["floors"].as_py()]
+        terms, weights, ends = (block[x].values.to_numpy() for x in ("terms", "weights", "offsets"))
+        postings, list_of = _open_shard(shard, block["vocabulary"].values, scoring, mean_length)
+        lists = list_of[terms]
+        offsets = offsets_for(lists >= 0)[ends].tolist()
+        lists, weights = lists[lists >= 0], weights[lists >= 0]
+        best[number] = [
             postings.search(lists[start:end], weights[start:end], hits, k)
-            for start, end, hits in zip(offsets, offsets[1:], best)
+            for start, end, hits in zip(offsets, offsets[1:], best[number])
         ]
         del postings
-    if best:
-        sizes = [len(hits.scores) for hits in best]
-        asking = block.ids.take(np.repeat(np.arange(len(best)), sizes))
-        doc_ids, scores = map(np.concatenate, zip(*best))
-        yield pa.record_batch({"query_id": asking, "doc_id": doc_ids, "score": scores})
+    for number, found in best.items():
+        doc_ids, scores, _ = zip(*found)
+        asking = ids[number].take(np.repeat(np.arange(len(found)), list(map(len, scores))))
+        hits = {"doc_id": np.concatenate(doc_ids), "score": np.concatenate(scores)}
+        yield pa.record_batch({"query_id": asking, **hits})

@@ -72,7 +72,23 @@ def test_pruning_skips_postings_but_never_a_hit_or_a_tie(k):
     assert postings.touched == everything if k > 5000 else postings.touched < everything / 2
 
 
-def test_shards_and_query_blocks_merge_to_the_exact_result(spark):
+def test_a_floor_from_other_shards_prunes_more_and_keeps_its_ties():
+    impacts = np.where(np.arange(4096) < 512, 2.0, 1.0)
+    impacts[[7, 3000]] = 3, 2
+
+    def searched(floor):
+        postings = PostingLists(np.arange(4096), np.array([0, 4096]), np.arange(4096), impacts)
+        hits = postings.search(np.zeros(1, int), np.ones(1), Hits(floor=floor), 1000)
+        return hits.doc_ids.tolist(), postings.touched
+
+    assert searched(0)[1] == 4096
+    assert searched(2) == ([7, *range(7), *range(8, 512), 3000], 1024)
+    assert searched(3.5) == ([], 0)
+
+
+@pytest.mark.parametrize("early_every", [1, 2, 8])
+def test_shards_and_query_blocks_merge_to_the_exact_result(spark, monkeypatch, early_every):
+    monkeypatch.setattr("formcast.llm.search._EARLY_EVERY", early_every)
     rows = [*odd_documents(), *((n, prose(n, 5 + n % 90)) for n in range(1, 700))]
     rows += [(n, "w1 w399 copy") for n in range(3000, 3300)]
     asked = [*enumerate(text for _, text in rows[:30]), (None, "COPY, copy"), (-1, "unheard of")]
