@@ -7,11 +7,12 @@ encoded and aligned once, and texts are put together from their words. Aligning
 A text has no tokens if it is null, empty or malformed UTF-8, or if either side's tokens do not
 spell its bytes, as with U+2581. Strings of special tokens are plain text. Repeated rows are each a
 document, other columns are ignored, and an empty table gives an empty one. A very long text is
-aligned at once, in memory proportional to its size.
+aligned in passages that end with words, so only the text and its result are held whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,13 +24,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.batches import (
+    BATCH_BYTES,
     Batches,
+    as_binary,
     as_lists,
     bounded,
     join_lists,
     map_batches,
     offsets_for,
     offsets_in,
+    one_list,
     owners,
     run_offsets,
 )
@@ -44,7 +48,6 @@ ID_BITS = 20
 # At 17 bytes each. More pairs than this are joined instead.
 MOST_PAIRS_TO_BROADCAST = 4_000_000
 
-_TEXT_BYTES_PER_BATCH = 6 << 20
 _WORDS_PER_STEP = 1 << 17
 _PAIRS_PER_STEP = 1 << 20
 _COLUMNS = (
@@ -77,19 +80,24 @@ class TokenizerPair:
         return [np.diff(offsets_in(side.token_bytes)) for side in (self.a, self.b)]
 
 
-def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, details: bool = False) -> DataFrame:
+def align_tokens(
+    docs: DataFrame,
+    tokenizers: TokenizerPair,
+    details: bool = False,
+    passage_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """For every row, its ``doc_id`` and how its two tokenizations correspond.
 
     ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and links. ``groups`` lists
     the ids as ``a1,a2|b1;a3|b2,b3``. ``pairs`` are the distinct linked pairs of ids, and
     ``repeats`` their numbers of links. With ``details`` come ``a_ids`` and ``b_ids``, and as
-    places in those the ``group_starts`` and the ``links``.
+    places in those the ``group_starts`` and the ``links``. About ``passage_bytes`` of text are
+    aligned at once, which bounds a worker's memory and changes no result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
     def align(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", _TEXT_BYTES_PER_BATCH):
-            yield from _align_batch(batch, shared.value, details)
+        return _align_rows(batches, shared.value, details, passage_bytes)
 
     text = F.when(F.is_valid_utf8("text"), F.col("text")).otherwise("")
     spaced = docs.select(F.col("doc_id").cast("long"), F.concat(F.lit(" "), text))
@@ -161,6 +169,73 @@ def _join_support(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return backed.fillna(0, ["n_best", "count_sum"])
 
 
+def _align_rows(batches: Batches, tokenizers: TokenizerPair, details: bool, size: int) -> Batches:
+    for batch in bounded(batches, "text", size):
+        # Only the last text of a bounded batch can exceed the bound.
+        short = len(batch) - (len(batch["text"][-1].as_buffer()) > size)
+        if short:
+            yield from _align_batch(batch[:short], tokenizers, details)
+        if short < len(batch):
+            yield _align_long_text(batch[short:], tokenizers, details, size)
+        pa.default_memory_pool().release_unused()
+
+
+def _align_long_text(
+    row: pa.RecordBatch, tokenizers: TokenizerPair, details: bool, size: int
+) -> pa.RecordBatch:
+    def aligned(text: pa.Array) -> pa.RecordBatch:
+        return next(_align_batch(row.set_column(1, "text", text), tokenizers, details))
+
+    parts = list(map(aligned, _passages(row["text"][0].as_buffer(), tokenizers.b, size)))
+    is_spelt = all(part["n_a"][0].as_py() for part in parts)
+    return _join_passages(parts) if is_spelt else aligned(pa.array([" "]))
+
+
+def _passages(text: pa.Buffer, tokenizer: PieceTokenizer, size: int) -> Iterator[pa.StringArray]:
+    """Runs of whole words within ``size`` bytes. A longer word widens its run."""
+
+    def beginning(length: int) -> pa.StringArray:
+        return as_binary(rest[:length], np.array([0, length])).view(pa.string())
+
+    rest, reach = np.frombuffer(text, np.uint8), size
+    while len(rest) > reach:
+        if last_word := offsets_in(tokenizer.cut_into_words(beginning(reach))[0])[-2]:
+            yield beginning(last_word)
+            rest, reach = rest[last_word:], size
+        else:
+            reach *= 2
+    yield beginning(len(rest))
+
+
+def _join_passages(parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """The row of a text from those of its passages. No group or link runs from one to the next."""
+    table = pa.Table.from_batches(parts)
+
+    def values(name: str) -> pa.Array:
+        return pc.list_flatten(table[name]).combine_chunks()
+
+    def positions(name: str) -> pa.StructArray:
+        own, sizes = values(name), pc.list_value_length(table[name]).to_numpy()
+        before = {side: offsets_for(table[f"n_{side}"].to_numpy())[:-1] for side in "ab"}
+        moved = [own.field(side).to_numpy() + before[side].repeat(sizes) for side in before]
+        return pa.StructArray.from_arrays([side.astype(np.int32) for side in moved], list(before))
+
+    pairs, places = np.unique(values("pairs").to_numpy(), return_inverse=True)
+    lists = {"pairs": pairs, "repeats": np.bincount(places, values("repeats")).astype(np.int32)}
+    if "links" in table.column_names:
+        lists |= {name: values(name) for name in ("a_ids", "b_ids")}
+        lists |= {name: positions(name) for name in ("group_starts", "links")}
+    counts = ("n_a", "n_b", "n_groups", "n_links")
+    return pa.record_batch(
+        {
+            "doc_id": parts[0]["doc_id"],
+            **{name: [pc.sum(table[name]).as_py()] for name in counts},
+            "groups": pc.binary_join_element_wise(*table["groups"].chunks, ";"),
+            **{name: one_list(items) for name, items in lists.items()},
+        }
+    )
+
+
 def _align_batch(batch: pa.RecordBatch, tokenizers: TokenizerPair, details: bool) -> Batches:
     words, texts = _align_words(batch["text"], tokenizers)
     a_linked, b_linked = words.linked_ids()

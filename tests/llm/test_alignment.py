@@ -91,6 +91,17 @@ def test_ids_groups_and_links_equal_those_of_whole_texts(spark, tokenizers):
         assert (row.n_a == 0) == (texts[row.doc_id] == "" or "▁" in texts[row.doc_id])
 
 
+@pytest.mark.parametrize("passage_bytes", [5, 64])
+def test_aligning_in_passages_changes_nothing(spark, tokenizers, passage_bytes):
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(SCRAPS, k=draw.randint(0, 80))) for _ in range(60)]
+    texts += [None, prose(1, 40) + " ▁ " + prose(2, 40), "x" * 300 + " y ", " " * 200, "a b " * 40]
+    docs = documents(spark, enumerate(texts))
+    parted = sorted(align_tokens(docs, tokenizers, True, passage_bytes).collect())
+    assert parted == sorted(align_tokens(docs, tokenizers, details=True).collect())
+    assert [row[-4:] for row in parted] == list(map(plain_alignment, texts))
+
+
 @pytest.mark.parametrize("most_to_broadcast", [10**6, 0])
 def test_support_is_the_same_by_broadcast_and_by_join(spark, tokenizers, most_to_broadcast):
     rows = [*odd_documents(), (1, "not▁spelt"), *[(2, "said over and over")] * 30]
