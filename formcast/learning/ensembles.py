@@ -29,6 +29,7 @@ ROUNDS_PER_CHECKPOINT = 8
 # Boosting runs hundreds of short, plain aggregations, which planning would otherwise dominate.
 _BRISK_PLANNING = {
     "spark.sql.adaptive.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.maxPlanStringLength": "1024",
