@@ -13,6 +13,8 @@ in memory proportional to its size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ LINES_PER_CHUNK = 8
 WORDS_PER_PHRASE = 32
 _MOST_LINES_PER_CHUNK = 64
 _LINE = r"[^\n]++\n?|\n"
+_SENTENCE = r"[^.。]++[.。]?|[.。]"
 # Letters and digits with the character after them. Ideographs, which no blank parts, stand alone.
 _WORD = r"(?s)[\p{L}\p{N}&&\P{IsIdeographic}]{1,63}+.?|."
 _LONGEST_LINE = 1024
@@ -34,7 +37,8 @@ _STRETCH = f"(?s).{{1,{_LONGEST_LINE}}}+"
 def chunks(text: Column) -> Column:
     """The text in pieces. A piece ends after a line whose hash says so, or at its size limit.
 
-    A long line counts as several, which in turn end after a word whose hash says so.
+    The sentences of a long line count as lines. So do the phrases of a long sentence, which end
+    after a word whose hash says so.
     """
 
     def within_limit(lines: Column) -> Column:
@@ -43,19 +47,28 @@ def chunks(text: Column) -> Column:
             starts, lambda start: F.concat_ws("", F.slice(lines, start, _MOST_LINES_PER_CHUNK))
         )
 
-    lines = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), _phrases))
+    def sentences(line: Column) -> Column:
+        return _split_long(_matches(line, _SENTENCE), _phrases)
+
+    lines = _split_long(_matches(text, _LINE), sentences)
     return F.flatten(F.transform(_cut_by_hash(lines, LINES_PER_CHUNK), within_limit))
 
 
-def _phrases(line: Column) -> Column:
-    """A line in pieces of bounded length. A short one stays whole."""
+def _phrases(sentence: Column) -> Column:
+    words = _cut_by_hash(_matches(sentence, _WORD), WORDS_PER_PHRASE)
+    phrases = F.transform(words, lambda some: F.concat_ws("", some))
+    return _split_long(phrases, lambda phrase: _matches(phrase, _STRETCH))
+
+
+def _split_long(pieces: Column, split: Callable[[Column], Column]) -> Column:
+    def parts(piece: Column) -> Column:
+        return F.when(F.octet_length(piece) > _LONGEST_LINE, split(piece)).otherwise(F.array(piece))
+
+    return F.flatten(F.transform(pieces, parts))
 
-    def within_limit(words: Column) -> Column:
-        return F.regexp_extract_all(F.concat_ws("", words), F.lit(_STRETCH), 0)
 
-    phrases = _cut_by_hash(F.regexp_extract_all(line, F.lit(_WORD), 0), WORDS_PER_PHRASE)
-    is_short = F.octet_length(line) <= _LONGEST_LINE
-    return F.when(is_short, F.array(line)).otherwise(F.flatten(F.transform(phrases, within_limit)))
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def _cut_by_hash(items: Column, mean_size: int) -> Column:

@@ -59,11 +59,14 @@ def test_chunks_make_up_the_text_and_survive_an_insertion(spark):
     assert len(set(pieces[1]) - set(pieces[0])) == 1
 
 
-@pytest.mark.parametrize("script", ["spaced", "ideographic"])
+@pytest.mark.parametrize("script", ["words", "sentences", "ideographs"])
 def test_chunks_of_a_text_without_line_feeds_survive_an_insertion(spark, script):
     words = prose(3, 40_000).split()
-    ideographs = "".join(chr(0x4E00 + int(word[1:])) for word in words)
-    line = " ".join(words) if script == "spaced" else ideographs
+    line = {
+        "words": " ".join(words),
+        "sentences": prose(3, 40_000).replace("\n", ". "),
+        "ideographs": "".join(chr(0x4E00 + int(word[1:])) for word in words),
+    }[script]
     texts = documents(spark, [(0, line), (1, "x" + line)])
     pieces = dict(texts.select("doc_id", chunks(F.col("text"))).collect())
     assert "".join(pieces[0]) == line and len(pieces[0]) > 50
