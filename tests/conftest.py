@@ -7,6 +7,7 @@ from formcast.learning.training import train
 from formcast.learning.training_sets import TrainingSets, stored_features
 from formcast.season.queries import open_season
 from formcast.session import build_session
+from formcast.sources import scratch
 from formcast.sources.csv_files import write_csv
 from formcast.sources.tables import ParquetTables
 from tests.made_up_tables import write_tables
@@ -68,3 +69,17 @@ def model_dir(forest, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("models"))
     save_bundle(forest, folder)
     return folder
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows of each intermediate table that the test stores."""
+    counts, store = [], scratch._store
+
+    def counting(*arguments, **options):
+        stored = store(*arguments, **options)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    return counts

@@ -9,8 +9,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from formcast.learning import imbalance, training
+from formcast.learning.blocks import descend
 from formcast.learning.bundle import load_bundle, save_bundle
 from formcast.learning.export import ModelTables
+from formcast.learning.histograms import LEAF, Level
 from formcast.learning.imbalance import ClassSizes
 from formcast.learning.matrix import Matrix, cut_points
 from formcast.learning.models import fit_trees
@@ -107,6 +109,42 @@ def test_boosted_trees_equal_those_of_plain_recursion(spark, model_type):
     assert listed(trees) == list(expected)
 
 
+def test_boosting_stores_no_rows_and_ignores_how_it_caches(spark, stored_rows, monkeypatch):
+    features = np.random.default_rng(6).integers(0, 10, (300, 3))
+    matrix = matrix_of(spark, features, features.sum(axis=1) > 17)
+    matrix.binned(32)
+    stored_rows.clear()
+    usual = fit_trees(matrix, "gradient_boosting", maxIter=9, maxDepth=2)
+    assert not stored_rows
+    monkeypatch.setattr("formcast.learning.ensembles.ROUNDS_PER_CACHE", 2)
+    monkeypatch.setattr("formcast.learning.ensembles.CACHES_PER_LINEAGE", 2)
+    monkeypatch.setattr("formcast.learning.ensembles._BOOSTED_ROWS_PER_TASK", 100)
+    assert listed(fit_trees(matrix, "gradient_boosting", maxIter=9, maxDepth=2)) == listed(usual)
+
+
+@pytest.mark.parametrize(
+    "model_type, size", [("random_forest", "numTrees"), ("gradient_boosting", "maxIter")]
+)
+def test_a_cut_is_found_among_more_bins_than_a_byte_holds(spark, model_type, size):
+    values = np.arange(300).repeat(20)
+    matrix = matrix_of(spark, values[:, None], values > 280)
+    trees = fit_trees(matrix, model_type, maxBins=1024, maxDepth=2, **{size: 1})
+    assert listed(trees)[0] == (1, 1, 0, 280.5, None)
+
+
+@pytest.mark.parametrize("depth", [0, 4, 8, 10])
+def test_a_block_descends_like_each_of_its_rows(depth):
+    random = np.random.default_rng(8)
+    bins = random.integers(0, 9, (3, 200), np.uint8)
+    sizes = [2**level for level in range(depth)]
+    levels = [Level(random.integers(LEAF, 3, n), random.integers(0, 8, n), 0, 0) for n in sizes]
+    for row, found in zip(bins.T, descend(bins, levels)):
+        node = 0
+        for feature, cut, *_ in levels:
+            node = 2 * node + int(feature[node] != LEAF and row[feature[node]] > cut[node])
+        assert found == node
+
+
 def test_a_forest_is_the_same_however_many_trees_grow_together(spark, sets, monkeypatch):
     together = fit_trees(sets.matrix(False), "random_forest", numTrees=5)
     monkeypatch.setattr("formcast.learning.ensembles.MAX_CELLS", 9000)
