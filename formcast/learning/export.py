@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.learning.blocks import gathered
 from formcast.learning.bundle import Bundle
 from formcast.learning.models import RANDOM_FOREST
 from formcast.learning.preprocessing import Preprocessing
+from formcast.session import expose_package
 
 _NODE = ["tree_number", "node_id"]
+_ROWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -66,13 +70,12 @@ def _nodes(bundle: Bundle) -> DataFrame:
 
 
 def _with_train_rows(nodes: DataFrame, bundle: Bundle, train: DataFrame) -> DataFrame:
-    """Rows are counted by leaf, and only those counts are handed up to the leaves' ancestors."""
-    ancestors = "transform(sequence(0, length(bin(node_id)) - 1), up -> shiftright(node_id, up))"
+    """Each task counts its rows for all nodes, so no row is repeated per tree."""
+    expose_package(train.sparkSession)
+    vectors = bundle.preprocessing.with_vector(train.select(*bundle.features)).select("features")
+    count = partial(_count_by_node, bundle.trees.nodes)
     reached = (
-        _walk(nodes, bundle.preprocessing, train.select(*bundle.features))
-        .groupBy(*_NODE)
-        .count()
-        .withColumn("node_id", F.explode(F.expr(ancestors)))
+        vectors.mapInArrow(count, "tree_number int, node_id int, count bigint")
         .groupBy(*_NODE)
         .agg(F.sum("count").alias("train_rows"))
     )
@@ -80,6 +83,26 @@ def _with_train_rows(nodes: DataFrame, bundle: Bundle, train: DataFrame) -> Data
     return counted.select(*nodes.columns, "train_rows")
 
 
+def _count_by_node(nodes: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many vectors reach each of the sorted ``nodes``."""
+    rules = list(zip(*(nodes[name].to_pylist() for name in (*_NODE, "feature", "split_value"))))
+    places = {(tree, node): place for place, (tree, node, *_) in enumerate(rules)}
+    counts = np.zeros(len(rules), np.int64)
+    for rows in map(pa.concat_batches, gathered(batches, _ROWS_AT_ONCE)):
+        values = rows["features"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
+        every_row = np.ones(len(rows), bool)
+        waiting = [(place, every_row) for (_, node), place in places.items() if node == 1]
+        while waiting:
+            place, is_here = waiting.pop()
+            tree, node, feature, split_value = rules[place]
+            counts[place] += np.count_nonzero(is_here)
+            if feature is not None:
+                goes_left = is_here & (values[feature] <= split_value)
+                waiting.append((places[tree, 2 * node], goes_left))
+                waiting.append((places[tree, 2 * node + 1], is_here ^ goes_left))
+    yield from nodes.select(_NODE).append_column("count", pa.array(counts)).to_batches()
+
+
 def _walk(nodes: DataFrame, preprocessing: Preprocessing, rows: DataFrame) -> DataFrame:
     """Each row at its leaf of every tree. The nodes are one model's, so their number is bounded."""
     trees, last_node = nodes.agg(*map(F.max, _NODE)).first()
