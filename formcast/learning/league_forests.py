@@ -4,6 +4,8 @@ MLlib fits one model per call, which does not scale to thousands of leagues, and
 league inside one task does not scale to a large league. So all trees of all leagues grow
 together, one level per pass: rows are counted by node, feature and bin, and each node takes its
 best split. Counting is an ordinary partial aggregation, so a league's size does not matter.
+
+A small league has more such counts than rows. It is sent to a task once and grown there instead.
 """
 
 from __future__ import annotations
@@ -11,39 +13,31 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.evaluation.metrics import class_counts
 from formcast.functions.numbers import flag, uniform_draw
-from formcast.learning.imbalance import SEED
 from formcast.learning.preprocessing import GroupedPreprocessing
+from formcast.learning.small_forests import (
+    POISSON_STEPS,
+    ROOT,
+    TREE_COLUMNS,
+    ForestShape,
+    grow_league,
+)
 from formcast.operators.joins import lookup
-from formcast.session import task_count
+from formcast.session import expose_package, task_count
 from formcast.sources.scratch import materialize, release
 
 _LEAGUE = ["league_id"]
 _TREE = ["league_id", "tree"]
-# Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1.
-_ROOT = 1
 _SHARD_ROWS = 20_000
 _FEWEST_ROWS_PER_TASK = 4_000
 
-# The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
-_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(8)))
-
-
-@dataclass(frozen=True)
-class ForestShape:
-    """The size of each league's forest. ``leaf_rows`` is the fewest rows that a leaf may have."""
-
-    trees: int = 20
-    depth: int = 6
-    leaf_rows: int = 5
-    seed: int = SEED
-
 
 @dataclass(frozen=True)
 class LeagueForests:
@@ -66,23 +60,19 @@ class LeagueForests:
         tasks = task_count(train.sparkSession, train.count(), _FEWEST_ROWS_PER_TASK)
         train = lookup(train, leagues, _LEAGUE, "inner")
         preprocessing = GroupedPreprocessing.fit(train, features, _LEAGUE)
-        # Keeping a league's rows together lets most of the counting happen before any shuffle.
-        shards = F.ceil((F.col("winners") + F.col("losers")) / _SHARD_ROWS)
-        shard = F.pmod(F.xxhash64("result_id"), shards)
-        rows = materialize(
-            _binned(preprocessing, train)
-            .repartition(tasks, *_LEAGUE, shard)
-            .select(*_LEAGUE, "result_id", "winner", "bins")
-            .sortWithinPartitions(*_LEAGUE)
-        )
-
-        trees = _saplings(leagues, len(features), shape)
-        for level in range(shape.depth):
-            splits = _best_splits(_count_bins(rows, trees, level, shape), shape, tasks)
-            shorter, trees = trees, materialize(_grow(trees, splits, len(features), shape))
-            if level:
-                release(shorter)
-        release(rows, leagues)
+        # Tasks draw their lots from whole numbers only.
+        has_numbers = {dict(train.dtypes)[x] for x in (*_LEAGUE, "result_id")} <= {"int", "bigint"}
+        is_small = (F.col("winners") + F.col("losers") <= _SHARD_ROWS) & F.lit(has_numbers)
+        forests = []
+        if has_numbers:
+            small = _binned(preprocessing, train.filter(is_small))
+            forests.append(_grown_in_tasks(small, shape, tasks))
+        if not forests or not leagues.filter(~is_small).isEmpty():
+            large = _binned(preprocessing, train.filter(~is_small))
+            saplings = _saplings(leagues.filter(~is_small), len(features), shape)
+            forests.append(_grown_by_level(large, saplings, len(features), shape, tasks))
+        trees = reduce(DataFrame.unionByName, forests)
+        release(leagues)
         return cls(preprocessing, trees, shape.depth)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -95,6 +85,35 @@ class LeagueForests:
         )
 
 
+def _grown_in_tasks(binned: DataFrame, shape: ForestShape, tasks: int) -> DataFrame:
+    def grow(league: pa.Table) -> pa.Table:
+        return grow_league(shape, league)
+
+    expose_package(binned.sparkSession)
+    rows = binned.select(*_LEAGUE, "winners", "losers", "result_id", "winner", "bins")
+    leagues = rows.repartition(tasks, *_LEAGUE).groupBy(*_LEAGUE)
+    return materialize(leagues.applyInArrow(grow, TREE_COLUMNS))
+
+
+def _grown_by_level(
+    binned: DataFrame, trees: DataFrame, width: int, shape: ForestShape, tasks: int
+) -> DataFrame:
+    # Keeping a league's rows together lets most of the counting happen before any shuffle.
+    shards = F.ceil((F.col("winners") + F.col("losers")) / _SHARD_ROWS)
+    rows = materialize(
+        binned.repartition(tasks, *_LEAGUE, F.pmod(F.xxhash64("result_id"), shards))
+        .select(*_LEAGUE, "result_id", "winner", "bins")
+        .sortWithinPartitions(*_LEAGUE)
+    )
+    for level in range(shape.depth):
+        splits = _best_splits(_count_bins(rows, trees, level, shape), shape, tasks)
+        shorter, trees = trees, materialize(_grow(trees, splits, width, shape))
+        if level:
+            release(shorter)
+    release(rows)
+    return trees.drop("open")
+
+
 def _binned(preprocessing: GroupedPreprocessing, rows: DataFrame) -> DataFrame:
     """Add ``bins``, narrow near a feature's mean and ever wider beyond, so that they are few."""
     bins = F.transform("features", lambda value: F.floor(12 * F.asinh(value)).cast("int"))
@@ -118,7 +137,7 @@ def _saplings(leagues: DataFrame, width: int, shape: ForestShape) -> DataFrame:
     By node, ``splits`` holds the decisions taken, ``chances`` the weighted share of winners,
     and ``open`` the candidate features of the nodes that may still split.
     """
-    root = F.lit(_ROOT)
+    root = F.lit(ROOT)
     numbered = leagues.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(shape.trees))))
     return numbered.withColumns(
         {
@@ -134,7 +153,7 @@ def _descend(rows_by_tree: DataFrame, levels: int) -> DataFrame:
     node = F.col("node")
     split = F.try_element_at("splits", node)
     child = 2 * node + (F.get("bins", split["feature"]) > split["bin"]).cast("int")
-    rows = rows_by_tree.withColumn("node", F.lit(_ROOT))
+    rows = rows_by_tree.withColumn("node", F.lit(ROOT))
     for _ in range(levels):
         rows = rows.withColumn("node", F.coalesce(child, node))
     return rows
@@ -142,7 +161,7 @@ def _descend(rows_by_tree: DataFrame, levels: int) -> DataFrame:
 
 def _count_bins(rows: DataFrame, trees: DataFrame, level: int, shape: ForestShape) -> DataFrame:
     """Rows and class weights of each tree's bootstrap sample, by open node, feature and bin."""
-    copies = sum(flag(F.col("draw") >= step) for step in _POISSON_STEPS)
+    copies = sum(flag(F.col("draw") >= step) for step in POISSON_STEPS)
     won = F.col("winner") == 1
     sample = (
         lookup(rows, trees, _LEAGUE)

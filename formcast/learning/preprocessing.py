@@ -22,6 +22,8 @@ from formcast.sources.tables import small_table
 
 UNSEEN = -1
 _CODE_COLUMNS = ("feature_name", "category", "code")
+# Up to so many codes of a group travel with its scales, which spares a join per feature.
+_MOST_INLINE_CODES = 512
 
 
 class Scale(NamedTuple):
@@ -157,6 +159,7 @@ class GroupedPreprocessing:
     categorical: list[str]
     scales: DataFrame
     codes: DataFrame
+    has_few_codes: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], by: list[str]) -> GroupedPreprocessing:
@@ -169,8 +172,9 @@ class GroupedPreprocessing:
             .groupBy(*by)
             .agg(F.map_from_entries(F.collect_list(entry)).alias("scales"))
         )
-        codes = _codes(statistics, by).select(*by, *_CODE_COLUMNS)
-        return cls(by, numeric, categorical, materialize(scales), materialize(codes))
+        codes = materialize(_codes(statistics, by).select(*by, *_CODE_COLUMNS))
+        crowded = codes.groupBy(*by).count().filter(F.col("count") > _MOST_INLINE_CODES)
+        return cls(by, numeric, categorical, materialize(scales), codes, crowded.isEmpty())
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the array ``features``. Rows of groups that were not fitted are dropped."""
@@ -178,9 +182,15 @@ class GroupedPreprocessing:
             _scaled(name, *(F.col("scales")[name][part] for part in Scale._fields))
             for name in self.numeric
         ]
-        with_scales = rows.join(self.scales, self.by)
-        coded, codes = _with_codes(with_scales, self.codes, self.categorical, self.by)
-        return coded.select(*rows.columns, F.array(*scaled, *codes.values()).alias("features"))
+        if self.has_few_codes and self.categorical:
+            maps, codes = _code_maps(self.codes, self.categorical, self.by)
+            coded, fitted = rows, self.scales.join(maps, self.by, "left")
+        else:
+            coded, codes = _with_codes(rows, self.codes, self.categorical, self.by)
+            fitted = self.scales
+        # The scales come last, since they are far larger than the row that they join.
+        vector = F.array(*scaled, *codes.values()).alias("features")
+        return coded.join(fitted, self.by).select(*rows.columns, vector)
 
 
 def _scales(statistics: DataFrame, numeric: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -209,6 +219,19 @@ def _scaled(name: str, mean: float | Column, deviation: float | Column) -> Colum
     return F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0))
 
 
+def _code_maps(
+    codes: DataFrame, categorical: Sequence[str], by: list[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """One row per group with a map per feature, and an expression for each feature's code."""
+    maps, values = [], {}
+    for name in categorical:
+        entry = F.when(F.col("feature_name") == name, F.struct("category", "code"))
+        maps.append(F.map_from_entries(F.collect_list(entry)).alias(f"_codes_{name}"))
+        code = F.try_element_at(f"_codes_{name}", _category(name))
+        values[name] = F.coalesce(code, F.lit(UNSEEN)).cast("double")
+    return codes.groupBy(*by).agg(*maps), values
+
+
 def _with_codes(
     rows: DataFrame, codes: DataFrame, categorical: Sequence[str], by: list[str]
 ) -> tuple[DataFrame, dict[str, Column]]:
