@@ -1,8 +1,9 @@
 """Chances of the title and expected points, when races may depart from their expected order.
 
-A projection names one champion. Here every remaining race is played in many runs, one row each,
-with retirements, driver errors, upsets and fastest laps. All of it is Spark expressions, and every
-draw is a hash of the seed, race and run. So partitioning and retried tasks change nothing.
+A projection names one champion. Here every remaining race is played in many runs, with
+retirements, driver errors, upsets and fastest laps. Spark deals out each league's races by blocks
+of runs, and a task returns only each driver's totals over its block, so no run is ever shuffled.
+Every draw is a hash of the seed, race and run. So partitioning and retried tasks change nothing.
 
 An error costs at most five places, so no car from further behind can reach the points. A run
 therefore needs only the front of its race, however large the field.
@@ -10,11 +11,16 @@ therefore needs only the front of its race, however large the field.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.functions.hashes import START, hash_on, uniform
 from formcast.functions.points import PointsScale
 from formcast.learning.bundle import load_bundle
 from formcast.learning.models import RANDOM_FOREST
@@ -24,7 +30,7 @@ from formcast.season.context import LEAGUE, NAME, Season
 from formcast.season.prediction import score_races
 from formcast.season.schedule import remaining_races
 from formcast.season.standings import recorded_points, with_races_left
-from formcast.session import task_count
+from formcast.session import expose_package, task_count
 from formcast.sources.scratch import materialize
 
 RUNS = 1000
@@ -37,8 +43,12 @@ _SWAPS = (1, 3)
 _RISK_PER_PLACE = 0.01
 _LEADING_PLACES = 5
 _RETIRED = -1
-_RUNS_PER_BLOCK = 100
-_RACES_PER_TASK = 20_000
+_STARTER = ("holder", "retirement_factor", "error_rate", "recorded_points")
+_BLOCK = ("first", "end", "leader", "lead")
+# A block has as many runs, within these bounds, as make so many races to play.
+_RUNS_PER_BLOCK = (100, 4096)
+_RACES_PER_BLOCK = 200_000
+_RACES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -77,13 +87,19 @@ def title_odds(
     recorded = recorded_points(season).withColumnRenamed("points", "recorded_points")
     lines = materialize(lookup(recorded, holders, NAME))
     fronts = materialize(_fronts(entries, score, _with_rates(lines, incidents), season.scale))
-    finishers = _finishers(_per_run(fronts, runs, seed), incidents, season.scale)
-    earned = materialize(
-        finishers.groupBy("holder", "run").agg(F.sum("points").alias("earned"))
-    ).dropna()
+    claim = F.struct("recorded_points", -F.col("roster_id"))
+    leaders = lines.groupBy(*LEAGUE).agg(
+        F.max_by("roster_id", claim).alias("leader"), F.max("recorded_points").alias("lead")
+    )
+    played = _played(_in_blocks(fronts, leaders, runs, seed), incidents, season.scale)
+    totals = materialize(
+        played.union(leaders.select("leader", F.lit(0), F.lit(runs)))
+        .groupBy("holder")
+        .agg(F.sum("earned").alias("earned"), F.sum("titles").alias("titles"))
+    )
 
-    all_runs = earned.groupBy("holder").agg(F.sum("earned").alias("earned"))
-    rows = lookup(lookup(lines, all_runs, ["holder"]), _titles(lines, earned, runs), ["roster_id"])
+    titles = totals.select(F.col("holder").alias("roster_id"), "titles")
+    rows = lookup(lookup(lines, totals.drop("titles"), ["holder"]), titles, ["roster_id"])
     return with_races_left(rows.fillna(0, ["earned", "titles"]), season).select(
         "roster_id",
         *NAME,
@@ -115,99 +131,122 @@ def _with_rates(lines: DataFrame, incidents: Incidents) -> DataFrame:
         else:
             own = given.groupBy(*key).agg(F.avg(name).alias(name))
             lines = lookup(lines, own, key).fillna(usual, [name])
-    return lines.select("roster_id", "holder", "retirement_factor", "error_rate")
+    return lines.select("roster_id", *LEAGUE, *_STARTER)
 
 
 def _fronts(entries: DataFrame, score: str, rates: DataFrame, scale: PointsScale) -> DataFrame:
     """For each race, the ``starters`` that can bear on its points, in order."""
     depth = len(scale.places) + _PLACES_LOST[1]
     front = leaderboard(entries, ["calendar_id"], [F.desc(score), "roster_id"], depth, "place")
-    starter = F.struct("place", "holder", "retirement_factor", "error_rate")
+    starters = F.sort_array(F.collect_list(F.struct("place", *_STARTER)))
     return (
         lookup(front.select("calendar_id", "roster_id", "place"), rates, ["roster_id"])
         .groupBy("calendar_id")
-        .agg(F.sort_array(F.collect_list(starter)).alias("starters"))
+        .agg(starters.alias("starters"), F.collect_set("league_id").alias("league_id"))
+        .withColumn("league_id", F.explode("league_id"))
     )
 
 
-def _per_run(fronts: DataFrame, runs: int, seed: int) -> DataFrame:
-    """Each race once per ``run``, with the ``lot`` from which all its draws come."""
-    tasks = task_count(fronts.sparkSession, fronts.count() * runs, _RACES_PER_TASK)
-    firsts = F.sequence(F.lit(0), F.lit(runs - 1), F.lit(_RUNS_PER_BLOCK))
-    last = F.least(F.col("first") + _RUNS_PER_BLOCK, F.lit(runs)) - 1
+def _in_blocks(fronts: DataFrame, leaders: DataFrame, runs: int, seed: int) -> DataFrame:
+    """Each race once per block of runs, from ``first`` to before ``end``, with its ``lot``."""
+    tasks = task_count(fronts.sparkSession, fronts.count() * runs, _RACES_PER_BLOCK)
+    fewest, most = map(F.lit, _RUNS_PER_BLOCK)
+    length = F.least(F.greatest(F.ceil(_RACES_PER_BLOCK / F.count("*")), fewest), most)
+    leagues = fronts.groupBy(*LEAGUE).agg(length.alias("length")).join(leaders, LEAGUE)
     return (
-        fronts.withColumn("first", F.explode(firsts))
-        .repartition(tasks, "calendar_id", "first")
-        .withColumn("run", F.explode(F.sequence("first", last)))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "calendar_id", "run"))
+        lookup(fronts, leagues, LEAGUE, "inner")
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(runs - 1), "length")))
+        .withColumn("end", F.least(F.col("first") + F.col("length"), F.lit(runs)))
+        .withColumn("lot", F.xxhash64(F.lit(seed), "calendar_id"))
+        .repartition(tasks, *LEAGUE, "first")
     )
 
 
-def _finishers(races: DataFrame, incidents: Incidents, scale: PointsScale) -> DataFrame:
-    """The ``points`` of each scoring place of each run, and their ``holder`` if there is one."""
-    races = races.withColumn("field", F.sequence(F.lit(0), F.size("starters") - 1))
-    for place in range(len(scale.places)):
-        races = races.withColumn("field", _after_incident(place, incidents.retirement))
-    scoring = F.slice("field", 1, len(scale.places))
-    swaps = F.when(_draw("upset") < incidents.upset, _between("swaps", *_SWAPS)).otherwise(0)
-    rows = races.withColumns({"swaps": swaps, "last": F.size(scoring) - 1})
-    rows = rows.select("*", F.posexplode_outer(scoring).alias("place", "starter"))
+def _played(blocks: DataFrame, incidents: Incidents, scale: PointsScale) -> DataFrame:
+    """Per block, the points ``earned`` by each ``holder`` and the ``titles`` that change hands.
 
-    place = F.col("place")
-    for swap in range(_SWAPS[1]):
-        one, other = (_between(f"swap {swap} {end}", 0, F.col("last")) for end in "ab")
-        is_moved = (F.col("swaps") > swap) & place.isin(one, other)
-        rows = rows.withColumn("place", F.when(is_moved, one + other - place).otherwise(place))
-    lap = F.when(place < _LEADING_PLACES, incidents.leading_lap).otherwise(incidents.other_lap)
-    bonus = (_draw("lap", place) < lap).cast("int") * scale.lap_bonus
-    holder = F.get("starters", F.col("starter"))["holder"].alias("holder")
-    return rows.select("run", holder, (scale.for_place(place + 1) + bonus).alias("points"))
-
-
-def _after_incident(place: int, retirement: float) -> Column:
-    """The ``field`` after the car now in this place, from 0, has retired, erred or neither."""
-    starter, size = F.get("field", place), F.size("field")
-    rates = F.get("starters", starter)
-    risk = retirement * (1 + _RISK_PER_PLACE * place) * rates["retirement_factor"]
-    lost = _between(f"lost {place}", *_PLACES_LOST)
-    ahead, behind = F.slice("field", 1, place), place + 2
-    retired = F.concat(ahead, F.array(F.lit(_RETIRED)), F.slice("field", behind, size))
-    passing, rest = F.slice("field", behind, lost), F.slice("field", behind + lost, size)
-    dropped = F.concat(ahead, passing, F.array(starter), rest)
-    return (
-        F.when(_draw(f"retires {place}") < risk, retired)
-        .when(_draw(f"errs {place}") < rates["error_rate"], dropped)
-        .otherwise(F.col("field"))
+    Today's leader loses just the runs in which a scorer does better than the leader's points.
+    """
+    chances = replace(incidents, teams=None, drivers=None)
+
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earned, recorded = defaultdict(int), {}
+        for batch in batches:
+            first, end, leader, lead = (batch[name][0].as_py() for name in _BLOCK)
+            runs = np.arange(first, end, dtype=np.int32)
+            step = _RACES_AT_ONCE // len(runs)
+            for races in (batch[start : start + step] for start in range(0, len(batch), step)):
+                starters, points = races["starters"].flatten(), _points(races, runs, chances, scale)
+                holders = starters.field("holder").to_pylist()
+                recorded.update(zip(holders, starters.field("recorded_points").to_pylist()))
+                for holder, own in zip(holders, points):
+                    earned[holder] += own
+        earned[leader] += np.zeros(len(runs), np.int64)
+        recorded[leader] = lead
+        lines = sorted(earned.keys() - {None})
+        totals, leading = np.stack([recorded[x] + earned[x] for x in lines]), lines.index(leader)
+        totals[leading] = totals[leading].clip(min=lead)
+        titles = np.bincount(totals.argmax(axis=0), minlength=len(lines))
+        titles[leading] -= len(runs)
+        sums = [float(earned[line].sum()) for line in lines]
+        yield pa.record_batch({"holder": lines, "earned": sums, "titles": titles})
+
+    expose_package(blocks.sparkSession)
+    columns = "holder bigint, earned double, titles bigint"
+    return blocks.groupBy(*LEAGUE, "first").applyInArrow(play, columns)
+
+
+def _points(
+    races: pa.RecordBatch, runs: np.ndarray, incidents: Incidents, scale: PointsScale
+) -> np.ndarray:
+    """What every starter of these races earns in each run."""
+    starters, sizes = races["starters"].flatten(), races["starters"].value_lengths().to_numpy()
+    lots = hash_on(START, hash_on(races["lot"].to_numpy().view(np.uint64)[:, None], runs).ravel())
+    # By place, then race and run: the starter who is there. An empty place counts as retired.
+    places = np.arange(sizes.max())[:, None]
+    field = np.where(places < sizes, sizes.cumsum() - sizes + places, _RETIRED)
+    field, sizes = field.repeat(len(runs), axis=1), sizes.repeat(len(runs))
+    factors, error_rates = (
+        np.append(starters.field(name).to_numpy(zero_copy_only=False), np.nan)
+        for name in ("retirement_factor", "error_rate")
     )
+    scoring = min(len(scale.places), len(field))
+    for place in range(scoring):
+        risks = incidents.retirement * (1 + _RISK_PER_PLACE * place) * factors
+        retires = _draw(lots, f"retires {place}") < risks[field[place]]
+        errs = np.flatnonzero(~retires & (_draw(lots, f"errs {place}") < error_rates[field[place]]))
+        field[place, retires] = _RETIRED
+        lost = _between(lots[errs], f"lost {place}", *_PLACES_LOST)
+        lands = np.minimum(place + lost, sizes[errs] - 1)
+        for at in range(place, lands.max(initial=place)):
+            _swap(field, errs[lands > at], at, at + 1)
+
+    upset = np.flatnonzero(_draw(lots, "upset") < incidents.upset)
+    swaps = _between(lots[upset], "swaps", *_SWAPS)
+    for swap in range(_SWAPS[1]):
+        some = upset[swaps > swap]
+        last = np.minimum(sizes[some], scoring) - 1
+        _swap(field, some, *(_between(lots[some], f"swap {swap} {end}", 0, last) for end in "ab"))
 
+    # The last row takes the points that nobody gets.
+    points = np.zeros((len(starters) + 1, len(runs)), type(sum(scale.places) + scale.lap_bonus))
+    laps, run = hash_on(lots, "lap"), np.tile(np.arange(len(runs)), len(races))
+    for place, worth in enumerate(scale.places[:scoring]):
+        chance = incidents.leading_lap if place < _LEADING_PLACES else incidents.other_lap
+        is_fast = _draw(laps, np.array([place], np.int32)) < chance
+        points[field[place], run] = worth + is_fast * scale.lap_bonus
+    return points[:-1]
 
-def _titles(lines: DataFrame, earned: DataFrame, runs: int) -> DataFrame:
-    """The runs that each line wins. Today's leader wins all in which no scorer does better."""
-
-    def claim(points: Column, line: str) -> Column:
-        return F.max(F.struct(points.alias("points"), (-F.col(line)).alias("precedence")))
 
-    recorded = F.col("recorded_points")
-    leaders = lines.groupBy(*LEAGUE).agg(claim(recorded, "roster_id").alias("leader"))
-    holders = lines.select(F.col("roster_id").alias("holder"), *LEAGUE, recorded)
-    best = (
-        lookup(earned, holders, ["holder"])
-        .groupBy(*LEAGUE, "run")
-        .agg(claim(recorded + F.col("earned"), "holder").alias("best"))
-    )
-    beaten = lookup(best, leaders, LEAGUE).filter(F.col("best") > F.col("leader"))
-    moves = beaten.select(F.stack(F.lit(2), "best", F.lit(1), "leader", F.lit(-1)))
-    return (
-        leaders.select(F.col("leader").alias("line"), F.lit(runs).alias("titles"))
-        .union(moves)
-        .groupBy((-F.col("line.precedence")).alias("roster_id"))
-        .agg(F.sum("titles").alias("titles"))
-    )
+def _swap(
+    field: np.ndarray, races: np.ndarray, one: int | np.ndarray, other: int | np.ndarray
+) -> None:
+    field[one, races], field[other, races] = field[other, races], field[one, races]
 
 
-def _draw(purpose: str, *more: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64("lot", F.lit(purpose), *more), 11) / 2.0**53
+def _draw(lots: np.ndarray, purpose: str | np.ndarray) -> np.ndarray:
+    return uniform(hash_on(lots, purpose))
 
 
-def _between(purpose: str, lowest: int, highest: int | Column) -> Column:
-    return lowest + (_draw(purpose) * (highest - lowest + 1)).cast("int")
+def _between(lots: np.ndarray, purpose: str, lowest: int, highest: int | np.ndarray) -> np.ndarray:
+    return lowest + (_draw(lots, purpose) * (highest - lowest + 1)).astype(int)

@@ -86,6 +86,12 @@ def test_certain_incidents_worked_out_by_hand(spark, season):
     assert without_errors.mean_points.tolist()[FIELD:] == [0, 30, 0, 30, 0, 25]
 
 
+def test_no_stored_table_grows_with_the_runs(season, stored_rows):
+    found = odds(season, runs=5000)
+    assert max(stored_rows) <= season.roster.count()
+    assert np.allclose(found.groupby("league_id").title_share.sum(), 1)
+
+
 def test_a_saved_model_sets_the_starting_order(odd_season, model_dir):
     assert forecast_title_odds(odd_season, model_dir, "gradient_boosting") is None
     found = forecast_title_odds(odd_season, model_dir, runs=50).toPandas()
