@@ -33,11 +33,6 @@ _ROUNDING = 1e-11
 _FOUND = ["id", "neighbour_id", "squared"]
 
 
-def sum_of_squares(term: str, dimensions: int) -> Column:
-    """The sum of an SQL term squared over all axes ``{i}``, spelt out so that it is compiled."""
-    return F.expr(" + ".join(f"pow({term.format(i=axis)}, 2)" for axis in range(dimensions)))
-
-
 def build_cells(points: DataFrame, cell_points: int) -> DataFrame:
     """The points with their final ``cell``, after cutting crowded ones across their widest axes."""
     part = F.aggregate(

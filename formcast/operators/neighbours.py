@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.cells import build_cells, search_cells, sum_of_squares
+from formcast.operators.cells import build_cells, coordinates, search_cells
 from formcast.operators.joins import lookup
 from formcast.operators.pivots import PivotTree, deal, with_shards
 from formcast.operators.ranking import leaderboard
@@ -86,29 +88,28 @@ def approximate_neighbours(
     def search(members: DataFrame, count: int) -> DataFrame:
         tasks = task_count(points.sparkSession, count, per_task=leaf_points)
 
-        def measured(pairs: DataFrame) -> DataFrame:
-            if distances:
-                distances.add(pairs.count())
-            both = lookup(pairs, members.toDF("neighbour_id", "other"), ["neighbour_id"], "inner")
-            squared = sum_of_squares("vector[{i}] - other[{i}]", dimensions)
-            return both.join(members, "id").select(*_PAIR, squared.alias("squared"))
+        def in_leaves() -> DataFrame:
+            rotated = materialize(_rotated(members, dimensions, trees, seed))
+            return build_cells(rotated, leaf_points).select("id", "cell")
+
+        leaves = materialize_only(points.sparkSession, in_leaves)
+        homes = leaves.filter(F.col("cell").startswith(f"0{_ROOT}"))
 
         def first_lists() -> DataFrame:
-            rotated = materialize(_rotated(members, dimensions, trees, seed))
-            leaves = build_cells(rotated, leaf_points).select("id", "cell")
             # Groups drawn by lot give k neighbours even to a point that is alone in its leaves.
             lot = F.pmod(F.xxhash64("id"), F.lit(max(1, count // (4 * k + 60)))).cast("string")
             groups = leaves.union(members.select("id", lot))
             placed = members.join(groups, "id").withColumn("radius", F.lit(math.inf))
             found = search_cells(placed, placed, ["cell"], tracked, tasks, distances)
-            return _best(found.distinct().withColumn("is_new", F.lit(True)), tracked)
+            once = found.repartition("id").distinct()
+            return _best(once.withColumn("is_new", F.lit(True)), tracked)
 
         def improved(lists: DataFrame) -> DataFrame:
-            pairs = _second_neighbours(lists, tracked, tasks)
-            tried = measured(pairs).withColumn("is_new", F.lit(True))
-            return _best(tried.union(lists.select(*_PAIR, "squared", F.lit(False))), tracked)
+            tried = _second_neighbours(lists, members, homes, tracked, tasks, distances)
+            listed = lists.select(*_PAIR, "squared", F.lit(False))
+            return _best(tried.withColumn("is_new", F.lit(True)).union(listed), tracked)
 
-        lists = materialize_only(points.sparkSession, first_lists)
+        lists = materialize(first_lists())
         replaced = F.col("is_new") & (F.col("neighbour_rank") <= k)
         while lists.filter(replaced).count() > _SETTLED_SHARE * k * count:
             previous, lists = lists, materialize(improved(lists))
@@ -161,25 +162,67 @@ def _rotated(points: DataFrame, dimensions: int, trees: int, seed: int) -> DataF
     )
 
 
-def _second_neighbours(lists: DataFrame, tracked: int, tasks: int) -> DataFrame:
-    """Pairs not listed yet that are two links apart, at least one of the links being new.
+def _second_neighbours(
+    lists: DataFrame,
+    members: DataFrame,
+    homes: DataFrame,
+    tracked: int,
+    tasks: int,
+    distances: Accumulator | None,
+) -> DataFrame:
+    """Pairs that could enter a list and are two links apart, at least one of the links being new.
 
-    Links count both ways, but a point takes only its nearest few, so a hub is no hot key.
+    Links count both ways, but a point takes only its nearest few, so a hub is no hot key. The
+    points of one home cell share most of their links, so a vector is sent once for all of them.
     """
     forward = lists.select(*_PAIR, "squared", "is_new")
     backward = _best(forward.toDF("neighbour_id", "id", "squared", "is_new"), tracked)
-    circles = (
+    circles = materialize(
         forward.unionByName(backward.drop("neighbour_rank"))
         .groupBy("id")
         .agg(F.collect_set(F.struct("neighbour_id", "is_new")).alias("circle"))
+        .join(homes, "id")
+        .select("cell", "circle")
     )
-    either_is_new = F.col("is_new") | F.col("other.is_new")
+    radius = F.when(F.count("*") == tracked, F.max("squared")).otherwise(math.inf)
+    known = lists.groupBy("id").agg(
+        F.collect_list("neighbour_id").alias("listed"), radius.alias("radius")
+    )
+    linked = circles.select("cell", F.explode("circle.neighbour_id")).toDF("host", "id").distinct()
+    guests = lookup(linked, members.join(known, "id"), ["id"], "inner")
     return (
-        circles.select(F.inline("circle").alias("id", "is_new"), "circle")
-        .repartition(tasks, "id")
-        .select("id", "is_new", F.explode("circle").alias("other"))
-        .filter(either_is_new & (F.col("id") != F.col("other.neighbour_id")))
-        .select("id", "other.neighbour_id")
+        circles.repartition(tasks, "cell")
+        .groupBy("cell")
+        .cogroup(guests.repartition(tasks, "host").groupBy("host"))
+        .applyInArrow(
+            partial(_introduce, distances), "id bigint, neighbour_id bigint, squared double"
+        )
         .distinct()
-        .join(lists, _PAIR, "left_anti")
     )
+
+
+def _introduce(distances: Accumulator | None, circles: pa.Table, guests: pa.Table) -> pa.Table:
+    """Measure the pairs that share one of a cell's circles, and keep those within their radius."""
+    guests = guests.sort_by("id")
+    ids, axes = guests["id"].to_numpy(), coordinates(guests, "vector").T.copy()
+    circle, listed = circles["circle"].combine_chunks(), guests["listed"].combine_chunks()
+    guest = np.searchsorted(ids, circle.flatten().field("neighbour_id").to_numpy())
+    is_new = circle.flatten().field("is_new").to_numpy(zero_copy_only=False)
+
+    sizes = circle.value_lengths().to_numpy()
+    one, place = np.nonzero(np.arange(sizes.max()) < sizes.repeat(sizes)[:, None])
+    other = (sizes.cumsum() - sizes).repeat(sizes)[one] + place
+    is_tried = (is_new[one] | is_new[other]) & (guest[one] != guest[other])
+    pairs = np.sort((guest[one] * len(ids) + guest[other])[is_tried])
+    owners = np.arange(len(ids)).repeat(listed.value_lengths().to_numpy())
+    known = owners * len(ids) + np.searchsorted(ids, listed.flatten().to_numpy())
+    known = known[np.isin(listed.flatten().to_numpy(), ids)]
+    pairs = np.setdiff1d(pairs[np.diff(pairs, prepend=-1) > 0], known, assume_unique=True)
+    if distances:
+        distances.add(len(pairs))
+
+    one, other = np.divmod(pairs, len(ids))
+    squared = sum(np.square(axis.take(one) - axis.take(other)) for axis in axes)
+    near = squared <= guests["radius"].to_numpy()[one]
+    ids = ids.astype(np.int64)
+    return pa.table([ids[one[near]], ids[other[near]], squared[near]], [*_PAIR, "squared"])

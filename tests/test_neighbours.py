@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from formcast.operators import neighbours
 from formcast.operators.neighbours import approximate_neighbours, nearest_neighbours
 from tests.support import frame, tuples
 
@@ -76,3 +77,16 @@ def test_few_points_get_all_the_others(spark, count, method):
     found = search(spark, np.arange(2.0 * count).reshape(count, 2), method)
     pairs = {(point, other) for point, _, other, _ in found}
     assert len(found) == len(pairs) == count * (count - 1)
+
+
+def test_pairs_that_cannot_enter_a_list_are_not_sent_to_be_ranked(spark, monkeypatch):
+    ranked, best = [], neighbours._best
+
+    def counting(found, k):
+        ranked.append(found.count())
+        return best(found, k)
+
+    monkeypatch.setattr(neighbours, "_best", counting)
+    vectors = np.random.default_rng(1).normal(size=(400, 17))
+    search(spark, vectors, approximate_neighbours, trees=1, leaf_points=400)
+    assert max(ranked) <= 8 * K * len(vectors)
