@@ -28,6 +28,9 @@ CACHES_PER_LINEAGE = 9
 
 _DRAWS_PER_TASK = 1 << 21
 _BOOSTED_ROWS_PER_TASK = 1 << 16
+_FOREST_BLOCK_ROWS = 1 << 17
+# Cached blocks are sent to a worker for every level, which is far slower if they have megabytes.
+_BOOSTED_BLOCK_ROWS = 1 << 14
 
 
 def grow_forest(
@@ -38,7 +41,7 @@ def grow_forest(
     cells_per_tree = 2 ** (rules.depth - 1) * features * max(grower.bins)
     together = min(trees, max(1, MAX_CELLS // cells_per_tree))
     # Each row is counted for many trees, so a few rows already keep all cores busy.
-    blocks = binned.blocks(_DRAWS_PER_TASK / together)
+    blocks = binned.blocks(_DRAWS_PER_TASK / together, _FOREST_BLOCK_ROWS)
     groves = []
     for first in range(0, trees, together):
         numbers = range(first, min(first + together, trees))
@@ -61,33 +64,41 @@ def boost(
     grower = _grower(binned, weights, rules)
     won, lost = (weight * max(size, 0.5) for weight, size in zip(weights, binned.sizes))
     base_score = math.log(won / lost)
+    blocks = binned.blocks(_BOOSTED_ROWS_PER_TASK, _BOOSTED_BLOCK_ROWS)
 
-    def grow(number: int, scored: RDD, pending: Sequence[Tree]) -> Tree:
-        name, bins = f"{seed:d} {number}", max(grower.bins)
-        drawn = Round(name, row_share, pending, bins, *_in_units(weights, grower))
+    def start(numbers: range) -> RDD:
+        names = [f"{seed:d} {number}" for number in numbers]
+        return blocks.map(partial(at_base_score, base_score, row_share, names))
+
+    def grow(scored: RDD, pending: Sequence[Tree]) -> Tree:
+        drawn = Round(pending, max(grower.bins), *_in_units(weights, grower))
         levels = grower.grow(partial(drawn.count, scored))
         return [level._replace(value=rate * level.value) for level in levels]
 
-    blocks = binned.blocks(_BOOSTED_ROWS_PER_TASK)
-    trees = _boosting_rounds(blocks.map(partial(at_base_score, base_score)), rounds, grow)
-    return Trees.of(trees, binned.cuts, base_score)
+    return Trees.of(_boosting_rounds(start, rounds, grow), binned.cuts, base_score)
 
 
 def _boosting_rounds(
-    start: RDD, rounds: int, grow: Callable[[int, RDD, Sequence[Tree]], Tree]
+    start: Callable[[range], RDD], rounds: int, grow: Callable[[RDD, Sequence[Tree]], Tree]
 ) -> list[Tree]:
-    """Have ``grow`` make each round's tree, from cached margins and the trees that they lack."""
+    """Have ``grow`` make each round's tree, from cached margins and the trees that they lack.
+
+    ``start`` gives the rows before any tree, with the draws of some rounds.
+    """
     trees, pending, cached = [], [], []
+    lineage = ROUNDS_PER_CACHE * CACHES_PER_LINEAGE
     try:
         while len(trees) < rounds:
             if len(trees) % ROUNDS_PER_CACHE == 0:
-                if len(trees) % (ROUNDS_PER_CACHE * CACHES_PER_LINEAGE):
-                    scored = cached[-1].map(partial(after_trees, tuple(pending)))
+                if len(trees) % lineage:
+                    scored = cached[-1].map(partial(after_trees, tuple(pending), len(pending)))
                 else:
-                    scored = start.map(partial(after_trees, tuple(trees)))
-                cached.append(scored.persist(StorageLevel.MEMORY_AND_DISK))
+                    to_come = range(len(trees) + 1, rounds + 1)[:lineage]
+                    scored = start(to_come).map(partial(after_trees, tuple(trees), 0))
+                # The blocks are pickled already; serializing them again would copy them per read.
+                cached.append(scored.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 pending = []
-            trees.append(grow(len(trees) + 1, cached[-1], tuple(pending)))
+            trees.append(grow(cached[-1], tuple(pending)))
             pending.append(trees[-1])
             while len(cached) > 1:
                 cached.pop(0).unpersist()

@@ -6,45 +6,71 @@ Each task counts its blocks into a dense array of whole numbers, and Spark sums
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark import RDD
 
 from formcast.functions.hashes import START, hash_on
-from formcast.learning.blocks import Block, descend
+from formcast.learning.blocks import Block, descend, gathered, pick
 from formcast.learning.histograms import Level
 
 # Beyond so many cells from all tasks together, executors add them up before they are fetched.
 _MOST_FETCHED_CELLS = 1 << 20
 # Two features are counted in one pass as long as their joint histogram stays in the cache.
 _MOST_JOINT_CELLS = 1 << 13
+_COUNTED_ROWS = 1 << 15
 
 Tree = Sequence[Level]
-# A block, and the log odds that some trees give its rows.
-Scored = tuple[Block, np.ndarray]
 
 
-def at_base_score(base_score: float, block: Block) -> Scored:
-    """The block before any tree, with its lots hashed as far as all rounds' draws agree."""
-    hashed = Block(hash_on(START, block.lots), block.winners, block.bins)
-    return hashed, np.full(len(block), base_score)
+@dataclass(frozen=True)
+class Scored:
+    """Some rows' labels and bins, and the log odds that some trees give them as ``margins``.
 
+    For each round after those trees, ``draws`` has a bitmap of the rows that it takes.
+    """
 
-def after_trees(trees: Sequence[Tree], scored: Scored) -> Scored:
-    """The block with the leaf values of more trees in its margins."""
-    block, margins = scored
-    return block, _stepped(margins, block.bins, trees)
+    winners: np.ndarray
+    bins: np.ndarray
+    margins: np.ndarray
+    draws: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Drawn:
+    """The rows that a level counts, with the ``places`` of their nodes among the wanted ones."""
+
+    winners: np.ndarray
+    bins: np.ndarray
+    margins: np.ndarray
+    places: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+
+def at_base_score(
+    base_score: float, row_share: float, round_names: Sequence[str], block: Block
+) -> Scored:
+    """The block before any tree, with the ``row_share`` that each round draws by its name."""
+    lots, limit = hash_on(START, block.lots), int(row_share * 2**53)
+    draws = np.stack([np.packbits(hash_on(lots, name) >> 11 < limit) for name in round_names])
+    return Scored(block.winners, block.bins, np.full(len(block), base_score), draws)
+
+
+def after_trees(trees: Sequence[Tree], used_draws: int, scored: Scored) -> Scored:
+    """The rows with the leaf values of more trees in their margins, and without the used draws."""
+    margins = _stepped(scored.margins, scored.bins, trees)
+    return replace(scored, margins=margins, draws=scored.draws[used_draws:])
 
 
 @dataclass(frozen=True)
 class Round:
-    """A round draws a ``row_share`` by its ``name``. The margins still lack ``pending`` trees."""
+    """The round after the ``pending`` trees, which the margins still lack."""
 
-    name: str
-    row_share: float
     pending: Sequence[Tree]
     bins: int
     winner_weight: int
@@ -53,51 +79,65 @@ class Round:
     def count(
         self, scored: RDD, levels: Tree, features: np.ndarray, is_wanted: np.ndarray
     ) -> np.ndarray:
-        """A ``histograms.Count`` over all features, for ``Scored`` blocks."""
+        """A ``histograms.Count`` over all features, for ``Scored`` rows."""
         histograms = np.zeros((*features.shape, self.bins, 3), np.int64)
         cells = scored.getNumPartitions() * features[is_wanted].size * self.bins
-        tallies = scored.map(partial(self._tally, levels, is_wanted))
+        tallies = scored.mapPartitions(partial(self._tally, levels, is_wanted, features.shape[1]))
         depth = 1 if cells <= _MOST_FETCHED_CELLS else 2
-        histograms[is_wanted] = tallies.treeReduce(operator.add, depth)
+        histograms[is_wanted] = tallies.treeAggregate(0, operator.add, operator.add, depth)
         return histograms
 
-    def _tally(self, levels: Tree, is_wanted: np.ndarray, scored: Scored) -> np.ndarray:
-        """Residual, hessian and number of the drawn rows, by wanted node, feature and bin."""
-        block, margins = scored
-        node = descend(block.bins, levels)
-        rows = np.flatnonzero(is_wanted.take(node))
-        draws = hash_on(block.lots.take(rows), self.name) >> 11
-        rows = rows.compress(draws < int(self.row_share * 2**53))
-        bins, won = block.bins.take(rows, axis=1), block.winners.take(rows)
-        with np.errstate(over="ignore"):
-            chance = 1 / (1 + np.exp(-_stepped(margins.take(rows), bins, self.pending)))
-        weight = np.array([self.loser_weight, self.winner_weight], float).take(won)
-        # Hessians are rounded down, so that a child never has less than its totals say.
-        derivatives = weight * (won - chance), weight * chance * (1 - chance)
-        places = (is_wanted.cumsum() - 1).astype(np.uint16).take(node.take(rows))
-        amounts = [*(x.astype(np.int64) for x in derivatives), np.ones(len(rows), np.int64)]
-        return self._sums(places, int(is_wanted.sum()), bins, amounts)
-
-    def _sums(
-        self, places: np.ndarray, nodes: int, bins: np.ndarray, amounts: Sequence[np.ndarray]
-    ) -> np.ndarray:
+    def _tally(
+        self, levels: Tree, is_wanted: np.ndarray, features: int, scored: Iterable[Scored]
+    ) -> Iterator[np.ndarray]:
+        """Residual, hessian and number of a task's drawn rows, by wanted node, feature and bin."""
+        nodes = int(is_wanted.sum())
         together = 2 if nodes * self.bins**2 <= _MOST_JOINT_CELLS else 1
-        places = places.astype(np.min_scalar_type(nodes * self.bins**together))
-        histograms = []
-        for first in range(0, len(bins), together):
-            cells, features = places, bins[first : first + together]
-            for feature in features:
-                cells = cells * self.bins + feature
-            cells = cells.astype(np.intp)
-            joint = np.zeros((3, nodes * self.bins ** len(features)), np.int64)
-            for totals, values in zip(joint, amounts):
-                np.add.at(totals, cells, values)
-            joint = joint.reshape(3, nodes, self.bins, -1)
-            histograms += [joint.sum(axis) for axis in (3, 2)[: len(features)]]
-        return np.stack(histograms).transpose(2, 0, 3, 1)
+        groups = [range(features)[at : at + together] for at in range(0, features, together)]
+        joints = [np.zeros((3, nodes * self.bins ** len(group)), np.int64) for group in groups]
+        drawn = map(partial(self._drawn, levels, is_wanted), scored)
+        for places, bins, *derivatives in self._derivatives(drawn):
+            places = places.astype(np.min_scalar_type(nodes * self.bins**together))
+            for group, joint in zip(groups, joints):
+                cells = places
+                for feature in group:
+                    cells = cells * self.bins + bins[feature]
+                cells = cells.astype(np.intp)
+                for totals, amounts in zip(joint, (*derivatives, None)):
+                    totals += np.bincount(cells, amounts, len(totals)).astype(np.int64, copy=False)
+        histograms = [
+            joint.reshape(3, nodes, self.bins, -1).sum(axis)
+            for group, joint in zip(groups, joints)
+            for axis in (3, 2)[: len(group)]
+        ]
+        yield np.stack(histograms).transpose(2, 0, 3, 1)
+
+    def _drawn(self, levels: Tree, is_wanted: np.ndarray, scored: Scored) -> _Drawn:
+        node = descend(scored.bins, levels)
+        is_drawn = np.unpackbits(scored.draws[len(self.pending)], count=len(node)).view(bool)
+        rows = np.flatnonzero(is_drawn & pick(is_wanted, node) if levels else is_drawn)
+        places = pick((is_wanted.cumsum() - 1).astype(np.uint16), pick(node, rows))
+        fields = scored.winners, scored.bins, scored.margins
+        return _Drawn(*(pick(field, rows) for field in fields), places)
+
+    def _derivatives(self, drawn: Iterable[_Drawn]) -> Iterator[list[np.ndarray]]:
+        """Places, bins, residuals and hessians, of so few rows that doubles sum them exactly."""
+        weights = np.array([self.loser_weight, self.winner_weight], float)
+        most = max(1, 2**53 // max(self.loser_weight, self.winner_weight, 1))
+        for parts in gathered(drawn, _COUNTED_ROWS):
+            fields = zip(*((part.winners, part.bins, part.margins, part.places) for part in parts))
+            won, bins, margins, places = (np.concatenate(field, axis=-1) for field in fields)
+            with np.errstate(over="ignore"):
+                chance = 1 / (1 + np.exp(-_stepped(margins, bins, self.pending)))
+            weight = pick(weights, won)
+            # Hessians are rounded down, so that a child never has less than its totals say.
+            amounts = np.trunc(weight * (won - chance)), np.trunc(weight * chance * (1 - chance))
+            for first in range(0, len(places), most):
+                yield [field[..., first : first + most] for field in (places, bins, *amounts)]
 
 
 def _stepped(margins: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    tested = {}
     for *levels, leaves in trees:
-        margins = margins + leaves.value.take(descend(bins, levels))
+        margins = margins + pick(leaves.value, descend(bins, levels, tested))
     return margins

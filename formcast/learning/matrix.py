@@ -35,11 +35,11 @@ class Binned(NamedTuple):
     cuts: list[np.ndarray]
     sizes: ClassSizes
 
-    def blocks(self, task_rows: float) -> RDD:
-        """The blocks, dealt to whole waves of tasks if each of those gets ``task_rows``."""
+    def blocks(self, task_rows: float, block_rows: int) -> RDD:
+        """Blocks of ``block_rows``, dealt to whole waves of tasks if each gets ``task_rows``."""
         cores, rows = self.stored.sparkSession.sparkContext.defaultParallelism, self.sizes.rows
         tasks = min(math.ceil(rows / task_rows), cores * math.ceil(rows / cores / _MOST_TASK_ROWS))
-        return self.stored.repartition(tasks).rdd.mapPartitions(unpack)
+        return self.stored.repartition(tasks).rdd.mapPartitions(partial(unpack, block_rows))
 
 
 class Matrix:
