@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formcast.learning.blocks import BLOCK_COLUMNS, pack, unpack
 from formcast.learning.imbalance import ClassSizes
 from formcast.session import expose_package
-from formcast.sources.scratch import materialize, materialize_large_rows
+from formcast.sources.scratch import materialize_large_rows
 
 # Cut points are quantiles of about so many rows, picked by their ids.
 BIN_SAMPLE_ROWS = 20_000
@@ -43,14 +43,16 @@ class Binned(NamedTuple):
 
 
 class Matrix:
-    """Stored rows of ``is_synthetic``, ``row_id``, ``winner`` and ``features``, for many models."""
+    """Rows of ``is_synthetic``, ``row_id``, ``winner`` and ``features``, for many models.
+
+    Only their bins are stored. The rows are read twice for that, so derive them from stored tables.
+    """
 
     def __init__(self, rows: DataFrame, sizes: ClassSizes):
         if not sizes.rows:
             raise ValueError("No model can be fitted: the training years hold no results.")
         self.sizes = sizes
-        fitted = rows.select("is_synthetic", "row_id", "winner", "features")
-        self.rows = materialize(fitted, lasting=True)
+        self.rows = rows.select("is_synthetic", "row_id", "winner", "features")
         self._binned: dict[int, Binned] = {}
         self._lock = Lock()
 

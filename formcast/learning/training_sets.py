@@ -17,7 +17,7 @@ from formcast.learning.imbalance import ClassSizes
 from formcast.learning.matrix import Matrix
 from formcast.learning.preprocessing import Preprocessing, feature_statistics
 from formcast.learning.splits import DEFAULT, YearSplits, temporal_split, warn_about_empty
-from formcast.sources.scratch import materialize, scratch_scope
+from formcast.sources.scratch import materialize, outside_scopes
 from formcast.sources.tables import Tables
 
 
@@ -106,5 +106,5 @@ class TrainingSets:
         sizes = self.sizes["train"]
         if not oversample:
             return Matrix(imbalance.as_real_rows(self.vectors("train")), sizes)
-        with scratch_scope(self.table.sparkSession):
+        with outside_scopes():
             return Matrix(self.oversampled(), sizes.oversampled())
