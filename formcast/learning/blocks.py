@@ -84,10 +84,9 @@ def descend(bins: np.ndarray, levels: Sequence[Level], tested: dict | None = Non
     node = np.zeros(rows, np.min_scalar_type(2 ** len(levels)))
     members = {0: np.full(-(-rows // 8), 255, np.uint8)}
     for level in levels:
-        node += node
         if len(level.feature) > _FEW_NODES:
             feature, cut = pick(level.feature, node), pick(level.cut, node)
-            node += (feature != LEAF) & (bins[feature, np.arange(rows)] > cut)
+            node += node + ((feature != LEAF) & (bins[feature, np.arange(rows)] > cut))
             continue
         tests = list(zip(level.feature.tolist(), level.cut.tolist()))
         parents, members, all_right = members, {}, np.zeros_like(members[0])
@@ -100,5 +99,5 @@ def descend(bins: np.ndarray, levels: Sequence[Level], tested: dict | None = Non
                 all_right |= right
                 left ^= right
             members[2 * at] = left
-        node += np.unpackbits(all_right, count=rows)
+        node += node + np.unpackbits(all_right, count=rows)
     return node

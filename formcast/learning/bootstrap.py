@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import RDD
 
-from formcast.learning.blocks import Block, descend
+from formcast.learning.blocks import Block, descend, pick
 from formcast.learning.histograms import Level
 
 # How often a bootstrap sample holds a row, for 1024 equally likely draws.
@@ -48,12 +48,13 @@ class Bootstrap:
         """A ``histograms.Count`` for rows in blocks."""
 
         def tally(some: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            tried = np.split(features, len(self.trees))
+            tried, open_nodes = (np.split(part, len(self.trees)) for part in (features, is_open))
             trees = [_of_tree(levels, place) for place in range(len(self.trees))]
             tallies = np.zeros((len(self.trees), *tried[0].shape, self.bins, 3))
             for block in some:
-                for own, *tree in zip(tallies, self.trees, trees, tried):
-                    own += self._tally(block, *tree)
+                tested = {}
+                for own, *tree in zip(tallies, self.trees, trees, tried, open_nodes):
+                    own += self._tally(block, tested, *tree)
             return enumerate(tallies)
 
         by_tree = blocks.mapPartitions(tally)
@@ -61,28 +62,33 @@ class Bootstrap:
             by_tree = by_tree.reduceByKey(operator.add, min(math.isqrt(tasks), len(self.trees)))
         summed = np.stack([tallies for _, tallies in sorted(by_tree.collect())])
         tallies = np.rint(summed).astype(np.int64).reshape(*features.shape, -1, 3)
-        tallies[~is_open] = 0
         won, lost = (tallies[..., label] * weight for label, weight in enumerate(self.weights))
         return np.stack([won, won + lost, tallies[..., 2]], axis=-1)
 
     def _tally(
-        self, block: Block, tree: int, levels: Sequence[Level], tried: np.ndarray
+        self,
+        block: Block,
+        tested: dict,
+        tree: int,
+        levels: Sequence[Level],
+        tried: np.ndarray,
+        is_open: np.ndarray,
     ) -> np.ndarray:
-        """For one tree, the sum of ``_KINDS`` by node, place among its features, and bin."""
+        """For one tree, the sum of ``_KINDS`` by open node, place among its features, and bin."""
         factor = np.random.SeedSequence([self.seed, tree]).generate_state(1, np.uint64) | 1
         draws = block.lots * factor
         draws >>= 54
-        copies = _POISSON.take(draws.view(np.int64))
+        copies = pick(_POISSON, draws.view(np.int64))
         kinds = (block.winners * MOST_COPIES + copies - 1).astype(np.uint16) * self.bins
         # Nodes count from 1 here, which leaves 0 to the rows that are not drawn.
-        node = (descend(block.bins, levels) + 1) * (copies > 0).view(np.uint8)
+        node = (descend(block.bins, levels, tested) + 1) * (copies > 0).view(np.uint8)
         counts = np.zeros((*tried.shape, len(_KINDS) * self.bins))
-        for own, features, rows in zip(counts, tried.tolist(), _rows_by_node(node, len(tried))):
-            if len(rows):
-                first_cells = kinds.take(rows)
-                for place, feature in enumerate(features):
-                    cells = first_cells + block.bins[feature].take(rows)
-                    own[place] = np.bincount(cells, minlength=own.shape[1])
+        for at, rows in enumerate(_rows_by_node(node, len(tried))):
+            if is_open[at] and len(rows):
+                first_cells = pick(kinds, rows)
+                for own, feature in zip(counts[at], tried[at].tolist()):
+                    cells = first_cells + pick(block.bins[feature], rows)
+                    own[:] = np.bincount(cells, minlength=len(own))
         return counts.reshape(*tried.shape, len(_KINDS), -1).mT @ _KINDS
 
 

@@ -52,11 +52,6 @@ class Level(NamedTuple):
     gain: np.ndarray
     value: np.ndarray
 
-    def tests(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's feature and cut, with a cut for the leaves that no bin exceeds."""
-        beyond_all = np.iinfo(np.int16).max
-        return np.maximum(self.feature, 0), np.where(self.feature == LEAF, beyond_all, self.cut)
-
 
 # From the levels so far, each next node's features and whether it is wanted, to its histograms:
 # the totals of residual, hessian and rows, by node, place among its features, and bin.
