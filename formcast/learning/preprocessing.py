@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,29 +37,42 @@ class Scale(NamedTuple):
 def feature_statistics(
     rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """All that fitting needs, from one pass: a row per numeric feature, and per ``category``.
+    """All that fitting needs, reading each feature once: a row per number and per ``category``.
 
     The fill is the mean. The scale is the population standard deviation after filling, and null
     for a constant feature. Null text is the category ``'Unknown'``.
     """
-
-    def entry(name: str) -> str:
-        if name in CATEGORICAL:
-            return f"'{name}', coalesce({name}, '{UNKNOWN}'), double(null)"
-        return f"'{name}', string(null), double({name})"
-
-    stacked = f"stack({len(features)}, {', '.join(map(entry, features))})"
-    values = rows.selectExpr(*by, f"{stacked} AS (feature_name, category, value)")
-    filled, total = F.count("value"), F.count("*")
-    # Comparing extremes keeps rounding errors from making a constant look varied.
-    varies = F.min("value") < F.max("value")
-    return values.groupBy(*by, "feature_name", "category").agg(
-        total.alias("train_rows"),
-        (total - filled).alias("null_count"),
-        F.sum("value").alias("value_sum"),
-        F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("fill_value"),
-        F.when(varies, F.sqrt(F.var_pop("value") * filled / total)).alias("scale_value"),
-    )
+    kinds = {_of_numbers: numeric_among(features), _of_categories: categorical_among(features)}
+    parts = [describe(rows, names, by) for describe, names in kinds.items() if names]
+    return reduce(DataFrame.union, parts)
+
+
+def _of_numbers(rows: DataFrame, numeric: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """All columns are summed side by side, and only a group's totals become rows."""
+
+    def figures(name: str) -> str:
+        value = f"double({name})"
+        # Comparing extremes keeps rounding errors from making a constant look varied.
+        filled, varies = f"count({value})", f"min({value}) < max({value})"
+        return f"""named_struct(
+            'feature_name', '{name}',
+            'category', string(null),
+            'train_rows', count(*),
+            'null_count', count(*) - {filled},
+            'value_sum', sum({value}),
+            'fill_value', if({varies}, try_divide(sum({value}), {filled}), min({value})),
+            'scale_value', if({varies}, sqrt(var_pop({value}) * {filled} / count(*)), null))"""
+
+    totals = rows.groupBy(*by).agg(F.expr(f"array({', '.join(map(figures, numeric))}) AS figures"))
+    return totals.select(*by, F.inline("figures")).filter(F.col("train_rows") > 0)
+
+
+def _of_categories(rows: DataFrame, categorical: Sequence[str], by: Sequence[str]) -> DataFrame:
+    entries = ", ".join(f"'{name}', coalesce({name}, '{UNKNOWN}')" for name in categorical)
+    values = rows.selectExpr(*by, f"stack({len(categorical)}, {entries}) (feature_name, category)")
+    counts = values.groupBy(*values.columns).agg(F.count("*").alias("train_rows"))
+    undefined = (f"double(null) AS {name}" for name in ("value_sum", *Scale._fields))
+    return counts.selectExpr("*", "0L AS null_count", *undefined)
 
 
 def fit_scaling(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
