@@ -119,28 +119,37 @@ def oversample(
         return as_real_rows(train)
 
     points = _winner_points(train)
-    bases = number_rows(points, [], ["id"], "base_number", sizes.winners, kind="bigint")
+    bases = number_rows(points.select("id"), [], ["id"], "base_number", sizes.winners, "bigint")
     search = nearest_neighbours if exact else approximate_neighbours
-    segments = (
-        search(points, dimensions, neighbours)
+    nearest = search(points, dimensions, neighbours)
+    ends = F.collect_list(F.struct("neighbour_rank", "neighbour_id", "towards"))
+    fans = materialize(
+        nearest.join(points.toDF("neighbour_id", "towards"), "neighbour_id")
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.sort_array(ends).alias("ends"))
+        .join(points, "id")
         .join(bases, "id")
-        .join(points.toDF("neighbour_id", "towards"), "neighbour_id")
     )
 
     def one_of(choices: int, purpose: str) -> Column:
-        return F.floor(uniform_draw(seed, purpose, "id") * choices) + 1
+        return F.floor(uniform_draw(seed, purpose, "row_id") * choices)
 
     tasks = task_count(train.sparkSession, missing, _DRAWS_PER_TASK)
-    draws = train.sparkSession.range(1, missing + 1, numPartitions=tasks).select(
-        F.col("id").alias("row_id"),
-        one_of(sizes.winners, "base").alias("base_number"),
-        one_of(neighbours, "neighbour").alias("neighbour_rank"),
-        uniform_draw(seed, "blend", "id").alias("blend"),
+    numbers = train.sparkSession.range(1, missing + 1, numPartitions=tasks).toDF("row_id")
+    draws = numbers.withColumn("base_number", one_of(sizes.winners, "base") + 1)
+    # Every draw has a base. The join is outer only so that the draws keep their partitions.
+    drawn = draws.join(fans, "base_number", "left").withColumns(
+        {
+            "end": F.get("ends", one_of(neighbours, "neighbour").cast("int")),
+            "blend": uniform_draw(seed, "blend", "row_id"),
+        }
     )
-    between = F.zip_with("vector", "towards", lambda a, b: a + F.col("blend") * (b - a))
-    # Every draw has a segment. The join is outer only so that the draws keep their partitions.
-    synthetic = draws.join(segments, ["base_number", "neighbour_rank"], "left").select(
-        F.lit(True), "row_id", F.lit(1), "id", "neighbour_id", "blend", between
+    # Spelled out by axis, since Spark compiles no expression that has a lambda.
+    axes = (f"vector[{n}] + blend * (end.towards[{n}] - vector[{n}])" for n in range(dimensions))
+    between = F.array(*map(F.expr, axes))
+    synthetic = drawn.select(
+        F.lit(True), "row_id", F.lit(1), "id", "end.neighbour_id", "blend", between
     )
     return as_real_rows(train).union(synthetic)
 
