@@ -16,12 +16,13 @@ from pyspark import RDD
 from formcast.functions.hashes import START, hash_on
 from formcast.learning.blocks import Block, descend, gathered, pick
 from formcast.learning.histograms import Level
+from formcast.session import as_short_task
 
 # Beyond so many cells from all tasks together, executors add them up before they are fetched.
 _MOST_FETCHED_CELLS = 1 << 20
 # Two features are counted in one pass as long as their joint histogram stays in the cache.
 _MOST_JOINT_CELLS = 1 << 13
-_COUNTED_ROWS = 1 << 15
+_COUNTED_ROWS = 1 << 17
 
 Tree = Sequence[Level]
 
@@ -82,7 +83,8 @@ class Round:
         """A ``histograms.Count`` over all features, for ``Scored`` rows."""
         histograms = np.zeros((*features.shape, self.bins, 3), np.int64)
         cells = scored.getNumPartitions() * features[is_wanted].size * self.bins
-        tallies = scored.mapPartitions(partial(self._tally, levels, is_wanted, features.shape[1]))
+        tally = partial(self._tally, levels, is_wanted, features.shape[1])
+        tallies = scored.mapPartitions(partial(as_short_task, tally))
         depth = 1 if cells <= _MOST_FETCHED_CELLS else 2
         histograms[is_wanted] = tallies.treeAggregate(0, operator.add, operator.add, depth)
         return histograms

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -67,6 +69,21 @@ def task_count(spark: SparkSession, work: float, per_task: float = 1) -> int:
     return max(1, min(most, math.ceil(work / per_task)))
 
 
+def as_short_task(work: Callable[[Item], Outcome], rows: Item) -> Outcome:
+    """Do the ``work`` of one of the hundreds of short tasks that a Python worker gets in a row.
+
+    Workers collect garbage after every task, and searching their imported modules for it can take
+    as long as the task. What a worker holds before its first such task is spared that search.
+    """
+    _freeze_once()
+    return work(rows)
+
+
+@cache
+def _freeze_once() -> None:
+    gc.freeze()
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Outcome], items: Sequence[Item], most: int = 32
 ) -> list[Outcome]:

@@ -1,5 +1,6 @@
 """What boosting caches, and the exactness of its histograms."""
 
+import gc
 import pickle
 
 import numpy as np
@@ -39,3 +40,17 @@ def test_totals_are_exact_even_beyond_the_precision_of_doubles(weight):
     (totals,) = Round((), 2, weight, 1)._tally([], np.array([True]), 3, [scored])
     in_last_bin = [rows * (weight // 2), rows * (weight // 4), rows]
     assert totals.tolist() == [[[[0, 0, 0], in_last_bin]] * 3]
+
+
+def test_a_worker_that_counts_does_not_search_its_modules_for_garbage(spark):
+    block = Block(np.arange(9, dtype=np.uint64), np.ones(9, np.uint8), np.ones((1, 9), np.uint8))
+    spared = spark.sparkContext.accumulator(0)
+
+    def watched(block):
+        spared.add(gc.get_freeze_count())
+        return at_base_score(0.0, 1, ["first"], block)
+
+    scored = spark.sparkContext.parallelize([block], 1).map(watched)
+    totals = Round((), 2, 4, 4).count(scored, [], np.array([[0]]), np.array([True]))
+    assert totals.tolist() == [[[[0, 0, 0], [18, 9, 9]]]]
+    assert spared.value > 10_000
