@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.features import PRE_RACE_FEATURES
+from formcast.learning import training_sets
 from formcast.learning.bundle import load_bundle, save_bundle
 from formcast.learning.fingerprints import fingerprints
 from formcast.learning.runs import Request, RunLog
@@ -13,6 +14,7 @@ from formcast.learning.search import grid_of, search_settings
 from formcast.learning.splits import BENCHMARK
 from formcast.learning.training_sets import TrainingSets, stored_features
 from formcast.plans.model_choice import compare_models
+from formcast.session import side_by_side
 from formcast.sources.journal import Journal
 from tests.support import column, frame, pairwise_auc, slices_of, tuples
 
@@ -120,3 +122,16 @@ def test_without_validation_winners_the_first_candidate_is_chosen(sets):
     search = search_settings(winless, candidates, "gradient_boosting")
     verdicts = set(tuples(search.report(), "maxDepth", "val_auc", "is_best"))
     assert verdicts == {(1, None, True), (2, None, False)}
+
+
+def test_models_trained_together_share_one_pass_for_fingerprints(spark, feature_table, monkeypatch):
+    sets, passes = TrainingSets(feature_table, BENCHMARK, ["grid"]), []
+
+    def counting(rows, *arguments):
+        passes.append(rows.count())
+        return fingerprints(rows, *arguments)
+
+    monkeypatch.setattr(training_sets, "fingerprints", counting)
+    first, *others = side_by_side(spark, lambda _: sets.fingerprints, range(3))
+    assert others == [first, first]
+    assert passes == [sets.sizes["train"].rows + sets.sizes["val"].rows]
