@@ -32,6 +32,12 @@ class Block:
     def __len__(self) -> int:
         return len(self.lots)
 
+    def parts(self, rows: int) -> Iterator[Block]:
+        """The same rows in blocks of at most so many."""
+        for first in range(0, len(self), rows):
+            fields = self.lots, self.winners, self.bins
+            yield Block(*(np.ascontiguousarray(one[..., first : first + rows]) for one in fields))
+
 
 def pack(cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows of ``lot``, ``winner`` and ``features`` to blocks in ``BLOCK_COLUMNS``."""

@@ -23,11 +23,18 @@ _POISSON = np.searchsorted(
     (np.arange(1024) + 0.5) / 1024,
 ).astype(np.uint8)
 MOST_COPIES = int(_POISSON.max())
-# By label and number of copies, what a row adds to the drawn winners, drawn losers and rows.
-_KINDS = np.array(
-    [(won * n, (1 - won) * n, 1) for won in (0, 1) for n in range(1, MOST_COPIES + 1)], float
-)
-_MOST_SCANS = 8
+# Drawn winners, drawn losers and rows share one word, so that a single addition counts all three.
+_FIELD_BITS = 21
+_FIELDS = _FIELD_BITS * np.arange(3)
+_MOST_ROWS = (2**_FIELD_BITS - 1) // MOST_COPIES
+# By label and draw, the word that a row adds.
+_AMOUNTS = np.array(
+    [(won * n, (1 - won) * n, n > 0) for won in (0, 1) for n in _POISSON.tolist()]
+) @ (1 << _FIELDS)
+# Up to so many nodes, masking whole features is faster than a lookup per row.
+_MOST_MASKS = 8
+# Two features are counted in one pass as long as their joint histogram stays in the cache.
+_MOST_JOINT_CELLS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -50,8 +57,8 @@ class Bootstrap:
         def tally(some: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
             tried, open_nodes = (np.split(part, len(self.trees)) for part in (features, is_open))
             trees = [_of_tree(levels, place) for place in range(len(self.trees))]
-            tallies = np.zeros((len(self.trees), *tried[0].shape, self.bins, 3))
-            for block in some:
+            tallies = np.zeros((len(self.trees), *tried[0].shape, self.bins, 3), np.int64)
+            for block in (part for whole in some for part in whole.parts(_MOST_ROWS)):
                 tested = {}
                 for own, *tree in zip(tallies, self.trees, trees, tried, open_nodes):
                     own += self._tally(block, tested, *tree)
@@ -61,7 +68,7 @@ class Bootstrap:
         if (tasks := blocks.getNumPartitions()) > 1:
             by_tree = by_tree.reduceByKey(operator.add, min(math.isqrt(tasks), len(self.trees)))
         summed = np.stack([tallies for _, tallies in sorted(by_tree.collect())])
-        tallies = np.rint(summed).astype(np.int64).reshape(*features.shape, -1, 3)
+        tallies = summed.reshape(*features.shape, -1, 3)
         won, lost = (tallies[..., label] * weight for label, weight in enumerate(self.weights))
         return np.stack([won, won + lost, tallies[..., 2]], axis=-1)
 
@@ -74,30 +81,58 @@ class Bootstrap:
         tried: np.ndarray,
         is_open: np.ndarray,
     ) -> np.ndarray:
-        """For one tree, the sum of ``_KINDS`` by open node, place among its features, and bin."""
+        """One tree's drawn winners, losers and rows by open node, place in ``tried``, and bin."""
         factor = np.random.SeedSequence([self.seed, tree]).generate_state(1, np.uint64) | 1
         draws = block.lots * factor
         draws >>= 54
-        copies = pick(_POISSON, draws.view(np.int64))
-        kinds = (block.winners * MOST_COPIES + copies - 1).astype(np.uint16) * self.bins
-        # Nodes count from 1 here, which leaves 0 to the rows that are not drawn.
-        node = (descend(block.bins, levels, tested) + 1) * (copies > 0).view(np.uint8)
-        counts = np.zeros((*tried.shape, len(_KINDS) * self.bins))
-        for at, rows in enumerate(_rows_by_node(node, len(tried))):
-            if is_open[at] and len(rows):
-                first_cells = pick(kinds, rows)
-                for own, feature in zip(counts[at], tried[at].tolist()):
-                    cells = first_cells + pick(block.bins[feature], rows)
-                    own[:] = np.bincount(cells, minlength=len(own))
-        return counts.reshape(*tried.shape, len(_KINDS), -1).mT @ _KINDS
-
-
-def _rows_by_node(node: np.ndarray, nodes: int) -> list[np.ndarray]:
-    """The places of the rows in each node from 1 on. Few nodes are cheaper to scan for."""
-    if nodes <= _MOST_SCANS:
-        return [np.flatnonzero(node == at) for at in range(1, nodes + 1)]
-    ends = np.bincount(node, minlength=nodes + 1).cumsum()
-    return np.split(np.argsort(node, kind="stable"), ends[:-1])[1:]
+        draws = draws.astype(np.uint16)
+        kinds = draws + block.winners * np.uint16(len(_POISSON))
+        node = descend(block.bins, levels, tested)
+        if len(tried) <= _MOST_MASKS:
+            bins = _masked_bins(block.bins, node, tried)
+        else:
+            rows = np.flatnonzero(draws >= int(np.searchsorted(_POISSON, 1)))
+            node, kinds = pick(node, rows), pick(kinds, rows)
+            bins = _picked_bins(block.bins, rows, node, tried)
+        words = self._sum(pick(_AMOUNTS, kinds), node, len(tried), bins) * is_open[:, None, None]
+        return words[..., None] >> _FIELDS & 2**_FIELD_BITS - 1
+
+    def _sum(
+        self, amounts: np.ndarray, node: np.ndarray, nodes: int, bins: Sequence[np.ndarray]
+    ) -> np.ndarray:
+        """The total of ``amounts`` by node, place among the ``bins``, and bin."""
+        together = 2 if nodes * self.bins**2 <= _MOST_JOINT_CELLS else 1
+        firsts = node.astype(np.min_scalar_type(nodes * self.bins**together)) * self.bins
+        histograms = []
+        for group in (bins[at : at + together] for at in range(0, len(bins), together)):
+            cells = firsts + group[0]
+            for other in group[1:]:
+                cells *= self.bins
+                cells += other
+            joint = np.zeros(nodes * self.bins ** len(group), np.int64)
+            np.add.at(joint, cells.astype(np.intp), amounts)
+            histograms += map(joint.reshape(nodes, self.bins, -1).sum, (2, 1)[: len(group)])
+        return np.stack(histograms, axis=1)
+
+
+def _masked_bins(bins: np.ndarray, node: np.ndarray, tried: np.ndarray) -> list[np.ndarray]:
+    """For each place among a node's features, every row's bin in the feature of its own node."""
+    if len(tried) == 1:
+        return [bins[feature] for feature in tried[0]]
+    found = np.zeros((tried.shape[1], len(node)), bins.dtype)
+    for at, features in enumerate(tried.tolist()):
+        mask = -(node == at).astype(bins.dtype)
+        for own, feature in zip(found, features):
+            own |= bins[feature] & mask
+    return list(found)
+
+
+def _picked_bins(
+    bins: np.ndarray, rows: np.ndarray, node: np.ndarray, tried: np.ndarray
+) -> list[np.ndarray]:
+    """Like ``_masked_bins`` for some ``rows``, at a cost that does not grow with the nodes."""
+    node, starts = node.astype(np.intp), tried.T * bins.shape[1]
+    return [pick(bins.ravel(), pick(own, node) + rows) for own in starts]
 
 
 def _of_tree(levels: Sequence[Level], place: int) -> list[Level]:

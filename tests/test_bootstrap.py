@@ -1,8 +1,10 @@
 """Counting the bootstrap samples of several trees."""
 
 import numpy as np
+import pytest
 
-from formcast.learning.blocks import Block
+from formcast.learning import bootstrap
+from formcast.learning.blocks import Block, descend
 from formcast.learning.bootstrap import Bootstrap
 from formcast.learning.histograms import Level
 
@@ -16,3 +18,30 @@ def test_trees_share_their_tests_and_count_no_closed_node():
         left, right = samples._tally(block, tested, tree, [root], tried, np.array([True, False]))
         assert left[0, :2].all() and not left[0, 2:].any() and not right.any()
     assert list(tested) == [(0, 1)]
+
+
+@pytest.mark.parametrize("depth, bins", [(0, 16), (1, 2), (3, 32), (5, 32), (2, 300), (9, 32)])
+def test_a_tally_equals_counting_row_by_row_in_whole_numbers(depth, bins):
+    random, rows = np.random.default_rng(depth), 700
+    values = random.integers(0, bins, (5, rows), np.min_scalar_type(bins))
+    block = Block(random.integers(0, 2**64, rows, "u8"), random.integers(0, 2, rows, "u1"), values)
+    levels = [Level(*random.integers(0, [[5], [bins]], (2, 2**n)), 0, 0) for n in range(depth)]
+    tried = random.integers(0, 5, (2**depth, 3))
+    factor = np.random.SeedSequence([42, 0]).generate_state(1, np.uint64) | 1
+    copies = bootstrap._POISSON[block.lots * factor >> 54]
+    expected = np.zeros((*tried.shape, bins, 3), int)
+    for row, node, won, drawn in zip(values.T, descend(values, levels), block.winners, copies):
+        expected[node, range(3), row[tried[node]]] += [won * drawn, (1 - won) * drawn, drawn > 0]
+    samples = Bootstrap(range(1), 42, bins, (1, 1))
+    found = samples._tally(block, {}, 0, levels, tried, np.ones(2**depth, bool))
+    assert found.dtype == np.int64 and np.array_equal(found, expected)
+
+
+def test_millions_of_rows_in_one_cell_do_not_spill_into_other_totals(spark):
+    def losers(rows):
+        zeros = np.zeros(rows, np.uint8)
+        return Block(np.random.default_rng(0).integers(0, 2**64, rows, "u8"), zeros, zeros[None])
+
+    blocks = spark.sparkContext.parallelize([2_500_000], 1).map(losers)
+    totals = Bootstrap(range(1), 42, 1, (1, 1)).count(blocks, [], np.array([[0]]), np.array([True]))
+    assert totals.ravel() / 2_500_000 == pytest.approx([0, 1, 1 - 1 / np.e], rel=0.01)
