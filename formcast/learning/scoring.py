@@ -19,7 +19,7 @@ from formcast.learning.histograms import LEAF, Level
 from formcast.learning.trees import Trees
 from formcast.session import expose_package
 
-_BLOCK_ROWS = 1 << 15
+_BLOCK_ROWS = 1 << 17
 
 # A tree's levels with split values as cuts, and the value of each node below the last level.
 _Spread = tuple[list[Level], np.ndarray]

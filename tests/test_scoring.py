@@ -2,10 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from formcast.learning import training
+from formcast.learning import scoring, training
+from formcast.learning.histograms import LEAF, Level
 from formcast.learning.scoring import score_in_blocks
+from formcast.learning.trees import Trees
 from tests.support import assert_same_rows, column
 
 
@@ -28,3 +32,20 @@ def test_splits_are_measured_from_the_trees_or_else_from_the_model(sets, forest)
     in_blocks = training.evaluate_splits(replace(forest, model=None), sets, oversample=True)
     by_row = training.evaluate_splits(replace(forest, trees=None), sets, oversample=True)
     assert_same_rows(in_blocks.toArrow(), by_row.toArrow())
+
+
+def test_many_small_batches_walk_a_tree_together(monkeypatch):
+    root = Level(np.array([0]), np.array([0]), np.ones(1), np.zeros(1))
+    leaves = Level(np.full(2, LEAF), np.zeros(2, int), np.zeros(2), np.array([-1.0, 1.0]))
+    trees = Trees.of([[root, leaves]], [np.array([0.5])], 0.0)
+    batch = pa.record_batch({"winner": [0, 1] * 5000, "features": [[0.0], [1.0]] * 5000})
+    walked, descend = [], scoring.descend
+
+    def counting(values, *arguments):
+        walked.append(values.shape[1])
+        return descend(values, *arguments)
+
+    monkeypatch.setattr(scoring, "descend", counting)
+    (totals,) = scoring._losses(trees, [batch] * 12)
+    assert walked == [120_000]
+    assert totals["loss"].to_pylist() == pytest.approx([120_000 * np.log1p(1 / np.e)])
