@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from formcast.evaluation.metrics import DEFAULT_THRESHOLD, apply_threshold
 from formcast.learning.models import RANDOM_FOREST, load_model, with_probability
 from formcast.learning.preprocessing import Preprocessing, Scale
+from formcast.learning.scoring import score_in_blocks
 from formcast.learning.trees import Model, Trees
 from formcast.sources.folders import Version, exists, latest_version, new_version
 from formcast.sources.tables import small_table
@@ -49,7 +50,13 @@ class Bundle:
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of a win to rows of unprepared features."""
-        return with_probability(self.model, self.preprocessing.with_vector(rows), name)
+        return self.score_vectors(self.preprocessing.with_vector(rows), name)
+
+    def score_vectors(self, vectors: DataFrame, name: str = "probability") -> DataFrame:
+        """Replace the prepared array ``features`` by the probability of a win."""
+        if self.trees is None:
+            return with_probability(self.model, vectors, name)
+        return score_in_blocks(self.trees, vectors, name)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, ``threshold``, ``predicted`` and ``outcome`` to labelled rows."""

@@ -1,7 +1,7 @@
-"""Scoring whole training sets, a block of rows per tree.
+"""Scoring whole tables, a block of rows per tree.
 
-MLlib walks every tree for one row after the other, which suits serving. Here each test is made
-once for thousands of rows, and serves all trees that have it.
+MLlib walks every tree for one row after the other. Here each test is made once for thousands of
+rows, and serves all trees that have it.
 """
 
 from __future__ import annotations
@@ -25,11 +25,18 @@ _BLOCK_ROWS = 1 << 17
 _Spread = tuple[list[Level], np.ndarray]
 
 
-def score_in_blocks(trees: Trees, vectors: DataFrame) -> DataFrame:
-    """Replace the array ``features`` by the trees' ``probability`` of a win."""
+def score_in_blocks(trees: Trees, vectors: DataFrame, name: str = "probability") -> DataFrame:
+    """Replace the array ``features`` by the trees' probability of a win.
+
+    Only the features leave the JVM, and Spark can still prune and filter the other columns.
+    """
     expose_package(vectors.sparkSession)
-    columns = vectors.drop("features").schema.add("probability", "double")
-    return vectors.mapInArrow(partial(_with_probability, trees), columns)
+
+    @F.arrow_udf("double")
+    def win_probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _probabilities(trees, batches)
+
+    return vectors.withColumn(name, win_probability("features")).drop("features")
 
 
 def loss_by_round(trees: Trees, vectors: DataFrame) -> list[float]:
@@ -46,7 +53,7 @@ def _losses(trees: Trees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     losses, counts = np.zeros(len(spread)), np.zeros(len(spread), np.int64)
     for rows in map(pa.concat_batches, gathered(batches, _BLOCK_ROWS)):
         margins, signs = np.full(len(rows), trees.base_score), 1.0 - 2 * rows["winner"].to_numpy()
-        for number, step in enumerate(_leaf_values(spread, rows)):
+        for number, step in enumerate(_leaf_values(spread, rows["features"])):
             margins += step
             when_right = np.log1p(np.exp(-np.abs(margins)))
             losses[number] += when_right.sum() + np.maximum(signs * margins, 0).sum()
@@ -56,9 +63,9 @@ def _losses(trees: Trees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"number": numbers, "loss": losses, "row_count": counts})
 
 
-def _with_probability(trees: Trees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probabilities(trees: Trees, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     spread = list(_spread(trees))
-    for rows in map(pa.concat_batches, gathered(batches, _BLOCK_ROWS)):
+    for rows in map(pa.concat_arrays, gathered(batches, _BLOCK_ROWS)):
         if trees.base_score is None:
             # Votes are summed for both classes, so that they round as MLlib's do.
             won, lost = np.zeros((2, len(rows)))
@@ -69,11 +76,11 @@ def _with_probability(trees: Trees, batches: Iterator[pa.RecordBatch]) -> Iterat
         else:
             with np.errstate(over="ignore"):
                 chance = 1 - 1 / (1 + np.exp(sum(_leaf_values(spread, rows), trees.base_score)))
-        yield rows.drop_columns("features").append_column("probability", pa.array(chance))
+        yield pa.array(chance)
 
 
-def _leaf_values(spread: Sequence[_Spread], rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-    values, tested = rows["features"].flatten().to_numpy().reshape(len(rows), -1).T.copy(), {}
+def _leaf_values(spread: Sequence[_Spread], rows: pa.Array) -> Iterator[np.ndarray]:
+    values, tested = rows.flatten().to_numpy().reshape(len(rows), -1).T.copy(), {}
     # MLlib sends what is not a number to the right.
     values[np.isnan(values)] = np.inf
     for levels, leaves in spread:

@@ -13,8 +13,7 @@ from formcast.evaluation.reports import evaluate
 from formcast.evaluation.thresholds import best_threshold
 from formcast.learning.bundle import Bundle
 from formcast.learning.imbalance import Weights
-from formcast.learning.models import RANDOM_FOREST, fit_trees, settings_of, with_probability
-from formcast.learning.scoring import score_in_blocks
+from formcast.learning.models import RANDOM_FOREST, fit_trees, settings_of
 from formcast.learning.training_sets import TrainingSets
 from formcast.sources.scratch import materialize
 
@@ -120,10 +119,7 @@ def tuned(bundle: Bundle, sets: TrainingSets, scored_val: DataFrame) -> Bundle:
 def _score_splits(bundle: Bundle, sets: TrainingSets, oversample: bool) -> DataFrame:
     fitted = sets.matrix(oversample).rows.select(F.lit("train"), "winner", "features")
     later = sets.preprocessing.with_vector(sets.held_out())
-    vectors = later.select("split_name", "winner", "features").union(fitted)
-    if bundle.trees is None:
-        return with_probability(bundle.model, vectors)
-    return score_in_blocks(bundle.trees, vectors)
+    return bundle.score_vectors(later.select("split_name", "winner", "features").union(fitted))
 
 
 def _measure(scored: DataFrame, bundle: Bundle) -> DataFrame:

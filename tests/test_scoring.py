@@ -8,6 +8,7 @@ import pytest
 
 from formcast.learning import scoring, training
 from formcast.learning.histograms import LEAF, Level
+from formcast.learning.models import with_probability
 from formcast.learning.scoring import score_in_blocks
 from formcast.learning.trees import Trees
 from tests.support import assert_same_rows, column
@@ -49,3 +50,21 @@ def test_many_small_batches_walk_a_tree_together(monkeypatch):
     (totals,) = scoring._losses(trees, [batch] * 12)
     assert walked == [120_000]
     assert totals["loss"].to_pylist() == pytest.approx([120_000 * np.log1p(1 / np.e)])
+
+
+@pytest.mark.parametrize(
+    "model_type, size, error",
+    [
+        ("random_forest", {"numTrees": 7, "maxDepth": 10}, 0),
+        ("weighted_boosting", {"maxIter": 3}, 1e-14),
+    ],
+)
+def test_a_bundle_scores_like_mllib_from_its_trees_alone(sets, model_type, size, error):
+    bundle = training.train(sets, model_type, tune=False, **size)
+    by_row = with_probability(bundle.model, sets.vectors("train"))
+    expected = pytest.approx(column(by_row, "probability", "result_id"), rel=0, abs=error)
+    trees_alone = replace(bundle, model=None)
+    scored = trees_alone.score(trees_alone.score(sets.split("train"), "once"), "twice")
+    assert scored.columns == [*sets.table.columns, "once", "twice"]
+    once, twice = zip(*scored.orderBy("result_id").select("once", "twice").collect())
+    assert once == twice and list(once) == expected
