@@ -49,13 +49,15 @@ def parse_calendar(season: Season) -> DataFrame:
 
 def completed_races(results: DataFrame, key: NameKey = normalize_key) -> DataFrame:
     """Each league's races that have results, as ``race_key``, with the number of their rows."""
-    keys = [key(F.col(name)) for name in RACE_COLUMNS if name in results.columns]
-    distinct_keys = F.array_distinct(F.array(*keys).cast("array<string>"))
+    names = [name for name in RACE_COLUMNS if name in results.columns]
+    distinct_keys = F.array_distinct(F.array(*map(key, map(F.col, names))).cast("array<string>"))
+    # Keys are costly to derive, and a race's results share a few spellings of its name.
+    spellings = results.groupBy("league_id", *names).count()
     return (
-        results.select("league_id", F.explode(distinct_keys).alias("race_key"))
+        spellings.select("league_id", F.explode(distinct_keys).alias("race_key"), "count")
         .filter(F.col("race_key").isNotNull())
         .groupBy("league_id", "race_key")
-        .agg(F.count("*").alias("result_rows"))
+        .agg(F.sum("count").alias("result_rows"))
     )
 
 

@@ -160,3 +160,18 @@ def test_no_prediction_without_a_model_or_a_roster(spark, season, model_dir, tmp
     assert prediction.forecast_championship(no_roster, model_dir).drivers().isEmpty()
     no_results = no_roster.with_tables(roster=season.roster)
     assert len(prediction.predict_race_winners(no_results, model_dir).collect()) == 12
+
+
+def test_each_spelling_of_a_race_name_is_normalised_only_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def key(name):
+        calls.add(1)
+        return name and name.lower()
+
+    rows = [(1, "Coast"), (1, "COAST"), (1, None), (2, "Coast")] * 50
+    results = frame(spark, "league_id bigint, race_name string", rows)
+    found = schedule.completed_races(results, key).collect()
+    assert sorted(map(tuple, found)) == [(1, "coast", 100), (2, "coast", 50)]
+    assert calls.value == 4
