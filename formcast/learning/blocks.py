@@ -14,6 +14,9 @@ from formcast.learning.histograms import LEAF, Level
 
 BLOCK_COLUMNS = "lots binary, winners binary, bins array<binary>"
 
+# Arrays of eight bytes a row stay in the processor's cache if they have no more rows than this.
+RUN_ROWS = 1 << 15
+
 _STORED_ROWS = 1 << 13
 # Up to so many nodes, testing whole features against each is faster than a lookup per row.
 _FEW_NODES = 128
@@ -75,6 +78,12 @@ def gathered(parts: Iterable[Part], rows: int) -> Iterator[list[Part]]:
         yield held
 
 
+def runs(rows: int) -> list[slice]:
+    """So many rows in equal runs of at most ``RUN_ROWS``."""
+    count = -(-rows // RUN_ROWS)
+    return [slice(rows * at // count, rows * (at + 1) // count) for at in range(count)]
+
+
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values[..., places]`` for places known to be valid; checking them triples the time."""
     return values.take(places.astype(np.intp, copy=False), axis=-1, mode="wrap")

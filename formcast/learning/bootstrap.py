@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import RDD
 
-from formcast.learning.blocks import Block, descend, pick
+from formcast.learning.blocks import Block, descend, pick, runs
 from formcast.learning.histograms import Level
 
 # How often a bootstrap sample holds a row, for 1024 equally likely draws.
@@ -23,6 +23,7 @@ _POISSON = np.searchsorted(
     (np.arange(1024) + 0.5) / 1024,
 ).astype(np.uint8)
 MOST_COPIES = int(_POISSON.max())
+_FIRST_DRAWN = int(np.searchsorted(_POISSON, 1))
 # Drawn winners, drawn losers and rows share one word, so that a single addition counts all three.
 _FIELD_BITS = 21
 _FIELDS = _FIELD_BITS * np.arange(3)
@@ -36,6 +37,9 @@ _MOST_MASKS = 8
 # Two features are counted in one pass as long as their joint histogram stays in the cache.
 _MOST_JOINT_CELLS = 1 << 15
 
+# Some rows' places in ``_AMOUNTS``, and their cells in each joint histogram.
+_Additions = tuple[np.ndarray, list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -83,36 +87,66 @@ class Bootstrap:
     ) -> np.ndarray:
         """One tree's drawn winners, losers and rows by open node, place in ``tried``, and bin."""
         factor = np.random.SeedSequence([self.seed, tree]).generate_state(1, np.uint64) | 1
-        draws = block.lots * factor
-        draws >>= 54
-        draws = draws.astype(np.uint16)
-        kinds = draws + block.winners * np.uint16(len(_POISSON))
-        node = descend(block.bins, levels, tested)
-        if len(tried) <= _MOST_MASKS:
-            bins = _masked_bins(block.bins, node, tried)
-        else:
-            rows = np.flatnonzero(draws >= int(np.searchsorted(_POISSON, 1)))
-            node, kinds = pick(node, rows), pick(kinds, rows)
-            bins = _picked_bins(block.bins, rows, node, tried)
-        words = self._sum(pick(_AMOUNTS, kinds), node, len(tried), bins) * is_open[:, None, None]
+        node, nodes = descend(block.bins, levels, tested), len(tried)
+        groups = self._grouped(tried[0], nodes)
+        joints = [np.zeros(nodes * self.bins ** len(group), np.int64) for group in groups]
+        additions = self._of_all_rows if nodes <= _MOST_MASKS else self._of_drawn_rows
+        for kinds, cells in additions(block, factor, node, tried):
+            amounts = pick(_AMOUNTS, kinds)
+            for joint, own in zip(joints, cells):
+                np.add.at(joint, own.astype(np.intp), amounts)
+        histograms = [
+            np.einsum(margin, joint.reshape(nodes, self.bins, -1))
+            for joint, group in zip(joints, groups)
+            for margin in ("nab->na", "nab->nb")[: len(group)]
+        ]
+        words = np.stack(histograms, axis=1) * is_open[:, None, None]
         return words[..., None] >> _FIELDS & 2**_FIELD_BITS - 1
 
-    def _sum(
-        self, amounts: np.ndarray, node: np.ndarray, nodes: int, bins: Sequence[np.ndarray]
-    ) -> np.ndarray:
-        """The total of ``amounts`` by node, place among the ``bins``, and bin."""
-        together = 2 if nodes * self.bins**2 <= _MOST_JOINT_CELLS else 1
-        firsts = node.astype(np.min_scalar_type(nodes * self.bins**together)) * self.bins
-        histograms = []
-        for group in (bins[at : at + together] for at in range(0, len(bins), together)):
-            cells = firsts + group[0]
+    def _of_all_rows(
+        self, block: Block, factor: np.ndarray, node: np.ndarray, tried: np.ndarray
+    ) -> Iterator[_Additions]:
+        """A run of rows at a time. Those not drawn add nothing, which is cheaper than dropping."""
+        cells = self._cells(node, len(tried), _masked_bins(block.bins, node, tried))
+        labels = block.winners * np.uint16(len(_POISSON))
+        for run in runs(len(block)):
+            yield _draws(block.lots[run], factor) + labels[run], [own[run] for own in cells]
+
+    def _of_drawn_rows(
+        self, block: Block, factor: np.ndarray, node: np.ndarray, tried: np.ndarray
+    ) -> Iterator[_Additions]:
+        """Like ``_of_all_rows``, at a cost that does not grow with the nodes."""
+        labels = block.winners * np.uint16(len(_POISSON))
+        flat, starts = block.bins.ravel(), np.ascontiguousarray(tried.T) * len(block)
+        for run in runs(len(block)):
+            draws = _draws(block.lots[run], factor)
+            (rows,) = (draws >= _FIRST_DRAWN).nonzero()
+            reached = pick(node[run], rows)
+            bins = _picked_bins(flat[run.start :], rows, reached, starts)
+            yield pick(draws + labels[run], rows), self._cells(reached, len(tried), bins)
+
+    def _cells(self, node: np.ndarray, nodes: int, bins: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """For each group of ``bins``, every row's place in the group's joint histogram."""
+        groups = self._grouped(bins, nodes)
+        firsts = node.astype(np.min_scalar_type(nodes * self.bins ** len(groups[0]))) * self.bins
+        found = [firsts + group[0] for group in groups]
+        for cells, group in zip(found, groups):
             for other in group[1:]:
                 cells *= self.bins
                 cells += other
-            joint = np.zeros(nodes * self.bins ** len(group), np.int64)
-            np.add.at(joint, cells.astype(np.intp), amounts)
-            histograms += map(joint.reshape(nodes, self.bins, -1).sum, (2, 1)[: len(group)])
-        return np.stack(histograms, axis=1)
+        return found
+
+    def _grouped(self, features: Sequence, nodes: int) -> list[Sequence]:
+        """The features that are counted in one pass, if a level has so many nodes."""
+        together = 2 if nodes * self.bins**2 <= _MOST_JOINT_CELLS else 1
+        return [features[at : at + together] for at in range(0, len(features), together)]
+
+
+def _draws(lots: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """Each row's place in ``_POISSON``, for the tree that has this ``factor``."""
+    draws = lots * factor
+    draws >>= 54
+    return draws.astype(np.uint16)
 
 
 def _masked_bins(bins: np.ndarray, node: np.ndarray, tried: np.ndarray) -> list[np.ndarray]:
@@ -128,11 +162,15 @@ def _masked_bins(bins: np.ndarray, node: np.ndarray, tried: np.ndarray) -> list[
 
 
 def _picked_bins(
-    bins: np.ndarray, rows: np.ndarray, node: np.ndarray, tried: np.ndarray
+    flat: np.ndarray, rows: np.ndarray, node: np.ndarray, starts: np.ndarray
 ) -> list[np.ndarray]:
-    """Like ``_masked_bins`` for some ``rows``, at a cost that does not grow with the nodes."""
-    node, starts = node.astype(np.intp), tried.T * bins.shape[1]
-    return [pick(bins.ravel(), pick(own, node) + rows) for own in starts]
+    """Like ``_masked_bins`` for some ``rows``, given where in ``flat`` each feature ``starts``."""
+    node, found = node.astype(np.intp), []
+    for own in starts:
+        places = pick(own, node)
+        places += rows
+        found.append(pick(flat, places))
+    return found
 
 
 def _of_tree(levels: Sequence[Level], place: int) -> list[Level]:

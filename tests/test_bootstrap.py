@@ -1,5 +1,7 @@
 """Counting the bootstrap samples of several trees."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -45,3 +47,19 @@ def test_millions_of_rows_in_one_cell_do_not_spill_into_other_totals(spark):
     blocks = spark.sparkContext.parallelize([2_500_000], 1).map(losers)
     totals = Bootstrap(range(1), 42, 1, (1, 1)).count(blocks, [], np.array([[0]]), np.array([True]))
     assert totals.ravel() / 2_500_000 == pytest.approx([0, 1, 1 - 1 / np.e], rel=0.01)
+
+
+@pytest.mark.parametrize("depth", [0, 5])
+def test_a_large_block_counts_like_its_parts_in_few_bytes_a_row(depth):
+    random, rows = np.random.default_rng(depth), 300_001
+    values = random.integers(0, 32, (5, rows), "u1")
+    block = Block(random.integers(0, 2**64, rows, "u8"), random.integers(0, 2, rows, "u1"), values)
+    levels = [Level(*random.integers(0, [[5], [32]], (2, 2**n)), 0, 0) for n in range(depth)]
+    tree = 0, levels, random.integers(0, 5, (2**depth, 3)), np.ones(2**depth, bool)
+    samples = Bootstrap(range(1), 42, 32, (1, 1))
+    expected = sum(samples._tally(part, {}, *tree) for part in block.parts(10_000))
+    tracemalloc.start()
+    found = samples._tally(block, {}, *tree)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(found, expected) and peak < 14 * rows
