@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.learning.blocks import descend, gathered, pick
+from formcast.learning.blocks import descend, gathered, pick, runs
 from formcast.learning.histograms import LEAF, Level
 from formcast.learning.trees import Trees
 from formcast.session import expose_package
 
 _BLOCK_ROWS = 1 << 17
+# A run's sums stay in the processor's cache while so many trees add their votes.
+_TREES_AT_ONCE = 32
 
 # A tree's levels with split values as cuts, and the value of each node below the last level.
 _Spread = tuple[list[Level], np.ndarray]
@@ -67,11 +70,7 @@ def _probabilities(trees: Trees, batches: Iterator[pa.Array]) -> Iterator[pa.Arr
     spread = list(_spread(trees))
     for rows in map(pa.concat_arrays, gathered(batches, _BLOCK_ROWS)):
         if trees.base_score is None:
-            # Votes are summed for both classes, so that they round as MLlib's do.
-            won, lost = np.zeros((2, len(rows)))
-            for share in _leaf_values(spread, rows):
-                won += share
-                lost += 1 - share
+            won, lost = _votes(spread, rows)
             chance = won / (lost + won)
         else:
             with np.errstate(over="ignore"):
@@ -79,12 +78,28 @@ def _probabilities(trees: Trees, batches: Iterator[pa.Array]) -> Iterator[pa.Arr
         yield pa.array(chance)
 
 
+def _votes(spread: Sequence[_Spread], rows: pa.Array) -> np.ndarray:
+    """The rows' votes for and against a win, both summed so that they round as MLlib's do."""
+    votes, reached = np.zeros((2, len(rows))), zip(spread, _leaves(spread, rows))
+    while grove := list(islice(reached, _TREES_AT_ONCE)):
+        for run in runs(len(rows)):
+            won, lost = votes[:, run]
+            for (_, shares), leaf in grove:
+                share = pick(shares, leaf[run])
+                won += share
+                lost += np.subtract(1, share, out=share)
+    return votes
+
+
 def _leaf_values(spread: Sequence[_Spread], rows: pa.Array) -> Iterator[np.ndarray]:
+    return (pick(values, leaf) for (_, values), leaf in zip(spread, _leaves(spread, rows)))
+
+
+def _leaves(spread: Sequence[_Spread], rows: pa.Array) -> Iterator[np.ndarray]:
     values, tested = rows.flatten().to_numpy().reshape(len(rows), -1).T.copy(), {}
     # MLlib sends what is not a number to the right.
     values[np.isnan(values)] = np.inf
-    for levels, leaves in spread:
-        yield pick(leaves, descend(values, levels, tested))
+    return (descend(values, levels, tested) for levels, _ in spread)
 
 
 def _spread(trees: Trees) -> Iterator[_Spread]:

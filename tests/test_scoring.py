@@ -68,3 +68,21 @@ def test_a_bundle_scores_like_mllib_from_its_trees_alone(sets, model_type, size,
     assert scored.columns == [*sets.table.columns, "once", "twice"]
     once, twice = zip(*scored.orderBy("result_id").select("once", "twice").collect())
     assert once == twice and list(once) == expected
+
+
+def test_a_forest_votes_in_short_runs_and_sums_its_trees_in_order(monkeypatch):
+    shares = np.random.default_rng(2).random((70, 2))
+    root = Level(np.array([0]), np.array([0]), np.ones(1), np.zeros(1))
+    grown = [[root, Level(np.full(2, LEAF), np.zeros(2, int), np.zeros(2), own)] for own in shares]
+    trees = Trees.of(grown, [np.array([0.5])])
+    picked, pick = [], scoring.pick
+
+    def counting(values, places):
+        picked.append(len(places))
+        return pick(values, places)
+
+    monkeypatch.setattr(scoring, "pick", counting)
+    (found,) = scoring._probabilities(trees, [pa.array([[0.0], [1.0]] * 50_001)])
+    won, lost = sum(shares), sum(1 - shares)
+    assert found.to_pylist() == (won / (lost + won)).tolist() * 50_001
+    assert max(picked) <= 1 << 15
