@@ -2,7 +2,8 @@
 
 An entry gets what the training table would give it as the only new row after the whole archive.
 Histories are first reduced to one row per driver, team, or driver and circuit, so the length of
-one costs no task more than its share of a scan.
+one costs no task more than its share of a scan. Those of drivers and teams that are not entered
+are dropped before they are sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from formcast.history.results import clean_results, with_details
 from formcast.history.snapshots import DRIVER, VISIT, wins_by_circuit
 from formcast.history.team_record import TEAM, describe, fill_cold_start, last_place, summarise
 from formcast.operators.columns import coerce_numeric
-from formcast.operators.joins import lookup
+from formcast.operators.joins import lookup, possible_matches
 from formcast.operators.ranking import leaderboard
 from formcast.sources.schemas import SCHEMAS
 from formcast.sources.tables import Tables, table_or_empty, with_declared
@@ -42,13 +43,15 @@ def entry_features(entries: DataFrame, tables: Tables) -> DataFrame:
         },
     }
     ids = (F.col(name).try_cast("bigint").alias(name) for name in ENTRY_LIST if name != "grid")
-    rows = coerce_numeric(entries.select(*ids, "grid"), ["grid"])
+    rows = entered = coerce_numeric(entries.select(*ids, "grid"), ["grid"])
     for name, measures in recent.items():
         table = table_or_empty(entries.sparkSession, tables, name)
-        rows = lookup(rows, _means_of_latest(table, name, measures), [DRIVER])
+        careers = possible_matches(table, entered, [DRIVER])
+        rows = lookup(rows, _means_of_latest(careers, name, measures), [DRIVER])
 
     rows = lookup(rows, wins_by_circuit(with_details(results, tables, ["circuit_id"])), VISIT)
-    rows = lookup(rows, results.groupBy(TEAM).agg(summarise().alias("record")), [TEAM])
+    of_teams = possible_matches(results, entered, [TEAM])
+    rows = lookup(rows, of_teams.groupBy(TEAM).agg(summarise().alias("record")), [TEAM])
     wins = F.when(F.col("circuit_id").isNotNull(), F.coalesce("wins", F.lit(0)))
     figures = {"circuit_wins": wins, **describe(F.col("record"))}
     rows = rows.withColumns({name: figure.cast("double") for name, figure in figures.items()})
