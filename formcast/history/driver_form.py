@@ -78,13 +78,23 @@ def side_features(spark: SparkSession, tables: Tables) -> DataFrame:
 
     Where an entry is repeated, its first row counts. A table that is absent gives nulls.
     """
+    return merge_sides(*separate_sides(spark, tables))
+
+
+def separate_sides(spark: SparkSession, tables: Tables) -> list[DataFrame]:
+    """The two halves of ``side_features``, each with at most one row per race and driver."""
     qualifying, standings = _side_tables(spark, tables)
-    form, prior = at_once(
-        spark, lambda: qualifying_form(qualifying), lambda: prior_standings(standings)
-    )
-    both = form.unionByName(prior, allowMissingColumns=True)
+    sides = at_once(spark, lambda: qualifying_form(qualifying), lambda: prior_standings(standings))
+    return [
+        side.filter("first_of_race").select(*ENTRY, *features)
+        for side, features in zip(sides, (QUALIFYING_FEATURES, STANDINGS_FEATURES))
+    ]
+
+
+def merge_sides(form: DataFrame, prior: DataFrame) -> DataFrame:
+    """From ``separate_sides`` to ``side_features``."""
     features = [F.max(name).alias(name) for name in (*QUALIFYING_FEATURES, *STANDINGS_FEATURES)]
-    return both.filter("first_of_race").groupBy(ENTRY).agg(*features)
+    return form.unionByName(prior, allowMissingColumns=True).groupBy(ENTRY).agg(*features)
 
 
 def attach_every_match(results: DataFrame, tables: Tables) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.features import ALL_FEATURES, CATEGORICAL, select_features
-from formcast.history.driver_form import ENTRY, side_features, with_circuit_wins, with_rolling_form
+from formcast.history.driver_form import (
+    ENTRY,
+    merge_sides,
+    separate_sides,
+    side_features,
+    with_circuit_wins,
+    with_rolling_form,
+)
 from formcast.history.results import clean_results, dimension, label_winner, with_details
 from formcast.history.team_record import (
     TEAM,
@@ -17,7 +24,7 @@ from formcast.history.team_record import (
     last_place,
     with_team_record,
 )
-from formcast.operators.joins import lookup
+from formcast.operators.joins import joins_in_place, lookup
 from formcast.operators.ordered import SLICE, OrderedGroups
 from formcast.session import at_once
 from formcast.sources.tables import Tables
@@ -62,7 +69,7 @@ def with_all_features(
     (teams, drivers), sides = at_once(
         results.sparkSession,
         lambda: OrderedGroups.several(results, groupings),
-        lambda: side_features(results.sparkSession, tables),
+        lambda: separate_sides(results.sparkSession, tables),
     )
 
     def beside(table: str, groups: OrderedGroups, rows: DataFrame) -> DataFrame:
@@ -70,15 +77,28 @@ def with_all_features(
         return rows if details is None else groups.with_group_rows(rows, details)
 
     rows = with_team_record(teams, beside("constructors", teams, located))
-    rows = with_rolling_form(drivers, rows)
-    rows = with_circuit_wins(drivers.refined(located, "circuit_id"), rows)
-    rows = beside("drivers", drivers, drivers.lookup_within(rows, sides, ENTRY)).drop(SLICE)
+    rows = _with_career(rows, drivers, drivers.refined(located, "circuit_id"), sides)
+    rows = beside("drivers", drivers, rows).drop(SLICE)
     rows = with_details(rows, tables, set(wanted) - set(rows.columns))
     return _with_outcome(rows).withColumns(
         {name: F.col(name).cast("double") for name in ("circuit_wins", "constructor_wins")}
     )
 
 
+def _with_career(
+    rows: DataFrame, drivers: OrderedGroups, visits: OrderedGroups, sides: Sequence[DataFrame]
+) -> DataFrame:
+    """Add the driver's form, their wins at the circuit, and the features of both ``sides``."""
+    if drivers.cuts or not joins_in_place(rows.sparkSession):
+        rows = with_circuit_wins(visits, with_rolling_form(drivers, rows))
+        return drivers.lookup_within(rows, merge_sides(*sides), ENTRY)
+    # Their last windows leave all three tables sorted by driver and race, ready to be merged.
+    rows = with_rolling_form(drivers, with_circuit_wins(visits, rows.repartition("driver_id")))
+    for side in sides:
+        rows = rows.join(side.hint("merge"), ["driver_id", "race_id"], "left")
+    return rows
+
+
 def _with_outcome(rows: DataFrame) -> DataFrame:
     gap = F.col("grid") - F.col("finish_position")
     return label_winner(rows).withColumn("grid_to_position_gap", gap)

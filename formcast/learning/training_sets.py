@@ -16,13 +16,17 @@ from formcast.learning.imbalance import ClassSizes
 from formcast.learning.matrix import Matrix
 from formcast.learning.preprocessing import Preprocessing, feature_statistics
 from formcast.learning.splits import DEFAULT, YearSplits, temporal_split, warn_about_empty
+from formcast.operators.joins import in_place_joins
 from formcast.sources.scratch import materialize, outside_scopes
 from formcast.sources.tables import Tables
 
 
-def stored_features(archive: Tables) -> DataFrame:
-    """The archive's feature table with each result's league and year, computed once and stored."""
-    return materialize(training_features(archive, keys=["result_id", "league_id", "race_year"]))
+def stored_features(
+    archive: Tables, keys: Sequence[str] = ("result_id", "league_id", "race_year")
+) -> DataFrame:
+    """The archive's feature table with each result's ``keys``, computed once and stored."""
+    with in_place_joins(archive["race_results"].sparkSession):
+        return materialize(training_features(archive, keys=keys))
 
 
 class TrainingSets:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence, Sized
+from collections.abc import Iterator, Mapping, Sequence, Sized
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.session import task_count
@@ -18,6 +19,7 @@ BLOCK_ROWS = 64
 _MOST_KEYS_TO_BROADCAST = 100_000
 # No more words of a key bitmap are ever broadcast.
 _BITMAP_WORDS = 1 << 19
+_ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def lookup(
@@ -42,6 +44,25 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+@contextmanager
+def in_place_joins(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, tables that are partitioned by some keys of a join are not shuffled again.
+
+    Spark decides that when a job runs, so the block must both derive the rows and store them.
+    """
+    before = spark.conf.get(_ALL_KEYS_SETTING)
+    spark.conf.set(_ALL_KEYS_SETTING, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ALL_KEYS_SETTING, before)
+
+
+def joins_in_place(spark: SparkSession) -> bool:
+    """Whether the session now joins as it does under ``in_place_joins``."""
+    return spark.conf.get(_ALL_KEYS_SETTING).lower() == "false"
+
+
 def possible_matches(rows: DataFrame, others: DataFrame, ids: Sequence[str]) -> DataFrame:
     """All rows that share any of these ``ids`` with one of the ``others``, and a few more.
 

@@ -4,8 +4,9 @@ import re
 
 from formcast.history.feature_table import training_features
 from formcast.history.sql import TRAINING_FEATURES
+from formcast.learning import training_sets
 from formcast.operators.ordered import OrderedGroups
-from tests.support import assert_matches_sql, final_plan, frame, settings, tuples
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame, settings, tuples
 
 
 def test_results_are_shuffled_only_for_their_windows(spark, odd_tables, odd_dir):
@@ -25,3 +26,18 @@ def test_a_lookup_within_groups_keeps_repeated_rows_and_matches_no_null(spark):
     careers = OrderedGroups.of(rows, ["driver"], ["id"])
     found = careers.lookup_within(rows, points, ["race", "driver"])
     assert tuples(found, "id", "points") == [(1, 10), (2, 10), (3, None), (4, None), (5, None)]
+
+
+def test_stored_features_merge_the_side_tables_where_they_lie(spark, odd_tables, monkeypatch):
+    def run(rows):
+        return rows.toArrow(), final_plan(rows).split("\n+- == Initial Plan")[0]
+
+    monkeypatch.setattr(training_sets, "materialize", run)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stored, plan = training_sets.stored_features(odd_tables)
+    assert len(re.findall(r"SortMergeJoin \[driver_id#\w+, race_id#", plan)) == 2
+    shuffles = re.findall("Exchange hashpartitioning.*", plan)
+    assert not [keys for keys in shuffles if "race_id" in keys and "driver_id" in keys]
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+    keys = ["result_id", "league_id", "race_year"]
+    assert_same_rows(stored, training_features(odd_tables, keys=keys).toArrow())
