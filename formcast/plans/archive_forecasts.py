@@ -20,6 +20,8 @@ from formcast.sources.tables import Tables
 
 _SEASON = ["league_id", "race_year"]
 _CAMPAIGN = [*_SEASON, "driver_id"]
+# What a replay needs to know of a result besides its features.
+REPLAY_KEYS = ("result_id", *ENTRY, *_SEASON, "finish_position")
 
 
 def predict_entries(bundle: Bundle, entries: DataFrame, archive: Tables) -> DataFrame:
@@ -37,16 +39,22 @@ def predict_entries(bundle: Bundle, entries: DataFrame, archive: Tables) -> Data
 
 
 def backtest_championship(
-    bundle: Bundle, archive: Tables, years: tuple[int, int], scale: PointsScale = PointsScale()
+    bundle: Bundle,
+    archive: Tables,
+    years: tuple[int, int],
+    scale: PointsScale = PointsScale(),
+    table: DataFrame | None = None,
 ) -> DataFrame:
-    """``replay_seasons`` for these years, which the model must not have been fitted or tuned on."""
+    """``replay_seasons`` for these years, which the model must not have been fitted or tuned on.
+
+    Pass the archive's feature ``table``, with the ``REPLAY_KEYS``, if it has been built already.
+    """
     first, last = years
     for split in ("train", "val"):
         start, end = bundle.recipe["years"][split]
         if start <= last and first <= end:
             raise ValueError(f"The model's {split} years {start}-{end} overlap the replayed ones.")
-    keys = ["result_id", *ENTRY, *_SEASON, "finish_position"]
-    rows = training_features(archive, bundle.features, keys)
+    rows = training_features(archive, bundle.features, REPLAY_KEYS) if table is None else table
     return replay_seasons(bundle.score(rows.filter(F.col("race_year").between(*years))), scale)
 
 

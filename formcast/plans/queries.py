@@ -34,12 +34,17 @@ def serving_models(
     data_dir: str,
     model_dir: str | None = None,
     model_types: Sequence[str] = (RANDOM_FOREST,),
+    table: DataFrame | None = None,
 ) -> str:
-    """A folder that holds the given models. Those it lacks are trained on pre-race features."""
+    """A folder that holds the given models. Those it lacks are trained on pre-race features.
+
+    Pass the archive's feature ``table`` if it is stored already.
+    """
     folder = model_dir or scratch_path(spark, "models")
     missing = [name for name in model_types if not is_saved(spark, folder, name)]
     if missing:
-        table = stored_features(ParquetTables(spark, data_dir))
+        if table is None:
+            table = stored_features(ParquetTables(spark, data_dir))
         sets = TrainingSets(table, BENCHMARK, PRE_RACE_FEATURES)
 
         def train_and_save(model_type: str) -> str:
@@ -125,9 +130,11 @@ def backtest_championship(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """The forest's title forecast before every race of the test years, and the real champion."""
-    bundle = load_bundle(spark, serving_models(spark, data_dir, model_dir))
     archive = ParquetTables(spark, data_dir)
-    return archive_forecasts.backtest_championship(bundle, archive, BENCHMARK.test)
+    is_trained = model_dir and is_saved(spark, model_dir, RANDOM_FOREST)
+    table = None if is_trained else stored_features(archive, archive_forecasts.REPLAY_KEYS)
+    bundle = load_bundle(spark, serving_models(spark, data_dir, model_dir, table=table))
+    return archive_forecasts.backtest_championship(bundle, archive, BENCHMARK.test, table=table)
 
 
 def title_pick_accuracy(
