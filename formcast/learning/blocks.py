@@ -20,6 +20,8 @@ RUN_ROWS = 1 << 15
 _STORED_ROWS = 1 << 13
 # Up to so many nodes, testing whole features against each is faster than a lookup per row.
 _FEW_NODES = 128
+# Up to so many cuts, comparing a whole feature with each is faster than a search per value.
+_FEW_CUTS = 64
 
 Part = TypeVar("Part", bound=Sized)
 
@@ -47,12 +49,22 @@ def pack(cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Itera
     kind = np.min_scalar_type(max(map(len, cuts)))
     for rows in map(pa.concat_batches, gathered(batches, _STORED_ROWS)):
         values = rows["features"].flatten().to_numpy().reshape(len(rows), -1).T
-        bins = [np.searchsorted(*pair).astype(kind).tobytes() for pair in zip(cuts, values)]
+        bins = [_bin_numbers(*pair).astype(kind).tobytes() for pair in zip(cuts, values)]
         lots, winners = rows["lot"].to_numpy(), rows["winner"].to_numpy().astype(np.uint8)
         block = {"lots": lots.tobytes(), "winners": winners.tobytes(), "bins": bins}
         yield pa.RecordBatch.from_pylist([block])
 
 
+def _bin_numbers(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many of the ascending cuts each value exceeds. What is not a number exceeds them all."""
+    if len(cuts) > _FEW_CUTS:
+        return np.searchsorted(cuts, values)
+    values, bins = np.ascontiguousarray(values), np.full(len(values), len(cuts), np.uint8)
+    for cut in cuts:
+        bins -= (values <= cut).view(np.uint8)
+    return bins
+
+
 def unpack(rows: int, stored: Iterable[Row]) -> Iterator[Block]:
     """What ``pack`` made, joined into blocks that just reach so many ``rows``."""
 

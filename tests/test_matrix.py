@@ -1,5 +1,10 @@
 """What a training matrix stores."""
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from formcast.learning.blocks import pack
 from formcast.learning.imbalance import ClassSizes, as_real_rows
 from formcast.learning.matrix import Matrix
 
@@ -10,3 +15,14 @@ def test_only_the_bins_are_stored(spark, stored_rows):
     binned = Matrix(as_real_rows(train), ClassSizes(500, 500)).binned(32)
     assert stored_rows == [2]
     assert sum(len(block.winners) for block in binned.stored.collect()) == 1000
+
+
+@pytest.mark.parametrize("count", [0, 1, 31, 64])
+def test_few_cuts_give_the_bins_of_a_search_without_one(count, monkeypatch):
+    cuts = np.arange(float(count))
+    values = [*cuts, *(cuts + 0.5), -0.0, -np.inf, np.inf, np.nan]
+    expected = np.searchsorted(cuts, values).tolist()
+    rows = pa.RecordBatch.from_pylist([{"lot": 0, "winner": 0, "features": [x]} for x in values])
+    monkeypatch.delattr(np, "searchsorted")
+    (block,) = pack([cuts], [rows])
+    assert block["bins"].to_pylist() == [[bytes(expected)]]
