@@ -20,6 +20,8 @@ from formcast.functions.numbers import uniform_draw
 _RUNNING_SUMS = ("constructor_points_mean", "constructor_points_std", "constructor_position_mean")
 # Per square root of the rows. Rounding errors are a hundred times smaller or less.
 _TOLERANCE = 1e-11
+# Hashes are added in three parts of at most so many bits, whose sums fit 64 bits for 2**41 rows.
+_PART_BITS = 22
 
 
 class Fingerprint(NamedTuple):
@@ -42,14 +44,20 @@ def fingerprints(rows: DataFrame, features: Sequence[str], by: str) -> dict[str,
     summed = [name for name in features if name in _RUNNING_SUMS]
     # A hash skips nulls, so it must be told which values they are.
     hashed = [*map(F.isnull, features), *(name for name in features if name not in summed)]
-    digest = F.sum(F.xxhash64("result_id", "winner", *hashed).cast("decimal(20)"))
+    rows = rows.withColumn("_hash", F.xxhash64("result_id", "winner", *hashed))
+    *lower, highest = (F.shiftright("_hash", _PART_BITS * place) for place in range(3))
+    parts = [*(part.bitwiseAND(2**_PART_BITS - 1) for part in lower), highest]
+
+    def digest(totals: Sequence[int]) -> int:
+        return sum(total << _PART_BITS * place for place, total in enumerate(totals))
 
     def signed_sum(name: str) -> Column:
         draw = 2 * uniform_draw(0, name, "result_id") - 1
         return F.coalesce(F.sum((F.signum(draw) + draw) * F.asinh(name)), F.lit(0.0))
 
-    totals = rows.groupBy(by).agg(F.count("*"), digest, *map(signed_sum, summed))
+    part_sums = F.array(*map(F.sum, parts))
+    totals = rows.groupBy(by).agg(F.count("*"), part_sums, *map(signed_sum, summed))
     return {
-        group: Fingerprint(count, int(hashes), dict(zip(summed, sums)))
+        group: Fingerprint(count, digest(hashes), dict(zip(summed, sums)))
         for group, count, hashes, *sums in totals.collect()
     }

@@ -15,6 +15,7 @@ from formcast.learning.bundle import Bundle
 from formcast.learning.imbalance import Weights
 from formcast.learning.models import RANDOM_FOREST, fit_trees, settings_of
 from formcast.learning.training_sets import TrainingSets
+from formcast.session import at_once
 from formcast.sources.scratch import materialize
 
 MEASURES = ("threshold", "true_pos", "false_pos", *METRICS, "roc_auc")
@@ -97,8 +98,14 @@ def fit(
     **hyperparameters,
 ) -> Bundle:
     """The first half of ``train``: a caller that says ``tune`` goes on with ``tuned``."""
-    how = recipe(sets, model_type, oversample, tune, weights, **hyperparameters)
-    trees = fit_trees(sets.matrix(oversample), model_type, weights, **hyperparameters)
+    settings = settings_of(model_type, hyperparameters)
+    # The recipe's scan uses the cores that idle between the short steps of oversampling.
+    how, matrix = at_once(
+        sets.table.sparkSession,
+        lambda: recipe(sets, model_type, oversample, tune, weights, **settings),
+        lambda: sets.matrix(oversample),
+    )
+    trees = fit_trees(matrix, model_type, weights, **settings)
     return Bundle(
         trees.as_model(sets.table.sparkSession),
         sets.preprocessing,
