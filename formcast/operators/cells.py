@@ -26,6 +26,8 @@ from formcast.sources.scratch import materialize
 MOST_AXES = 4
 # Few enough for their distances to one cell to stay in the processor's cache.
 _SEEKERS_AT_ONCE = 128
+# Candidates are measured exactly once so many have come together; most slabs yield a handful.
+_PAIRS_AT_ONCE = 4096
 # Seekers share a slab if the numbers of hosts that they reach differ by less than this factor.
 _SLAB_STEP = 1.5
 # Far above the relative error of a dot product in any usual number of dimensions.
@@ -120,7 +122,7 @@ def _search_block(
     ids, radius, sides = (seekers[name].to_numpy() for name in ("id", "radius", "side"))
     vectors = coordinates(seekers, "vector")
     screen = _Screen(host_vectors, vectors, radius)
-    for seeker, host in screen.candidates(sides, k + 1):
+    for seeker, host in _pooled(screen.candidates(sides, k + 1)):
         squared = sum(np.square(vectors[seeker] - host_vectors[host]).T)
         valid = np.flatnonzero((squared <= radius[seeker]) & (ids[seeker] != host_ids[host]))
         best = valid[np.lexsort((host_ids[host[valid]], squared[valid], seeker[valid]))]
@@ -131,6 +133,19 @@ def _search_block(
     return pa.table([np.concatenate(parts) for parts in zip(*found)], _FOUND)
 
 
+def _pooled(batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Batches of seekers and hosts, joined until they just reach ``_PAIRS_AT_ONCE``."""
+    held, pairs = [], 0
+    for batch in batches:
+        held.append(batch)
+        pairs += len(batch[0])
+        if pairs >= _PAIRS_AT_ONCE:
+            yield np.concatenate(held, axis=1)
+            held, pairs = [], 0
+    if held:
+        yield np.concatenate(held, axis=1)
+
+
 def coordinates(rows: pa.Table, name: str) -> np.ndarray:
     """A column of vectors as the rows of a matrix."""
     values = rows[name].combine_chunks().flatten().to_numpy()

@@ -60,8 +60,7 @@ def nearest_neighbours(
         probes = placed.withColumn("cell", F.explode(nearest_cells))
         found = materialize(search_cells(probes, placed, ["cell"], k, tasks, distances))
         seekers = materialize(_with_radius(placed, found, k))
-        visits = materialize(tree.cells_within_reach(seekers).join(probes, ["id", "cell"], "anti"))
-        visitors, hosts = deal(*with_shards(visits, seekers, placed))
+        visitors, hosts = deal(*with_shards(tree.cells_within_reach(seekers), seekers, placed))
         abroad = search_cells(visitors, hosts, ["cell", "shard"], k, tasks, distances, "home")
         return found.union(abroad)
 
@@ -124,7 +123,10 @@ def _ranked(points: DataFrame, k: int, search: Callable[[DataFrame, int], DataFr
     points = points.select("id", "vector")
 
     def build() -> DataFrame:
-        members = materialize(leaderboard(points, ["vector"], ["id"], k + 1, "copy"))
+        # With a hash in front, sorting compares numbers and hardly ever whole vectors.
+        hashed = points.withColumn("hash", F.xxhash64("vector"))
+        copies = leaderboard(hashed, ["hash", "vector"], ["id"], k + 1, "copy")
+        members = materialize(copies.drop("hash"))
         nearest = _best(search(members.drop("copy"), members.count()), k)
         twins = members.filter(F.col("copy") <= k).withColumnRenamed("id", "neighbour_id")
         surplus = lookup(points.join(members, "id", "left_anti"), twins, ["vector"], "inner")
@@ -143,7 +145,7 @@ def _with_radius(placed: DataFrame, found: DataFrame, k: int) -> DataFrame:
     """Shrink each radius to the k-th of the neighbours found so far."""
     kth = F.get(F.sort_array(F.collect_list("squared")), k - 1).alias("kth")
     return placed.join(found.groupBy("id").agg(kth), "id", "left").select(
-        "id", "vector", "cell", F.least("kth", "radius").alias("radius")
+        "id", "vector", "cell", "next_cell", F.least("kth", "radius").alias("radius")
     )
 
 

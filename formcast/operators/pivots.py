@@ -17,6 +17,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +84,10 @@ class PivotTree:
             moving = lookup(moved.select("id", "vector", "cell"), crowded, ["cell"], "inner")
 
     def cells_within_reach(self, seekers: DataFrame) -> DataFrame:
-        """The ``id`` of each placed seeker with every last ``cell`` that its ``radius`` touches."""
+        """The ``id`` of each placed seeker with every last ``cell`` that its ``radius`` touches.
+
+        Its own cell and its ``next_cell`` are left out, since the radius comes from searching them.
+        """
         # Were the root a constant, the joins by cell would lose their key.
         descending, reached = seekers.select("id", F.left("cell", F.lit(0)).alias("cell")), []
         for cells in self.levels:
@@ -103,7 +107,7 @@ def with_shards(
     A visitor's ``home`` is the cell in which it is placed.
     """
     shards = visits.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_TASK).alias("shards"))
-    details = seekers.select("id", "vector", "radius", F.col("cell").alias("home"))
+    details = seekers.select("id", "vector", "radius", "next_cell", F.col("cell").alias("home"))
     visitors = lookup(visits, details, ["id"])
     return lookup(visitors, shards, ["cell"], "inner"), lookup(contents, shards, ["cell"], "inner")
 
@@ -180,6 +184,10 @@ def _children_within_reach(
     for rival in np.argsort(squared, axis=1).T[:_PLANES]:
         to_rival = np.take_along_axis(squared, rival[:, None], axis=1)
         is_near &= cautious - to_rival <= 2 * apart[rival] * radius
+    is_crowded = cells["crowded"].to_numpy()
+    for searched in ("home", "next_cell"):
+        place = pc.index_in(seekers[searched], cells["child"]).fill_null(-1).to_numpy()
+        is_near &= is_crowded | (place[:, None] != np.arange(len(cells)))
     seeker, child = np.nonzero(is_near)
     found = cells.select(["child", "crowded"]).take(child).rename_columns(["cell", "crowded"])
     return found.add_column(0, "id", seekers["id"].take(seeker))

@@ -90,3 +90,18 @@ def test_pairs_that_cannot_enter_a_list_are_not_sent_to_be_ranked(spark, monkeyp
     vectors = np.random.default_rng(1).normal(size=(400, 17))
     search(spark, vectors, approximate_neighbours, trees=1, leaf_points=400)
     assert max(ranked) <= 8 * K * len(vectors)
+
+
+def test_cells_that_set_a_radius_are_not_listed_for_a_second_visit(spark, monkeypatch):
+    repeats, within_reach = [], neighbours.PivotTree.cells_within_reach
+
+    def counting(tree, seekers):
+        visits = within_reach(tree, seekers)
+        searched = tree.placed.selectExpr("id", "explode(array(cell, next_cell)) AS cell")
+        repeats.append(visits.join(searched, ["id", "cell"]).count())
+        return visits
+
+    monkeypatch.setattr(neighbours.PivotTree, "cells_within_reach", counting)
+    vectors = np.random.default_rng(4).normal(size=(300, 4))
+    assert search(spark, vectors, cell_points=64) == by_brute_force(vectors)
+    assert repeats == [0]
